@@ -135,8 +135,8 @@ def moves(versions: DataFrame, removals: DataFrame, tolerance: int = MINUTE) ->
     firsts = materialize(earliest_versions(versions))
     removed = materialize(_removed_contents(versions, firsts, removals))
 
-    # A file is no successor of itself. Keeping two paths per instant covers the instant of its own arrival, and a
-    # second probe just before that arrival finds what the file itself would hide.
+    # A file is no successor of itself. Keeping two paths per instant covers the instant of its own arrival, and
+    # probes on either side of that instant find the files that it would hide.
     rank = F.row_number().over(Window.partitionBy("content_hash", "modification_time").orderBy("path"))
     arrivals = (
         firsts.withColumn("rank", rank)
@@ -144,8 +144,8 @@ def moves(versions: DataFrame, removals: DataFrame, tolerance: int = MINUTE) ->
         .groupBy("content_hash", F.col("modification_time").alias("at"))
         .agg(F.array(F.min("path"), F.max("path")).alias("event"))
     )
-    just_before_arrival = F.timestamp_micros(F.unix_micros("arrived_at") - 1)
-    probes = removed.withColumn("at", F.explode(F.array("removed_at", just_before_arrival)))
+    around_arrival = [F.timestamp_micros(F.unix_micros("arrived_at") + step) for step in (-1, 1)]
+    probes = removed.withColumn("at", F.explode(F.array("removed_at", *around_arrival)))
     nearby = neighbours_in_time(probes, arrivals, "content_hash")
     candidates = (
         lookup_join(probes, nearby, ["content_hash", "at"], spread_by=["old_path"])

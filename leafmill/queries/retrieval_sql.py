@@ -53,10 +53,10 @@ _BEST_PER_PATH = f"""
 """
 
 _FUSED = f"""
+    WITH by_vector AS ({_top(_cosines("standing_questions"), 50)}), by_keyword AS ({_top(_BM25, 50)})
     SELECT question_id, search_id, path, by_vector.rank AS vector_rank, by_keyword.rank AS keyword_rank,
            round(coalesce(1 / (60 + vector_rank), 0) + coalesce(1 / (60 + keyword_rank), 0), 9) AS score
-    FROM ({_top(_cosines("standing_questions"), 50)}) AS by_vector
-    FULL JOIN ({_top(_BM25, 50)}) AS by_keyword USING (question_id, search_id, path)
+    FROM by_vector FULL JOIN by_keyword USING (question_id, search_id, path)
 """
 
 NEAREST_ENTRIES_SQL = _top(_cosines("standing_questions"), 10)
