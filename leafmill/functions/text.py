@@ -8,7 +8,8 @@ WHITE_SPACE = (
     "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 )
-_SPACE_RANGES = r"\t-\r\x1c-\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+# The same set for patterns. Single characters and one category are tested much faster than a list of ranges.
+_SPACES = r"\t\n\x0b\f\r\x1c\x1d\x1e\x1f\x85\p{Z}"
 
 BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 
@@ -20,7 +21,7 @@ def strip(text: Column) -> Column:
 
 def has_text(text: Column) -> Column:
     """Whether the text holds more than white space; null for null. Cheaper than cleaning it to find out."""
-    return text.rlike(f"[^{_SPACE_RANGES}]")
+    return text.rlike(f"[^{_SPACES}]")
 
 
 def clean_text(text: Column) -> Column:
@@ -29,7 +30,8 @@ def clean_text(text: Column) -> Column:
     Indentation survives. A match may start only where a run of white space starts, which keeps the time linear
     on long runs that hold no line feed.
     """
-    line_end = rf"(?<![{_SPACE_RANGES}])[{_SPACE_RANGES}]+\n"
+    space = f"[{_SPACES}]"
+    line_end = rf"{space}(?<!{space}{space}){space}*\n"
     tidy = F.when(text.contains("\n"), F.regexp_replace(text, line_end, "\n")).otherwise(text)
     return F.when(has_text(text), strip(tidy))
 
@@ -40,7 +42,7 @@ def tokens(text: Column) -> Column:
 
 
 def snake_case(name: Column) -> Column:
-    """The ASCII words of a name, lower-cased and joined by underscores: ``myHTTPServer.v2`` is ``my_http_server_v2``."""
+    """The ASCII words of a name in lower case, joined by underscores: ``myHTTPApp.v2`` is ``my_http_app_v2``."""
     word = "[A-Z]+(?=[A-Z][a-z])|[A-Z]+[a-z0-9]*|[a-z0-9]+"
     return F.lower(F.array_join(F.regexp_extract_all(name, F.lit(word), 0), "_"))
 

@@ -1,28 +1,28 @@
 """Grouping and joining that stay balanced when one key, such as a company logo, holds much of the data."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leafmill.settings import BROADCAST_BYTES, ROWS_PER_SHARE
 from leafmill.sources.staging import Measured, measure
 
-# The session setting for the largest measured size in bytes that is broadcast, and its default.
-BROADCAST_SETTING = "spark.leafmill.broadcastBytes"
-_BROADCAST_BYTES = 32 << 20
-
-# The session setting for how many rows of one key a task of a salted join gets, and its default.
-SHARE_SETTING = "spark.leafmill.rowsPerShare"
-_ROWS_PER_SHARE = 20_000
-
 # A key that is not among this many largest holds under a ten-thousandth of the rows and needs no splitting.
 _HOT_KEYS = 10_000
 _MOST_SHARES = 10_000
 
 
-def fits_broadcast(rows: DataFrame, size: int) -> bool:
-    """Whether rows of this measured size may be sent to every executor."""
-    return size <= int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
+def fits_broadcast(measured: Measured) -> bool:
+    """Whether the rows are small enough to be sent to every executor."""
+    return measured.size <= BROADCAST_BYTES.value(measured.rows.sparkSession)
+
+
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Deal rows with distinct keys out over all cores, ahead of work that costs far more than their size suggests."""
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, key)
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str | Column], *also: Column) -> DataFrame:
@@ -38,7 +38,13 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str | Colu
     return _pick(F.max_by, rows, key, order, also)
 
 
-def _pick(choose, rows: DataFrame, key: Sequence[str], order: Sequence[str | Column], also) -> DataFrame:
+def _pick(
+    choose: Callable[[Column, Column], Column],
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str | Column],
+    also: Sequence[Column],
+) -> DataFrame:
     rest = F.struct(*(name for name in rows.columns if name not in key))
     picked = rows.groupBy(*key).agg(choose(rest, F.struct(*order)).alias("_row"), *also)
     columns = [name if name in key else f"_row.{name}" for name in rows.columns]
@@ -54,12 +60,14 @@ def lookup_join(
     Otherwise each hot key is split into shares by a hash of ``spread_by``, which should tell its rows apart, and
     its lookup rows are repeated for each share. That path reads the rows' keys once more to find the hot ones.
     """
-    key = list(key)
-    lookup, _, size = lookup if isinstance(lookup, Measured) else measure(lookup)
-    if fits_broadcast(lookup, size):
-        return rows.join(F.broadcast(lookup), key, how)
+    measured = lookup if isinstance(lookup, Measured) else measure(lookup)
+    if fits_broadcast(measured):
+        return rows.join(F.broadcast(measured.rows), list(key), how)
+    return _salted_join(rows, measured.rows, list(key), how, spread_by)
+
 
-    rows_per_share = int(rows.sparkSession.conf.get(SHARE_SETTING, str(_ROWS_PER_SHARE)))
+def _salted_join(rows: DataFrame, lookup: DataFrame, key: list[str], how: str, spread_by: Sequence[str]) -> DataFrame:
+    rows_per_share = ROWS_PER_SHARE.value(rows.sparkSession)
     hot = F.broadcast(
         rows.groupBy(*key)
         .agg(F.least(F.ceil(F.count("*") / rows_per_share), F.lit(_MOST_SHARES)).alias("_shares"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +21,15 @@ from leafmill.functions.vectors import DIMENSIONS, is_usable
 from leafmill.learning.kmeans import affinities, improve, nearest, seeds, unit_vectors
 from leafmill.operators.skew import first_per_key
 from leafmill.search.exact import nearest_entries
-from leafmill.search.matching import FEATURES, Ranking, best_matches, best_matches_within, cosine
+from leafmill.search.matching import FEATURES, Ranking, best_matches_for_few, best_matches_within, cosine, ranked
 from leafmill.sources.staging import materialize, measure
 
 log = logging.getLogger(__name__)
 
-# There are about two cells per square root of the number of entries, up to 32 MB of centres for 64 positions.
-_CELLS_PER_ROOT = 2
+# Cells hold 64 entries while the index is small. Beyond that their number grows with the square root of its size,
+# up to 32 MB of centres for 64 positions.
+_SMALLEST_CELL = 64
+_CELLS_PER_ROOT = 8
 _MOST_CELLS = 1 << 17
 _TRAINING_PASSES = 3
 
@@ -35,6 +37,9 @@ _TRAINING_PASSES = 3
 _TRIAL_QUERIES = 400
 _FEWEST_PROBES = 2
 
+# Searches that visit more cells than this take two steps; see `_search`.
+_MOST_PROBES_IN_ONE_STEP = 8
+
 
 @dataclass(frozen=True)
 class Cells:
@@ -81,7 +86,7 @@ class Cells:
 def _cluster(entries: DataFrame, identifier: str, dimensions: int) -> tuple[Cells, DataFrame]:
     """Cluster entries that have ``embedding`` and ``owner``, and return them with their ``cell``."""
     entries, count, _ = measure(entries)
-    wanted = min(math.ceil(_CELLS_PER_ROOT * math.sqrt(count)), _MOST_CELLS)
+    wanted = math.ceil(min(count / _SMALLEST_CELL, _CELLS_PER_ROOT * math.sqrt(count), _MOST_CELLS))
     centres = seeds(entries, "embedding", wanted, F.xxhash64(identifier)) if count else np.zeros((1, dimensions))
     centres = centres.astype(np.float32)
     for _ in range(_TRAINING_PASSES):
@@ -121,26 +126,44 @@ def _cosine_of_others(queries: pa.StructArray, entries: pa.StructArray) -> Calla
     return masked
 
 
-def _trial(queries: DataFrame, identifier: str) -> DataFrame:
-    """A repeatable random choice of queries, as ``trial, owner, embedding``."""
+def _cosine_above_floor(queries: pa.StructArray, entries: pa.StructArray) -> Callable[[slice], np.ndarray]:
+    scores_of, floor = _cosine_of_others(queries, entries), queries.field("floor").to_numpy()
+
+    def masked(rows: slice) -> np.ndarray:
+        scores = scores_of(rows)
+        return np.where(scores < floor[rows, None], -np.inf, scores)
+
+    return masked
+
+
+def _trial(queries: DataFrame, identifier: str) -> pa.Table:
+    """A repeatable random choice of queries: their features, in the order of a ``trial`` number."""
     drawn = queries.select(F.xxhash64(F.lit("trial"), identifier).alias("trial"), "owner", "embedding")
-    return queries.sparkSession.createDataFrame(drawn.orderBy("trial").limit(_TRIAL_QUERIES).toArrow())
+    return _as_features(drawn, "owner").orderBy("trial").limit(_TRIAL_QUERIES).toArrow()
+
 
+def _vectors_and_owners(trial: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    features = trial[FEATURES].combine_chunks()
+    return unit_vectors(features.field("embedding")), features.field("owner").to_numpy()
 
-def _probes_for_recall(trial: DataFrame, cells: Cells, placed: DataFrame, ranking: Ranking, recall: float) -> int:
+
+def _probes_for_recall(trial: pa.Table, cells: Cells, placed: DataFrame, ranking: Ranking, recall: float) -> int:
     """The number of cells with which the trial queries would have found that share of their exact matches."""
     entries = _as_features(placed.select(*ranking.ties, "cell", "owner", "embedding"), "owner")
-    found = best_matches(_as_features(trial, "owner"), entries, ranking).groupBy("trial", "cell").count().toArrow()
+    found = best_matches_for_few(trial, entries, ranking).groupBy("trial", "cell").count().toArrow()
     if not found.num_rows:
         return _FEWEST_PROBES
-    asked = trial.toArrow().sort_by("trial")
-    asked = asked.take(np.searchsorted(asked["trial"].to_numpy(), found["trial"].to_numpy()))
-    needed = cells.probes_needed(unit_vectors(asked["embedding"]), asked["owner"].to_numpy(), found["cell"].to_numpy())
+    asked = trial.take(np.searchsorted(trial["trial"].to_numpy(), found["trial"].to_numpy()))
+    needed = cells.probes_needed(*_vectors_and_owners(asked), found["cell"].to_numpy())
     return max(_FEWEST_PROBES, int(np.quantile(needed, recall, weights=found["count"], method="inverted_cdf")))
 
 
 def _search(queries: DataFrame, cells: Cells, placed: DataFrame, ranking: Ranking, probes: int) -> DataFrame:
-    """Match each query within its nearest cells, and within further ones until they hold k entries for it."""
+    """Match each query within its nearest cells, and within further ones until they hold k entries for it.
+
+    Every visited cell would send k matches into the last shuffle. So if there are many, the very nearest are
+    searched first, and the others send only what beats the k-th match found there.
+    """
     log.info("Searching %d of %d cells per query", probes, len(cells.centres))
     shared, k = queries.sparkSession.sparkContext.broadcast(vars(cells)), ranking.k or 0
 
@@ -150,9 +173,21 @@ def _search(queries: DataFrame, cells: Cells, placed: DataFrame, ranking: Rankin
         visited = (supply > 0) & ((np.arange(order.shape[1]) < probes) | (supply.cumsum(axis=1) - supply < k))
         return _ragged(visited, pa.array(order[visited]))
 
-    routed = materialize(queries.withColumn("cell", cells_to_visit("embedding", "owner")))
-    visits = _as_features(routed, "owner").withColumn("cell", F.explode("cell"))
-    return best_matches_within(visits, _as_features(placed, "owner"), "cell", ranking)
+    def visit(asking: DataFrame, route: Column, how: Ranking) -> DataFrame:
+        visits = asking.withColumn("cell", F.explode(route)).drop("route")
+        return best_matches_within(visits, _as_features(placed, "owner"), "cell", how)
+
+    routed = materialize(queries.withColumn("route", cells_to_visit("embedding", "owner")))
+    if probes <= _MOST_PROBES_IN_ONE_STEP or not k:
+        return visit(_as_features(routed, "owner"), F.col("route"), ranking)
+
+    identity = queries.drop("embedding", "owner").columns
+    near = materialize(visit(_as_features(routed, "owner"), F.slice("route", 1, _FEWEST_PROBES), ranking))
+    floors = near.where(F.col("rank") == k).select(*identity, F.col("score").alias("floor"))
+    with_floor = _as_features(routed.join(floors, identity, "left").fillna(-math.inf, "floor"), "owner", "floor")
+    rest_of_route = F.slice("route", _FEWEST_PROBES + 1, F.size("route"))
+    far = visit(with_floor, rest_of_route, replace(ranking, scorer=_cosine_above_floor))
+    return ranked(near.unionByName(far), identity, ranking)
 
 
 def _ragged(chosen: np.ndarray, values: pa.Array) -> pa.ListArray:
@@ -162,9 +197,10 @@ def _ragged(chosen: np.ndarray, values: pa.Array) -> pa.ListArray:
 def _first_copies(entries: DataFrame, count: int, identifier: str, *within: str) -> DataFrame:
     """Of entries with equal vectors, the first few. They tie with every query, so later ones could never be chosen.
 
-    This loses no match, and keeps a footer on a billion pages from filling a cell.
+    This loses no match, and keeps a footer on a billion pages from filling a cell. Each task applies the limit
+    before the shuffle. Two hashes stand for a vector, because arrays are slow to sort by.
     """
-    copies = Window.partitionBy(F.xxhash64("embedding"), "embedding", *within).orderBy(identifier)
+    copies = Window.partitionBy(F.xxhash64("embedding"), F.hash("embedding"), *within).orderBy(identifier)
     return entries.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") <= count).drop("_copy")
 
 
@@ -177,7 +213,8 @@ def approximate_nearest(
 ) -> DataFrame:
     """Exactly k entries per question, of which about the share ``recall`` belong to its k closest."""
     asked = _usable(questions.select("question_id", "embedding"), F.lit(1), dimensions)
-    cells, placed = _cluster(_first_copies(_usable(entries, F.lit(0), dimensions), k, "search_id"), "search_id", dimensions)
+    candidates = _first_copies(_usable(entries, F.lit(0), dimensions), k, "search_id")
+    cells, placed = _cluster(candidates, "search_id", dimensions)
     ranking = Ranking(k, _cosine_of_others)
     probes = _probes_for_recall(_trial(asked, "question_id"), cells, placed, ranking, recall)
     return _search(asked, cells, placed, ranking, probes)
@@ -207,7 +244,7 @@ def close_pairs(entries: DataFrame, min_score: float, recall: float = 0.99, dime
     ranking, trial = Ranking(None, _cosine_of_others, min_score), _trial(asked, "asking_id")
     probes = max(
         _probes_for_recall(trial, cells, placed, ranking, recall),
-        _probes_for_distance(trial.toArrow(), cells, min_score, recall),
+        _probes_for_distance(trial, cells, min_score, recall),
     )
     ends = ("asking_id", "search_id")
     return (
@@ -224,11 +261,10 @@ def _probes_for_distance(trial: pa.Table, cells: Cells, score: float, recall: fl
     """
     if not trial.num_rows:
         return _FEWEST_PROBES
-    vectors = unit_vectors(trial["embedding"])
+    vectors, owners = _vectors_and_owners(trial)
     aside = np.random.default_rng(0).standard_normal(vectors.shape)
     aside = unit_rows(aside - vectors * (aside * vectors).sum(axis=1, keepdims=True))
     partners = score * vectors + math.sqrt(1 - score**2) * aside
-    owners = trial["owner"].to_numpy()
     homes, _ = cells.nearest_first(partners, owners, 1)
     return int(np.quantile(cells.probes_needed(vectors, owners, homes[:, 0]), recall, method="inverted_cdf"))
 
@@ -254,16 +290,18 @@ def recall_by_budget(
         return _ragged(sizes > 0, pa.StructArray.from_arrays(stops, ["cell", "seen_before"]))
 
     asked = questions.select("question_id", "embedding").where(is_usable(F.col("embedding"), dimensions))
-    budgets = F.map_from_arrays(F.lit(list(percents)), F.lit([max(k, -(-total * percent // 100)) for percent in percents]))
+    budgets = [max(k, math.ceil(total * percent / 100)) for percent in percents]
     visits = (
         materialize(asked.withColumn("route", route("embedding")))
         .select("question_id", "embedding", F.inline("route"))
-        .select("*", F.explode(budgets).alias("budget_percent", "budget"))
-        .select("question_id", "budget_percent", "cell", "embedding", (F.col("budget") - F.col("seen_before")).alias("left"))
+        .select("*", F.explode(F.map_from_arrays(F.lit([*percents]), F.lit(budgets))).alias("budget_percent", "budget"))
+        .withColumn("left", F.col("budget") - F.col("seen_before"))
         .where(F.col("left") > 0)
+        .drop("budget", "seen_before")
     )
-    queued = placed.withColumn("place", F.row_number().over(Window.partitionBy("cell").orderBy("search_id"))).drop("owner")
-    found = best_matches_within(_as_features(visits, "left"), _as_features(queued, "place"), "cell", Ranking(k, _cosine_in_budget))
+    place = F.row_number().over(Window.partitionBy("cell").orderBy("search_id"))
+    queued = _as_features(placed.drop("owner").withColumn("place", place), "place")
+    found = best_matches_within(_as_features(visits, "left"), queued, "cell", Ranking(k, _cosine_in_budget))
 
     exact = nearest_entries(questions, entries.select("search_id", "embedding"), k, dimensions)
     return (

@@ -17,7 +17,7 @@ from leafmill.functions.paths import enclosing_folders, folder_of
 from leafmill.functions.text import tokens
 from leafmill.functions.vectors import DIMENSIONS, is_usable
 from leafmill.operators.skew import lookup_join
-from leafmill.search.matching import FEATURES, SCORE_STEP, Ranking, best_matches, best_matches_within
+from leafmill.search.matching import FEATURES, SMALLEST_POSITIVE_SCORE, Ranking, best_matches, best_matches_within
 
 
 def by_embedding(rows: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
@@ -46,20 +46,25 @@ def nearest_documents(questions: DataFrame, entries: DataFrame, k: int, dimensio
 def nearest_in_folder(questions: DataFrame, entries: DataFrame, k: int, dimensions: int = DIMENSIONS) -> DataFrame:
     """The k entries closest to each question among those whose path starts with the question's ``folder``."""
     asked = by_embedding(questions.select("question_id", "folder", "embedding"), dimensions)
-    in_scope = with_asked_folders(by_embedding(entries, dimensions), asked)
-    return as_results(best_matches_within(asked, in_scope, "folder", Ranking(k)))
+    return as_results(best_matches_in_folder(asked, by_embedding(entries, dimensions), Ranking(k)))
 
 
-def with_asked_folders(entries: DataFrame, questions: DataFrame) -> DataFrame:
-    """Each entry once for every ``folder`` of the questions that its path starts with.
+def best_matches_in_folder(queries: DataFrame, entries: DataFrame, ranking: Ranking) -> DataFrame:
+    """Match each query against the entries whose ``path`` starts with its ``folder``, which may end in mid-name.
 
-    The prefix test is a join on equal strings: a folder, cut back to its last slash, is one of the few that enclose
-    the path.
+    The prefix test becomes a join on equal strings. Up to its last slash, a folder is one of the few that enclose
+    the path, and each of those tells the lengths at which the path has to be cut.
     """
-    folders = questions.select("folder").distinct().withColumn("_stem", folder_of(F.col("folder")))
+    stem = folder_of(F.col("folder"))
+    cuts = queries.groupBy(stem.alias("_stem")).agg(F.collect_set(F.length("folder")).alias("_cuts"))
     stems = entries.withColumn("_stem", F.explode(F.array_prepend(enclosing_folders(F.col("path")), "")))
-    matched = lookup_join(stems, folders, ["_stem"], spread_by=["search_id"])
-    return matched.where(F.col("path").startswith(F.col("folder"))).drop("_stem")
+    in_folders = (
+        lookup_join(stems, cuts, ["_stem"], spread_by=ranking.ties)
+        .withColumn("_cut", F.explode("_cuts"))
+        .withColumn("folder", F.left("path", "_cut"))
+        .where((F.length("folder") == F.col("_cut")) & (stem == F.col("_stem")))
+    )
+    return best_matches_within(queries, in_folders.select(*entries.columns, "folder"), "folder", ranking)
 
 
 def hashed_cosine(questions: pa.Array, passages: pa.Array) -> Callable[[slice], np.ndarray]:
@@ -73,5 +78,5 @@ def nearest_by_text(
 ) -> DataFrame:
     """The k passages whose hashed words are closest to those of each question's ``text``, if they score above 0."""
     words = tokens(F.col("text")).alias(FEATURES)
-    ranking = Ranking(k, hashed_cosine, min_score=SCORE_STEP, ties=ties)
+    ranking = Ranking(k, hashed_cosine, min_score=SMALLEST_POSITIVE_SCORE, ties=ties)
     return as_results(best_matches(questions.select("question_id", words), passages.select("*", words), ranking))

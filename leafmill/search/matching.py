@@ -1,22 +1,25 @@
 """Finding the best entries for each query, without a row ever existing for each pair of the two.
 
 Both sides have a ``features`` column that a scorer turns into blocks of scores inside a task. Their other columns
-come back with each match; those of a query must identify it. A task keeps only its leaders, and a window merges the
-leaders of all tasks. Scores are rounded to six decimals before they are compared.
+come back with each match; those of a query must identify it. Only the winners of a block leave it, and a window
+with a limit merges them, first within each task and then across tasks. Scores are rounded to six decimals before
+they are compared.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from leafmill.functions.matrices import to_matrix, unit_rows
 from leafmill.operators.skew import fits_broadcast, lookup_join
+from leafmill.settings import ROWS_PER_TILE
 from leafmill.sources.staging import measure
 
 FEATURES = "features"
@@ -25,16 +28,14 @@ FEATURES = "features"
 # with one column per entry and minus infinity where an entry is not eligible.
 Scorer = Callable[[pa.Array, pa.Array], Callable[[slice], np.ndarray]]
 
-# The step between rounded scores, and so the smallest score above zero.
-SCORE_STEP = 1e-6
+_STEPS_PER_UNIT = 1_000_000
+SMALLEST_POSITIVE_SCORE = 1 / _STEPS_PER_UNIT
 
-# The session setting for how many rows of either side meet in one tile, and its default.
-TILE_SETTING = "spark.leafmill.rowsPerTile"
-_ROWS_PER_TILE = 8_192
+# Rounds halves away from zero, and keeps the last bits of a sum from deciding what is a half.
+_ROUNDING_NUDGE = 1 + 1e-13
 
-# How many leaders a task may hold for broadcast queries, and how many scores it computes at a time.
-_MOST_LEADERS = 200_000
-_SCORES_AT_ONCE = 1 << 20
+# How many scores a task holds at a time: few enough to stay in the processor's cache.
+_SCORES_AT_ONCE = 1 << 18
 
 
 def cosine(queries: pa.Array, entries: pa.Array) -> Callable[[slice], np.ndarray]:
@@ -61,25 +62,26 @@ class Ranking:
 def best_matches(queries: DataFrame, entries: DataFrame, ranking: Ranking) -> DataFrame:
     """Match every query against all entries. Returns the columns of both with ``score`` and ``rank``.
 
-    If the queries turn out to be few, they are broadcast and the entries are read once and never shuffled.
-    Otherwise both sides are cut into blocks that meet in tiles.
+    The queries are measured first. If they are few, they are broadcast and the entries are read once and never
+    shuffled. Otherwise both sides are cut into blocks that meet in tiles.
     """
-    most = _MOST_LEADERS // (ranking.k or 1)
-    few = queries.limit(most + 1).toArrow()
-    if few.num_rows > most or not fits_broadcast(queries, few.nbytes):
-        counts = {"_queries": F.lit(queries.count()), "_entries": F.lit(max(entries.count(), 1))}
-        return _matches_in_tiles(queries.withColumns(counts), entries.withColumns(counts), [], ranking)
+    asked = measure(queries)
+    if asked.count <= ROWS_PER_TILE.value(queries.sparkSession) and fits_broadcast(asked):
+        return best_matches_for_few(asked.rows.toArrow(), entries, ranking)
+    sizes = {"_queries": F.lit(asked.count), "_entries": F.lit(max(entries.count(), 1))}
+    return _matches_in_tiles(asked.rows.withColumns(sizes), entries.withColumns(sizes), [], ranking)
 
-    shared = queries.sparkSession.sparkContext.broadcast(few)
+
+def best_matches_for_few(queries: pa.Table, entries: DataFrame, ranking: Ranking) -> DataFrame:
+    """Like :func:`best_matches`, for queries whose size the caller has bounded."""
+    shared = entries.sparkSession.sparkContext.broadcast(queries)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        leaders = _Leaders(shared.value, ranking)
         for batch in batches:
-            leaders.offer(pa.Table.from_batches([batch]))
-        if leaders.entries is not None:
-            yield from leaders.matches().to_batches()
+            yield from _match_block(shared.value, pa.Table.from_batches([batch]), ranking).to_batches()
 
-    return _ranked(entries.mapInArrow(scan, _match_schema(queries, entries)), _identity(queries), ranking)
+    identity = from_arrow_schema(queries.drop_columns(FEATURES).schema)
+    return ranked(entries.mapInArrow(scan, _match_schema(identity, entries.schema)), identity.names, ranking)
 
 
 def best_matches_within(queries: DataFrame, entries: DataFrame, group: str, ranking: Ranking) -> DataFrame:
@@ -88,122 +90,96 @@ def best_matches_within(queries: DataFrame, entries: DataFrame, group: str, rank
     Each side is read twice, first for the sizes of the groups, so that a large group is cut into many tiles.
     """
     sides = queries.select(group, F.lit(True).alias("asks")).union(entries.select(group, F.lit(False)))
-    sizes = (
+    sizes = measure(
         sides.groupBy(group)
         .agg(F.count_if("asks").alias("_queries"), F.count_if(~F.col("asks")).alias("_entries"))
         .where((F.col("_queries") > 0) & (F.col("_entries") > 0))
     )
-    sizes = measure(sizes)
-    queries = lookup_join(queries, sizes, [group], spread_by=_identity(queries))
+    queries = lookup_join(queries, sizes, [group], spread_by=queries.drop(FEATURES).columns)
     entries = lookup_join(entries, sizes, [group], spread_by=ranking.ties)
     return _matches_in_tiles(queries, entries, [group], ranking)
 
 
+def ranked(matches: DataFrame, identity: Sequence[str], ranking: Ranking) -> DataFrame:
+    """Merge matches that were found separately into each query's best, numbered by ``rank``."""
+
+    def rank_within(*columns: str) -> Column:
+        return F.row_number().over(Window.partitionBy(*columns).orderBy(F.desc("score"), *ranking.ties))
+
+    if ranking.distinct:
+        matches = matches.withColumn("rank", rank_within(*identity, ranking.ties[0])).where(F.col("rank") == 1)
+    matches = matches.withColumn("rank", rank_within(*identity))
+    return matches if ranking.k is None else matches.where(F.col("rank") <= ranking.k)
+
+
 def _matches_in_tiles(queries: DataFrame, entries: DataFrame, group: list[str], ranking: Ranking) -> DataFrame:
     """Both sides carry the sizes of their group as ``_queries`` and ``_entries``."""
-    rows_per_tile = int(queries.sparkSession.conf.get(TILE_SETTING, str(_ROWS_PER_TILE)))
+    rows_per_tile = ROWS_PER_TILE.value(queries.sparkSession)
     tile = [*group, "_queries", "_entries"]
-    identity = _identity(queries.drop(*tile))
+    identity = queries.drop(FEATURES, *tile).columns
 
-    def dealt(rows: DataFrame, own: str, other: str, told_apart_by) -> DataFrame:
+    def dealt(rows: DataFrame, own: str, other: str, told_apart_by: Sequence[str]) -> DataFrame:
         """Replace the sizes by block numbers: one block of the row's own side, and every block of the other."""
         own_blocks, other_blocks = F.ceil(F.col(own) / rows_per_tile), F.ceil(F.col(other) / rows_per_tile)
         placed = rows.withColumn(own, F.pmod(F.xxhash64(*told_apart_by), own_blocks))
         placed = placed.withColumn(other, F.explode(F.sequence(F.lit(0), other_blocks - 1)))
+        # Both sides may come from one table, and a cogroup can only tell their columns apart under fresh names.
         return placed.toDF(*placed.columns)
 
     def match_tile(asked: pa.Table, known: pa.Table) -> pa.Table:
-        leaders = _Leaders(asked.drop_columns(tile), ranking)
-        leaders.offer(known.drop_columns(tile))
-        return leaders.matches()
+        return _match_block(asked.drop_columns(tile), known.drop_columns(tile), ranking)
 
     matches = (
         dealt(queries, "_queries", "_entries", identity)
         .groupBy(*tile)
         .cogroup(dealt(entries, "_entries", "_queries", ranking.ties).groupBy(*tile))
-        .applyInArrow(match_tile, _match_schema(queries.drop(*tile), entries.drop(*tile)))
+        .applyInArrow(match_tile, _match_schema(queries.drop(*tile).schema, entries.drop(*tile).schema))
     )
-    return _ranked(matches, identity, ranking)
+    return ranked(matches, identity, ranking)
 
 
-def _identity(queries: DataFrame) -> list[str]:
-    return [name for name in queries.columns if name != FEATURES]
+def _match_schema(queries: StructType, entries: StructType) -> str:
+    carried = [column for column in (*queries, *entries) if column.name != FEATURES]
+    return ", ".join([*(f"{column.name} {column.dataType.simpleString()}" for column in carried), "score double"])
 
 
-def _match_schema(queries: DataFrame, entries: DataFrame) -> str:
-    carried = [f"{name} {kind}" for name, kind in queries.dtypes + entries.dtypes if name != FEATURES]
-    return ", ".join([*carried, "score double"])
+def _match_block(queries: pa.Table, entries: pa.Table, ranking: Ranking) -> pa.Table:
+    """The matches that the ranking gives if these are all the queries and entries."""
+    query = entry = steps = np.empty(0, dtype=np.int64)
+    if queries.num_rows and entries.num_rows:
+        entries = entries.sort_by([(name, "descending") for name in ranking.ties])
+        query, merit = map(np.concatenate, zip(*_winners(queries, entries, ranking)))
+        steps, entry = np.divmod(merit.astype(np.int64), entries.num_rows)
+    asked, found = queries.drop_columns(FEATURES).take(query), entries.drop_columns(FEATURES).take(entry)
+    return pa.table(
+        [*asked.columns, *found.columns, steps / _STEPS_PER_UNIT],
+        [*asked.column_names, *found.column_names, "score"],
+    )
 
 
-def _ranked(matches: DataFrame, identity: list[str], ranking: Ranking) -> DataFrame:
-    def rank_within(*columns: str):
-        return F.row_number().over(Window.partitionBy(*columns).orderBy(F.desc("score"), *ranking.ties))
+def _winners(queries: pa.Table, entries: pa.Table, ranking: Ranking) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The query's row and the *merit* of each winning pair: its rounded score, then the entry's row, in one number.
 
+    No two merits of a query are equal, so a block yields k pairs per query even if all of its entries tie.
+    """
+    scores_of = ranking.scorer(queries[FEATURES].combine_chunks(), entries[FEATURES].combine_chunks())
+    count = entries.num_rows
+    lowest = np.rint(ranking.min_score * _STEPS_PER_UNIT) * count
     if ranking.distinct:
-        matches = matches.withColumn("rank", rank_within(*identity, ranking.ties[0])).where(F.col("rank") == 1)
-    matches = matches.withColumn("rank", rank_within(*identity))
-    return matches if ranking.k is None else matches.where(F.col("rank") <= ranking.k)
-
-
-class _Leaders:
-    """The best entries so far: leader ``i`` is row ``entry[i]`` of ``entries``, for row ``query[i]`` of the queries."""
-
-    def __init__(self, queries: pa.Table, ranking: Ranking):
-        self.queries = queries
-        self.ranking = ranking
-        self.entries: pa.Table | None = None
-        self.query = self.entry = self.steps = np.empty(0, dtype=np.int64)
-
-    def offer(self, entries: pa.Table) -> None:
-        """Let a batch of entries compete with the leaders."""
-        contenders = [(self.query, self.entry + entries.num_rows, self.steps)]
-        if entries.num_rows and self.queries.num_rows:
-            entries = entries.sort_by(self.ranking.ties[0]) if self.ranking.distinct else entries
-            contenders += self._contenders(entries)
-        query, entry, steps = map(np.concatenate, zip(*contenders))
-        pool = pa.concat_tables([entries.drop_columns(FEATURES), *([] if self.entries is None else [self.entries])])
-
-        # Once the entries in play are in tie order, their row number breaks ties.
-        in_play, entry = np.unique(entry, return_inverse=True)
-        tie_order = pc.sort_indices(pool.take(in_play), [(name, "ascending") for name in self.ranking.ties]).to_numpy()
-        self.entries = pool.take(in_play[tie_order])
-        entry = np.argsort(tie_order)[entry]
-
-        kept = np.lexsort((entry, -steps, query))
-        if self.ranking.distinct:
-            values = query * len(in_play) + self._distinct_values(self.entries)[entry]
-            kept = kept[np.sort(np.unique(values[kept], return_index=True)[1])]
-        if self.ranking.k is not None:
-            kept = kept[np.arange(len(kept)) - np.searchsorted(query[kept], query[kept]) < self.ranking.k]
-        self.query, self.entry, self.steps = query[kept], entry[kept], steps[kept]
-
-    def matches(self) -> pa.Table:
-        asked, found = self.queries.drop_columns(FEATURES).take(self.query), self.entries.take(self.entry)
-        scores = pa.array(self.steps / round(1 / SCORE_STEP))
-        return pa.table([*asked.columns, *found.columns, scores], [*asked.column_names, *found.column_names, "score"])
-
-    def _distinct_values(self, entries: pa.Table) -> np.ndarray:
-        return entries[self.ranking.ties[0]].combine_chunks().dictionary_encode().indices.to_numpy()
-
-    def _contenders(self, entries: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Query, entry and rounded score of every pair that might be among the k best of this batch."""
-        k = self.ranking.k
-        scores_of = self.ranking.scorer(self.queries[FEATURES].combine_chunks(), entries[FEATURES].combine_chunks())
-        if self.ranking.distinct:
-            value_starts = np.flatnonzero(np.diff(self._distinct_values(entries), prepend=-1))
-        at_once = max(1, _SCORES_AT_ONCE // entries.num_rows)
-        for first in range(0, self.queries.num_rows, at_once):
-            scores = scores_of(slice(first, first + at_once))
-            rivals = np.maximum.reduceat(scores, value_starts, axis=1) if self.ranking.distinct else scores
-            bar = self.ranking.min_score
-            if k is not None and rivals.shape[1] >= k:
-                bar = np.maximum(bar, np.partition(rivals, -k, axis=1)[:, [-k]])
-            query, entry = np.divmod(np.flatnonzero(scores > bar - 2 * SCORE_STEP), entries.num_rows)
-            steps = _in_steps(scores[query, entry])
-            high_enough = steps >= np.rint(self.ranking.min_score / SCORE_STEP)
-            yield first + query[high_enough], entry[high_enough], steps[high_enough]
-
-
-def _in_steps(scores: np.ndarray) -> np.ndarray:
-    """Scores rounded half away from zero. The nudge keeps the last bits of a sum from deciding an exact half."""
-    return np.trunc(scores / SCORE_STEP + np.copysign(0.5 + 1e-8, scores)).astype(np.int64)
+        values = entries[ranking.ties[0]].combine_chunks().dictionary_encode().indices
+        value_starts = np.flatnonzero(np.diff(values, prepend=-1))
+
+    at_once = max(1, _SCORES_AT_ONCE // count)
+    for first in range(0, queries.num_rows, at_once):
+        merits = scores_of(slice(first, first + at_once))
+        merits *= _STEPS_PER_UNIT * _ROUNDING_NUDGE
+        np.rint(merits, out=merits)
+        merits *= count
+        merits += np.arange(count, dtype=np.float64)
+        if ranking.distinct:
+            merits = np.maximum.reduceat(merits, value_starts, axis=1)
+        if ranking.k is not None and ranking.k < merits.shape[1]:
+            merits.partition(-ranking.k, axis=1)
+            merits = merits[:, -ranking.k :]
+        query, place = np.nonzero(merits > lowest - 1)
+        yield first + query, merits[query, place]
