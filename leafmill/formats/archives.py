@@ -21,7 +21,8 @@ _OFFICE_MEMBER = "[Content_Types].xml"
 # Spark can't hold a binary value of 2 GB or more.
 _MAX_MEMBER_BYTES = (2 << 30) - (64 << 20)
 
-_UNREADABLE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, OSError, EOFError, RuntimeError, ValueError)
+_CORRUPT = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error)
+_UNREADABLE = (*_CORRUPT, OSError, EOFError, OverflowError, RuntimeError, ValueError)
 
 
 class Leaf(NamedTuple):

@@ -1,0 +1,99 @@
+"""A renderer for plain SVG drawings: filled rectangles, circles and ellipses, and lines of text.
+
+It refuses what it can't draw, so that such a file keeps its original bytes. A full renderer can take its place.
+"""
+
+import re
+import unicodedata
+from xml.etree import ElementTree
+
+import numpy as np
+
+from leafmill.formats.png import encode
+
+# A 5 by 7 font for the ASCII characters from the space on. A byte is a column, with its lowest bit at the top.
+_FONT = """
+0000000000 00005F0000 0007000700 147F147F14 242A7F2A12 2313086462 3649552250 0005030000 001C224100 0041221C00
+14083E0814 08083E0808 0050300000 0808080808 0060600000 2010080402 3E5149453E 00427F4000 4261514946 2141454B31
+1814127F10 2745454539 3C4A494930 0171090503 3649494936 064949291E 0036360000 0056360000 0814224100 1414141414
+0041221408 0201510906 324979413E 7E1111117E 7F49494936 3E41414122 7F4141221C 7F49494941 7F09090901 3E4149497A
+7F0808087F 00417F4100 2040413F01 7F08142241 7F40404040 7F020C027F 7F0408107F 3E4141413E 7F09090906 3E4151215E
+7F09192946 4649494931 01017F0101 3F4040403F 1F2040201F 3F4038403F 6314081463 0708700807 6151494543 007F414100
+0204081020 0041417F00 0402010204 4040404040 0001020400 2054545478 7F48444438 3844444420 384444487F 3854545418
+087E090102 0C5252523E 7F08040478 00447D4000 2040443D00 7F10284400 00417F4000 7C04180478 7C08040478 3844444438
+7C14141408 081414187C 7C08040408 4854545420 043F444020 3C4040207C 1C2040201C 3C4030403C 4428102844 0C5050503C
+4464544C44 0008364100 00007F0000 0041360800 0804081008
+"""
+_COLUMNS = np.frombuffer(bytes.fromhex(_FONT), np.uint8).reshape(-1, 1, 5)
+
+# The dots of each character, with a blank column after it; the shape is (characters, 7, 6).
+GLYPHS = np.pad(np.unpackbits(_COLUMNS, axis=1, count=7, bitorder="little"), ((0, 0), (0, 0), (0, 1))).astype(bool)
+
+_FONT_SIZE_PER_DOT = 12
+_MOST_PIXELS = 1 << 25
+_COLOURS = {"black": "#000", "white": "#fff", "gray": "#808080", "red": "#f00", "green": "#008000", "blue": "#00f"}
+_INVISIBLE_TAGS = ("title", "desc", "metadata")
+_UNSUPPORTED_ATTRIBUTES = {"transform", "style", "stroke", "opacity", "text-anchor"}
+
+
+def render(content: bytes) -> bytes:
+    """The drawing as a PNG file on white, one pixel per unit. Raises if it is malformed or not plain."""
+    root = ElementTree.fromstring(content.decode("utf-8-sig").strip())
+    view = root.get("viewBox") or f"0 0 {root.get('width', 300)} {root.get('height', 150)}"
+    left, top, width, height = map(_length, re.split(r"[\s,]+", view.strip()))
+    if (left, top) != (0, 0) or not 0 < width * height <= _MOST_PIXELS:
+        raise ValueError(f"the view {view!r} is not supported")
+    canvas = np.full((height, width, 3), 255, np.uint8)
+    _draw(canvas, root, {"fill": "black", "font-size": "16"})
+    return encode(canvas)
+
+
+def _draw(canvas: np.ndarray, element: ElementTree.Element, inherited: dict[str, str]) -> None:
+    tag = element.tag.rpartition("}")[2]
+    style = {name: element.get(name, value) for name, value in inherited.items()}
+    if unsupported := _UNSUPPORTED_ATTRIBUTES.intersection(element.keys()):
+        raise ValueError(f"the attribute {min(unsupported)} is not supported")
+
+    def lengths(*names: str) -> list[int]:
+        return [_length(element.get(name, "0")) for name in names]
+
+    if tag in ("svg", "g"):
+        for child in element:
+            _draw(canvas, child, style)
+    elif tag in _INVISIBLE_TAGS or style["fill"] == "none":
+        return
+    elif tag == "rect":
+        _part(canvas, *lengths("x", "y", "width", "height"))[:] = _colour(style["fill"])
+    elif tag in ("circle", "ellipse"):
+        x, y, across, down = lengths("cx", "cy", *(("r", "r") if tag == "circle" else ("rx", "ry")))
+        rows, columns = np.ogrid[0.5 : canvas.shape[0], 0.5 : canvas.shape[1]]
+        canvas[np.hypot((columns - x) * down, (rows - y) * across) < across * down] = _colour(style["fill"])
+    elif tag == "text":
+        dot = max(1, round(_length(style["font-size"]) / _FONT_SIZE_PER_DOT))
+        _write(canvas, " ".join("".join(element.itertext()).split()), *lengths("x", "y"), dot, _colour(style["fill"]))
+    else:
+        raise ValueError(f"the element {tag} is not supported")
+
+
+def _write(canvas: np.ndarray, text: str, x: int, baseline: int, dot: int, colour: list[int]) -> None:
+    """Accents are left off, and other characters outside ASCII show as question marks."""
+    plain = "".join(mark for mark in unicodedata.normalize("NFKD", text) if not unicodedata.combining(mark))
+    glyphs = GLYPHS[np.frombuffer(plain.encode("ascii", "replace"), np.uint8) - ord(" ")]
+    dots = glyphs.transpose(1, 0, 2).reshape(GLYPHS.shape[1], -1)
+    top = baseline - dot * len(dots)
+    shown = _part(canvas, x, top, dot * dots.shape[1], dot * len(dots))
+    rows, columns = np.ogrid[: shown.shape[0], : shown.shape[1]]
+    shown[dots[(rows + max(-top, 0)) // dot, (columns + max(-x, 0)) // dot]] = colour
+
+
+def _part(canvas: np.ndarray, x: int, y: int, width: int, height: int) -> np.ndarray:
+    return canvas[max(y, 0) : max(y + height, 0), max(x, 0) : max(x + width, 0)]
+
+
+def _length(value: str) -> int:
+    return round(float(value.removesuffix("px")))
+
+
+def _colour(value: str) -> list[int]:
+    digits = _COLOURS.get(value, value).removeprefix("#")
+    return list(bytes.fromhex(re.sub(".", r"\g<0>\g<0>", digits) if len(digits) == 3 else digits))

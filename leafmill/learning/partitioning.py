@@ -24,7 +24,9 @@ class Partitioning(NamedTuple):
     entries: DataFrame
 
 
-def partition(entries: DataFrame, cells: int = 64, unsettled: float = 0.025, dimensions: int = DIMENSIONS) -> Partitioning:
+def partition(
+    entries: DataFrame, cells: int = 64, unsettled: float = 0.025, dimensions: int = DIMENSIONS
+) -> Partitioning:
     """Cluster the usable entries until at most the share ``unsettled`` of them would prefer another cell.
 
     A centre is exactly the mean of its cell's unit vectors, and ``distance`` is measured from it.
@@ -49,6 +51,7 @@ def partition(entries: DataFrame, cells: int = 64, unsettled: float = 0.025, dim
         distance = np.linalg.norm(vectors - means[0][cell], axis=1)
         return pa.StructArray.from_arrays([cell.astype(np.int32), distance], ["cell", "distance"])
 
-    centres = pa.table({"cell": np.arange(sizes.size, dtype=np.int32), "entries": sizes[0], "centre": to_vectors(means[0])})
+    numbers = np.arange(sizes.size, dtype=np.int32)
+    centres = pa.table({"cell": numbers, "entries": sizes[0], "centre": to_vectors(means[0])})
     placed = usable.withColumn("_place", place("embedding")).select(*usable.columns, "_place.*")
     return Partitioning(entries.sparkSession.createDataFrame(centres).where(F.col("entries") > 0), placed)

@@ -26,7 +26,10 @@ def assistant_status(polls: DataFrame) -> DataFrame:
     return (
         judge_polls(polls)
         .groupBy("tile_id")
-        .agg(F.max(F.struct("fetched_at", "poll_id", "action")).alias("latest"), F.max("last_update_ms").alias("last_known_update_ms"))
+        .agg(
+            F.max(F.struct("fetched_at", "poll_id", "action")).alias("latest"),
+            F.max("last_update_ms").alias("last_known_update_ms"),
+        )
         .select("tile_id", "latest.poll_id", "latest.fetched_at", "latest.action", "last_known_update_ms")
     )
 

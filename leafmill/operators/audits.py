@@ -103,7 +103,8 @@ def shared_keys(gold: DataFrame) -> DataFrame:
 
 def reparse_changes(replies: DataFrame) -> DataFrame:
     """``search_id, content_hash, op, old_text, new_text`` between the first and last fruitful reply for a content."""
-    fruitful = with_rejection(replies.select("content_hash", "reply_id", "body"), "body").where(F.col("reason").isNull())
+    judged = with_rejection(replies.select("content_hash", "reply_id", "body"), "body")
+    fruitful = judged.where(F.col("reason").isNull())
     bodies = F.create_map(F.lit("old"), F.min_by("body", "reply_id"), F.lit("new"), F.max_by("body", "reply_id"))
     sides = (
         fruitful.groupBy("content_hash")

@@ -50,7 +50,8 @@ def live_rows(changes: DataFrame) -> DataFrame:
 def live_pairs(changes: DataFrame) -> DataFrame:
     """Only ``search_id, path`` of :func:`live_rows`, which can be told without reading any text."""
     written, deleted = (F.max(F.when(kind, F.col("commit_version"))) for kind in (is_live(), ~is_live()))
-    return _deciding(changes).groupBy(*PAIR).agg((written >= F.coalesce(deleted, written)).alias("live")).where("live").drop("live")
+    live = written >= F.coalesce(deleted, written)
+    return _deciding(changes).groupBy(*PAIR).agg(live.alias("live")).where("live").drop("live")
 
 
 def changes_since(changes: DataFrame, version: int) -> DataFrame:
@@ -77,12 +78,12 @@ def index_effects(changes: DataFrame) -> DataFrame:
     A pair is live over spans of versions, and a key's entry at any version is the smallest path among its live
     spans. The entries' own spans begin and end exactly where the index changes. No snapshot is ever built.
     """
-    steps = first_per_key(
-        _deciding(changes).select(*PAIR, "commit_version", "change_type", "text"), [*PAIR, "commit_version"], _precedence()
-    )
+    deciding = _deciding(changes).select(*PAIR, "commit_version", "change_type", "text")
+    steps = first_per_key(deciding, [*PAIR, "commit_version"], _precedence())
+    live_digest = F.when(is_live(), F.unhex(F.sha2("text", 256)))
     next_version = F.lead("start", default=OPEN_END).over(Window.partitionBy(*PAIR).orderBy("start"))
     spans = (
-        steps.select(*PAIR, F.col("commit_version").alias("start"), F.when(is_live(), F.unhex(F.sha2("text", 256))).alias("digest"))
+        steps.select(*PAIR, F.col("commit_version").alias("start"), live_digest.alias("digest"))
         .withColumn("end", next_version)
         .where(F.col("digest").isNotNull())
     )

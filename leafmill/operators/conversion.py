@@ -8,9 +8,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leafmill.formats import svg
 from leafmill.functions.filetypes import parse_mime
 from leafmill.functions.markup import svg_texts
 from leafmill.functions.text import drop_byte_order_mark
+from leafmill.operators.skew import lookup_join, spread
+from leafmill.sources.staging import materialize
 
 log = logging.getLogger(__name__)
 
@@ -42,20 +45,6 @@ def is_whole_svg(content: Column) -> Column:
     return F.contains(content, F.lit(b"</svg>")) & F.is_valid_utf8(content.cast("string"))
 
 
-def _svg_to_text(content: Column) -> Column:
-    texts = svg_texts(content.cast("string"))
-    return success(F.when(F.size(texts) > 0, F.array_join(texts, "\n").cast("binary")))
-
-
-SVG_TO_TEXT = Converter("svg_to_text", is_svg, _svg_to_text, is_whole_svg)
-DROP_BYTE_ORDER_MARK = Converter(
-    "drop_byte_order_mark",
-    lambda mime: mime["main_type"] == "text",
-    lambda content: success(drop_byte_order_mark(content)),
-)
-STANDARD_CONVERTERS = (SVG_TO_TEXT, DROP_BYTE_ORDER_MARK)
-
-
 def in_python(convert: Callable[[bytes], bytes | None]) -> Callable[[Column], Column]:
     """A ``Converter.convert`` that calls a Python function on batches of files. An exception is a failure."""
 
@@ -65,15 +54,14 @@ def in_python(convert: Callable[[bytes], bytes | None]) -> Callable[[Column], Co
         try:
             result = convert(content)
             return {"content": None if result is None else bytes(result)}
-        except Exception:
-            log.warning("A converter failed", exc_info=True)
+        except Exception as error:
+            log.warning("A converter failed: %r", error)
             return None
 
-    @F.arrow_udf("struct<content:binary>")
     def convert_batch(contents: pa.Array) -> pa.Array:
         return pa.array([attempt(content.as_py()) for content in contents], pa.struct({"content": pa.binary()}))
 
-    return convert_batch
+    return lambda content: F.arrow_udf(convert_batch, "struct<content:binary>")(content)
 
 
 def python_converter(
@@ -84,15 +72,34 @@ def python_converter(
     def test(mime: dict | None) -> bool:
         try:
             return mime is not None and bool(applies(mime["main_type"], mime["sub_type"]))
-        except Exception:
-            log.warning("The test of converter %s failed", name, exc_info=True)
+        except Exception as error:
+            log.warning("The test of converter %s failed: %r", name, error)
             return False
 
-    @F.arrow_udf("boolean")
     def test_batch(mimes: pa.Array) -> pa.Array:
         return pa.array([test(mime) for mime in mimes.to_pylist()], pa.bool_())
 
-    return Converter(name, test_batch, in_python(convert))
+    return Converter(name, lambda mime: F.arrow_udf(test_batch, "boolean")(mime), in_python(convert))
+
+
+def svg_to_png(render: Callable[[bytes], bytes]) -> Converter:
+    """The converter that turns drawings into pixels for a vision model, with the given renderer."""
+    return Converter("svg_to_png", is_svg, in_python(render))
+
+
+def _svg_to_text(content: Column) -> Column:
+    texts = svg_texts(content.cast("string"))
+    return success(F.when(F.size(texts) > 0, F.array_join(texts, "\n").cast("binary")))
+
+
+SVG_TO_PNG = svg_to_png(svg.render)
+SVG_TO_TEXT = Converter("svg_to_text", is_svg, _svg_to_text, is_whole_svg)
+DROP_BYTE_ORDER_MARK = Converter(
+    "drop_byte_order_mark",
+    lambda mime: mime["main_type"] == "text",
+    lambda content: success(drop_byte_order_mark(content)),
+)
+STANDARD_CONVERTERS = (SVG_TO_TEXT, DROP_BYTE_ORDER_MARK)
 
 
 def convert(files: DataFrame, converters: Sequence[Converter] = STANDARD_CONVERTERS) -> DataFrame:
@@ -110,17 +117,29 @@ def convert(files: DataFrame, converters: Sequence[Converter] = STANDARD_CONVERT
         }
     )
     for converter in converters:
-        tried = F.col("_tried")
-        failed = F.col("failed_converters")
-        # Python functions run for every row whatever the condition around them, so other rows give them null.
-        files = (
-            files.withColumn("_tried", result.isNull() & F.col("_mime").isNotNull() & converter.applies(F.col("_mime")))
-            .withColumn("_input", F.when(tried & converter.accepts(content), content))
-            .withColumn("_result", F.when(F.col("_input").isNotNull(), converter.convert(F.col("_input"))).otherwise(result))
-            .withColumn(
-                "failed_converters", F.when(tried & result.isNull(), F.array_append(failed, converter.name)).otherwise(failed)
-            )
-        )
+        files = _give_turn(files, converter)
     outcome = F.when(result.isNotNull(), result["content"]).otherwise(content)
     converted = files.withColumns({"converted": ~outcome.eqNullSafe(content), "content": outcome})
-    return converted.drop("_mime", "_result", "_tried", "_input")
+    return converted.drop("_mime", "_result")
+
+
+def _give_turn(files: DataFrame, converter: Converter) -> DataFrame:
+    mime, tried, given, result = map(F.col, ("_mime", "_tried", "_given", "_result"))
+    content, failed = F.col("content"), F.col("failed_converters")
+    noted = F.when(tried & result.isNull(), F.array_append(failed, converter.name)).otherwise(failed)
+    # Python functions run for every row whatever the condition around them, so other rows give them null.
+    return (
+        files.withColumn("_tried", result.isNull() & mime.isNotNull() & converter.applies(mime))
+        .withColumn("_given", F.when(tried & converter.accepts(content), content))
+        .withColumn("_result", F.when(given.isNotNull(), converter.convert(given)).otherwise(result))
+        .withColumn("failed_converters", noted)
+        .drop("_tried", "_given")
+    )
+
+
+def convert_each_content_once(files: DataFrame, converters: Sequence[Converter]) -> DataFrame:
+    """Like :func:`convert`, for costly converters and a batch of files whose ``content_hash`` settles their type."""
+    files = materialize(files)
+    contents = files.select("content_hash", "mime_type", "content").dropDuplicates(["content_hash"])
+    converted = convert(spread(contents, "content_hash"), converters).drop("mime_type")
+    return lookup_join(files.drop("content"), converted, ["content_hash"], spread_by=["path"])

@@ -33,12 +33,14 @@ def resolve(deployments: DataFrame) -> DataFrame:
     catalog, interval = _setting("catalog_name"), _setting("sync_interval_ms", str(SYNC_INTERVAL_MS))
     target = _setting("target_name", DEFAULT_TARGET)
     schema = _setting("schema_name", F.concat_ws("_", "bundle_name", F.when(target != PRODUCTION_TARGET, target)))
+    gold_table = F.concat_ws(".", catalog, schema, F.lit(GOLD_NAME))
     derived = {
         "interval_ms": interval.try_cast("bigint"),
         "volume_path": F.concat_ws("/", F.lit(VOLUMES_ROOT), catalog, schema, _setting("volume_name", DEFAULT_VOLUME)),
         "index_name": F.concat_ws(".", catalog, schema, F.lit(INDEX_NAME)),
-        "endpoint_name": F.concat(snake_case(F.concat_ws(".", catalog, schema, F.lit(GOLD_NAME))), F.lit(ENDPOINT_SUFFIX)),
+        "endpoint_name": F.concat(snake_case(gold_table), F.lit(ENDPOINT_SUFFIX)),
         "assistant_name": snake_case(F.concat_ws("_", catalog, schema, F.lit(ASSISTANT_SUFFIX))),
     }
     checked = deployments.withColumn("valid", catalog.isNotNull() & interval.rlike(r"^[0-9]{1,18}\z"))
-    return checked.select("deployment_id", "valid", *(F.when(F.col("valid"), value).alias(name) for name, value in derived.items()))
+    if_valid = [F.when(F.col("valid"), value).alias(name) for name, value in derived.items()]
+    return checked.select("deployment_id", "valid", *if_valid)

@@ -76,7 +76,10 @@ def purge_plan(stored: DataFrame, removals: DataFrame, changes: DataFrame) -> Da
         lookup_join(paths.select("*", plain), removed, ["plain"], "left", spread_by=["search_id"])
         .where(indexed == gone)
         .groupBy("search_id")
-        .agg(F.min(F.when(indexed, F.col("path"))).alias("old_path"), F.min(F.when(~indexed, F.col("path"))).alias("new_path"))
+        .agg(
+            F.min(F.when(indexed, F.col("path"))).alias("old_path"),
+            F.min(F.when(~indexed, F.col("path"))).alias("new_path"),
+        )
         .where(F.col("old_path").isNotNull())
         .withColumn("action", F.when(F.col("new_path").isNull(), "delete").otherwise("repoint"))
     )

@@ -18,7 +18,15 @@ from leafmill.operators.skew import first_per_key, last_per_key, lookup_join
 from leafmill.sources.staging import materialize
 
 # Extensions that are another spelling, or a special case, of a detected one.
-_EXTENSION_ALIASES = {"jpeg": "jpg", "tif": "tiff", "htm": "html", "md": "txt", "csv": "txt", "docx": "zip", "pptx": "zip"}
+_EXTENSION_ALIASES = {
+    "jpeg": "jpg",
+    "tif": "tiff",
+    "htm": "html",
+    "md": "txt",
+    "csv": "txt",
+    "docx": "zip",
+    "pptx": "zip",
+}
 
 
 def describe(files: DataFrame, detect: Detector = detect_mime_type) -> DataFrame:

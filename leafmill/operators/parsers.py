@@ -12,6 +12,7 @@ from leafmill.functions.items import document_json, has_document
 from leafmill.functions.variants import parse_document
 from leafmill.operators.extraction import READERS, read_by_type, read_svg
 from leafmill.operators.skew import last_per_key, lookup_join
+from leafmill.sources.staging import materialize
 
 
 class Parser(Protocol):
@@ -36,7 +37,8 @@ def parse_with(files: DataFrame, parser: Parser) -> DataFrame:
 
 def _with_outcome(files: DataFrame, outcome: Column, parsed: Callable[[Column], Column]) -> DataFrame:
     held = F.col("_outcome")
-    return files.withColumn("_outcome", outcome).withColumns({"parsed": parsed(held), "parse_error": held["error"]}).drop("_outcome")
+    parts = {"parsed": parsed(held), "parse_error": held["error"]}
+    return files.withColumn("_outcome", outcome).withColumns(parts).drop("_outcome")
 
 
 class BuiltInParser:
@@ -85,7 +87,11 @@ class StoredReplies:
         self.replies = replies
 
     def parse(self, files: DataFrame) -> DataFrame:
-        bodies = replies_in_force(self.replies).select(F.col("content_hash").alias("loaded_hash"), F.col("body").alias("parsed"))
+        # The replies are narrowed to the batch first, so a small batch scans them but does not shuffle them.
+        files = materialize(files)
+        asked = files.select(F.col("loaded_hash").alias("content_hash")).distinct()
+        in_force = replies_in_force(self.replies.join(asked, "content_hash", "left_semi"))
+        bodies = in_force.select(F.col("content_hash").alias("loaded_hash"), F.col("body").alias("parsed"))
         answered = lookup_join(files, bodies, ["loaded_hash"], "left", spread_by=["path"])
         return answered.withColumn("parse_error", F.lit(None).cast("string"))
 

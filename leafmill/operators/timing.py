@@ -54,7 +54,8 @@ def first_replies(files: DataFrame, replies: DataFrame, patience: int) -> DataFr
     answers = (
         neighbours_in_time(probes, events, "content_hash")
         .where(wait <= patience)
-        .select("content_hash", "at", F.col("after.event").alias("reply_id"), floor_div(wait, MILLISECOND).alias("wait_ms"))
+        .withColumns({"reply_id": F.col("after.event"), "wait_ms": floor_div(wait, MILLISECOND)})
+        .drop("before", "after")
     )
     answered = lookup_join(probes, answers, ["content_hash", "at"], "left", spread_by=["path"])
     return answered.select(*files.columns, "reply_id", "wait_ms")

@@ -35,7 +35,8 @@ def create_requests(decisions: DataFrame, wording: Wording = Wording()) -> DataF
         return F.to_variant_object(F.struct(details.alias(f"{kind}_source")))
 
     files = source("files", "files", wording.files, path=F.col("volume_path"))
-    index = source("vector_search_index", "index", wording.index, name=F.col("index_name"), doc_uri_col="path", text_col="text")
+    columns = {"doc_uri_col": "path", "text_col": "text"}
+    index = source("vector_search_index", "index", wording.index, name=F.col("index_name"), **columns)
     request = F.struct(
         F.col("assistant_name").alias("name"),
         F.lit(wording.description).alias("description"),

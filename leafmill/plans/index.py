@@ -9,6 +9,7 @@ from leafmill.functions.embedding import Embedder, hashed_embedding
 from leafmill.functions.vectors import DIMENSIONS
 from leafmill.operators.changes import live_rows
 from leafmill.operators.entries import SYNCED, purge_plan, sync_plan, wanted_entries
+from leafmill.search.exact import nearest_entries
 from leafmill.sources.locations import Location
 from leafmill.sources.staging import materialize
 from leafmill.sources.tables import DELETED, KeyedTable
@@ -38,6 +39,18 @@ class VectorIndex:
         """The entries as of now."""
         return self.table.read()
 
+    def size(self) -> int:
+        """The number of entries, from what each commit noted of itself."""
+        snapshot, *merges = self.table.summaries() or [{"row_count": 0}]
+        return snapshot["row_count"] + sum(merge["inserted"] - merge["removed"] for merge in merges)
+
+    def search(self, questions: DataFrame, k: int) -> DataFrame:
+        """The k entries closest to each row of ``question_id, text``, which is embedded as the entries were."""
+        if not self.exists():
+            raise FileNotFoundError(f"There is no index at {self.table.location} yet.")
+        embedded = questions.withColumn("embedding", self.embed(F.col("text")))
+        return nearest_entries(embedded, self.entries(), k, self.dimensions)
+
     def adopt(self, entries: DataFrame) -> None:
         """Start from entries that were embedded elsewhere, unless the index exists."""
         if not self.exists():

@@ -4,8 +4,8 @@ import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from leafmill.functions.embedding import Embedder, hashed_embedding
 from leafmill.functions.filetypes import IMAGES, Detector, detect_mime_type
@@ -88,7 +88,9 @@ class IndexingJob:
     def layers(self) -> Layers:
         """The tables of the current generation."""
         folder = self._generations / str(self.generation())
-        return Layers(bronze_table(folder / BRONZE_NAME), silver_table(folder / SILVER_NAME), gold_table(folder / GOLD_NAME))
+        return Layers(
+            bronze_table(folder / BRONZE_NAME), silver_table(folder / SILVER_NAME), gold_table(folder / GOLD_NAME)
+        )
 
     def run(self, label: str | None = None) -> RunReport:
         """Run each stage until its backlog is empty; one that fails stops the run.
@@ -100,10 +102,10 @@ class IndexingJob:
         self._fill(layers)
         synced = self._sync(layers.gold)
         added = [table.row_count(after=batch) for table, batch in zip(layers, before)]
-        report = RunReport(*added, synced["inserted"], synced["updated"], self.index.entries().count())
+        report = RunReport(*added, synced["inserted"], synced["updated"], self.index.size())
         log.info("Run finished: %s", report)
         if label is not None:
-            entry = self.spark.range(1).select(*(F.lit(value).cast(column.dataType).alias(column.name) for value, column in zip((label, *report), self.ledger.schema)))
+            entry = self.spark.createDataFrame(pa.Table.from_pylist([{"label": label, **report._asdict()}]))
             self.ledger.append(entry, self.ledger.last_batch() + 1)
         return report
 

@@ -56,7 +56,8 @@ names AS (
     FROM settings
     WHERE c <> '' AND regexp_full_match(period, '[0-9]{{1,18}}')
 )
-SELECT deployment_id, index_name IS NOT NULL AS valid, interval_ms, volume_path, index_name, endpoint_name, assistant_name
+SELECT deployment_id, index_name IS NOT NULL AS valid,
+       interval_ms, volume_path, index_name, endpoint_name, assistant_name
 FROM deployments LEFT JOIN names USING (deployment_id)
 """
 
@@ -67,7 +68,8 @@ SELECT poll_id, tile_id, files_sources, last_update_ms, {DEFAULT_ACTION} AS acti
 
 SOURCE_HEALTH_SQL = f"""
 WITH {JUDGED}
-SELECT tile_id, kind, CASE WHEN json_type(name) = 'VARCHAR' THEN json_extract_string(name, '$') ELSE '' END AS source_name,
+SELECT tile_id, kind,
+       CASE WHEN json_type(name) = 'VARCHAR' THEN json_extract_string(name, '$') ELSE '' END AS source_name,
        count(*) AS sightings, count(*) FILTER (is_updated) AS updated, max(update_ms) AS last_update_ms,
        max(epoch_us(fetched_at) // 1000 - update_ms) AS max_age_ms
 FROM sources

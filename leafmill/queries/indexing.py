@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from leafmill.functions.embedding import TEXT_DIMENSIONS, embed_tokens
 from leafmill.functions.text import tokens
 from leafmill.operators.audits import embedding_faults
-from leafmill.operators.changes import changes_since, index_effects, insert_statistics, live_rows
+from leafmill.operators.changes import PAIR, changes_since, index_effects, insert_statistics, live_rows
 from leafmill.operators.deployments import INDEX_NAME
 from leafmill.operators.entries import uncovered_texts, wanted_entries
 from leafmill.plans.index import VectorIndex
@@ -33,7 +33,7 @@ def replay_change_feed(
 ) -> DataFrame:
     """The gold table as it stood at a moment."""
     rows = live_rows(_changes(spark, data_dir).where(F.col("commit_timestamp") <= moment).drop("commit_timestamp"))
-    return rows.select("search_id", "path", "content_hash", "id", "type", "page_id", "page_number", "text", "commit_version")
+    return rows.select(*PAIR, "content_hash", "id", "type", "page_id", "page_number", "text", "commit_version")
 
 
 def net_changes(spark: SparkSession, data_dir: str, since_version: int = 1800) -> DataFrame:
@@ -78,7 +78,8 @@ def embed_text(spark: SparkSession, data_dir: str, dimensions: int = TEXT_DIMENS
     return (
         _entries(spark, data_dir)
         .withColumn("words", tokens(F.col("text")))
-        .select("search_id", F.size(words).cast("bigint").alias("token_count"), embed_tokens(words, dimensions).alias("embedding"))
+        .withColumns({"token_count": F.size(words).cast("bigint"), "embedding": embed_tokens(words, dimensions)})
+        .select("search_id", "token_count", "embedding")
     )
 
 

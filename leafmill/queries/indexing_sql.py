@@ -77,7 +77,8 @@ plan AS (
     FROM wanted FULL JOIN index_entries AS held USING (search_id)
 )
 SELECT * REPLACE (
-    CASE WHEN action IN ('update', 'keep') THEN embedding WHEN action <> 'delete' THEN {embedded("text")} END AS embedding
+    CASE WHEN action IN ('update', 'keep') THEN embedding
+         WHEN action <> 'delete' THEN {embedded("text")} END AS embedding
 )
 FROM plan
 """

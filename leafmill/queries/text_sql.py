@@ -27,7 +27,8 @@ def word_counts(text: str, size: int) -> str:
         f"(('0x' || md5(word)[1:8])::BIGINT % {size} + 1) * CASE WHEN md5(word)[9] < '8' THEN 1 ELSE -1 END)"
     )
     count = "coalesce(list_sum(list_transform(slots, lambda slot: (slot = place)::INT - (slot = -place)::INT)), 0)"
-    return f"list_transform([{slots}], lambda slots: list_transform(range(1, {size + 1}), lambda place: {count}::DOUBLE))[1]"
+    counts = f"list_transform(range(1, {size + 1}), lambda place: {count}::DOUBLE)"
+    return f"list_transform([{slots}], lambda slots: {counts})[1]"
 
 
 def embedded(text: str, size: int = 64) -> str:

@@ -42,7 +42,8 @@ def parse_mime(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that exist after all overwrites and removals, with how many versions each has had."""
     versions = _versions(spark, data_dir).select("path", "modification_time", "length", "content_hash").distinct()
-    return files.present_versions(versions, read_input(spark, data_dir, "file_removals"), F.count("*").alias("versions"))
+    removals = read_input(spark, data_dir, "file_removals")
+    return files.present_versions(versions, removals, F.count("*").alias("versions"))
 
 
 def dedup_content(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +69,8 @@ def moved_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extension_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name extensions against detected types, to find files that are not what their names say."""
-    return files.extension_agreement(files.earliest_versions(_versions(spark, data_dir).drop("content_hash", "extension")))
+    typed = _versions(spark, data_dir).drop("content_hash", "extension")
+    return files.extension_agreement(files.earliest_versions(typed))
 
 
 def folder_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

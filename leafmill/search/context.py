@@ -18,7 +18,9 @@ def with_context(hits: DataFrame, items: DataFrame, reach: int = 1) -> DataFrame
 
     placed = F.col("id").isNotNull() & F.col("page_id").isNotNull()
     nearby_ids = F.array(*(F.try_add("id", F.lit(step)) for step in range(-reach, reach + 1)))
-    wanted = own.where(placed).select(F.col("search_id").alias("hit"), "content_hash", "page_id", F.explode(nearby_ids).alias("id"))
+    wanted = own.where(placed).select(
+        F.col("search_id").alias("hit"), "content_hash", "page_id", F.explode(nearby_ids).alias("id")
+    )
     contexts = (
         items.join(wanted, ["content_hash", "page_id", "id"])
         .unionByName(own.where(~placed).withColumn("hit", F.col("search_id")))

@@ -1,15 +1,27 @@
-"""A Spark session with the settings that the jobs are meant to run under."""
+"""Spark sessions with the settings that the jobs are meant to run under."""
 
 from pyspark.sql import SparkSession
 
+# Streaming state goes to RocksDB because it can outgrow the heap. Recording the call site of every column is off
+# because it takes longer than building the plan.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def local_session(threads: int | str = "*", **settings: str) -> SparkSession:
+def submitted_session() -> SparkSession:
+    """The session of a program started by ``spark-submit``, which says where it runs."""
+    return SparkSession.builder.appName("leafmill").config(map=RECOMMENDED_SETTINGS).getOrCreate()
+
+
+def local_session(threads: int | str = "*", settings: dict[str, str] | None = None) -> SparkSession:
     """A session on this machine, for trying things out and for tests."""
     local = {
         "spark.sql.shuffle.partitions": "8",
@@ -17,4 +29,4 @@ def local_session(threads: int | str = "*", **settings: str) -> SparkSession:
         "spark.ui.showConsoleProgress": "false",
     }
     builder = SparkSession.builder.master(f"local[{threads}]").appName("leafmill")
-    return builder.config(map=RECOMMENDED_SETTINGS | local | settings).getOrCreate()
+    return builder.config(map=RECOMMENDED_SETTINGS | local | (settings or {})).getOrCreate()

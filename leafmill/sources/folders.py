@@ -56,6 +56,16 @@ class _FileSystems:
             self._stores[store] = fs.SubTreeFileSystem(bucket or "/", files)
         return self._stores[store], path.lstrip("/") if store else path
 
+    def read(self, location: str) -> bytes:
+        files, path = self.resolve(location)
+        with files.open_input_stream(path, compression=None) as stream:
+            return stream.read()
+
+
+def read_bytes(location: str) -> bytes:
+    """The bytes of one file, for code that runs inside a task."""
+    return _FileSystems().read(location)
+
 
 def read_files(rows: DataFrame, location: Column) -> DataFrame:
     """Add the ``content`` at each row's location, or a ``read_error`` where it can't be read. Works on streams."""
@@ -81,9 +91,7 @@ def read_files(rows: DataFrame, location: Column) -> DataFrame:
 
 def _read_file(stores: _FileSystems, location: str | None) -> tuple[bytes | None, str | None]:
     try:
-        files, path = stores.resolve(location or "")
-        with files.open_input_stream(path, compression=None) as stream:
-            return stream.read(), None
+        return stores.read(location or ""), None
     except (OSError, ValueError) as error:
         return None, f"{type(error).__name__}: {error}"
 

@@ -62,11 +62,14 @@ class Location:
             stream.close()
 
     def write_json(self, value: dict) -> None:
+        self.write_bytes(json.dumps(value, sort_keys=True).encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Write a small new file. An existing file is never overwritten."""
         files, path = self._hadoop()
         stream = files.create(path, False)
         try:
-            stream.write(json.dumps(value, sort_keys=True).encode())
+            stream.write(content)
         finally:
             stream.close()
 

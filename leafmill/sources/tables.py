@@ -136,6 +136,10 @@ class KeyedTable(_Table):
         commits = self.commits()
         return self._summary(commits[-1])["position"] if commits else {}
 
+    def summaries(self) -> list[dict]:
+        """What was counted while the last snapshot, and then each merge since, was written."""
+        return [self._summary(name) for name in self._in_force()]
+
     def has_batch(self, batch: int) -> bool:
         """Whether the table reflects this batch of the stream that feeds it."""
         return self.position().get("batch", -1) >= batch

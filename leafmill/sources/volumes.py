@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from leafmill.functions.filetypes import Detector, content_hash, detect_mime_type
 from leafmill.functions.paths import os_path
 from leafmill.operators.files import describe, present_versions
+from leafmill.operators.skew import spread
 from leafmill.sources.folders import read_files, stream_folder
 from leafmill.sources.inputs import read_input, stream_input
 from leafmill.sources.locations import Location
@@ -17,6 +18,8 @@ from leafmill.sources.staging import materialize
 
 
 class Volume(Protocol):
+    """What the table stages need from the place where files lie."""
+
     def arrivals(self, detect: Detector = detect_mime_type) -> DataFrame:
         """A stream of ``path, modification_time, length, content_hash, mime_type, extension``."""
 
@@ -43,10 +46,12 @@ class FolderVolume:
 
     def load(self, files: DataFrame, wanted: Callable[[Column], Column]) -> DataFrame:
         # Rows without bytes are tiny, so Spark would put the reading and parsing of very many files in one task.
-        spread = files.repartition(files.sparkSession.sparkContext.defaultParallelism, "path")
+        return load_from(spread(files, "path"), self._location(F.col("path")))
+
+    def _location(self, path: Column) -> Column:
         if self.prefix is None:
-            return load_from(spread, os_path(F.col("path")))
-        return load_from(spread, F.concat(F.lit(self.root.qualified()), F.substr("path", F.lit(len(self.prefix) + 1))))
+            return os_path(path)
+        return F.concat(F.lit(self.root.qualified()), F.substr(path, F.lit(len(self.prefix) + 1)))
 
 
 def load_from(files: DataFrame, location: Column) -> DataFrame:
@@ -107,6 +112,7 @@ class PresentVolume(ArchivedVolume):
 
     def load(self, files: DataFrame, wanted: Callable[[Column], Column]) -> DataFrame:
         content = F.col("content")
-        present = self._present(F.when(wanted(content), content).alias("content"), content_hash(content).alias("loaded_hash"))
+        needed = F.when(wanted(content), content)
+        present = self._present(needed.alias("content"), content_hash(content).alias("loaded_hash"))
         loaded = files.join(present.drop("modification_time"), "path", "left")
         return loaded.withColumn("read_error", F.when(F.col("loaded_hash").isNull(), "the file is gone"))

@@ -33,9 +33,8 @@ def follow_changes(changes: DataFrame, location: Location, embed: Embedder = has
         history, stored = decided.read(), index.entries()
         if index.exists():
             touched = measure(decided.read(after=batch - 1).select("search_id").distinct())
-            history, stored = (
-                lookup_join(known, touched, ["search_id"], "left_semi", spread_by=["path"]) for known in (history, stored)
-            )
+            history = lookup_join(history, touched, ["search_id"], "left_semi", spread_by=["path"])
+            stored = stored.join(touched.rows, "search_id", "left_semi")
         wanted = wanted_entries(live_rows(history)).withColumnRenamed("copies", "live_paths")
         index.apply(index.plan(wanted, stored), {"batch": batch})
 

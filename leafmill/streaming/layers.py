@@ -24,13 +24,19 @@ IMAGE_CONVERTERS = (SVG_TO_TEXT,)
 
 def bronze_table(location: Location) -> AppendTable:
     """One row per path, without the file's bytes."""
-    schema = "path string, modification_time timestamp, length bigint, content_hash string, mime_type string, extension string"
+    schema = (
+        "path string, modification_time timestamp, length bigint, "
+        "content_hash string, mime_type string, extension string"
+    )
     return AppendTable(location, schema, quality="bronze")
 
 
 def silver_table(location: Location) -> AppendTable:
     """One row per parsed path: the parser's output as it came and as a variant, and any ``problems`` on the way."""
-    schema = "content_hash string, path string, parsed string, document variant, converted_content binary, problems array<string>"
+    schema = (
+        "content_hash string, path string, parsed string, document variant, "
+        "converted_content binary, problems array<string>"
+    )
     return AppendTable(location, schema, quality="silver")
 
 

@@ -44,7 +44,9 @@ def count_arrivals(arrivals: DataFrame, location: Location, lateness: str | None
     return table
 
 
-def track_bursts(arrivals: DataFrame, location: Location, pause: int = MINUTE, lateness: str | None = None) -> KeyedTable:
+def track_bursts(
+    arrivals: DataFrame, location: Location, pause: int = MINUTE, lateness: str | None = None
+) -> KeyedTable:
     """Keep one row per burst: a run of uploads to one folder with no pause longer than ``pause`` microseconds."""
     schema = "folder string, first_at timestamp, last_at timestamp, files bigint, total_bytes bigint"
     table = KeyedTable(location, schema, ["folder", "first_at"])
@@ -64,7 +66,9 @@ def track_bursts(arrivals: DataFrame, location: Location, pause: int = MINUTE, l
     return table
 
 
-def track_parse_latency(arrivals: DataFrame, replies: DataFrame, location: Location, patience: int = HOUR) -> KeyedTable:
+def track_parse_latency(
+    arrivals: DataFrame, replies: DataFrame, location: Location, patience: int = HOUR
+) -> KeyedTable:
     """Keep one row per image version, with the first reply within ``patience`` microseconds, or nulls while it waits.
 
     A stream-stream join would pair every copy of a logo with every reply to it. Instead each batch takes up the

@@ -47,7 +47,11 @@ def append_first(stream: DataFrame, table: AppendTable, key: str, order: Sequenc
     The table itself is the memory of the keys seen, so there is no second copy of them in a state store, and a hot
     key is reduced before the shuffle.
     """
-    drain(stream, table, lambda rows, batch: table.append(not_yet_in(first_per_key(rows, [key], order), table, key), batch))
+
+    def write_batch(rows: DataFrame, batch: int) -> None:
+        table.append(not_yet_in(first_per_key(rows, [key], order), table, key), batch)
+
+    drain(stream, table, write_batch)
 
 
 def not_yet_in(rows: DataFrame, table: AppendTable, key: str) -> DataFrame:
