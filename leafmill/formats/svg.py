@@ -78,7 +78,7 @@ def _draw(canvas: np.ndarray, element: ElementTree.Element, inherited: dict[str,
 def _write(canvas: np.ndarray, text: str, x: int, baseline: int, dot: int, colour: list[int]) -> None:
     """Accents are left off, and other characters outside ASCII show as question marks."""
     plain = "".join(mark for mark in unicodedata.normalize("NFKD", text) if not unicodedata.combining(mark))
-    glyphs = GLYPHS[np.frombuffer(plain.encode("ascii", "replace"), np.uint8) - ord(" ")]
+    glyphs = GLYPHS[np.frombuffer(re.sub("[^ -~]", "?", plain).encode(), np.uint8) - ord(" ")]
     dots = glyphs.transpose(1, 0, 2).reshape(GLYPHS.shape[1], -1)
     top = baseline - dot * len(dots)
     shown = _part(canvas, x, top, dot * dots.shape[1], dot * len(dots))

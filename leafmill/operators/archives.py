@@ -34,7 +34,9 @@ def unpack(versions: DataFrame) -> DataFrame:
     written = F.unix_micros("modification_time").alias("written")
     is_archive = F.startswith("content", F.lit(ZIP_SIGNATURE)) | F.startswith("content", F.lit(GZIP_SIGNATURE))
     opened = versions.where(is_archive).select("path", written, "content").mapInArrow(_open_archives, _LEAF_COLUMNS)
-    described = materialize(describe(opened.withColumn("length", F.length("content").cast("bigint"))))
+    # What comes back whole and sound is an office file, which only looks like an archive.
+    found = opened.where((F.size("members") > 0) | F.col("damaged"))
+    described = materialize(describe(found.withColumn("length", F.length("content").cast("bigint"))))
 
     # Only the few paths with several rows can have anything to drop.
     rewritten = versions.groupBy("path").agg(F.min(written).alias("first"), F.count("*").alias("writes"))

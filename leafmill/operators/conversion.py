@@ -111,7 +111,7 @@ def convert(files: DataFrame, converters: Sequence[Converter] = STANDARD_CONVERT
     content, result = F.col("content"), F.col("_result")
     files = files.withColumns(
         {
-            "_mime": F.when(~content.eqNullSafe(b""), parse_mime(F.col("mime_type"))),
+            "_mime": F.when(F.length(content) > 0, parse_mime(F.col("mime_type"))),
             "_result": F.lit(None).cast("struct<content:binary>"),
             "failed_converters": F.array().cast("array<string>"),
         }

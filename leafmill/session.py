@@ -25,6 +25,8 @@ def local_session(threads: int | str = "*", settings: dict[str, str] | None = No
     """A session on this machine, for trying things out and for tests."""
     local = {
         "spark.sql.shuffle.partitions": "8",
+        # With isolation on, every stream compiles its generated code anew, which dominates on small data.
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }

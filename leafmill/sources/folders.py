@@ -14,6 +14,15 @@ from leafmill.sources.locations import Location
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+# Uploaders choose names and remove files at will, and one file that can't be read would stop the stream for good.
+# Hadoop's usual local file system can't open a name with a colon, as it looks for a checksum file beside it.
+_READER_OPTIONS = {
+    "recursiveFileLookup": True,
+    "ignoreMissingFiles": True,
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
+
 # Bytes that a task gathers before it hands a batch of files back to Spark.
 BATCH_BYTES = 32 << 20
 
@@ -26,7 +35,7 @@ def stream_folder(root: Location, prefix: str | None = None, files_per_batch: in
     """
     if not root.exists():
         raise FileNotFoundError(f"The source folder {root} does not exist.")
-    reader = root.spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).option("recursiveFileLookup", True)
+    reader = root.spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).options(**_READER_OPTIONS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     base = root.qualified()
