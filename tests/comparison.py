@@ -22,7 +22,7 @@ def run_sql(sql: str, data_dir: str) -> list[dict]:
     with duckdb.connect() as database:
         for name in SCHEMAS:
             table = Path(data_dir) / f"{name}.parquet"
-            if table.exists():
+            if table.is_file() or any(table.glob("*.parquet")):
                 database.read_parquet(str(table / "*.parquet" if table.is_dir() else table)).create_view(name)
         return database.sql(sql).to_arrow_table().to_pylist()
 
