@@ -29,10 +29,10 @@ class Codebook:
         if dimensions % code_bytes:
             raise ValueError(f"{dimensions} positions can't be shared evenly among {code_bytes} bytes.")
         usable = entries.where(is_usable(F.col("embedding"), dimensions))
-        first = seeds(usable, "embedding", _WORDS_PER_BYTE, F.xxhash64("search_id"))
+        first = seeds(usable, F.xxhash64("search_id"), _WORDS_PER_BYTE)
         words = pieces(first, code_bytes).astype(np.float32)
         for _ in range(passes if words.size else 0):
-            words, _, _ = improve(usable, "embedding", words)
+            words = improve(usable, words).means
         return cls(words)
 
     def save(self, location: Location) -> None:

@@ -1,13 +1,17 @@
-"""Lloyd's k-means over the unit vectors of a table, one Spark job per pass.
+"""Lloyd's k-means over the ``embedding`` column of a table, scaled to unit length. Each pass is one aggregation.
 
 Centres have the shape ``(parts, k, width)``: each vector is cut into ``parts`` pieces that are clustered side by
 side in the same pass. Cells use one part and product codes many. Unlike MLlib's k-means this also starts from
 given centres, which makes results independent of how the rows are partitioned.
 """
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from leafmill.functions.matrices import sum_by_label, to_matrix, unit_rows
 from leafmill.learning.sums import sum_over_rows
@@ -17,6 +21,14 @@ _SEED_SURPLUS = 2
 _AFFINITIES_AT_ONCE = 1 << 20
 
 
+class Pass(NamedTuple):
+    """The mean and the size of each centre's group, and how many pieces have changed their group."""
+
+    means: np.ndarray
+    sizes: np.ndarray
+    changed: int
+
+
 def unit_vectors(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return unit_rows(to_matrix(vectors))
 
@@ -26,18 +38,27 @@ def pieces(vectors: np.ndarray, parts: int) -> np.ndarray:
     return vectors.reshape(len(vectors), parts, vectors.shape[1] // parts).swapaxes(0, 1)
 
 
-def seeds(rows: DataFrame, vector: str, k: int, order: Column) -> np.ndarray:
+def seeds(rows: DataFrame, order: Column, k: int) -> np.ndarray:
     """Up to k different unit vectors to start from: the first ones in the given order."""
-    first = unit_vectors(rows.orderBy(order).select(vector).limit(k * _SEED_SURPLUS).toArrow()[vector])
+    first = unit_vectors(rows.orderBy(order).select("embedding").limit(k * _SEED_SURPLUS).toArrow()["embedding"])
     return first[np.sort(np.unique(first, axis=0, return_index=True)[1])[:k]] if len(first) else first
 
 
+def random_seeds(rows: DataFrame, identifier: str, k: int, count: int) -> np.ndarray:
+    """:func:`seeds` in an order that is random but repeatable, among ``count`` rows.
+
+    Rows far down that order are left behind in the scan, or every task would send its own first rows to one.
+    """
+    draw = F.abs(F.xxhash64(identifier) / 2.0**63)
+    return seeds(rows.where(draw * count <= 2 * _SEED_SURPLUS * k + 100), draw, k)
+
+
 def _on_grid(values: np.ndarray, precision: np.dtype) -> np.ndarray:
     step = 2.0 ** -((np.finfo(precision).nmant - 1) // 2)
     return (np.rint(values / step) * step).astype(precision)
 
 
-def affinities(vectors: np.ndarray, centres: np.ndarray):
+def affinities(vectors: np.ndarray, centres: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
     """Yield ``(rows, affinity)`` for slices of the vectors; the nearer a centre, the greater its affinity.
 
     Both sides are put on a grid on which the centres' float type multiplies and adds without error. Equal vectors
@@ -57,25 +78,20 @@ def nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.concatenate([affinity.argmax(axis=1) for _, affinity in affinities(vectors, centres)])
 
 
-def improve(
-    rows: DataFrame, vector: str, centres: np.ndarray, earlier: np.ndarray | None = None
-) -> tuple[np.ndarray, np.ndarray, int]:
-    """One pass over all rows: the mean and size of each centre's group, and how many pieces changed their group.
-
-    A centre without members stays where it is. Changes are counted against the ``earlier`` centres, if given.
-    """
+def improve(rows: DataFrame, centres: np.ndarray, earlier: np.ndarray | None = None) -> Pass:
+    """One pass over all rows. A centre without members stays; changes are counted against the ``earlier`` centres."""
     parts, k, width = centres.shape
     shared = rows.sparkSession.sparkContext.broadcast((centres, earlier))
 
     def add_batch(batch: pa.RecordBatch, totals: np.ndarray) -> None:
         now, before = shared.value
-        for part, members in enumerate(pieces(unit_vectors(batch[vector]), parts)):
+        for part, members in enumerate(pieces(unit_vectors(batch["embedding"]), parts)):
             group = nearest(members, now[part])
             changed = group != (group if before is None else nearest(members, before[part]))
             sum_by_label(group, np.column_stack([members, np.ones(len(group)), changed]), totals[part])
 
-    totals = sum_over_rows(rows.select(vector), (parts, k, width + 2), add_batch)
+    totals = sum_over_rows(rows.select("embedding"), (parts, k, width + 2), add_batch)
     shared.destroy()
     sizes = totals[..., [width]]
     means = np.where(sizes > 0, totals[..., :width] / np.maximum(sizes, 1), centres)
-    return means.astype(centres.dtype), sizes[..., 0].astype(np.int64), int(totals[..., -1].sum())
+    return Pass(means.astype(centres.dtype), sizes[..., 0].astype(np.int64), int(totals[..., -1].sum()))

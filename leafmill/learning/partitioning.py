@@ -32,12 +32,12 @@ def partition(
     A centre is exactly the mean of its cell's unit vectors, and ``distance`` is measured from it.
     """
     usable = entries.where(is_usable(F.col("embedding"), dimensions))
-    assigning = means = seeds(usable, "embedding", cells, F.col("search_id"))[None]
+    assigning = means = seeds(usable, F.col("search_id"), cells)[None]
     sizes = np.zeros((1, 0), dtype=np.int64)
     if assigning.size:
-        means, sizes, _ = improve(usable, "embedding", assigning)
+        means, sizes, _ = improve(usable, assigning)
         for _ in range(_MOST_PASSES):
-            next_means, next_sizes, would_move = improve(usable, "embedding", means, assigning)
+            next_means, next_sizes, would_move = improve(usable, means, assigning)
             if would_move <= unsettled * sizes.sum():
                 break
             assigning, means, sizes = means, next_means, next_sizes

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from leafmill.functions.matrices import to_matrix, to_vectors
 
 _CHUNK = 2_048
+_TASKS_PER_CORE = 4
 
 
 def sum_over_rows(
@@ -20,7 +21,7 @@ def sum_over_rows(
     """The array of the given shape to which ``add_batch`` has added every batch of the rows.
 
     Each task fills an array of its own. Spark then sums these chunk by chunk, so that only one finished array is
-    collected, however many tasks there are.
+    collected. With a few tasks per core at most, the shuffle grows with the cluster and not with the data.
     """
     size = math.prod(shape)
     chunks = math.ceil(size / _CHUNK)
@@ -33,7 +34,8 @@ def sum_over_rows(
         yield pa.record_batch({"chunk": filled, "sums": to_vectors(padded[filled])})
 
     summed = (
-        rows.mapInArrow(per_task, "chunk bigint, sums array<double>")
+        rows.coalesce(_TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
+        .mapInArrow(per_task, "chunk bigint, sums array<double>")
         .groupBy("chunk")
         .agg(vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums"))
         .toArrow()

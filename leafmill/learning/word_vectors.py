@@ -20,6 +20,7 @@ from leafmill.functions.text import tokens
 from leafmill.functions.vectors import DIMENSIONS
 from leafmill.learning.sums import sum_over_rows
 from leafmill.sources.locations import Location
+from leafmill.sources.staging import measure
 
 # The model knows the commonest words only, which bounds its size at 64 MB for 64 positions.
 _MOST_WORDS = 1 << 18
@@ -33,15 +34,16 @@ class WordVectors:
     vectors: np.ndarray
 
     @classmethod
-    def learn(cls, passages: DataFrame, dimensions: int = DIMENSIONS, passes: int = 2, seed: int = 0) -> WordVectors:
+    def learn(
+        cls, passages: DataFrame, dimensions: int = DIMENSIONS, passes: int = 2, most_words: int = _MOST_WORDS
+    ) -> WordVectors:
         """Learn from the ``text`` column of all passages."""
         bags = passages.select(_bag(F.col("text")).alias("bag"))
-        counted = bags.select(F.explode("bag").alias("word")).groupBy("word").count()
-        known = counted.orderBy(F.desc("count"), "word").limit(_MOST_WORDS).toArrow()
+        known = _vocabulary(bags, most_words)
         words = known["word"].combine_chunks()
         weight = known["count"].to_numpy()[:, None] ** -0.5
 
-        basis = np.random.default_rng(seed).standard_normal((len(words), dimensions))
+        basis = np.random.default_rng(0).standard_normal((len(words), dimensions))
         for _ in range(passes if len(words) else 0):
             spanned, _ = np.linalg.qr(weight * _spread(bags, words, weight * basis))
             basis = np.pad(spanned, ((0, 0), (0, dimensions - spanned.shape[1])))
@@ -54,7 +56,7 @@ class WordVectors:
 
     @classmethod
     def load(cls, location: Location) -> WordVectors:
-        table = location.spark.read.parquet(location.path).limit(_MOST_WORDS).toArrow()
+        table = location.spark.read.parquet(location.path).toArrow()
         vectors = to_matrix(table["vector"]) if table.num_rows else np.zeros((0, DIMENSIONS))
         return cls(table["word"].combine_chunks(), vectors.astype(np.float32))
 
@@ -77,6 +79,18 @@ def _bag(text: Column) -> Column:
     return F.array_distinct(tokens(text))
 
 
+def _vocabulary(bags: DataFrame, most: int) -> pa.Table:
+    """``word, count`` for all words or, if those are too many, for the ones whose count reaches some power of two."""
+    counted, words, _ = measure(bags.select(F.explode("bag").alias("word")).groupBy("word").count())
+    if words > most:
+        level = F.floor(F.log2("count"))
+        words_at = dict(counted.groupBy(level).count().collect())
+        while sum(words_at.values()) > most:
+            del words_at[min(words_at)]
+        counted = counted.where(level.isin(*words_at))
+    return counted.toArrow().sort_by("word")
+
+
 def _carry(values: np.ndarray, sources: np.ndarray, targets: np.ndarray, size: int) -> np.ndarray:
     """A sparse matrix product: for each i, row ``sources[i]`` of the values is added to row ``targets[i]``."""
     return np.array([np.bincount(targets, weights=column[sources], minlength=size) for column in values.T]).T

@@ -87,11 +87,9 @@ def json_profile(parsed_files: DataFrame) -> DataFrame:
 def shared_keys(gold: DataFrame) -> DataFrame:
     """The search keys of several gold rows: how many rows, paths and texts, and which row an index would keep."""
     return (
-        gold.groupBy("search_id", "path", "text")
-        .agg(F.count("*").alias("repeats"))
-        .groupBy("search_id")
+        gold.groupBy("search_id")
         .agg(
-            F.sum("repeats").alias("row_count"),
+            F.count("*").alias("row_count"),
             F.count_distinct("path").alias("paths"),
             F.count_distinct("text").alias("texts"),
             F.min(F.struct(F.col("path").alias("kept_path"), F.col("text").alias("kept_text"))).alias("kept"),

@@ -41,6 +41,11 @@ def earliest_versions(versions: DataFrame) -> DataFrame:
     return first_per_key(versions, ["path"], ["modification_time"])
 
 
+def ingested(versions: DataFrame) -> DataFrame:
+    """The rows that the bronze table would hold for these versions, computed as a batch."""
+    return earliest_versions(describe(versions))
+
+
 def _with_last_removals(files: DataFrame, removals: DataFrame, **considered: Column) -> DataFrame:
     """Add, under each given name, the latest removal of the path among those that meet the condition."""
     times = [F.max(F.when(condition, F.col("removed_at"))).alias(name) for name, condition in considered.items()]

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from leafmill.operators import audits
+from leafmill.operators.files import ingested
 from leafmill.operators.flattening import gold_rows, item_rows, lenient_gold_rows, page_texts, with_document
-from leafmill.queries.volume import ingested_files
 from leafmill.sources.inputs import read_input
 from leafmill.sources.locations import output_folder
 from leafmill.sources.staging import store
@@ -52,4 +52,5 @@ def reparse_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many files and rows of each type reach bronze, silver, gold and the index."""
-    return audits.layer_counts(ingested_files(spark, data_dir), read_input(spark, data_dir, "parser_replies"))
+    files = ingested(read_input(spark, data_dir, "volume_files"))
+    return audits.layer_counts(files, read_input(spark, data_dir, "parser_replies"))

@@ -11,9 +11,8 @@ from leafmill.functions.filetypes import HTML, PDF, PNG, SVG, ZIP, content_hash,
 from leafmill.functions.items import elements
 from leafmill.operators.conversion import STANDARD_CONVERTERS, Converter, convert, convert_each_content_once, svg_to_png
 from leafmill.operators.extraction import numbered_blocks, pages_and_lines, read_documents, searchable_blocks
-from leafmill.operators.files import earliest_versions
+from leafmill.operators.files import earliest_versions, ingested
 from leafmill.operators.parsers import PluginParser, parse_with, unparsed_contents
-from leafmill.queries.volume import ingested_files
 from leafmill.sources.inputs import read_input
 from leafmill.sources.locations import Location, output_folder
 from leafmill.sources.reports import report
@@ -107,4 +106,5 @@ def parse_plugin(
 
 def parse_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct images that still need the parsing service, once each however many copies wait."""
-    return unparsed_contents(ingested_files(spark, data_dir), read_input(spark, data_dir, "parser_replies"))
+    files = ingested(read_input(spark, data_dir, "volume_files"))
+    return unparsed_contents(files, read_input(spark, data_dir, "parser_replies"))

@@ -16,11 +16,6 @@ def _versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.describe(read_input(spark, data_dir, "volume_files"))
 
 
-def ingested_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that the bronze table would hold, computed as a batch."""
-    return files.earliest_versions(_versions(spark, data_dir))
-
-
 def detect_file_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The MIME type and usual extension of every file version, from its bytes."""
     return _versions(spark, data_dir).select("path", "modification_time", "mime_type", "extension").distinct()
@@ -75,7 +70,7 @@ def extension_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def folder_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals of the ingested files for every folder of the tree."""
-    return files.folder_totals(ingested_files(spark, data_dir))
+    return files.folder_totals(files.ingested(read_input(spark, data_dir, "volume_files")))
 
 
 def file_families(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,145 +1,72 @@
-"""Approximate search: entries are clustered into cells, and a query is compared with its nearest cells only.
+"""Approximate search, for when there are too many queries to compare each with every entry.
 
-How many cells that takes depends on the data, so it is not guessed. A few queries are first answered exactly, and
-all queries then visit as many cells as these needed for the wanted recall. Returned scores are always true cosines.
+How many cells a query must visit depends on the data, so it is not guessed. A few trial queries are first answered
+exactly, and all queries then visit as many cells as these needed for the wanted recall. Scores are true cosines.
 """
 
-from __future__ import annotations
-
-import logging
 import math
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leafmill.functions.matrices import unit_rows
-from leafmill.functions.vectors import DIMENSIONS, is_usable
-from leafmill.learning.kmeans import affinities, improve, nearest, seeds, unit_vectors
+from leafmill.functions.vectors import DIMENSIONS
+from leafmill.learning.kmeans import unit_vectors
 from leafmill.operators.skew import first_per_key
-from leafmill.search.exact import nearest_entries
-from leafmill.search.matching import FEATURES, Ranking, best_matches_for_few, best_matches_within, cosine, ranked
-from leafmill.sources.staging import materialize, measure
-
-log = logging.getLogger(__name__)
-
-# Cells hold 64 entries while the index is small. Beyond that their number grows with the square root of its size,
-# up to 32 MB of centres for 64 positions.
-_SMALLEST_CELL = 64
-_CELLS_PER_ROOT = 8
-_MOST_CELLS = 1 << 17
-_TRAINING_PASSES = 3
+from leafmill.search.cells import CellIndex, cosine_of_others, first_copies, owned
+from leafmill.search.matching import FEATURES, Ranking, as_features, best_matches_for_few
 
-# How many queries are answered exactly to choose the effort, and the least effort.
 _TRIAL_QUERIES = 400
 _FEWEST_PROBES = 2
 
-# Searches that visit more cells than this take two steps; see `_search`.
-_MOST_PROBES_IN_ONE_STEP = 8
 
+def approximate_nearest(
+    questions: DataFrame, entries: DataFrame, k: int, recall: float = 0.96, dimensions: int = DIMENSIONS
+) -> DataFrame:
+    """Exactly k entries per question, of which about the share ``recall`` belong to its k closest."""
+    asked = owned(questions.select("question_id", "embedding"), F.lit(1), dimensions)
+    index = CellIndex.build(first_copies(owned(entries, F.lit(0), dimensions), k, "search_id"), "search_id", dimensions)
+    ranking = Ranking(k, cosine_of_others)
+    return index.search(asked, ranking, _probes_for_recall(_trial(asked, "question_id"), index, ranking, recall))
 
-@dataclass(frozen=True)
-class Cells:
-    """Centres and sizes of the cells, and for each cell the owner that has most entries in it and how many.
-
-    A query never matches entries of its own *owner*, a number that stands for a document or an entry.
-    """
-
-    centres: np.ndarray
-    sizes: np.ndarray
-    main_owner: np.ndarray
-    main_size: np.ndarray
-
-    def offers(self, vectors: np.ndarray, owners: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-        """Affinities of slices of queries to all cells, with minus infinity where a cell has nothing for a query."""
-        empty = np.flatnonzero(self.sizes == 0)
-        single_owner = np.flatnonzero(self.sizes == self.main_size)
-        for rows, affinity in affinities(vectors, self.centres):
-            affinity[:, empty] = -np.inf
-            query, cell = np.nonzero(owners[rows, None] == self.main_owner[single_owner])
-            affinity[query, single_owner[cell]] = -np.inf
-            yield rows, affinity
-
-    def nearest_first(self, vectors: np.ndarray, owners: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """Each query's nearest cells in order, and how many entries each is sure to have for it."""
-        count = min(count, len(self.centres))
-        cells, useful = np.empty((len(vectors), count), np.int32), np.empty((len(vectors), count), bool)
-        for rows, affinity in self.offers(vectors, owners):
-            best = np.argpartition(affinity, -count, axis=1)[:, -count:]
-            order = np.lexsort((best, -np.take_along_axis(affinity, best, axis=1)), axis=1)
-            cells[rows] = np.take_along_axis(best, order, axis=1)
-            useful[rows] = np.take_along_axis(affinity, cells[rows], axis=1) > -np.inf
-        main, others = self.main_size[cells], (self.sizes - self.main_size)[cells]
-        return cells, useful * np.where(self.main_owner[cells] == owners[:, None], others, np.maximum(main, others))
 
-    def probes_needed(self, vectors: np.ndarray, owners: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """How many cells each query must visit to reach its target cell."""
-        needed = np.empty(len(vectors), np.int64)
-        for rows, affinity in self.offers(vectors, owners):
-            needed[rows] = (affinity >= np.take_along_axis(affinity, targets[rows, None], axis=1)).sum(axis=1)
-        return needed
+def related_entries(entries: DataFrame, k: int, recall: float = 0.96, dimensions: int = DIMENSIONS) -> DataFrame:
+    """``search_id, related_id, rank, score``: for each entry, k close entries of other documents."""
+    asked = owned(entries, F.xxhash64("content_hash"), dimensions).select("search_id", "owner", "embedding")
+    # With at most k copies of a vector per document, twice as many always include k from other documents.
+    candidates = first_copies(asked.withColumnRenamed("search_id", "related_id"), k, "related_id", "owner")
+    index = CellIndex.build(first_copies(candidates, 2 * k, "related_id"), "related_id", dimensions)
+    ranking = Ranking(k, cosine_of_others, ties=("related_id",))
+    probes = _probes_for_recall(_trial(asked, "search_id"), index, ranking, recall)
+    return index.search(asked, ranking, probes).select("search_id", "related_id", "rank", "score")
 
 
-def _cluster(entries: DataFrame, identifier: str, dimensions: int) -> tuple[Cells, DataFrame]:
-    """Cluster entries that have ``embedding`` and ``owner``, and return them with their ``cell``."""
-    entries, count, _ = measure(entries)
-    wanted = math.ceil(min(count / _SMALLEST_CELL, _CELLS_PER_ROOT * math.sqrt(count), _MOST_CELLS))
-    centres = seeds(entries, "embedding", wanted, F.xxhash64(identifier)) if count else np.zeros((1, dimensions))
-    centres = centres.astype(np.float32)
-    for _ in range(_TRAINING_PASSES):
-        centres = unit_rows(improve(entries, "embedding", centres[None])[0][0])
-    shared = entries.sparkSession.sparkContext.broadcast(centres)
+def close_pairs(entries: DataFrame, min_score: float, recall: float = 0.99, dimensions: int = DIMENSIONS) -> DataFrame:
+    """``left_id, right_id, score`` for about the share ``recall`` of the pairs of different texts that score so high.
 
-    @F.arrow_udf("int")
-    def cell_of(embeddings: pa.Array) -> pa.Array:
-        return pa.array(nearest(unit_vectors(embeddings), shared.value), pa.int32())
+    A text is represented by its smallest search key, so a text with many copies yields no pairs among them.
+    """
+    usable = owned(entries, F.xxhash64("search_id"), dimensions)
+    texts = usable.select(F.unhex(F.sha2("text", 256)).alias("digest"), "search_id", "owner", "embedding")
+    index = CellIndex.build(first_per_key(texts, ["digest"], ["search_id"]).drop("digest"), "search_id", dimensions)
+    asked = index.entries.select(F.col("search_id").alias("asking_id"), "owner", "embedding")
 
-    placed = materialize(entries.withColumn("cell", cell_of("embedding")))
-    counted = (
-        placed.groupBy("cell", "owner")
-        .count()
-        .groupBy("cell")
-        .agg(F.sum("count"), F.max_by("owner", F.struct("count", "owner")), F.max("count"))
-        .toArrow()
+    ranking, trial = Ranking(None, cosine_of_others, min_score), _trial(asked, "asking_id")
+    probes = max(_probes_for_recall(trial, index, ranking, recall), _probes_for_score(trial, index, min_score, recall))
+    ends = ("asking_id", "search_id")
+    return (
+        index.search(asked, ranking, probes)
+        .groupBy(F.least(*ends).alias("left_id"), F.greatest(*ends).alias("right_id"))
+        .agg(F.max("score").alias("score"))
     )
-    facts = np.zeros((3, len(centres)), np.int64)
-    facts[:, counted["cell"].to_numpy()] = [column.to_numpy() for column in counted.columns[1:]]
-    return Cells(centres, *facts), placed
-
-
-def _as_features(rows: DataFrame, *also: str) -> DataFrame:
-    return rows.withColumn(FEATURES, F.struct("embedding", *also)).drop("embedding", *also)
-
-
-def _cosine_of_others(queries: pa.StructArray, entries: pa.StructArray) -> Callable[[slice], np.ndarray]:
-    scores_of = cosine(queries.field("embedding"), entries.field("embedding"))
-    asking, owning = queries.field("owner").to_numpy(), entries.field("owner").to_numpy()
-
-    def masked(rows: slice) -> np.ndarray:
-        scores = scores_of(rows)
-        scores[asking[rows, None] == owning] = -np.inf
-        return scores
-
-    return masked
-
-
-def _cosine_above_floor(queries: pa.StructArray, entries: pa.StructArray) -> Callable[[slice], np.ndarray]:
-    scores_of, floor = _cosine_of_others(queries, entries), queries.field("floor").to_numpy()
-
-    def masked(rows: slice) -> np.ndarray:
-        scores = scores_of(rows)
-        return np.where(scores < floor[rows, None], -np.inf, scores)
-
-    return masked
 
 
 def _trial(queries: DataFrame, identifier: str) -> pa.Table:
     """A repeatable random choice of queries: their features, in the order of a ``trial`` number."""
     drawn = queries.select(F.xxhash64(F.lit("trial"), identifier).alias("trial"), "owner", "embedding")
-    return _as_features(drawn, "owner").orderBy("trial").limit(_TRIAL_QUERIES).toArrow()
+    return as_features(drawn, "embedding", "owner").orderBy("trial").limit(_TRIAL_QUERIES).toArrow()
 
 
 def _vectors_and_owners(trial: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -147,114 +74,18 @@ def _vectors_and_owners(trial: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return unit_vectors(features.field("embedding")), features.field("owner").to_numpy()
 
 
-def _probes_for_recall(trial: pa.Table, cells: Cells, placed: DataFrame, ranking: Ranking, recall: float) -> int:
+def _probes_for_recall(trial: pa.Table, index: CellIndex, ranking: Ranking, recall: float) -> int:
     """The number of cells with which the trial queries would have found that share of their exact matches."""
-    entries = _as_features(placed.select(*ranking.ties, "cell", "owner", "embedding"), "owner")
+    entries = as_features(index.entries.select(*ranking.ties, "cell", "owner", "embedding"), "embedding", "owner")
     found = best_matches_for_few(trial, entries, ranking).groupBy("trial", "cell").count().toArrow()
     if not found.num_rows:
         return _FEWEST_PROBES
     asked = trial.take(np.searchsorted(trial["trial"].to_numpy(), found["trial"].to_numpy()))
-    needed = cells.probes_needed(*_vectors_and_owners(asked), found["cell"].to_numpy())
+    needed = index.cells.probes_needed(*_vectors_and_owners(asked), found["cell"].to_numpy())
     return max(_FEWEST_PROBES, int(np.quantile(needed, recall, weights=found["count"], method="inverted_cdf")))
 
 
-def _search(queries: DataFrame, cells: Cells, placed: DataFrame, ranking: Ranking, probes: int) -> DataFrame:
-    """Match each query within its nearest cells, and within further ones until they hold k entries for it.
-
-    Every visited cell would send k matches into the last shuffle. So if there are many, the very nearest are
-    searched first, and the others send only what beats the k-th match found there.
-    """
-    log.info("Searching %d of %d cells per query", probes, len(cells.centres))
-    shared, k = queries.sparkSession.sparkContext.broadcast(vars(cells)), ranking.k or 0
-
-    @F.arrow_udf("array<int>")
-    def cells_to_visit(embeddings: pa.Array, owners: pa.Array) -> pa.Array:
-        order, supply = Cells(**shared.value).nearest_first(unit_vectors(embeddings), owners.to_numpy(), max(probes, k))
-        visited = (supply > 0) & ((np.arange(order.shape[1]) < probes) | (supply.cumsum(axis=1) - supply < k))
-        return _ragged(visited, pa.array(order[visited]))
-
-    def visit(asking: DataFrame, route: Column, how: Ranking) -> DataFrame:
-        visits = asking.withColumn("cell", F.explode(route)).drop("route")
-        return best_matches_within(visits, _as_features(placed, "owner"), "cell", how)
-
-    routed = materialize(queries.withColumn("route", cells_to_visit("embedding", "owner")))
-    if probes <= _MOST_PROBES_IN_ONE_STEP or not k:
-        return visit(_as_features(routed, "owner"), F.col("route"), ranking)
-
-    identity = queries.drop("embedding", "owner").columns
-    near = materialize(visit(_as_features(routed, "owner"), F.slice("route", 1, _FEWEST_PROBES), ranking))
-    floors = near.where(F.col("rank") == k).select(*identity, F.col("score").alias("floor"))
-    with_floor = _as_features(routed.join(floors, identity, "left").fillna(-math.inf, "floor"), "owner", "floor")
-    rest_of_route = F.slice("route", _FEWEST_PROBES + 1, F.size("route"))
-    far = visit(with_floor, rest_of_route, replace(ranking, scorer=_cosine_above_floor))
-    return ranked(near.unionByName(far), identity, ranking)
-
-
-def _ragged(chosen: np.ndarray, values: pa.Array) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.r_[0, chosen.sum(axis=1).cumsum()].astype(np.int32), values)
-
-
-def _first_copies(entries: DataFrame, count: int, identifier: str, *within: str) -> DataFrame:
-    """Of entries with equal vectors, the first few. They tie with every query, so later ones could never be chosen.
-
-    This loses no match, and keeps a footer on a billion pages from filling a cell. Each task applies the limit
-    before the shuffle. Two hashes stand for a vector, because arrays are slow to sort by.
-    """
-    copies = Window.partitionBy(F.xxhash64("embedding"), F.hash("embedding"), *within).orderBy(identifier)
-    return entries.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") <= count).drop("_copy")
-
-
-def _usable(rows: DataFrame, owner: Column, dimensions: int) -> DataFrame:
-    return rows.where(is_usable(F.col("embedding"), dimensions)).withColumn("owner", owner.cast("bigint"))
-
-
-def approximate_nearest(
-    questions: DataFrame, entries: DataFrame, k: int, recall: float = 0.96, dimensions: int = DIMENSIONS
-) -> DataFrame:
-    """Exactly k entries per question, of which about the share ``recall`` belong to its k closest."""
-    asked = _usable(questions.select("question_id", "embedding"), F.lit(1), dimensions)
-    candidates = _first_copies(_usable(entries, F.lit(0), dimensions), k, "search_id")
-    cells, placed = _cluster(candidates, "search_id", dimensions)
-    ranking = Ranking(k, _cosine_of_others)
-    probes = _probes_for_recall(_trial(asked, "question_id"), cells, placed, ranking, recall)
-    return _search(asked, cells, placed, ranking, probes)
-
-
-def related_entries(entries: DataFrame, k: int, recall: float = 0.96, dimensions: int = DIMENSIONS) -> DataFrame:
-    """``search_id, related_id, rank, score``: for each entry, k close entries of other documents."""
-    owned = _usable(entries, F.xxhash64("content_hash"), dimensions).select("search_id", "owner", "embedding")
-    # With at most k copies of a vector per document, twice as many always include k from other documents.
-    candidates = _first_copies(owned.withColumnRenamed("search_id", "related_id"), k, "related_id", "owner")
-    cells, placed = _cluster(_first_copies(candidates, 2 * k, "related_id"), "related_id", dimensions)
-    ranking = Ranking(k, _cosine_of_others, ties=("related_id",))
-    probes = _probes_for_recall(_trial(owned, "search_id"), cells, placed, ranking, recall)
-    return _search(owned, cells, placed, ranking, probes).select("search_id", "related_id", "rank", "score")
-
-
-def close_pairs(entries: DataFrame, min_score: float, recall: float = 0.99, dimensions: int = DIMENSIONS) -> DataFrame:
-    """``left_id, right_id, score`` for about the share ``recall`` of the pairs of different texts that score so high.
-
-    A text is represented by its smallest search key, so a text with many copies yields no pairs among them.
-    """
-    owned = _usable(entries, F.xxhash64("search_id"), dimensions)
-    texts = owned.select(F.unhex(F.sha2("text", 256)).alias("digest"), "search_id", "owner", "embedding")
-    cells, placed = _cluster(first_per_key(texts, ["digest"], ["search_id"]).drop("digest"), "search_id", dimensions)
-    asked = placed.select(F.col("search_id").alias("asking_id"), "owner", "embedding")
-
-    ranking, trial = Ranking(None, _cosine_of_others, min_score), _trial(asked, "asking_id")
-    probes = max(
-        _probes_for_recall(trial, cells, placed, ranking, recall),
-        _probes_for_distance(trial, cells, min_score, recall),
-    )
-    ends = ("asking_id", "search_id")
-    return (
-        _search(asked, cells, placed, ranking, probes)
-        .groupBy(F.least(*ends).alias("left_id"), F.greatest(*ends).alias("right_id"))
-        .agg(F.max("score").alias("score"))
-    )
-
-
-def _probes_for_distance(trial: pa.Table, cells: Cells, score: float, recall: float) -> int:
+def _probes_for_score(trial: pa.Table, index: CellIndex, score: float, recall: float) -> int:
     """The number of cells that reaches a partner at exactly this score in a random direction.
 
     Pairs may be so rare that the trial queries have none, and then this is all there is to go by.
@@ -265,56 +96,5 @@ def _probes_for_distance(trial: pa.Table, cells: Cells, score: float, recall: fl
     aside = np.random.default_rng(0).standard_normal(vectors.shape)
     aside = unit_rows(aside - vectors * (aside * vectors).sum(axis=1, keepdims=True))
     partners = score * vectors + math.sqrt(1 - score**2) * aside
-    homes, _ = cells.nearest_first(partners, owners, 1)
-    return int(np.quantile(cells.probes_needed(vectors, owners, homes[:, 0]), recall, method="inverted_cdf"))
-
-
-def recall_by_budget(
-    questions: DataFrame, entries: DataFrame, k: int, percents: Sequence[int], dimensions: int = DIMENSIONS
-) -> DataFrame:
-    """``question_id, budget_percent, found, recall`` of searches that may score only that share of the entries.
-
-    A question goes through the entries in one fixed order, nearest cell first, and stops when its budget is spent.
-    A larger budget therefore sees all that a smaller one saw.
-    """
-    usable = _usable(entries.select("search_id", "embedding"), F.lit(0), dimensions)
-    total = usable.count()
-    cells, placed = _cluster(_first_copies(usable, k, "search_id"), "search_id", dimensions)
-    shared = entries.sparkSession.sparkContext.broadcast(vars(cells))
-
-    @F.arrow_udf("array<struct<cell:int,seen_before:bigint>>")
-    def route(embeddings: pa.Array) -> pa.Array:
-        known = Cells(**shared.value)
-        order, sizes = known.nearest_first(unit_vectors(embeddings), np.ones(len(embeddings)), len(known.centres))
-        stops = [order[sizes > 0], (sizes.cumsum(axis=1) - sizes)[sizes > 0]]
-        return _ragged(sizes > 0, pa.StructArray.from_arrays(stops, ["cell", "seen_before"]))
-
-    asked = questions.select("question_id", "embedding").where(is_usable(F.col("embedding"), dimensions))
-    budgets = [max(k, math.ceil(total * percent / 100)) for percent in percents]
-    visits = (
-        materialize(asked.withColumn("route", route("embedding")))
-        .select("question_id", "embedding", F.inline("route"))
-        .select("*", F.explode(F.map_from_arrays(F.lit([*percents]), F.lit(budgets))).alias("budget_percent", "budget"))
-        .withColumn("left", F.col("budget") - F.col("seen_before"))
-        .where(F.col("left") > 0)
-        .drop("budget", "seen_before")
-    )
-    place = F.row_number().over(Window.partitionBy("cell").orderBy("search_id"))
-    queued = _as_features(placed.drop("owner").withColumn("place", place), "place")
-    found = best_matches_within(_as_features(visits, "left"), queued, "cell", Ranking(k, _cosine_in_budget))
-
-    exact = nearest_entries(questions, entries.select("search_id", "embedding"), k, dimensions)
-    return (
-        found.join(exact.groupBy("question_id").agg(F.min("score").alias("lowest")), "question_id")
-        .groupBy("question_id", "budget_percent")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("rank", "search_id")))["search_id"].alias("found"),
-            F.avg((F.col("score") >= F.col("lowest")).cast("int")).alias("recall"),
-        )
-    )
-
-
-def _cosine_in_budget(queries: pa.StructArray, entries: pa.StructArray) -> Callable[[slice], np.ndarray]:
-    scores_of = cosine(queries.field("embedding"), entries.field("embedding"))
-    left, place = queries.field("left").to_numpy(), entries.field("place").to_numpy()
-    return lambda rows: np.where(place <= left[rows, None], scores_of(rows), -np.inf)
+    homes, _ = index.cells.nearest_first(partners, owners, 1)
+    return int(np.quantile(index.cells.probes_needed(vectors, owners, homes[:, 0]), recall, method="inverted_cdf"))

@@ -38,6 +38,11 @@ _ROUNDING_NUDGE = 1 + 1e-13
 _SCORES_AT_ONCE = 1 << 18
 
 
+def as_features(rows: DataFrame, *columns: str) -> DataFrame:
+    """The rows with these columns gathered into a struct of features, for a scorer that needs several."""
+    return rows.withColumn(FEATURES, F.struct(*columns)).drop(*columns)
+
+
 def cosine(queries: pa.Array, entries: pa.Array) -> Callable[[slice], np.ndarray]:
     """The scorer for features that are vectors."""
     asked, known = unit_rows(to_matrix(queries)), unit_rows(to_matrix(entries))

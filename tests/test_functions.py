@@ -58,7 +58,8 @@ def test_cleaning_a_huge_run_of_spaces_takes_linear_time(evaluate):
 
 def test_bad_bytes_are_replaced_as_the_unicode_standard_recommends(evaluate):
     draw = random.Random(2)
-    values = [bytes(draw.choices(b"a\x80\x9f\xa0\xbb\xbf\xc0\xc3\xe0\xe9\xed\xef\xf0\xf4\xff", k=6)) for _ in range(3_000)]
+    alphabet = b"a\x80\x9f\xa0\xbb\xbf\xc0\xc3\xe0\xe9\xed\xef\xf0\xf4\xff"
+    values = [bytes(draw.choices(alphabet, k=6)) for _ in range(3_000)]
     assert evaluate(text.decode_text, values) == [value.decode("utf-8-sig", "replace") for value in values]
 
 

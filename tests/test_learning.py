@@ -101,6 +101,11 @@ def test_a_saved_embedding_serves_new_texts(spark, inputs, out):
     assert_rows(questions.select("text", WordVectors.load(out / "word_vectors").embed(F.col("text"))), expected)
 
 
+def test_a_vocabulary_that_is_too_large_loses_its_rarest_words(spark):
+    passages = spark.createDataFrame([(f"all half{number % 2} once{number}",) for number in range(8)], "text string")
+    assert WordVectors.learn(passages, most_words=5).words.to_pylist() == ["all", "half0", "half1"]
+
+
 def test_file_types_are_learned_well_enough_for_held_out_files(spark, data_dir, out):
     typed = rows_of(models.learn_file_type(spark, data_dir, out.path))
     right = [row["predicted"] == row["label"] for row in typed if row["split"] == "test"]
