@@ -79,8 +79,8 @@ def _query(options: argparse.Namespace) -> None:
 
 
 def _list(_: argparse.Namespace) -> None:
-    for name, query in ready_made_queries().items():
-        print(f"{name:24}{inspect.getdoc(query).splitlines()[0]}")
+    purposes = {name: inspect.getdoc(query).splitlines()[0] for name, query in ready_made_queries().items()}
+    print("\n".join(f"{name:24}{purpose}" for name, purpose in purposes.items()))
 
 
 def _parser() -> argparse.ArgumentParser:

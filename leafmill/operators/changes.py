@@ -14,6 +14,9 @@ from leafmill.operators.skew import first_per_key
 
 PAIR = ["search_id", "path"]
 
+# What tells the changes of a hot key apart, for joins that have to spread them.
+CHANGE_SPREAD = ["path", "commit_version"]
+
 # The change types that set a pair's state, strongest first: a row deleted and written in one commit stays.
 _DECIDING_TYPES = ["update_postimage", "insert", "delete"]
 
@@ -22,10 +25,10 @@ _SKETCH_BITS = 14
 _QUANTILE_ACCURACY = 2_000
 
 
-def _precedence() -> list[Column]:
+def _precedence() -> list[Column | str]:
     """An order in which the change that decides comes first."""
     strength = F.array_position(F.lit(_DECIDING_TYPES), F.col("change_type"))
-    return [F.bitwise_not("commit_version"), strength, F.col("text")]
+    return [F.bitwise_not("commit_version"), strength, "text"]
 
 
 def _deciding(changes: DataFrame) -> DataFrame:

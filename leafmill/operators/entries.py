@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from leafmill.functions.embedding import Embedder
 from leafmill.functions.paths import os_path
 from leafmill.functions.vectors import DIMENSIONS, is_usable, is_well_formed
-from leafmill.operators.changes import live_pairs
+from leafmill.operators.changes import CHANGE_SPREAD, PAIR, live_pairs
 from leafmill.operators.skew import first_per_key, lookup_join
+from leafmill.sources.staging import measure
 
 # The columns that the index copies from the gold table, after its key.
 SYNCED = ["id", "text", "path", "content_hash"]
@@ -67,19 +68,13 @@ def purge_plan(stored: DataFrame, removals: DataFrame, changes: DataFrame) -> Da
     The action is ``repoint`` if the change feed has a live copy that was not removed too, else ``delete``.
     """
     plain = os_path(F.col("path")).alias("plain")
-    removed = removals.select(plain, F.lit(True).alias("removed")).distinct()
-    paths = stored.select("search_id", "path", F.lit(True).alias("indexed")).unionByName(
-        live_pairs(changes).withColumn("indexed", F.lit(False))
-    )
-    indexed, gone = F.col("indexed"), F.col("removed").isNotNull()
-    return (
-        lookup_join(paths.select("*", plain), removed, ["plain"], "left", spread_by=["search_id"])
-        .where(indexed == gone)
-        .groupBy("search_id")
-        .agg(
-            F.min(F.when(indexed, F.col("path"))).alias("old_path"),
-            F.min(F.when(~indexed, F.col("path"))).alias("new_path"),
-        )
-        .where(F.col("old_path").isNotNull())
-        .withColumn("action", F.when(F.col("new_path").isNull(), "delete").otherwise("repoint"))
-    )
+    removed = measure(removals.select(plain).distinct())
+
+    def against_removals(rows: DataFrame, how: str) -> DataFrame:
+        return lookup_join(rows.select(*PAIR, plain), removed, ["plain"], how, spread_by=["search_id"])
+
+    affected = measure(against_removals(stored, "left_semi").select("search_id", F.col("path").alias("old_path")))
+    copies = live_pairs(lookup_join(changes, affected, ["search_id"], "left_semi", spread_by=CHANGE_SPREAD))
+    survivors = against_removals(copies, "left_anti").groupBy("search_id").agg(F.min("path").alias("new_path"))
+    action = F.when(F.col("new_path").isNull(), "delete").otherwise("repoint")
+    return affected.rows.join(survivors, "search_id", "left").withColumn("action", action)

@@ -22,7 +22,8 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     """Deal rows with distinct keys out over all cores, ahead of work that costs far more than their size suggests."""
     spark = rows.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, key)
+    # By the bare key, Spark would reuse an earlier shuffle on it and then merge that one's small partitions.
+    return rows.repartition(tasks, F.xxhash64(key))
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str | Column], *also: Column) -> DataFrame:
@@ -54,7 +55,7 @@ def _pick(
 def lookup_join(
     rows: DataFrame, lookup: DataFrame | Measured, key: Sequence[str], how: str = "inner", *, spread_by: Sequence[str]
 ) -> DataFrame:
-    """Join rows whose key may be hot to a lookup table with few rows per key: ``inner``, ``left`` or ``left_semi``.
+    """Join rows whose key may be hot to a lookup table with few rows per key, by an inner or any left join.
 
     The lookup table is written and measured first. If it is small it is broadcast and the rows are not shuffled.
     Otherwise each hot key is split into shares by a hash of ``spread_by``, which should tell its rows apart, and

@@ -126,7 +126,7 @@ class IndexingJob:
             table.register(f"{namespace}.{name}")
 
     def _fill(self, layers: Layers) -> None:
-        ingest(self.files.arrivals(self.detect), layers.bronze)
+        ingest(self.files, layers.bronze, self.detect)
         parse(layers.bronze.stream(), layers.silver, self.files, self.parser, self.converters, self.mime_pattern)
         flatten(layers.silver.stream(), layers.gold)
 

@@ -15,7 +15,7 @@ from leafmill.streaming.layers import bronze_table, flatten, gold_table, ingest,
 def ingest_files(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Stream the volume's writes into the bronze table: one row per path, with hash and type and without bytes."""
     bronze = bronze_table(output_folder(spark, out, "ingest_files") / BRONZE_NAME)
-    ingest(ArchivedVolume(spark, data_dir).arrivals(), bronze)
+    ingest(ArchivedVolume(spark, data_dir), bronze)
     return bronze.read()
 
 
@@ -26,7 +26,7 @@ def parse_files(spark: SparkSession, data_dir: str, out: str | None = None) -> D
     """
     folder = output_folder(spark, out, "parse_files")
     bronze, silver = bronze_table(folder / BRONZE_NAME), silver_table(folder / SILVER_NAME)
-    ingest(ArchivedVolume(spark, data_dir).arrivals(), bronze)
+    ingest(ArchivedVolume(spark, data_dir), bronze)
     parser = StoredReplies(read_input(spark, data_dir, "parser_replies"))
     parse(bronze.stream(), silver, PresentVolume(spark, data_dir), parser)
     return silver.read().select("content_hash", "path", "parsed", "converted_content")
@@ -64,7 +64,7 @@ def files_to_index(spark: SparkSession, data_dir: str, out: str | None = None, *
 
 
 def full_refresh(spark: SparkSession, data_dir: str, out: str | None = None, **names: str) -> DataFrame:
-    """Catch up as :func:`files_to_index` does, then rebuild every layer from the files that exist now.
+    """Run all stages as usual, then rebuild every layer from the files that exist now.
 
     Returns each entry of the old or the new index with its action: ``insert``, ``delete``, ``update`` or ``keep``.
     """

@@ -3,18 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leafmill.operators.skew import lookup_join
+from leafmill.operators.changes import CHANGE_SPREAD, live_rows
+from leafmill.operators.skew import first_per_key, lookup_join
 from leafmill.sources.staging import materialize
 
 
-def with_context(hits: DataFrame, items: DataFrame, reach: int = 1) -> DataFrame:
+def with_context(hits: DataFrame, changes: DataFrame, reach: int = 1) -> DataFrame:
     """Replace each hit's ``text`` by ``pieces`` and ``context``: its item and the neighbours on its page, in order.
 
-    Items are gold rows, one per search key. A hit whose item has no place on a page gets only that item, and one
-    without an item keeps its own text.
+    Items are the gold rows that the change feed leaves, one per search key. A hit whose item has no place on a page
+    gets only that item, and one without an item keeps its own text.
     """
-    hits, items = materialize(hits), materialize(items.select("search_id", "content_hash", "page_id", "id", "text"))
-    own = materialize(items.join(hits.select("search_id").distinct(), "search_id", "left_semi"))
+    hits = materialize(hits)
+    keys = hits.select("search_id").distinct()
+    items = materialize(_items_of_the_same_documents(keys, changes))
+    own = items.join(keys, "search_id", "left_semi")
 
     placed = F.col("id").isNotNull() & F.col("page_id").isNotNull()
     nearby_ids = F.array(*(F.try_add("id", F.lit(step)) for step in range(-reach, reach + 1)))
@@ -32,3 +35,15 @@ def with_context(hits: DataFrame, items: DataFrame, reach: int = 1) -> DataFrame
     return lookup_join(hits, contexts, ["search_id"], "left", spread_by=["question_id"]).select(
         *hits.drop("text").columns, F.size(texts).alias("pieces"), F.array_join(texts, "\n").alias("context")
     )
+
+
+def _items_of_the_same_documents(keys: DataFrame, changes: DataFrame) -> DataFrame:
+    """Hits touch few documents, so scanning the feed for their changes costs much less than shuffling all of it."""
+
+    def changes_with(values: DataFrame) -> DataFrame:
+        return lookup_join(changes, values, values.columns, "left_semi", spread_by=["search_id", *CHANGE_SPREAD])
+
+    documents = changes_with(keys).select("content_hash").distinct()
+    their_keys = changes_with(documents).select("search_id").distinct()
+    live = live_rows(changes_with(their_keys)).select("search_id", "path", "content_hash", "page_id", "id", "text")
+    return first_per_key(live, ["search_id"], ["path"]).drop("path")

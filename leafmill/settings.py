@@ -1,5 +1,7 @@
 """The session settings that size the work of the operators. No result depends on them."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -21,3 +23,16 @@ ROWS_PER_SHARE = Setting("spark.leafmill.rowsPerShare", 20_000)
 
 # How many queries, and how many entries, meet in one tile of a search.
 ROWS_PER_TILE = Setting("spark.leafmill.rowsPerTile", 8_192)
+
+
+@contextmanager
+def defaulting_to(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Use these Spark settings for a while, except where the session has values of its own."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

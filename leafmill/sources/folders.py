@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leafmill.functions.paths import is_hidden
@@ -27,6 +27,14 @@ _READER_OPTIONS = {
 BATCH_BYTES = 32 << 20
 
 
+def small_file_settings(spark: SparkSession) -> dict[str, str]:
+    """Spark expects large files: it would start a task to list each upload, and one to read every 32 of them."""
+    return {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(4 * spark.sparkContext.defaultParallelism),
+        "spark.sql.files.openCostInBytes": "256k",
+    }
+
+
 def stream_folder(root: Location, prefix: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """``path, modification_time, length, content`` for each new file at any depth below the root.
 

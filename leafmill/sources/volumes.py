@@ -10,7 +10,7 @@ from leafmill.functions.filetypes import Detector, content_hash, detect_mime_typ
 from leafmill.functions.paths import os_path
 from leafmill.operators.files import describe, present_versions
 from leafmill.operators.skew import spread
-from leafmill.sources.folders import read_files, stream_folder
+from leafmill.sources.folders import read_files, small_file_settings, stream_folder
 from leafmill.sources.inputs import read_input, stream_input
 from leafmill.sources.locations import Location
 from leafmill.sources.reports import report
@@ -20,6 +20,9 @@ from leafmill.sources.staging import materialize
 class Volume(Protocol):
     """What the table stages need from the place where files lie."""
 
+    # The Spark settings under which its arrivals are best read.
+    settings: dict[str, str]
+
     def arrivals(self, detect: Detector = detect_mime_type) -> DataFrame:
         """A stream of ``path, modification_time, length, content_hash, mime_type, extension``."""
 
@@ -40,6 +43,7 @@ class FolderVolume:
         self.root = root
         self.prefix = prefix
         self.files_per_batch = files_per_batch
+        self.settings = small_file_settings(root.spark)
 
     def arrivals(self, detect: Detector = detect_mime_type) -> DataFrame:
         return describe(stream_folder(self.root, self.prefix, self.files_per_batch), detect)
@@ -78,6 +82,7 @@ class ArchivedVolume:
         self.spark = spark
         self.data_dir = data_dir
         self.files_per_batch = files_per_batch
+        self.settings = {}
 
     def versions(self) -> DataFrame:
         return read_input(self.spark, self.data_dir, "volume_files")

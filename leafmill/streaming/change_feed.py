@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from leafmill.functions.embedding import Embedder, hashed_embedding
-from leafmill.operators.changes import latest_changes, live_rows
+from leafmill.operators.changes import CHANGE_SPREAD, latest_changes, live_rows
 from leafmill.operators.entries import wanted_entries
 from leafmill.operators.skew import lookup_join
 from leafmill.plans.index import VectorIndex
@@ -33,7 +33,7 @@ def follow_changes(changes: DataFrame, location: Location, embed: Embedder = has
         history, stored = decided.read(), index.entries()
         if index.exists():
             touched = measure(decided.read(after=batch - 1).select("search_id").distinct())
-            history = lookup_join(history, touched, ["search_id"], "left_semi", spread_by=["path"])
+            history = lookup_join(history, touched, ["search_id"], "left_semi", spread_by=CHANGE_SPREAD)
             stored = stored.join(touched.rows, "search_id", "left_semi")
         wanted = wanted_entries(live_rows(history)).withColumnRenamed("copies", "live_paths")
         index.apply(index.plan(wanted, stored), {"batch": batch})

@@ -8,10 +8,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leafmill.functions.filetypes import IMAGES
+from leafmill.functions.filetypes import IMAGES, Detector, detect_mime_type
 from leafmill.operators.conversion import SVG_TO_TEXT, Converter, convert
 from leafmill.operators.flattening import gold_rows
 from leafmill.operators.parsers import Parser, parse_with
+from leafmill.settings import defaulting_to
 from leafmill.sources.locations import Location
 from leafmill.sources.tables import AppendTable
 from leafmill.sources.volumes import Volume
@@ -49,9 +50,10 @@ def gold_table(location: Location) -> AppendTable:
     return AppendTable(location, schema, quality="gold")
 
 
-def ingest(arrivals: DataFrame, bronze: AppendTable) -> None:
-    """Record each new path of a volume's arrivals once, as it was first written."""
-    append_first(arrivals, bronze, "path", ["modification_time"])
+def ingest(volume: Volume, bronze: AppendTable, detect: Detector = detect_mime_type) -> None:
+    """Record each new path of the volume once, as it was first written."""
+    with defaulting_to(bronze.spark, volume.settings):
+        append_first(volume.arrivals(detect), bronze, "path", ["modification_time"])
 
 
 def parse(

@@ -66,7 +66,7 @@ def test_odd_names_survive_and_bad_files_keep_their_rows(spark, tmp_path, out):
 
     volume = FolderVolume(Location(spark, str(root)), prefix="", files_per_batch=4)
     bronze, silver = bronze_table(out / "bronze"), silver_table(out / "silver")
-    ingest(volume.arrivals(), bronze)
+    ingest(volume, bronze)
     assert_rows(bronze.read().select("path"), [(f"/{name}",) for name in [*odd_names, *troubled]])
 
     (root / "gone.svg").unlink()
