@@ -1,5 +1,7 @@
 """Dividing the vectors of an index into cells of similar passages."""
 
+from __future__ import annotations
+
 import logging
 from typing import NamedTuple
 
@@ -7,14 +9,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from leafmill.functions.matrices import to_vectors
 from leafmill.functions.vectors import DIMENSIONS, is_usable
 from leafmill.learning.kmeans import improve, nearest, seeds, unit_vectors
+from leafmill.sources.locations import Location
 
 log = logging.getLogger(__name__)
 
 _MOST_PASSES = 100
+_SCHEMAS = "schemas.json"
 
 
 class Partitioning(NamedTuple):
@@ -23,6 +28,25 @@ class Partitioning(NamedTuple):
     centres: DataFrame
     entries: DataFrame
 
+    def save(self, folder: Location) -> None:
+        """Write the tables ``centres`` and ``entries``, the latter with a folder for each cell."""
+        self.centres.write.parquet((folder / "centres").path)
+        # Rebalancing gathers each cell into few files, and splits a cell that is too large for one task.
+        self.entries.hint("rebalance", "cell").write.partitionBy("cell").parquet((folder / "entries").path)
+        (folder / _SCHEMAS).write_json({name: table.schema.jsonValue() for name, table in self._asdict().items()})
+
+    @staticmethod
+    def is_saved(folder: Location) -> bool:
+        return (folder / _SCHEMAS).exists()
+
+    @classmethod
+    def load(cls, folder: Location) -> Partitioning:
+        def table(name: str) -> DataFrame:
+            return folder.spark.read.schema(StructType.fromJson(schemas[name])).parquet((folder / name).path)
+
+        schemas = (folder / _SCHEMAS).read_json()
+        return cls(table("centres"), table("entries"))
+
 
 def partition(
     entries: DataFrame, cells: int = 64, unsettled: float = 0.025, dimensions: int = DIMENSIONS

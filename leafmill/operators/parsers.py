@@ -90,7 +90,8 @@ class StoredReplies:
         # The replies are narrowed to the batch first, so a small batch scans them but does not shuffle them.
         files = materialize(files)
         asked = files.select(F.col("loaded_hash").alias("content_hash")).distinct()
-        in_force = replies_in_force(self.replies.join(asked, "content_hash", "left_semi"))
+        relevant = lookup_join(self.replies, asked, ["content_hash"], "left_semi", spread_by=["reply_id"])
+        in_force = replies_in_force(relevant)
         bodies = in_force.select(F.col("content_hash").alias("loaded_hash"), F.col("body").alias("parsed"))
         answered = lookup_join(files, bodies, ["loaded_hash"], "left", spread_by=["path"])
         return answered.withColumn("parse_error", F.lit(None).cast("string"))

@@ -1,6 +1,8 @@
 """Grouping and joining that stay balanced when one key, such as a company logo, holds much of the data."""
 
+import operator
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -77,7 +79,9 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, key: list[str], how: str, s
         .limit(_HOT_KEYS)
     )
     shares = F.coalesce("_shares", F.lit(1))
-    split = rows.join(hot, key, "left").withColumn("_share", F.pmod(F.xxhash64(*spread_by), shares))
+    # Rows with a null in their key match nothing, so they may go anywhere, and must not all go to one task.
+    keyless, draw = reduce(operator.or_, map(F.isnull, key)), F.xxhash64(*spread_by)
+    split = rows.join(hot, key, "left").withColumn("_share", F.when(keyless, draw).otherwise(F.pmod(draw, shares)))
     repeated = lookup.join(hot, key, "left").withColumn("_share", F.explode(F.sequence(F.lit(0), shares - 1)))
     joined = split.drop("_shares").join(repeated.drop("_shares").hint("merge"), [*key, "_share"], how)
     return joined.drop("_share")

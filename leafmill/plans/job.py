@@ -121,7 +121,7 @@ class IndexingJob:
         return self.index.reconcile(layers.gold.read(), self._position(layers.gold))
 
     def register(self, namespace: str) -> None:
-        """Show the current layers as tables of a schema in the Spark catalog, for use in SQL."""
+        """Show the layers as tables of a schema in the Spark catalog. Call this again after a full refresh."""
         for name, table in zip((BRONZE_NAME, SILVER_NAME, GOLD_NAME), self.layers()):
             table.register(f"{namespace}.{name}")
 

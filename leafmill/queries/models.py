@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from leafmill.learning.codes import Codebook
 from leafmill.learning.file_types import FileTypeModel, held_out_accuracy, labelled_examples
-from leafmill.learning.partitioning import partition
+from leafmill.learning.partitioning import Partitioning, partition
 from leafmill.learning.word_vectors import WordVectors
+from leafmill.search.approximate import nearest_in_cells
 from leafmill.sources.inputs import read_input
 from leafmill.sources.locations import output_folder
 from leafmill.sources.staging import materialize
@@ -19,11 +20,22 @@ log = logging.getLogger(__name__)
 def partition_vectors(spark: SparkSession, data_dir: str, out: str | None = None, cells: int = 64) -> DataFrame:
     """Divide the entries into cells of similar passages: ``<out>/centres``, and ``<out>/entries`` by cell."""
     folder = output_folder(spark, out, "vector_cells")
-    centres, entries = partition(read_input(spark, data_dir, "index_entries"), cells)
-    centres.write.parquet((folder / "centres").path)
-    # Rebalancing gathers each cell into few files, and splits a cell that is too large for one task.
-    entries.hint("rebalance", "cell").write.partitionBy("cell").parquet((folder / "entries").path)
-    return spark.read.schema(entries.schema).parquet((folder / "entries").path).select("search_id", "cell", "distance")
+    partition(read_input(spark, data_dir, "index_entries"), cells).save(folder)
+    return Partitioning.load(folder).entries.select("search_id", "cell", "distance")
+
+
+def search_cells(spark: SparkSession, data_dir: str, out: str | None = None, k: int = 10, probes: int = 4) -> DataFrame:
+    """The k best entries of each standing question's nearest stored cells; other cells are not read.
+
+    The cells are those that :func:`partition_vectors` left in ``out``, and are made first if there are none.
+    """
+    folder = output_folder(spark, out, "vector_cells")
+    if not Partitioning.is_saved(folder):
+        partition_vectors(spark, data_dir, folder.path)
+    questions = read_input(spark, data_dir, "standing_questions")
+    centres, entries = Partitioning.load(folder)
+    citable = entries.select("search_id", "path", "text", "embedding", "cell")
+    return nearest_in_cells(questions, Partitioning(centres, citable), k, probes)
 
 
 def compress_vectors(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from leafmill.functions.matrices import unit_rows
 from leafmill.functions.vectors import DIMENSIONS
 from leafmill.learning.kmeans import unit_vectors
+from leafmill.learning.partitioning import Partitioning
 from leafmill.operators.skew import first_per_key
-from leafmill.search.cells import CellIndex, cosine_of_others, first_copies, owned
-from leafmill.search.matching import FEATURES, Ranking, as_features, best_matches_for_few
+from leafmill.search.cells import A_QUESTION, THE_INDEX, CellIndex, Cells, cosine_of_others, first_copies, owned
+from leafmill.search.exact import as_results
+from leafmill.search.matching import FEATURES, Ranking, as_features, best_matches_for_few, best_matches_within
 
 _TRIAL_QUERIES = 400
 _FEWEST_PROBES = 2
@@ -26,12 +28,28 @@ def approximate_nearest(
     questions: DataFrame, entries: DataFrame, k: int, recall: float = 0.96, dimensions: int = DIMENSIONS
 ) -> DataFrame:
     """Exactly k entries per question, of which about the share ``recall`` belong to its k closest."""
-    asked = owned(questions.select("question_id", "embedding"), F.lit(1), dimensions)
-    index = CellIndex.build(first_copies(owned(entries, F.lit(0), dimensions), k, "search_id"), "search_id", dimensions)
+    asked = owned(questions.select("question_id", "embedding"), A_QUESTION, dimensions)
+    candidates = first_copies(owned(entries, THE_INDEX, dimensions), k, "search_id")
+    index = CellIndex.build(candidates, "search_id", dimensions)
     ranking = Ranking(k, cosine_of_others)
     return index.search(asked, ranking, _probes_for_recall(_trial(asked, "question_id"), index, ranking, recall))
 
 
+def nearest_in_cells(
+    questions: DataFrame, stored: Partitioning, k: int, probes: int, dimensions: int = DIMENSIONS
+) -> DataFrame:
+    """The k closest entries among those of each question's nearest cells, of a partitioning that was stored before.
+
+    The cells that anyone visits become a filter on the partition column, so the files of the others stay closed.
+    """
+    index = CellIndex(Cells.of_one_owner(stored.centres, THE_INDEX, dimensions), stored.entries)
+    routed = index.routed(owned(questions.select("question_id", "embedding"), A_QUESTION, dimensions), probes, k)
+    visits = routed.select("question_id", F.col("embedding").alias(FEATURES), F.explode("route.cell").alias("cell"))
+    visited = [row["cell"] for row in visits.select("cell").distinct().collect()]
+    entries = index.entries.where(F.col("cell").isin(visited)).withColumnRenamed("embedding", FEATURES)
+    return as_results(best_matches_within(visits, entries, "cell", Ranking(k)))
+
+
 def related_entries(entries: DataFrame, k: int, recall: float = 0.96, dimensions: int = DIMENSIONS) -> DataFrame:
     """``search_id, related_id, rank, score``: for each entry, k close entries of other documents."""
     asked = owned(entries, F.xxhash64("content_hash"), dimensions).select("search_id", "owner", "embedding")

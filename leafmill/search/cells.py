@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leafmill.functions.matrices import unit_rows
+from leafmill.functions.matrices import to_matrix, unit_rows
 from leafmill.functions.vectors import is_usable
 from leafmill.learning.kmeans import affinities, improve, nearest, random_seeds, unit_vectors
 from leafmill.search.matching import Ranking, as_features, best_matches_within, cosine, ranked
@@ -35,10 +35,13 @@ _TRAINING_PASSES = 3
 _MOST_PROBES_IN_ONE_STEP = 8
 _FIRST_STEP_PROBES = 2
 
+# The owners to use where every question may match every entry.
+THE_INDEX, A_QUESTION = 0, 1
 
-def owned(rows: DataFrame, owner: Column, dimensions: int) -> DataFrame:
+
+def owned(rows: DataFrame, owner: Column | int, dimensions: int) -> DataFrame:
     """The rows that have a usable embedding, with their ``owner``."""
-    return rows.where(is_usable(F.col("embedding"), dimensions)).withColumn("owner", owner.cast("bigint"))
+    return rows.where(is_usable(F.col("embedding"), dimensions)).withColumn("owner", F.lit(owner).cast("bigint"))
 
 
 def first_copies(entries: DataFrame, count: int, identifier: str, *within: str) -> DataFrame:
@@ -77,6 +80,16 @@ class Cells:
     main_owner: np.ndarray
     main_size: np.ndarray
 
+    @classmethod
+    def of_one_owner(cls, centres: DataFrame, owner: int, dimensions: int) -> Cells:
+        """The cells of a table of ``cell, entries, centre``. Numbers that it leaves out are empty cells."""
+        listed = centres.toArrow()
+        numbers = listed["cell"].to_numpy()
+        sizes = np.zeros(numbers.max(initial=0) + 1, np.int64)
+        means = np.zeros((len(sizes), dimensions))
+        sizes[numbers], means[numbers] = listed["entries"], to_matrix(listed["centre"]).reshape(-1, dimensions)
+        return cls(means, sizes, np.full_like(sizes, owner), sizes)
+
     def nearest_first(self, vectors: np.ndarray, owners: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
         """Each query's nearest cells in order, and their *supply*: how many entries each is sure to have for it."""
         count = min(count, len(self.centres))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leafmill.functions.vectors import DIMENSIONS
-from leafmill.search.cells import CellIndex, first_copies, owned
+from leafmill.search.cells import A_QUESTION, THE_INDEX, CellIndex, first_copies, owned
 from leafmill.search.exact import nearest_entries
 from leafmill.search.matching import Ranking, as_features, best_matches_within, cosine
 
@@ -19,12 +19,12 @@ def recall_by_budget(
 ) -> DataFrame:
     """``question_id, budget_percent, found, recall`` of searches that may score only that share of the entries."""
     entries = entries.select("search_id", "embedding")
-    usable = owned(entries, F.lit(0), dimensions)
+    usable = owned(entries, THE_INDEX, dimensions)
     total = usable.count()
     budgets = {percent: max(k, math.ceil(total * percent / 100)) for percent in percents}
 
     index = CellIndex.build(first_copies(usable, k, "search_id"), "search_id", dimensions)
-    asked = owned(questions.select("question_id", "embedding"), F.lit(1), dimensions)
+    asked = owned(questions.select("question_id", "embedding"), A_QUESTION, dimensions)
     exact = nearest_entries(questions, entries, k, dimensions)
     return (
         _search_on_budgets(asked, index, k, budgets)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from leafmill.settings import BYTES_PER_BATCH
 from leafmill.sources.locations import Location
 from leafmill.sources.staging import write_and_observe
 
@@ -90,13 +91,11 @@ class AppendTable(_Table):
         """How many rows those batches wrote, as noted when they were written."""
         return sum(self._summary(_numbered(batch))["row_count"] for batch in self.batches() if batch > after)
 
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self) -> DataFrame:
         """The committed rows as a stream, for the next stage."""
         self.create()
         reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(self._commits.path)
+        return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH.value(self.spark)).parquet(self._commits.path)
 
     def register(self, name: str) -> None:
         """Show the table, with its tags as table properties, under a name in the Spark catalog."""

@@ -15,14 +15,23 @@ from tests.samples import Inputs
 # The parsers and models that tests plug in travel with their tasks, as the library's own helpers do.
 cloudpickle.register_pickle_by_value(tests)
 
+# On a few rows the time goes into compiling code and into the helper processes that Hadoop starts for each file.
+FOR_MANY_SHORT_JOBS = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.shuffle.partitions": "3",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    settings = {
+    settings = FOR_MANY_SHORT_JOBS | {
         "spark.driver.memory": "4g",
-        # The jobs here are too short to gain from the optimising compiler, which only competes with them for cores.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.shuffle.partitions": "3",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # No result may depend on the session's time zone, so the tests use an awkward one.
         "spark.sql.session.timeZone": "Asia/Kathmandu",

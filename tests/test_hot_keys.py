@@ -47,13 +47,13 @@ def test_query_agrees_with_its_sql(spark, inputs, query):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_join_is_a_join_that_spreads_the_hot_key(spark, how):
-    rows = spark.range(90).withColumn("key", F.when(F.col("id") < 60, 0).when(F.col("id") < 85, F.col("id") % 9))
+def test_a_salted_join_is_a_join_that_spreads_hot_and_null_keys(spark, how):
+    rows = spark.range(90).withColumn("key", F.when(F.col("id") < 30, 0).when(F.col("id") < 60, F.col("id") % 9))
     lookup = spark.range(8).select((F.col("id") % 6).alias("key"), F.col("id").alias("value"))
     joined = lookup_join(rows, lookup, ["key"], how, spread_by=["id"])
     assert_rows(joined, rows_of(rows.join(lookup, "key", how)))
-    tasks = {row["task"] for row in joined.withColumn("task", F.spark_partition_id()).collect() if row["key"] == 0}
-    assert len(tasks) > 1 or how == "left_anti"
+    placed = grouped(rows_of(joined.withColumn("task", F.spark_partition_id())), "key")
+    assert all(len(grouped(placed[key], "task")) > 1 for key in placed.keys() & {0, None})
 
 
 def test_long_chains_and_stars_are_contracted_to_their_components(spark):

@@ -13,7 +13,7 @@ from leafmill.learning.word_vectors import WordVectors
 from leafmill.operators.files import describe
 from leafmill.queries import models
 from leafmill.sources.inputs import read_input
-from tests.brute_force import grouped, table, unit, usable_vectors
+from tests.brute_force import cosines, grouped, table, unit, usable_vectors
 from tests.comparison import assert_rows, rows_of
 from tests.samples import WORDS, at, crowded_index, entry, pdf_file, png_file, sha256, svg_file, write
 
@@ -59,6 +59,27 @@ def test_cells_are_stable_and_tighter_than_their_seeds(spark, index_dir, out):
     assert {folder.name for folder in Path(out.path).glob("entries/cell=*")} == {f"cell={cell}" for cell in sizes}
 
 
+def test_stored_cells_are_searched_without_opening_the_others(spark, inputs, out):
+    tables = crowded_index(13, size=600)
+    tables["standing_questions"] = tables["standing_questions"][:3] + tables["standing_questions"][-3:]
+    data_dir = inputs.add(**tables)
+    members = grouped(rows_of(models.partition_vectors(spark, data_dir, out.path)), "cell")
+    centres = {row["cell"]: row["centre"] for row in rows_of(spark.read.parquet((out / "centres").path))}
+    questions = usable_vectors(table(data_dir, "standing_questions"), "question_id")
+
+    expected, unvisited = [], set(centres)
+    for number, scores in cosines(questions, usable_vectors(table(data_dir, "index_entries"), "search_id")).items():
+        nearest = sorted(centres, key=lambda cell: np.linalg.norm(questions[number] - centres[cell]))[:4]
+        unvisited -= set(nearest)
+        ranked = sorted((-scores[row["search_id"]], row["search_id"]) for cell in nearest for row in members[cell])
+        expected += [(number, rank, key, -score) for rank, (score, key) in enumerate(ranked[:3], start=1)]
+    for cell in unvisited:
+        for part in Path(out.path).glob(f"entries/cell={cell}/*.parquet"):
+            part.write_text("spoilt by the test, so that reading it would fail")
+
+    assert_rows(models.search_cells(spark, data_dir, out.path, k=3).drop("path", "text"), expected)
+
+
 def test_codes_are_short_and_faithful(spark, index_dir, out):
     vectors = usable_vectors(table(index_dir, "index_entries"), "search_id")
     matrix, compressed = np.array(list(vectors.values())), models.compress_vectors(spark, index_dir, out.path)
