@@ -7,12 +7,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leafmill.functions.differences import change_kind
 from leafmill.functions.filetypes import is_image
 from leafmill.functions.items import has_document
 from leafmill.functions.text import has_text
 from leafmill.functions.variants import parse_document
 from leafmill.functions.vectors import DIMENSIONS, is_finite, is_zero, norm
-from leafmill.operators.files import change_kind
 from leafmill.operators.flattening import gold_rows, or_empty, with_document, with_lists
 from leafmill.operators.parsers import replies_in_force
 

@@ -7,8 +7,8 @@ seen and however often, so the same operators serve batches, streams and late ro
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leafmill.functions.differences import change_kind
 from leafmill.functions.times import utc_date
-from leafmill.operators.files import change_kind
 from leafmill.operators.intervals import OPEN_END, lowest_over_time
 from leafmill.operators.skew import first_per_key
 

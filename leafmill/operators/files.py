@@ -6,16 +6,13 @@ where they are read, so the operators here shuffle short rows only.
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leafmill.functions.differences import change_kind
 from leafmill.functions.filetypes import Detector, content_hash, detect_mime_type, is_image, usual_extension
 from leafmill.functions.paths import enclosing_folders, name_extension, os_path
-from leafmill.functions.times import MINUTE
-from leafmill.operators.asof import neighbours_in_time
-from leafmill.operators.components import connected_components
-from leafmill.operators.skew import first_per_key, last_per_key, lookup_join
-from leafmill.sources.staging import materialize
+from leafmill.operators.skew import first_per_key, last_per_key
 
 # Extensions that are another spelling, or a special case, of a detected one.
 _EXTENSION_ALIASES = {
@@ -67,15 +64,6 @@ def present_versions(versions: DataFrame, removals: DataFrame, *also: Column) ->
     )
 
 
-def change_kind(old: Column, new: Column) -> Column:
-    """``insert``, ``delete`` or ``update`` for a value that is null where absent; null if nothing changed."""
-    return (
-        F.when(old.isNull() & new.isNotNull(), "insert")
-        .when(old.isNotNull() & new.isNull(), "delete")
-        .when(old != new, "update")
-    )
-
-
 def listing_changes(versions: DataFrame, removals: DataFrame, old_time: datetime, new_time: datetime) -> DataFrame:
     """``path, op, old_hash, new_hash`` for each path whose content differs between two moments.
 
@@ -136,91 +124,3 @@ def folder_totals(files: DataFrame) -> DataFrame:
             F.max("modification_time").alias("newest"),
         )
     )
-
-
-def moves(versions: DataFrame, removals: DataFrame, tolerance: int = MINUTE) -> DataFrame:
-    """``old_path, removed_at, new_path, content_hash`` for removals that were really moves.
-
-    A move is a removal whose non-empty content appears under a new path within ``tolerance`` microseconds, before
-    or after. The nearest such path wins, then the smallest.
-    """
-    versions = materialize(versions.select("path", "modification_time", "length", "content_hash"))
-    firsts = materialize(earliest_versions(versions))
-    removed = materialize(_removed_contents(versions, firsts, removals))
-
-    # A file is no successor of itself. Keeping two paths per instant covers the instant of its own arrival, and
-    # probes on either side of that instant find the files that it would hide.
-    rank = F.row_number().over(Window.partitionBy("content_hash", "modification_time").orderBy("path"))
-    arrivals = (
-        firsts.withColumn("rank", rank)
-        .where(F.col("rank") <= 2)
-        .groupBy("content_hash", F.col("modification_time").alias("at"))
-        .agg(F.array(F.min("path"), F.max("path")).alias("event"))
-    )
-    around_arrival = [F.timestamp_micros(F.unix_micros("arrived_at") + step) for step in (-1, 1)]
-    probes = removed.withColumn("at", F.explode(F.array("removed_at", *around_arrival)))
-    nearby = neighbours_in_time(probes, arrivals, "content_hash")
-    candidates = (
-        lookup_join(probes, nearby, ["content_hash", "at"], spread_by=["old_path"])
-        .select("old_path", "removed_at", "content_hash", F.inline(F.array("before", "after")))
-        .select(
-            "old_path",
-            "removed_at",
-            F.explode("event").alias("new_path"),
-            "content_hash",
-            F.abs(F.unix_micros("at") - F.unix_micros("removed_at")).alias("gap"),
-        )
-        .where((F.col("gap") <= tolerance) & (F.col("new_path") != F.col("old_path")))
-    )
-    return first_per_key(candidates, ["old_path", "removed_at"], ["gap", "new_path"]).drop("gap")
-
-
-def _removed_contents(versions: DataFrame, firsts: DataFrame, removals: DataFrame) -> DataFrame:
-    """``old_path, removed_at, content_hash, arrived_at`` for each removal of a file that held something."""
-    writes = versions.select(
-        "path", F.col("modification_time").alias("at"), F.struct("content_hash", "length").alias("event")
-    )
-    reported = removals.select(os_path(F.col("path")).alias("plain"), F.col("removed_at").alias("at")).distinct()
-    known = firsts.select(os_path(F.col("path")).alias("plain"), "path", F.col("modification_time").alias("arrived_at"))
-    known = known.join(reported.select("plain").distinct(), "plain", "left_semi")
-    probes = lookup_join(reported, known, ["plain"], spread_by=["at"])
-    return (
-        probes.join(neighbours_in_time(probes, writes, "path"), ["path", "at"])
-        .where(F.col("before.event.length") > 0)
-        .select(
-            F.col("path").alias("old_path"), F.col("at").alias("removed_at"), "before.event.content_hash", "arrived_at"
-        )
-    )
-
-
-def families(versions: DataFrame) -> DataFrame:
-    """``path, family, family_size, newest_path``: paths grouped by chains of shared, non-empty content.
-
-    The graph has contents as nodes and an edge wherever one path has held two of them. Copies add no edges, so a
-    content under a billion paths is one node.
-    """
-    linking = F.when(F.col("length") > 0, F.col("content_hash")).alias("content")
-    held = materialize(versions.groupBy("path", linking).agg(F.max("modification_time").alias("newest")))
-    paths = held.groupBy("path").agg(F.min("content").alias("node"), F.max("newest").alias("newest"))
-
-    edited = held.groupBy("path").agg(F.min("content").alias("node"), F.count("content").alias("contents"))
-    edges = lookup_join(held, edited.where(F.col("contents") > 1), ["path"], spread_by=["content"])
-    components = connected_components(edges.select(F.col("node").alias("left"), F.col("content").alias("right")))
-
-    # A path that has only ever been empty stands alone. The prefix keeps it apart from every content hash.
-    paths = paths.withColumn("node", F.coalesce("node", F.concat(F.lit("path:"), "path")))
-    members = lookup_join(paths, components, ["node"], "left", spread_by=["path"]).select(
-        "path", "newest", F.coalesce("component", "node").alias("component")
-    )
-    summary = members.groupBy("component").agg(
-        F.min("path").alias("family"),
-        F.count("*").alias("family_size"),
-        F.min_by("path", F.struct(-F.unix_micros("newest"), "path")).alias("newest_path"),
-    )
-    shared = summary.where(F.col("family_size") > 1)
-    return lookup_join(members, shared, ["component"], "left", spread_by=["path"]).select(
-        "path",
-        F.coalesce("family", "path").alias("family"),
-        F.coalesce("family_size", F.lit(1)).alias("family_size"),
-        F.coalesce("newest_path", "path").alias("newest_path"),
-    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from leafmill.functions import filetypes
 from leafmill.functions.paths import os_path
-from leafmill.operators import files
+from leafmill.operators import files, lineage
 from leafmill.operators.archives import unpack
 from leafmill.sources.inputs import read_input
 
@@ -59,7 +59,7 @@ def snapshot_diff(
 
 def moved_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Removals that were renames or moves, so that citations can follow the file without a new parse."""
-    return files.moves(_versions(spark, data_dir), read_input(spark, data_dir, "file_removals"))
+    return lineage.moves(_versions(spark, data_dir), read_input(spark, data_dir, "file_removals"))
 
 
 def extension_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +75,7 @@ def folder_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that descend from one another through copies and edits."""
-    return files.families(_versions(spark, data_dir))
+    return lineage.families(_versions(spark, data_dir))
 
 
 def unpack_archives(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,8 +34,8 @@ SMALLEST_POSITIVE_SCORE = 1 / _STEPS_PER_UNIT
 # Rounds halves away from zero, and keeps the last bits of a sum from deciding what is a half.
 _ROUNDING_NUDGE = 1 + 1e-13
 
-# How many scores a task holds at a time: few enough to stay in the processor's cache.
-_SCORES_AT_ONCE = 1 << 18
+# How many scores a task holds at a time.
+_SCORES_AT_ONCE = 1 << 19
 
 
 def as_features(rows: DataFrame, *columns: str) -> DataFrame:

@@ -14,9 +14,13 @@ from leafmill.sources.locations import Location
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+# Unless told otherwise, a stream skips a new file whose time stamp is over a week older than the newest it has seen.
+ANY_FILE_AGE = {"maxFileAge": "100000d"}
+
 # Uploaders choose names and remove files at will, and one file that can't be read would stop the stream for good.
 # Hadoop's usual local file system can't open a name with a colon, as it looks for a checksum file beside it.
 _READER_OPTIONS = {
+    **ANY_FILE_AGE,
     "recursiveFileLookup": True,
     "ignoreMissingFiles": True,
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",

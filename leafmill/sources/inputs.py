@@ -4,6 +4,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leafmill.sources.folders import ANY_FILE_AGE
 from leafmill.sources.locations import Location
 
 SCHEMAS = {
@@ -50,7 +51,7 @@ def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     location = input_location(spark, data_dir, name)
     if not location.exists():
         raise FileNotFoundError(f"The source table {location} does not exist.")
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a plain path for a folder; a pattern may match a single file as well.

@@ -36,7 +36,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         # No result may depend on the session's time zone, so the tests use an awkward one.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
-    session = local_session(4, settings)
+    # Four threads, and a second attempt for a task that fails, as on a cluster.
+    session = local_session("4,2", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -1,21 +1,27 @@
 """The table stages and the whole job: new files, reruns, stops and refreshes."""
 
+import os
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from leafmill.inference.batches import BatchModel
+from leafmill.inference.encoders import as_embedder
+from leafmill.inference.vision import VisionParser
 from leafmill.operators.parsers import BuiltInParser
 from leafmill.plans.job import IndexingJob, RunReport
 from leafmill.queries import stages, stages_sql
-from leafmill.sources.inputs import read_input
+from leafmill.sources.folders import write_files
+from leafmill.sources.inputs import SCHEMAS, read_input
 from leafmill.sources.locations import Location
 from leafmill.sources.tables import AppendTable
 from leafmill.sources.volumes import ArchivedVolume, FolderVolume, reload_files
 from leafmill.streaming.layers import bronze_table, ingest, parse, silver_table
 from tests.comparison import assert_matches_sql, assert_rows, run_sql
-from tests.samples import crowded_volume, pdf_file, png_file, sha256, svg_file
+from tests.samples import crowded_volume, pdf_file, png_file, sha256, svg_file, write
 
 
 def upload(root: Path, files: dict[str, bytes]) -> None:
@@ -77,6 +83,39 @@ def test_odd_names_survive_and_bad_files_keep_their_rows(spark, tmp_path, out):
     assert_rows(silver.read().select("path", "converted_content", stages_at_fault), expected)
 
 
+def test_a_new_file_is_seen_however_old_its_time_stamp(spark, tmp_path, out):
+    root, bronze = Location(spark, str(tmp_path / "volume")), bronze_table(out)
+    uploads = [write("/recent", b"a"), write("/restored/from backup", b"bc", days=-4_000)]
+    for upload_row in uploads:
+        files = spark.createDataFrame([upload_row], SCHEMAS["volume_files"])
+        assert write_files(files, F.concat(F.lit(root.path), "path")) == 1
+        ingest(FolderVolume(root, prefix=""), bronze)
+    assert_rows(bronze.read().select("path", "modification_time", "length"), [row[:3] for row in uploads])
+
+
+def test_a_lost_worker_doubles_neither_rows_nor_counts(spark, inputs, out):
+    def see(images: list[bytes]) -> list[list[tuple]]:
+        if TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+        return [[(0, 0.1, 0.5, 0.02, f"{len(image)} bytes")] for image in images]
+
+    def embed(texts: list[str]) -> list[list[float]]:
+        if TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+        return [[1.0, 0.0]] * len(texts)
+
+    images = {"a": png_file(), "b": png_file(), "c": png_file(b"more")}
+    volume = ArchivedVolume(spark, inputs.add(volume_files=[write(*image) for image in images.items()]))
+    models = {
+        "parser": VisionParser(BatchModel("eye", lambda: see), out / "seen"),
+        "embed": as_embedder(BatchModel("encoder", lambda: embed)),
+    }
+    job = IndexingJob(spark, "main", "scans", warehouse=out.path, files=volume, dimensions=2, **models)
+    assert job.run() == RunReport(3, 3, 6, 4, 0, 4)
+    expected = [(path, f"{len(images[path])} bytes", [1.0, 0.0]) for path in "ac"] * 2
+    assert_rows(job.index.entries().select("path", "text", "embedding"), expected)
+
+
 def test_files_are_loaded_again_and_compared_with_what_was_ingested(spark, tmp_path, out):
     upload(tmp_path, {"same": b"old", "changed": b"new", "emptied": b""})
     old = sha256("old")
