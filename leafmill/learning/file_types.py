@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leafmill.functions.filetypes import content_hash, parse_mime
+from leafmill.functions.per_value import per_value
 from leafmill.functions.text import BYTE_ORDER_MARK
 from leafmill.learning.sums import sum_over_rows
 from leafmill.sources.locations import Location
@@ -51,12 +52,7 @@ def _fingerprint(content: bytes) -> bytes:
 
 def fingerprint(content: Column) -> Column:
     """What the model sees of a file: 160 bytes that sum up its content."""
-
-    @F.arrow_udf("binary")
-    def fingerprints(contents: pa.Array) -> pa.Array:
-        return pa.array([_fingerprint(value.as_py() or b"") for value in contents], pa.binary())
-
-    return fingerprints(content)
+    return per_value(_fingerprint, "binary")(F.coalesce(content, F.lit(b"")))
 
 
 def _design_matrix(fingerprints: pa.Array) -> np.ndarray:

@@ -3,13 +3,13 @@
 import json
 from collections import Counter
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leafmill.functions.differences import change_kind
 from leafmill.functions.filetypes import is_image
 from leafmill.functions.items import has_document
+from leafmill.functions.per_value import per_value
 from leafmill.functions.text import has_text
 from leafmill.functions.variants import parse_document
 from leafmill.functions.vectors import DIMENSIONS, is_finite, is_zero, norm
@@ -68,12 +68,7 @@ def json_profile(parsed_files: DataFrame) -> DataFrame:
 
     Each document is walked in one go, since exploding level by level would take a pass per level of nesting.
     """
-
-    @F.arrow_udf("array<struct<json_path:string,json_type:string,occurrences:bigint>>")
-    def profile(texts: pa.Array) -> pa.Array:
-        entry = pa.struct({"json_path": pa.string(), "json_type": pa.string(), "occurrences": pa.int64()})
-        return pa.array([_json_profile(text) if text else [] for text in texts.to_pylist()], pa.list_(entry))
-
+    profile = per_value(_json_profile, "array<struct<json_path:string,json_type:string,occurrences:bigint>>")
     valid = F.when(parse_document(F.col("parsed")).isNotNull(), F.col("parsed"))
     return (
         parsed_files.select("path", "parsed")

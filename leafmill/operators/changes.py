@@ -45,6 +45,18 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return first_per_key(_deciding(changes), PAIR, _precedence())
 
 
+def settle(incoming: DataFrame, history: DataFrame) -> DataFrame:
+    """The deciding change of each incoming pair once its history is counted too. Both are :func:`latest_changes`.
+
+    ``gain`` is 1 where that brings the pair to life, -1 where it ends it, and otherwise 0.
+    """
+    earlier = history.join(incoming.select(*PAIR), PAIR, "left_semi").withColumn("earlier", F.lit(True))
+    both = incoming.unionByName(earlier, allowMissingColumns=True)
+    was_live = F.min_by(is_live(), F.when(F.col("earlier"), F.struct(*_precedence()))).eqNullSafe(True)
+    settled = first_per_key(both, PAIR, _precedence(), was_live.cast("int").alias("was_live"))
+    return settled.select(*incoming.columns, (is_live().cast("int") - F.col("was_live")).alias("gain"))
+
+
 def live_rows(changes: DataFrame) -> DataFrame:
     """The gold table that the changes leave."""
     return latest_changes(changes).where(is_live())

@@ -4,13 +4,13 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leafmill.formats import svg
 from leafmill.functions.filetypes import parse_mime
 from leafmill.functions.markup import svg_texts
+from leafmill.functions.per_value import per_value
 from leafmill.functions.text import drop_byte_order_mark
 from leafmill.operators.skew import lookup_join, spread
 from leafmill.sources.staging import materialize
@@ -48,9 +48,7 @@ def is_whole_svg(content: Column) -> Column:
 def in_python(convert: Callable[[bytes], bytes | None]) -> Callable[[Column], Column]:
     """A ``Converter.convert`` that calls a Python function on batches of files. An exception is a failure."""
 
-    def attempt(content: bytes | None) -> dict | None:
-        if content is None:
-            return None
+    def attempt(content: bytes) -> dict | None:
         try:
             result = convert(content)
             return {"content": None if result is None else bytes(result)}
@@ -58,10 +56,7 @@ def in_python(convert: Callable[[bytes], bytes | None]) -> Callable[[Column], Co
             log.warning("A converter failed: %r", error)
             return None
 
-    def convert_batch(contents: pa.Array) -> pa.Array:
-        return pa.array([attempt(content.as_py()) for content in contents], pa.struct({"content": pa.binary()}))
-
-    return lambda content: F.arrow_udf(convert_batch, "struct<content:binary>")(content)
+    return per_value(attempt, "struct<content:binary>")
 
 
 def python_converter(
@@ -69,17 +64,17 @@ def python_converter(
 ) -> Converter:
     """A converter from plain functions. ``applies`` gets type and subtype; if it raises, the converter is skipped."""
 
-    def test(mime: dict | None) -> bool:
+    def test(mime_type: str) -> bool:
         try:
-            return mime is not None and bool(applies(mime["main_type"], mime["sub_type"]))
+            return bool(applies(*mime_type.split("/")))
         except Exception as error:
             log.warning("The test of converter %s failed: %r", name, error)
             return False
 
-    def test_batch(mimes: pa.Array) -> pa.Array:
-        return pa.array([test(mime) for mime in mimes.to_pylist()], pa.bool_())
+    def test_column(mime: Column) -> Column:
+        return per_value(test, "boolean")(F.concat(mime["main_type"], F.lit("/"), mime["sub_type"]))
 
-    return Converter(name, lambda mime: F.arrow_udf(test_batch, "boolean")(mime), in_python(convert))
+    return Converter(name, test_column, in_python(convert))
 
 
 def svg_to_png(render: Callable[[bytes], bytes]) -> Converter:

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from leafmill.functions.filetypes import SVG, detect_mime_type, is_image
 from leafmill.functions.items import document_json, has_document
+from leafmill.functions.per_value import per_value
 from leafmill.functions.variants import parse_document
 from leafmill.operators.extraction import READERS, read_by_type, read_svg
-from leafmill.operators.skew import last_per_key, lookup_join
+from leafmill.operators.skew import last_per_key, lookup_join, spread
 from leafmill.sources.staging import materialize
 
 
@@ -64,18 +65,14 @@ class PluginParser:
     def parse(self, files: DataFrame) -> DataFrame:
         parse_file = self.parse_file
 
-        def attempt(content: bytes | None) -> dict:
+        def attempt(content: bytes) -> dict:
             try:
-                return {} if content is None else {"parsed": pa.scalar(parse_file(content), pa.string())}
+                return {"parsed": pa.scalar(parse_file(content), pa.string())}
             except Exception as error:
                 return {"error": repr(error)}
 
-        @F.arrow_udf("struct<parsed:string,error:string>")
-        def parse_batch(contents: pa.Array) -> pa.Array:
-            outcome = pa.struct({"parsed": pa.string(), "error": pa.string()})
-            return pa.array([attempt(content.as_py()) for content in contents], outcome)
-
-        return _with_outcome(files, parse_batch("content"), lambda outcome: outcome["parsed"])
+        parse_column = per_value(attempt, "struct<parsed:string,error:string>")
+        return _with_outcome(files, parse_column(F.col("content")), lambda outcome: outcome["parsed"])
 
 
 class StoredReplies:
@@ -87,8 +84,9 @@ class StoredReplies:
         self.replies = replies
 
     def parse(self, files: DataFrame) -> DataFrame:
+        # The rows are tiny now, but each is about to get a whole document.
+        files = materialize(spread(files, "path"))
         # The replies are narrowed to the batch first, so a small batch scans them but does not shuffle them.
-        files = materialize(files)
         asked = files.select(F.col("loaded_hash").alias("content_hash")).distinct()
         relevant = lookup_join(self.replies, asked, ["content_hash"], "left_semi", spread_by=["reply_id"])
         in_force = replies_in_force(relevant)

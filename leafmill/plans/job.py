@@ -98,10 +98,10 @@ class IndexingJob:
         A run with a label is also noted in the ledger.
         """
         layers = self.layers()
-        before = [table.last_batch() for table in layers]
+        before = [table.row_count() for table in layers]
         self._fill(layers)
         synced = self._sync(layers.gold)
-        added = [table.row_count(after=batch) for table, batch in zip(layers, before)]
+        added = [table.row_count() - count for table, count in zip(layers, before)]
         report = RunReport(*added, synced["inserted"], synced["updated"], self.index.size())
         log.info("Run finished: %s", report)
         if label is not None:

@@ -7,6 +7,7 @@ removed, so a DataFrame stays valid after later commits.
 
 from __future__ import annotations
 
+import math
 import uuid
 
 from pyspark.sql import Column, DataFrame
@@ -80,16 +81,18 @@ class AppendTable(_Table):
         if self.has_batch(batch):
             return self._summary(_numbered(batch))
         pending, summary = self._write(rows.select(*self.schema.names), **measures)
+        summary["rows_so_far"] = self.row_count() + summary["row_count"]
         self._publish(pending, _numbered(batch), summary)
         return summary
 
-    def read(self, after: int = -1) -> DataFrame:
-        """The rows of all batches after the given one. A consumer passes the ``last_batch`` of its previous read."""
-        return self._read([_numbered(batch) for batch in self.batches() if batch > after], self.schema)
+    def read(self, after: int = -1, before: float = math.inf) -> DataFrame:
+        """The rows of the batches between two. To get what is new, pass the ``last_batch`` of the previous read."""
+        return self._read([_numbered(batch) for batch in self.batches() if after < batch < before], self.schema)
 
-    def row_count(self, after: int = -1) -> int:
-        """How many rows those batches wrote, as noted when they were written."""
-        return sum(self._summary(_numbered(batch))["row_count"] for batch in self.batches() if batch > after)
+    def row_count(self) -> int:
+        """How many rows the batches wrote, as counted while they were written."""
+        last = self.last_batch()
+        return self._summary(_numbered(last))["rows_so_far"] if last >= 0 else 0
 
     def stream(self) -> DataFrame:
         """The committed rows as a stream, for the next stage."""

@@ -1,14 +1,20 @@
-"""Keeping a vector index in step with a streamed change feed."""
+"""Keeping a vector index in step with a streamed change feed.
+
+The change that decides each pair within a batch is kept, deletes included. That is what stops a late row from undoing
+a newer one, and what lets the next copy take over when the smallest path is deleted.
+"""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from leafmill.functions.embedding import Embedder, hashed_embedding
-from leafmill.operators.changes import CHANGE_SPREAD, latest_changes, live_rows
-from leafmill.operators.entries import wanted_entries
-from leafmill.operators.skew import lookup_join
+from leafmill.functions.vectors import DIMENSIONS
+from leafmill.operators.changes import CHANGE_SPREAD, PAIR, is_live, latest_changes, live_rows, settle
+from leafmill.operators.entries import SYNCED, wanted_entries
+from leafmill.operators.skew import first_per_key, lookup_join
 from leafmill.plans.index import VectorIndex
 from leafmill.sources.locations import Location
-from leafmill.sources.staging import measure
+from leafmill.sources.staging import materialize
 from leafmill.sources.tables import AppendTable
 from leafmill.streaming.runner import drain
 
@@ -18,25 +24,56 @@ _DECIDED = (
 )
 
 
-def follow_changes(changes: DataFrame, location: Location, embed: Embedder = hashed_embedding) -> VectorIndex:
+def follow_changes(
+    changes: DataFrame,
+    location: Location,
+    embed: Embedder = hashed_embedding,
+    dimensions: int = DIMENSIONS,
+    large_share: float = 0.2,
+) -> VectorIndex:
     """Merge each batch of changes, in any order, into an index whose entries also count their ``live_paths``.
 
-    The change that decides each pair within a batch is kept, deletes included. That is what stops a late row from
-    undoing a newer one, and what lets the next copy take over when the smallest path is deleted. Only the keys that
-    a batch touches are worked out again.
+    Usually only the pairs of the batch are worked out again. For a batch that is more than ``large_share`` of all
+    changes so far, as when catching up, it is cheaper to compare every entry. Either way only changes are written.
     """
     decided = AppendTable(location / "decided_changes", _DECIDED)
-    index = VectorIndex(location / "index", embed, extra_columns=["live_paths bigint"])
+    index = VectorIndex(location / "index", embed, dimensions, extra_columns=["live_paths bigint"])
 
     def write_batch(rows: DataFrame, batch: int) -> None:
-        decided.append(latest_changes(rows), batch)
+        incoming = decided.append(latest_changes(rows), batch)["row_count"]
         history, stored = decided.read(), index.entries()
-        if index.exists():
-            touched = measure(decided.read(after=batch - 1).select("search_id").distinct())
-            history = lookup_join(history, touched, ["search_id"], "left_semi", spread_by=CHANGE_SPREAD)
-            stored = stored.join(touched.rows, "search_id", "left_semi")
-        wanted = wanted_entries(live_rows(history)).withColumnRenamed("copies", "live_paths")
-        index.apply(index.plan(wanted, stored), {"batch": batch})
+        if incoming > large_share * decided.row_count():
+            wanted = wanted_entries(live_rows(history)).withColumnRenamed("copies", "live_paths")
+        else:
+            pairs = materialize(settle(decided.read(after=batch - 1), decided.read(before=batch)))
+            stored = materialize(_touched_entries(stored, pairs))
+            wanted = _entries_after(pairs, stored, history)
+        index.apply(index.plan(wanted, stored.drop("outlives")), {"batch": batch})
 
     drain(changes.select(*decided.schema.names), index.table, write_batch)
     return index
+
+
+def _touched_entries(entries: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The entries of the pairs' keys, and whether an entry's own pair ``outlives`` its change; null if it has none."""
+    touched = entries.join(pairs.select("search_id").distinct(), "search_id", "left_semi")
+    return touched.join(pairs.select(*PAIR, is_live().alias("outlives")), PAIR, "left")
+
+
+def _entries_after(pairs: DataFrame, stored: DataFrame, history: DataFrame) -> DataFrame:
+    """What the touched entries should become.
+
+    A stored entry stands in for all other copies of its key. They are looked up only if its own path was deleted,
+    so one more copy of a logo costs one row and not a pass over all its copies.
+    """
+    outlives = F.col("outlives")
+    vacant = stored.where(~outlives).select("search_id")
+    heirs = live_rows(lookup_join(history, vacant, ["search_id"], "left_semi", spread_by=CHANGE_SPREAD))
+    entry = ["search_id", *SYNCED]
+    contenders = (
+        pairs.select(*entry, (~is_live()).alias("barred"), "gain")
+        .union(stored.select(*entry, outlives.isNotNull(), "live_paths"))
+        .union(heirs.select(*entry, F.lit(False), F.lit(0)))
+    )
+    winners = first_per_key(contenders, ["search_id"], ["barred", "path"], F.sum("gain").alias("live_paths"))
+    return winners.where(F.col("live_paths") > 0)

@@ -5,9 +5,12 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from leafmill.queries import streams, streams_sql
+from leafmill.sources.inputs import stream_input
+from leafmill.sources.locations import Location
 from leafmill.sources.tables import AppendTable, KeyedTable
-from tests.comparison import assert_matches_sql, rows_of
-from tests.samples import at, crowded_feed, crowded_index, crowded_volume, sha256, source, status
+from leafmill.streaming.change_feed import follow_changes
+from tests.comparison import assert_matches_sql, assert_rows, rows_of
+from tests.samples import at, change, crowded_feed, crowded_index, crowded_volume, sha256, source, status
 
 VOLUME = crowded_volume(6)
 INDEX = crowded_index(7)
@@ -45,6 +48,11 @@ def run_in_parts(spark, inputs, out, monkeypatch):
     return run
 
 
+def sync_pair_by_pair(spark, data_dir: str, out: str, **options):
+    changes = stream_input(spark, data_dir, "index_changes")
+    return follow_changes(changes, Location(spark, out), large_share=1, **options).entries()
+
+
 @pytest.mark.parametrize(
     "query, sql, tables",
     [
@@ -53,13 +61,27 @@ def run_in_parts(spark, inputs, out, monkeypatch):
         (streams.stream_parse_latency, streams_sql.PARSE_LATENCY_SQL, VOLUME),
         (streams.stream_assistant_state, streams_sql.ASSISTANT_STATUS_SQL, {"assistant_polls": POLLS}),
         (streams.stream_sync_index, streams_sql.STREAMED_INDEX_SQL, {"index_changes": crowded_feed(8)}),
+        (sync_pair_by_pair, streams_sql.STREAMED_INDEX_SQL, {"index_changes": crowded_feed(8)}),
     ],
-    ids=["counts", "bursts", "latency", "assistants", "index"],
+    ids=["counts", "bursts", "latency", "assistants", "index in large batches", "index in small batches"],
 )
 def test_late_and_repeated_rows_and_a_stop_change_nothing(run_in_parts, inputs, query, sql, tables):
     assert_matches_sql(run_in_parts(query, **tables), sql, inputs.path)
 
 
+def test_the_next_copy_takes_over_without_a_new_embedding(spark, inputs, out):
+    def follow(generation: float, *changes: tuple):
+        model = {"embed": lambda text: F.array(F.lit(generation).cast("float")), "dimensions": 1}
+        entries = sync_pair_by_pair(spark, inputs.add(index_changes=list(changes)), out.path, **model)
+        return entries.select("path", "text", "live_paths", "embedding")
+
+    copies = [change("logo", path, "leaf", "insert", 1) for path in ("/a", "/b", "/c")]
+    assert_rows(follow(1, *copies), [("/a", "leaf", 3, [1.0])])
+    removal, late_copy = change("logo", "/a", "leaf", "delete", 5), change("logo", "/d", "leaf", "insert", 2)
+    assert_rows(follow(2, removal, late_copy), [("/b", "leaf", 3, [1.0])])
+    assert_rows(follow(3, copies[0], change("logo", "/b", "Leaf", "update_postimage", 6)), [("/b", "Leaf", 3, [3.0])])
+
+
 def test_no_question_is_answered_twice(run_in_parts, inputs):
     inputs.add(index_entries=INDEX["index_entries"])
     answered = run_in_parts(streams.stream_search, (AppendTable, "append"), question_log=INDEX["question_log"])

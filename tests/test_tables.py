@@ -15,11 +15,12 @@ def test_a_batch_is_appended_once_and_can_be_read_as_an_increment(spark, out):
     table.append(spark.range(2), 0)
     seen = table.last_batch()
     table.append(spark.range(5, 6), 1)
-    assert table.append(spark.range(100), 1) == {"row_count": 1}
+    assert table.append(spark.range(100), 1)["row_count"] == 1
 
     assert_rows(table.read(), [(0,), (1,), (5,)])
     assert_rows(table.read(after=seen), [(5,)])
-    assert (table.row_count(), table.row_count(after=seen)) == (3, 1)
+    assert_rows(table.read(before=1), [(0,), (1,)])
+    assert table.row_count() == 3
 
 
 def test_a_write_that_fails_half_way_leaves_nothing(spark, out):
