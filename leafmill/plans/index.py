@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from leafmill.functions.embedding import Embedder, hashed_embedding
 from leafmill.functions.vectors import DIMENSIONS
-from leafmill.operators.changes import live_rows
+from leafmill.operators.changes import CHANGE_SPREAD, live_rows
 from leafmill.operators.entries import SYNCED, purge_plan, sync_plan, wanted_entries
+from leafmill.operators.skew import lookup_join
 from leafmill.search.exact import nearest_entries
 from leafmill.sources.locations import Location
-from leafmill.sources.staging import materialize
+from leafmill.sources.staging import materialize, measure
 from leafmill.sources.tables import DELETED, KeyedTable
 
 _ENTRY_COLUMNS = ["search_id string", "id bigint", "text string", "path string", "content_hash string"]
@@ -102,6 +103,23 @@ class VectorIndex:
         """Bring the index up to date with all of a change feed, mending stale entries too. Returns the plan."""
         return self.reconcile(live_rows(changes), _end_of(changes))
 
+    def catch_up(self, changes: DataFrame) -> DataFrame:
+        """Like :meth:`sync_with_feed`, for only the keys that have changed since the commit that the index reflects.
+
+        The feed must deliver its commits whole and in order. For one that does not, follow it as a stream.
+        """
+        reflected = self.table.position().get("commit_version")
+        if reflected is None:
+            return self.sync_with_feed(changes)
+        recent = changes.where(F.col("commit_version") > reflected)
+        touched = measure(recent.select("search_id").distinct())
+        their_changes = lookup_join(changes, touched, ["search_id"], "left_semi", spread_by=CHANGE_SPREAD)
+        their_entries = self.entries().join(touched.rows, "search_id", "left_semi")
+        plan = materialize(self.plan(wanted_entries(live_rows(their_changes)), their_entries))
+        if touched.count:
+            self.apply(plan, _end_of(recent))
+        return plan
+
     def purge(self, removals: DataFrame, changes: DataFrame) -> DataFrame:
         """Repoint or delete the entries of removed files, and return the :func:`purge_plan` that was applied."""
         stored = self.entries()

@@ -65,6 +65,16 @@ def sync_vector_index(spark: SparkSession, data_dir: str, out: str | None = None
     return index.sync_with_feed(_changes(spark, data_dir))
 
 
+def catch_up_index(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The routine sync: create the index if it is absent, else apply only the commits that it has not seen."""
+    index = _index(spark, out)
+    if index.exists():
+        index.catch_up(_changes(spark, data_dir))
+    else:
+        index.create_from_feed(_changes(spark, data_dir))
+    return index.entries()
+
+
 def purge_removed_files(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Take removed files out of a copy of the given entries, and return what happened to each of their entries."""
     index = _index(spark, out)

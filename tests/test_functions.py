@@ -2,7 +2,7 @@
 
 import random
 import sys
-from itertools import groupby
+from itertools import groupby, product
 
 import numpy as np
 import pyarrow as pa
@@ -75,6 +75,18 @@ def test_snake_case(check):
     check(text.snake_case, expected)
 
 
+def test_snake_case_of_every_short_name(evaluate):
+    def snake(name: str) -> str:
+        spaced = ""
+        for before, here, after in zip(f" {name}", name, f"{name[1:]} "):
+            hump = here.isupper() and (not before.isupper() or after.islower())
+            spaced += " " * hump + (here if here.isalnum() else " ")
+        return "_".join(spaced.lower().split())
+
+    names = ["".join(characters) for characters in product("aB1-", repeat=5)]
+    assert evaluate(text.snake_case, names) == [snake(name) for name in names]
+
+
 def test_tokens_are_lower_cased_one_by_one(evaluate):
     values = ["It's 2x--FAST_ok", "ΟΔΟΣ.Α İz", "e\N{COMBINING ACUTE ACCENT}a ½ さくら", "?!"]
     assert evaluate(text.tokens, values) == [brute_force.words(value) for value in values]

@@ -4,11 +4,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from leafmill.operators.deployments import INDEX_NAME
 from leafmill.plans.index import VectorIndex
 from leafmill.queries import indexing
+from leafmill.queries.indexing_sql import CREATED_INDEX_SQL
 from leafmill.sources.inputs import read_input
 from tests.brute_force import grouped, table
-from tests.comparison import assert_rows, rows_of
+from tests.comparison import assert_matches_sql, assert_rows, rows_of
 from tests.samples import at, axis, change, crowded_feed, entry
 
 STORED, FRESH = axis(0), axis(1)
@@ -65,6 +67,20 @@ def test_a_sync_embeds_only_what_changed_and_a_second_one_does_nothing(spark, in
     assert index.table.commits() == commits
 
 
+def test_catching_up_looks_at_touched_keys_only_and_ends_like_a_fresh_index(spark, inputs, out, as_if_large):
+    feed = crowded_feed(14)
+    recent = [row for row in feed if row[-1] >= at(days=8)]
+    indexing.catch_up_index(spark, inputs.add(index_changes=[row for row in feed if row not in recent]), out.path)
+
+    index = VectorIndex(out / INDEX_NAME)
+    plan = index.catch_up(read_input(spark, inputs.add(index_changes=recent), "index_changes"))
+    assert {row["search_id"] for row in rows_of(plan)} <= {row[6] for row in recent} < {row[6] for row in feed}
+
+    commits = index.table.commits()
+    assert_matches_sql(indexing.catch_up_index(spark, inputs.path, out.path), CREATED_INDEX_SQL, inputs.path)
+    assert index.table.commits() == commits
+
+
 def test_a_purge_repoints_to_a_surviving_copy_and_a_second_one_does_nothing(spark, inputs, out, as_if_large):
     copies = [change("copied", f"dbfs:/{name}", "changed since", "insert", 1) for name in "abcde"]
     deletes = [change("copied", "dbfs:/c", "x", "delete", 2), change("copied", "dbfs:/d", "x", "delete", 1)]
