@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leafmill.settings import BROADCAST_BYTES, ROWS_PER_SHARE
+from leafmill.settings import BROADCAST_BYTES, ROWS_PER_SHARE, SHUFFLE_PARTITIONS
 from leafmill.sources.staging import Measured, measure
 
 # A key that is not among this many largest holds under a ten-thousandth of the rows and needs no splitting.
@@ -23,7 +23,7 @@ def fits_broadcast(measured: Measured) -> bool:
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Deal rows with distinct keys out over all cores, ahead of work that costs far more than their size suggests."""
     spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS, "1")))
     # By the bare key, Spark would reuse an earlier shuffle on it and then merge that one's small partitions.
     return rows.repartition(tasks, F.xxhash64(key))
 

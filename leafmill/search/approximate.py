@@ -43,7 +43,7 @@ def nearest_in_cells(
     The cells that anyone visits become a filter on the partition column, so the files of the others stay closed.
     """
     index = CellIndex(Cells.of_one_owner(stored.centres, THE_INDEX, dimensions), stored.entries)
-    routed = index.routed(owned(questions.select("question_id", "embedding"), A_QUESTION, dimensions), probes, k)
+    routed = index.routed(owned(questions.select("question_id", "embedding"), A_QUESTION, dimensions), probes, k).rows
     visits = routed.select("question_id", F.col("embedding").alias(FEATURES), F.explode("route.cell").alias("cell"))
     visited = [row["cell"] for row in visits.select("cell").distinct().collect()]
     entries = index.entries.where(F.col("cell").isin(visited)).withColumnRenamed("embedding", FEATURES)

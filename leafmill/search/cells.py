@@ -20,7 +20,8 @@ from leafmill.functions.matrices import to_matrix, unit_rows
 from leafmill.functions.vectors import is_usable
 from leafmill.learning.kmeans import affinities, improve, nearest, random_seeds, unit_vectors
 from leafmill.search.matching import Ranking, as_features, best_matches_within, cosine, ranked
-from leafmill.sources.staging import materialize, measure
+from leafmill.settings import ROWS_PER_TILE
+from leafmill.sources.staging import Measured, materialize, measure
 
 log = logging.getLogger(__name__)
 
@@ -31,8 +32,9 @@ _CELLS_PER_ROOT = (2, 8)
 _MOST_CELLS = 1 << 17
 _TRAINING_PASSES = 3
 
-# A search that visits more cells than this takes two steps, and visits so many cells in the first.
+# A search takes two steps if it has more cells per query, and more tiles' worth of visits, than this.
 _MOST_PROBES_IN_ONE_STEP = 8
+_MOST_TILES_IN_ONE_STEP = 32
 _FIRST_STEP_PROBES = 2
 
 # The owners to use where every question may match every entry.
@@ -155,7 +157,7 @@ class CellIndex:
         facts[:, counted["cell"].to_numpy()] = [column.to_numpy() for column in counted.columns[1:]]
         return cls(Cells(centres, *facts), placed)
 
-    def routed(self, queries: DataFrame, probes: int, k: int) -> DataFrame:
+    def routed(self, queries: DataFrame, probes: int, k: int) -> Measured:
         """Add each query's ``route``: its nearest cells, and further ones until they hold k entries for it.
 
         A stop is a ``struct(cell, seen_before)``, the latter being the number of entries in the stops before it.
@@ -171,7 +173,7 @@ class CellIndex:
             stops = pa.StructArray.from_arrays([order[visited], seen_before[visited]], ["cell", "seen_before"])
             return pa.ListArray.from_arrays(np.r_[0, visited.sum(axis=1).cumsum()].astype(np.int32), stops)
 
-        return materialize(queries.withColumn("route", route("embedding", "owner")))
+        return measure(queries.withColumn("route", route("embedding", "owner")))
 
     def search(self, queries: DataFrame, ranking: Ranking, probes: int) -> DataFrame:
         """The best matches of each query along its route.
@@ -180,8 +182,9 @@ class CellIndex:
         searched first, and the others send only what beats the k-th match found there.
         """
         log.info("Searching up to %d of %d cells per query", probes, len(self.cells.centres))
-        routed, route = self.routed(queries, probes, ranking.k or 0), F.col("route.cell")
-        if probes <= _MOST_PROBES_IN_ONE_STEP or ranking.k is None:
+        (routed, count, _), route = self.routed(queries, probes, ranking.k or 0), F.col("route.cell")
+        tiles = count * probes / ROWS_PER_TILE.value(routed.sparkSession)
+        if ranking.k is None or probes <= _MOST_PROBES_IN_ONE_STEP or tiles <= _MOST_TILES_IN_ONE_STEP:
             return self._visit(as_features(routed, "embedding", "owner"), route, ranking)
 
         identity = queries.drop("embedding", "owner").columns

@@ -43,9 +43,9 @@ def _search_on_budgets(questions: DataFrame, index: CellIndex, k: int, budgets:
     A larger budget therefore sees all that a smaller one saw.
     """
     each_budget = F.explode(F.map_from_arrays(F.lit(list(budgets)), F.lit(list(budgets.values()))))
+    routed = index.routed(questions, len(index.cells.centres), k).rows
     visits = (
-        index.routed(questions, len(index.cells.centres), k)
-        .select("question_id", "embedding", F.inline("route"))
+        routed.select("question_id", "embedding", F.inline("route"))
         .select("*", each_budget.alias("budget_percent", "budget"))
         .withColumn("left", F.col("budget") - F.col("seen_before"))
         .where(F.col("left") > 0)

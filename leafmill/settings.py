@@ -27,6 +27,8 @@ ROWS_PER_TILE = Setting("spark.leafmill.rowsPerTile", 8_192)
 # How many bytes of the table before it a stage takes in one batch, and so has to redo at most after a stop.
 BYTES_PER_BATCH = Setting("spark.leafmill.bytesPerBatch", 1 << 40)
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @contextmanager
 def defaulting_to(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:

@@ -60,7 +60,9 @@ def _size(value: Column, kind: T.DataType) -> Column:
         inside = sum(_size(value[part.name], part.dataType) for part in kind)
     elif isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
         inside = F.array_size(value) * word
-    elif isinstance(kind, (T.ArrayType, T.MapType, T.VariantType)):
+    elif isinstance(kind, T.ArrayType):
+        inside = F.aggregate(value, word, lambda total, member: total + _size(member, kind.elementType))
+    elif isinstance(kind, (T.MapType, T.VariantType)):
         inside = F.octet_length(F.to_json(value))
     else:
         return word

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from leafmill.functions.times import DAY, utc_date, utc_floor
 from leafmill.sources.locations import Location
 from leafmill.sources.tables import AppendTable
-from leafmill.streaming.runner import append_first, drain
+from leafmill.streaming.runner import append_first, drain_stateful
 
 # Over how many tasks the copies of one content on one day are spread.
 _SHARES = 256
@@ -35,5 +35,5 @@ def record_daily_contents(arrivals: DataFrame, location: Location, memory: str =
         .dropDuplicates(["content_hash", "day"])
         .withColumn("arrival_day", utc_date(F.col("day")))
     )
-    drain(once, table, table.append)
+    drain_stateful(once, table, table.append)
     return table

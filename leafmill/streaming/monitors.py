@@ -14,7 +14,7 @@ from leafmill.operators.timing import bursts, first_replies, single_uploads
 from leafmill.sources.locations import Location
 from leafmill.sources.staging import materialize, materialize_observing
 from leafmill.sources.tables import DELETED, AppendTable, KeyedTable
-from leafmill.streaming.runner import drain, upsert_updates
+from leafmill.streaming.runner import drain, drain_stateful, upsert_updates
 
 _VERSION = ["path", "modification_time"]
 
@@ -62,7 +62,8 @@ def track_bursts(
         grown = joined.subtract(nearby).withColumn(DELETED, F.lit(False))
         table.merge(grown.unionByName(absorbed), {"batch": batch})
 
-    drain(single_uploads(_each_version_once(arrivals.select(*_VERSION, "length"), lateness)), table, write_batch)
+    versions = _each_version_once(arrivals.select(*_VERSION, "length"), lateness)
+    drain_stateful(single_uploads(versions), table, write_batch)
     return table
 
 

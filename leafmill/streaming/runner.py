@@ -5,16 +5,17 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from leafmill.operators.skew import first_per_key
+from leafmill.settings import SHUFFLE_PARTITIONS, defaulting_to
 from leafmill.sources.staging import materialize
 from leafmill.sources.tables import AppendTable, KeyedTable
 
+Table = AppendTable | KeyedTable
 
-def drain(
-    stream: DataFrame,
-    table: AppendTable | KeyedTable,
-    write_batch: Callable[[DataFrame, int], object],
-    output_mode: str = "append",
-) -> None:
+# Takes the rows of a batch and its number, and must commit to the stream's table last of all.
+BatchWriter = Callable[[DataFrame, int], object]
+
+
+def drain(stream: DataFrame, table: Table, write_batch: BatchWriter, output_mode: str = "append") -> None:
     """Give ``write_batch`` each batch that has arrived since the last run, and return when none is left.
 
     Spark repeats a batch if it stopped before recording it. A batch that the table already has is then only
@@ -36,9 +37,19 @@ def drain(
         query.stop()
 
 
+def drain_stateful(stream: DataFrame, table: Table, write_batch: BatchWriter, output_mode: str = "append") -> None:
+    """Like :func:`drain`, with one partition of state per core unless the session says how many.
+
+    State keeps the partitions of its first run and adaptive execution leaves them alone, so Spark's 200 are too
+    many for one machine and too few for a large cluster.
+    """
+    with defaulting_to(table.spark, {SHUFFLE_PARTITIONS: str(table.spark.sparkContext.defaultParallelism)}):
+        drain(stream, table, write_batch, output_mode)
+
+
 def upsert_updates(aggregate: DataFrame, table: KeyedTable) -> None:
     """Keep a table equal to a streaming aggregate by merging in the rows that each batch updates."""
-    drain(aggregate, table, lambda rows, batch: table.merge(rows, {"batch": batch}), "update")
+    drain_stateful(aggregate, table, lambda rows, batch: table.merge(rows, {"batch": batch}), "update")
 
 
 def append_first(stream: DataFrame, table: AppendTable, key: str, order: Sequence[str]) -> None:
