@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leafmill.operators.assistants import judge_polls, source_statistics
 from leafmill.operators.deployments import resolve
-from leafmill.plans.assistant_setup import set_up
+from leafmill.plans.assistant_setup import Wording, set_up
 from leafmill.sources.inputs import read_input
 from leafmill.sources.locations import output_folder
 
@@ -24,8 +24,10 @@ def source_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return source_statistics(read_input(spark, data_dir, "assistant_polls"))
 
 
-def set_up_assistants(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def set_up_assistants(
+    spark: SparkSession, data_dir: str, out: str | None = None, wording: Wording = Wording()
+) -> DataFrame:
     """Decide whether to create, sync or leave each deployment's assistant, and write the requests to ``out``."""
     inputs = (read_input(spark, data_dir, name) for name in ("deployments", "assistant_tiles", "assistant_polls"))
-    decisions = set_up(*inputs, output_folder(spark, out, "assistant_requests"))
+    decisions = set_up(*inputs, output_folder(spark, out, "assistant_requests"), wording)
     return decisions.select("deployment_id", "assistant_name", "tile_id", "last_update_ms", "action")
