@@ -1,6 +1,7 @@
 """Document parsers for the silver stage, and bookkeeping for an outside parsing service."""
 
 from collections.abc import Callable
+from functools import cached_property
 from typing import Protocol
 
 import pyarrow as pa
@@ -13,7 +14,10 @@ from leafmill.functions.per_value import per_value
 from leafmill.functions.variants import parse_document
 from leafmill.operators.extraction import READERS, read_by_type, read_svg
 from leafmill.operators.skew import last_per_key, lookup_join, spread
-from leafmill.sources.staging import materialize
+from leafmill.sources.staging import Measured, measure
+
+# A batch is small if it has fewer files than this share of the stored replies.
+_SMALL_BATCH_SHARE = 0.2
 
 
 class Parser(Protocol):
@@ -85,15 +89,23 @@ class StoredReplies:
 
     def parse(self, files: DataFrame) -> DataFrame:
         # The rows are tiny now, but each is about to get a whole document.
-        files = materialize(spread(files, "path"))
-        # The replies are narrowed to the batch first, so a small batch scans them but does not shuffle them.
-        asked = files.select(F.col("loaded_hash").alias("content_hash")).distinct()
-        relevant = lookup_join(self.replies, asked, ["content_hash"], "left_semi", spread_by=["reply_id"])
-        in_force = replies_in_force(relevant)
+        batch = measure(spread(files, "path"))
+        in_force = replies_in_force(self._replies_for(batch))
         bodies = in_force.select(F.col("content_hash").alias("loaded_hash"), F.col("body").alias("parsed"))
-        answered = lookup_join(files, bodies, ["loaded_hash"], "left", spread_by=["path"])
+        answered = lookup_join(batch.rows, bodies, ["loaded_hash"], "left", spread_by=["path"])
         return answered.withColumn("parse_error", F.lit(None).cast("string"))
 
+    @cached_property
+    def _reply_count(self) -> int:
+        return self.replies.count()
+
+    def _replies_for(self, batch: Measured) -> DataFrame:
+        """For a small batch only its own replies, so that the others are scanned but not shuffled."""
+        if batch.count >= _SMALL_BATCH_SHARE * self._reply_count:
+            return self.replies
+        asked = batch.rows.select(F.col("loaded_hash").alias("content_hash")).distinct()
+        return lookup_join(self.replies, asked, ["content_hash"], "left_semi", spread_by=["reply_id"])
+
 
 def replies_in_force(replies: DataFrame) -> DataFrame:
     """``content_hash, reply_id, body`` of the newest reply for each content, even if that one is a failure."""

@@ -46,6 +46,12 @@ def test_query_agrees_with_its_sql(spark, inputs, query):
     assert_matches_sql(query(spark, data_dir), STATED_IN_SQL[query], data_dir)
 
 
+def test_a_few_files_find_their_replies_among_many(spark, inputs):
+    tables = crowded_volume(1)
+    data_dir = inputs.add(**tables | {"volume_files": tables["volume_files"][:12]})
+    assert_matches_sql(stages.parse_files(spark, data_dir), STATED_IN_SQL[stages.parse_files], data_dir)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_is_a_join_that_spreads_hot_and_null_keys(spark, how):
     rows = spark.range(90).withColumn("key", F.when(F.col("id") < 30, 0).when(F.col("id") < 60, F.col("id") % 9))
