@@ -58,7 +58,9 @@ class _Table:
 
     def _read(self, names: list[str], schema: T.StructType) -> DataFrame:
         if not names:
-            return self.spark.range(0).select(*(F.lit(None).cast(c.dataType).alias(c.name) for c in schema)).limit(0)
+            # A false filter tells the optimizer that there are no rows, so it drops any join with them.
+            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+            return self.spark.range(1).select(*nulls).where(F.lit(False))
         return self.spark.read.schema(schema).parquet(*((self._commits / name).path for name in names))
 
 
