@@ -1,38 +1,30 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leafmill.operators.skew import lookup_join
-from leafmill.sources.staging import materialize, measure
-
-_EDGES_PER_TASK = 200_000
+from leafmill.sources.staging import Measured, measure
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = _EDGES_PER_TASK) -> DataFrame:
-    """``node, component`` for the strings that ``left, right`` edges connect. A component is named by one member.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node, component`` for the values that ``left, right`` edges connect. A component is named by one member.
 
-    Each pass moves every node onto the neighbour with the smallest fresh hash, which shrinks the graph by a constant
-    factor, so even a long chain takes a logarithmic number of passes. Once the counted edges fit one task, that
-    task resolves what remains. Edges with a null end or equal ends are ignored.
+    Each pass moves every node onto the neighbour with the smallest fresh hash, until no edge is left. That shrinks the
+    graph by a constant factor, so even a long chain takes a logarithmic number of passes. Edges with a null end or
+    equal ends are ignored.
     """
-    contractions = []
-    edges, count, _ = measure(_simplified(edges))
-    while count > edges_per_task:
-        moved = materialize(_onto_neighbours(edges, seed=len(contractions)))
-        contractions.append(moved)
-        for end, other in (("left", "right"), ("right", "left")):
-            edges = lookup_join(edges, moved.withColumnRenamed("node", end), [end], spread_by=[other])
-            edges = edges.select(F.col("component").alias(end), other).distinct()
-        edges, count, _ = measure(_simplified(edges))
-
-    components = edges.coalesce(1).mapInPandas(_union_find, "node string, component string")
-    for moved in reversed(contractions):
-        later = components.select(F.col("node").alias("component"), F.col("component").alias("final"))
-        followed = lookup_join(moved, later, ["component"], "left", spread_by=["node"])
+    contractions: list[DataFrame] = []
+    remaining = measure(_simplified(edges))
+    while remaining.count:
+        moved = measure(_onto_neighbours(remaining.rows, seed=len(contractions)))
+        contractions.append(moved.rows)
+        remaining = measure(_simplified(_contracted(remaining.rows, moved)))
+
+    components = contractions.pop() if contractions else remaining.rows.toDF("node", "component")
+    for moves in reversed(contractions):
+        later = components.toDF("component", "final")
+        followed = lookup_join(moves, later, ["component"], "left", spread_by=["node"])
         components = followed.select("node", F.coalesce("final", "component").alias("component"))
     return components
 
@@ -44,26 +36,17 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 def _onto_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, whichever of itself and its neighbours has the smallest hash under this seed."""
-    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("name")) for end in ("left", "right")]
+    left, right, target = (F.xxhash64(F.lit(seed), name) for name in ("left", "right", "target"))
+    luckier = F.when(left < right, F.col("left")).otherwise(F.col("right"))
     return (
-        edges.select(F.explode(F.array("left", "right")).alias("node"), F.least(*ends).alias("target"))
+        edges.select(F.explode(F.array("left", "right")).alias("node"), luckier.alias("target"))
         .groupBy("node")
-        .agg(F.min("target")["name"].alias("component"))
+        .agg(F.min_by("target", target).alias("component"))
     )
 
 
-def _union_find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    parent: dict[str, str] = {}
-
-    def root(node: str) -> str:
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for batch in batches:
-        for left, right in zip(batch["left"], batch["right"]):
-            kept, absorbed = sorted((root(left), root(right)))
-            parent[absorbed] = kept
-    if parent:
-        yield pd.DataFrame({"node": list(parent), "component": [root(node) for node in parent]})
+def _contracted(edges: DataFrame, moved: Measured) -> DataFrame:
+    for end, other in (("left", "right"), ("right", "left")):
+        joined = lookup_join(edges.withColumnRenamed(end, "node"), moved, ["node"], spread_by=[other])
+        edges = joined.select(F.col("component").alias(end), other)
+    return edges

@@ -66,6 +66,6 @@ def test_long_chains_and_stars_are_contracted_to_their_components(spark):
     chain = [f"link {number}" for number in random.Random(0).sample(range(60), 60)]
     star = [f"ray {number}" for number in range(30)]
     edges = [*zip(chain, chain[1:]), *((star[0], ray) for ray in star), ("a", "b"), ("b", "a"), ("c", None)]
-    found = connected_components(spark.createDataFrame(edges, "left string, right string"), edges_per_task=20)
+    found = connected_components(spark.createDataFrame(edges, "left string, right string"))
     members = [sorted(row["node"] for row in rows) for rows in grouped(rows_of(found), "component").values()]
     assert sorted(members) == [["a", "b"], sorted(chain), sorted(star)]
