@@ -2,7 +2,9 @@
 
 import os
 import re
+import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyarrow import fs
@@ -88,6 +90,24 @@ def read_bytes(location: str) -> bytes:
     return _FileSystems().read(location)
 
 
+def open_file(location: str) -> pa.NativeFile:
+    """A file opened for reading at any offset, for code that runs inside a task."""
+    files, path = _FileSystems().resolve(location)
+    return files.open_input_file(path)
+
+
+@contextmanager
+def publishing(location: str) -> Iterator[pa.NativeFile]:
+    """Write a file inside a task. It keeps a hidden name until it is complete, so a lost task leaves nothing visible."""
+    files, path = _FileSystems().resolve(location)
+    folder = path.rpartition("/")[0]
+    draft = f"{folder}/_draft-{uuid.uuid4().hex}"
+    files.create_dir(folder)
+    with files.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
+        yield stream
+    files.move(draft, path)
+
+
 def read_files(rows: DataFrame, location: Column) -> DataFrame:
     """Add the ``content`` at each row's location, or a ``read_error`` where it can't be read. Works on streams."""
 
