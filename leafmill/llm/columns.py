@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+_SPACE = r"[\x20\x09-\x0D]"
 
 
 def words(text: Column) -> Column:
     """The words of a text, in order. A null text has none."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), 0)
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), _SPACE), "")
 
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:

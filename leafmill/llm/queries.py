@@ -3,8 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leafmill.llm import chats, licenses, quality, sharding
-from leafmill.llm.inputs import read_corpus
+from leafmill.llm import chats, decontamination, licenses, pieces, quality, sharding, simhash, token_files, toxicity
+from leafmill.llm.inputs import read_corpus, tokenizer_file
+from leafmill.sources.locations import output_folder
+
+BYTE_BPE_FILE = "byte_bpe_50k.json"
+END_ID = 0
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
+
+SHINGLE_WORDS = 4
+MAX_BIT_DISTANCE = 4
+
+CHAIN_CATEGORIES = ("spam", "toxic")
+REJECTED_CATEGORIES = ("toxic",)
 
 SHARDS = 24
 SHARD_DIMENSIONS = ("source", "lang", "n_chars")
@@ -15,16 +26,47 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     return licenses.scan_licenses(read_corpus(spark, data_dir, "documents"))
 
 
+def stored_token_ids(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write all documents as Huffman-coded token files, and tell where each one lies as read back from them."""
+    folder = output_folder(spark, out_dir, "tokens")
+    token_files.write_token_files(read_corpus(spark, data_dir, "documents"), folder, tokenizer_file(BYTE_BPE_FILE), END_ID)
+    stored = token_files.read_token_files(folder, packed=True)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conversations that are no earlier snapshot or copy of another, rendered as ChatML."""
     return chats.format_chats(read_corpus(spark, data_dir, "conversations"))
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint, and the smallest id in its group of near-duplicates."""
+    groups = simhash.near_duplicates(read_corpus(spark, data_dir, "documents"), SHINGLE_WORDS, MAX_BIT_DISTANCE)
+    return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be spam and to be toxic, and whether it is rejected as toxic."""
+    docs = read_corpus(spark, data_dir, "documents")
+    return toxicity.score_toxicity(docs, labelled_chain(docs, data_dir), REJECTED_CATEGORIES)
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, whether it is kept, and its text without the lines that are not prose."""
     return quality.assess_quality(read_corpus(spark, data_dir, "documents"))
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The passages of benchmark items that documents hold, with their places and edit distances."""
+    docs, benchmark = (read_corpus(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.find_leaks(docs, benchmark)
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's SentencePiece ids and of the text that they decode to."""
+    return encoded_with_digests(read_corpus(spark, data_dir, "documents")).drop("ids")
+
+
 def hilbert_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in 24 shards of equal row counts, clustered by source, language and length."""
     content = F.coalesce("text", F.lit("")).cast("binary")
@@ -45,3 +87,16 @@ def hilbert_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "curve_index",
         *SHARD_DIMENSIONS,
     )
+
+
+def labelled_chain(docs: DataFrame, data_dir: str) -> toxicity.ClassifierChain:
+    """The chain that the ``labels`` table teaches for these documents. A text of low quality counts as spam."""
+    labels = read_corpus(docs.sparkSession, data_dir, "labels").withColumn("spam", 1 - F.col("quality"))
+    return toxicity.fit_chain(docs, labels, CHAIN_CATEGORIES)
+
+
+def encoded_with_digests(docs: DataFrame) -> DataFrame:
+    """``doc_id, n_tokens, ids_sha256, decoded_sha256`` and the packed SentencePiece ``ids`` of these documents."""
+    encoded = pieces.encode_pieces(docs, tokenizer_file(PIECE_MODEL_FILE), packed=True, with_decoded=True)
+    digests = F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    return encoded.select("doc_id", "n_tokens", *digests, "ids")
