@@ -37,12 +37,12 @@ class TrainingSettings:
     ``max_example_bytes`` each and ``max_sample_bytes`` together.
     """
 
-    max_examples: int = 12_000
-    max_example_bytes: int = 1 << 20
-    max_sample_bytes: int = 32 << 20
+    max_examples: int = 10_000
+    max_example_bytes: int = 64 << 10
+    max_sample_bytes: int = 16 << 20
     folds: int = 4
     features_per_link: int = 1_000
-    penalty: float = 0.05
+    penalty: float = 0.002
 
 
 class Link(NamedTuple):

@@ -18,7 +18,7 @@ _MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 
 
 def word_features(texts: pa.Array, wanted: np.ndarray | None = None) -> SparseMatrix:
-    """A row per text with the square root of the frequency of each word and stem. Case and ASCII signs are ignored.
+    """A row per text with the square root of the frequency of each word, stem and run of signs. Case is ignored.
 
     ``wanted`` is a mask over all features, and leaves the others out.
     """
@@ -40,17 +40,25 @@ def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data = content.values
     in_word = (data >= 0x80) | ((data >= ord("a")) & (data <= ord("z"))) | ((data >= ord("0")) & (data <= ord("9")))
     edges = np.flatnonzero(np.diff(in_word, prepend=False))
-    starts, lengths = edges[0::2], edges[1::2] - edges[0::2]
+    starts, ends = edges[0::2], edges[1::2]
+    lengths = ends - starts
 
     # A word is told by its first eight bytes, its last eight and its length.
     eights = np.ndarray(len(data) + 1, "<u8", data.tobytes() + bytes(8), strides=1)
     masks = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
     mask = masks.take(np.minimum(lengths, 8))
     head, tail = eights[starts] & mask, eights[starts + np.maximum(lengths - 8, 0)] & mask
-    keys = [head + (tail + lengths.view(np.uint64)) * _MIXERS[1], *(head & masks[count] for count in _STEM_BYTES)]
+    whole = head + (tail + lengths.view(np.uint64)) * _MIXERS[1]
+    # Shouting and spam show in the first signs after a word, and in whether it repeats the word before it.
+    firsts = np.searchsorted(starts, content.offsets)
+    gaps = np.minimum(np.append(starts, len(data))[1:], np.repeat(content.offsets[1:], np.diff(firsts))) - ends
+    repeats = np.append(whole == np.roll(whole, 1), False)
+    repeats[firsts] = False
+    manner = (eights[ends] & masks.take(np.minimum(gaps, 3))) * 2 + repeats[:-1]
+    keys = [whole, manner, *(head & masks[count] for count in _STEM_BYTES)]
 
     features = np.empty((len(starts), len(keys)), np.int32)
     for kind, key in enumerate(keys):
         mixed = (key + np.uint64(kind << 60)) * _MIXERS[0]
         features[:, kind] = ((mixed ^ (mixed >> 32)) * _MIXERS[1]) >> (64 - FEATURE_BITS)
-    return features, np.diff(np.searchsorted(starts, content.offsets))
+    return features, np.diff(firsts)
