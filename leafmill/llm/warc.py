@@ -10,6 +10,7 @@ import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from contextlib import ExitStack
+from itertools import islice
 from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
@@ -49,7 +50,7 @@ class Record(NamedTuple):
     block: bytes
 
     def to_bytes(self) -> bytes:
-        """The record with its true ``Content-Length``. Null fields are left out, and line breaks in one become spaces."""
+        """The record with its true ``Content-Length``. Null fields are left out; line breaks become spaces."""
         fields = {**self.headers, "Content-Length": len(self.block)}
         lines = (f"{name}: {value}" for name, value in fields.items() if value is not None)
         head = "".join(line.replace("\r", " ").replace("\n", " ") + "\r\n" for line in lines)
@@ -78,8 +79,11 @@ def record_id(*parts: object) -> str:
 def records_in(batches: Iterable[pa.RecordBatch]) -> Iterator[Record]:
     """The rows of record batches. Null headers or a null block are empty."""
     for batch in small_batches(batches, "block"):
-        for headers, block in zip(batch["headers"].to_pylist(), batch["block"].to_pylist()):
-            yield Record(dict(headers or ()), block or b"")
+        # Converting all names and all values at once is several times faster than converting map by map.
+        listed = batch["headers"].cast(pa.list_(pa.struct({"key": pa.string(), "value": pa.string()})))
+        fields = zip(*(part.to_numpy(zero_copy_only=False) for part in listed.flatten().flatten()))
+        for count, block in zip(listed.value_lengths().to_pylist(), batch["block"].to_pylist()):
+            yield Record(dict(islice(fields, count or 0)), block or b"")
 
 
 def as_batches(rows: Iterable[tuple], schema: pa.Schema = RECORDS) -> Iterator[pa.RecordBatch]:

@@ -9,14 +9,15 @@ from typing import NamedTuple
 MAX_INFLATED_BYTES = 256 << 20
 
 # HTML elements that begin or end a line of text.
-_BLOCK_TAGS = (
-    "address|article|aside|blockquote|br|dd|div|dl|dt|figcaption|footer|form|h[1-6]|header|hr|li|main|nav|ol|option|p"
-    "|pre|section|table|td|th|title|tr|ul"
+_BLOCK_ELEMENTS = (
+    "address article aside blockquote br dd div dl dt figcaption footer form h1 h2 h3 h4 h5 h6 header hr li main nav "
+    "ol option p pre section table td th title tr ul"
 )
+_BLOCK_TAGS = frozenset(slash + name for name in _BLOCK_ELEMENTS.split() for slash in ("", "/"))
+
 # Markup that is never closed runs to the end of the page, which keeps every pattern linear.
 _INVISIBLE = re.compile(r"(?is)<(?:!--.*?(?:-->|\Z)|(script|style|template)\b.*?(?:</\1\s*+>|\Z))")
 _TAG = re.compile(r"""<([/!?]?[A-Za-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"?|=\s*+'[^']*+'?|=)*+)>?""")
-_IS_BLOCK = re.compile(f"/?(?:{_BLOCK_TAGS})").fullmatch
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\S*+)))?""")
 _CHARSET = re.compile(r"""(?i)charset\s*=\s*["']?([\w-]+)""")
 _CHUNK_SIZE = re.compile(rb"(?:\r?\n)?([0-9A-Fa-f]{1,8})(?:[ ;][^\n]*)?\r?\n")
@@ -36,13 +37,14 @@ class Response(NamedTuple):
 
     def text(self) -> str:
         """The payload without transfer and content encoding, in its declared character set or else UTF-8."""
-        body = _unchunked(self.payload) if "chunked" in self.fields.get("transfer-encoding", "").lower() else self.payload
-        encoding = self.fields.get("content-encoding", "").lower()
+        body, encoding = self.payload, self.fields.get("content-encoding", "").lower()
+        if "chunked" in self.fields.get("transfer-encoding", "").lower():
+            body = _unchunked(body)
         if encoding not in ("", "identity"):
             body = _inflated(body, encoding)
-        declared = _CHARSET.search(self.fields.get("content-type", "")) or _CHARSET.search(body[:1024].decode("latin-1"))
+        declared = _CHARSET.search(self.fields.get("content-type", "") + ";" + body[:1024].decode("latin-1"))
         try:
-            return body.decode(declared[1] if declared else "utf-8", "replace").removeprefix("﻿")
+            return body.decode(declared[1] if declared else "utf-8", "replace").removeprefix("\ufeff")
         except (LookupError, UnicodeError):
             return body.decode("utf-8-sig", "replace")
 
@@ -73,9 +75,10 @@ def parse_html(markup: str) -> Page:
     lines, title, metas, links = [[before]], None, {}, []
     for name, attributes, following in zip(parts[0::3], parts[1::3], parts[2::3]):
         name = name.lower()
-        if _IS_BLOCK(name):
+        if name in _BLOCK_TAGS and lines[-1]:
             lines.append([])
-        lines[-1].append(following)
+        if following:
+            lines[-1].append(following)
         if name == "title" and title is None:
             title = _readable(following)
         elif name == "meta":
@@ -88,7 +91,9 @@ def parse_html(markup: str) -> Page:
 
 
 def _readable(text: str) -> str:
-    return " ".join(html.unescape(text).split())
+    """The text with entities decoded and white space collapsed. Most has only single spaces, and need not be split."""
+    text = html.unescape(text)
+    return text.strip() if text.isprintable() and "  " not in text else " ".join(text.split())
 
 
 def _attributes(attributes: str) -> dict[str, str]:
