@@ -5,8 +5,6 @@ import struct
 import zlib
 from collections.abc import Iterator
 
-import numpy as np
-
 SIGNATURE = b"\x89PNG\r\n\x1a\n"
 
 
@@ -28,18 +26,6 @@ def chunks(content: bytes) -> Iterator[tuple[bytes, bytes]]:
         at = end + 4
 
 
-def encode(pixels: np.ndarray) -> bytes:
-    """The PNG file of red, green and blue bytes with the shape ``(height, width, 3)``."""
-    height, width, _ = pixels.shape
-    unfiltered_rows = np.pad(pixels.reshape(height, -1), ((0, 0), (1, 0)))
-    parts = {
-        b"IHDR": struct.pack(">IIBBBBB", width, height, 8, 2, 0, 0, 0),
-        b"IDAT": zlib.compress(unfiltered_rows.tobytes(), level=3),
-        b"IEND": b"",
-    }
-    return SIGNATURE + b"".join(chunk(kind, data) for kind, data in parts.items())
-
-
 def chunk(kind: bytes, data: bytes) -> bytes:
     """One chunk, with its length and checksum."""
     return struct.pack(">I", len(data)) + kind + data + struct.pack(">I", zlib.crc32(kind + data))

@@ -7,8 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leafmill.formats import svg
-from leafmill.functions.filetypes import parse_mime
+from leafmill.functions.filetypes import PLAIN_TEXT, PNG, parse_mime
 from leafmill.functions.markup import svg_texts
 from leafmill.functions.per_value import per_value
 from leafmill.functions.text import drop_byte_order_mark
@@ -23,13 +22,14 @@ class Converter:
     """One way to convert files, as column expressions.
 
     ``applies`` tests the struct of :func:`parse_mime`. ``convert`` gets bytes that passed ``accepts`` and returns
-    :func:`success` of the new bytes, or null if it fails.
+    :func:`success` of the new bytes, or null if it fails. ``output_type`` is their MIME type, if it is always the same.
     """
 
     name: str
     applies: Callable[[Column], Column]
     convert: Callable[[Column], Column]
     accepts: Callable[[Column], Column] = F.isnotnull
+    output_type: str | None = None
 
 
 def success(content: Column) -> Column:
@@ -79,7 +79,7 @@ def python_converter(
 
 def svg_to_png(render: Callable[[bytes], bytes]) -> Converter:
     """The converter that turns drawings into pixels for a vision model, with the given renderer."""
-    return Converter("svg_to_png", is_svg, in_python(render))
+    return Converter("svg_to_png", is_svg, in_python(render), output_type=PNG)
 
 
 def _svg_to_text(content: Column) -> Column:
@@ -87,8 +87,7 @@ def _svg_to_text(content: Column) -> Column:
     return success(F.when(F.size(texts) > 0, F.array_join(texts, "\n").cast("binary")))
 
 
-SVG_TO_PNG = svg_to_png(svg.render)
-SVG_TO_TEXT = Converter("svg_to_text", is_svg, _svg_to_text, is_whole_svg)
+SVG_TO_TEXT = Converter("svg_to_text", is_svg, _svg_to_text, is_whole_svg, PLAIN_TEXT)
 DROP_BYTE_ORDER_MARK = Converter(
     "drop_byte_order_mark",
     lambda mime: mime["main_type"] == "text",
@@ -100,14 +99,16 @@ STANDARD_CONVERTERS = (SVG_TO_TEXT, DROP_BYTE_ORDER_MARK)
 def convert(files: DataFrame, converters: Sequence[Converter] = STANDARD_CONVERTERS) -> DataFrame:
     """Replace ``content`` by the result of the first converter that applies to ``mime_type`` and succeeds.
 
-    Adds ``converted``, whether the bytes changed, and ``failed_converters``, the names of those that were tried in
-    vain. Empty files and files that no converter manages keep their bytes. Works on streams.
+    Adds ``converted``, whether the bytes changed; ``converted_type``, if that converter declares one; and
+    ``failed_converters``, the names of those that were tried in vain. Empty files and files that no converter manages
+    keep their bytes. Works on streams.
     """
     content, result = F.col("content"), F.col("_result")
     files = files.withColumns(
         {
             "_mime": F.when(F.length(content) > 0, parse_mime(F.col("mime_type"))),
             "_result": F.lit(None).cast("struct<content:binary>"),
+            "converted_type": F.lit(None).cast("string"),
             "failed_converters": F.array().cast("array<string>"),
         }
     )
@@ -122,12 +123,13 @@ def _give_turn(files: DataFrame, converter: Converter) -> DataFrame:
     mime, tried, given, result = map(F.col, ("_mime", "_tried", "_given", "_result"))
     content, failed = F.col("content"), F.col("failed_converters")
     noted = F.when(tried & result.isNull(), F.array_append(failed, converter.name)).otherwise(failed)
+    declared = F.when(tried & result.isNotNull(), converter.output_type).otherwise(F.col("converted_type"))
     # Python functions run for every row whatever the condition around them, so other rows give them null.
     return (
         files.withColumn("_tried", result.isNull() & mime.isNotNull() & converter.applies(mime))
         .withColumn("_given", F.when(tried & converter.accepts(content), content))
         .withColumn("_result", F.when(given.isNotNull(), converter.convert(given)).otherwise(result))
-        .withColumn("failed_converters", noted)
+        .withColumns({"failed_converters": noted, "converted_type": declared})
         .drop("_tried", "_given")
     )
 

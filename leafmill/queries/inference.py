@@ -1,13 +1,16 @@
-"""Jobs around models that the caller supplies. Called again with the same ``out``, each redoes only what failed."""
+"""Jobs around the caller's models and renderer. Called again with the same ``out``, each redoes only what failed."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leafmill.functions.filetypes import content_hash, detect_mime_type, is_image
+from leafmill.functions.filetypes import SVG, content_hash, detect_mime_type, is_image
 from leafmill.inference.batches import BatchModel
 from leafmill.inference.encoders import embed_passages
 from leafmill.inference.vision import VisionParser
-from leafmill.operators.conversion import SVG_TO_PNG, Converter, convert
+from leafmill.operators.conversion import convert, convert_each_content_once, svg_to_png
+from leafmill.operators.files import earliest_versions
 from leafmill.operators.flattening import item_rows
 from leafmill.operators.parsers import parse_with
 from leafmill.operators.skew import first_per_key, spread
@@ -21,8 +24,19 @@ def embed_with_model(spark: SparkSession, data_dir: str, model: BatchModel, out:
     return embed_passages(passages, model, output_folder(spark, out, "embeddings"))
 
 
+def rasterize_svg(spark: SparkSession, data_dir: str, render: Callable[[bytes], bytes]) -> DataFrame:
+    """Each ingested drawing as the PNG bytes that ``render`` makes of it, or with its own bytes where that fails."""
+    content = F.col("content")
+    if_drawing = F.when(detect_mime_type(content) == SVG, content).alias("content")
+    versions = read_input(spark, data_dir, "volume_files").select("path", "modification_time", if_drawing)
+    drawings = earliest_versions(versions).where(content.isNotNull())
+    described = drawings.withColumns({"content_hash": content_hash(content), "mime_type": F.lit(SVG)})
+    rendered = convert_each_content_once(described, [svg_to_png(render)])
+    return rendered.select("path", "content_hash", "content", "converted")
+
+
 def recognize_image_text(
-    spark: SparkSession, data_dir: str, model: BatchModel, out: str | None = None, rasterizer: Converter = SVG_TO_PNG
+    spark: SparkSession, data_dir: str, model: BatchModel, render: Callable[[bytes], bytes], out: str | None = None
 ) -> DataFrame:
     """The pages and typed elements that a vision model finds in each distinct image, under its smallest path.
 
@@ -34,5 +48,5 @@ def recognize_image_text(
     )
     images = first_per_key(versions.where(is_image(F.col("mime_type"))), ["content_hash"], ["path"])
     parser = VisionParser(model, output_folder(spark, out, "image_text"))
-    parsed = parse_with(convert(spread(images, "content_hash"), [rasterizer]), parser)
+    parsed = parse_with(convert(spread(images, "content_hash"), [svg_to_png(render)]), parser)
     return item_rows(parsed.select("content_hash", "path", "document"))

@@ -5,11 +5,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leafmill.formats import svg
 from leafmill.formats.png import text_chunks_document
-from leafmill.functions.filetypes import HTML, PDF, PNG, SVG, ZIP, content_hash, detect_mime_type
+from leafmill.functions.filetypes import HTML, PDF, PNG, ZIP, detect_mime_type
 from leafmill.functions.items import elements
-from leafmill.operators.conversion import STANDARD_CONVERTERS, Converter, convert, convert_each_content_once, svg_to_png
+from leafmill.operators.conversion import STANDARD_CONVERTERS, Converter, convert
 from leafmill.operators.extraction import numbered_blocks, pages_and_lines, read_documents, searchable_blocks
 from leafmill.operators.files import earliest_versions, ingested
 from leafmill.operators.parsers import PluginParser, parse_with, unparsed_contents
@@ -24,7 +23,8 @@ def convert_content(spark: SparkSession, data_dir: str, further: Sequence[Conver
     version = ["path", "modification_time"]
     labels = read_input(spark, data_dir, "type_labels").distinct()
     contents = read_input(spark, data_dir, "volume_files").select(*version, "content").dropDuplicates(version)
-    return convert(labels.join(contents, version, "left"), [*STANDARD_CONVERTERS, *further]).drop("failed_converters")
+    converted = convert(labels.join(contents, version, "left"), [*STANDARD_CONVERTERS, *further])
+    return converted.drop("converted_type", "failed_converters")
 
 
 def _versions_with_bytes_of(spark: SparkSession, data_dir: str, mime_type: str) -> DataFrame:
@@ -33,15 +33,6 @@ def _versions_with_bytes_of(spark: SparkSession, data_dir: str, mime_type: str)
     return read_input(spark, data_dir, "volume_files").select("path", "modification_time", content.alias("content"))
 
 
-def rasterize_svg(spark: SparkSession, data_dir: str, render: Callable[[bytes], bytes] = svg.render) -> DataFrame:
-    """Each ingested drawing as PNG bytes for the image parser, or with its own bytes where rendering fails."""
-    content = F.col("content")
-    drawings = earliest_versions(_versions_with_bytes_of(spark, data_dir, SVG)).where(content.isNotNull())
-    described = drawings.withColumns({"content_hash": content_hash(content), "mime_type": F.lit(SVG)})
-    rendered = convert_each_content_once(described, [svg_to_png(render)])
-    return rendered.select("path", "content_hash", "content", "converted")
-
-
 def parse_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages and lines of the plain text files."""
     return pages_and_lines(read_input(spark, data_dir, "volume_files"))

@@ -102,8 +102,9 @@ def test_the_vision_model_gets_each_image_once_and_drawings_as_pixels(spark, inp
 
     writes = [write(f"logo {number}", logo) for number in range(9)]
     inputs.add(volume_files=[*writes, write("drawing", svg_file("a")), write("torn", torn_photo), write("notes", b"a")])
-    items = inference.recognize_image_text(spark, inputs.path, BatchModel("eye", lambda: see, pause=0), out.path)
-    seen = {"logo 0": "IHDR tEXt", "drawing": "IHDR IDAT"}
+    model, rendered = BatchModel("eye", lambda: see, pause=0), png_file(b"once", b"a drawing")
+    items = inference.recognize_image_text(spark, inputs.path, model, lambda drawing: rendered, out.path)
+    seen = {"logo 0": "IHDR tEXt", "drawing": "IHDR tEXt tEXt"}
     expected = [(path, kind, text) for path, text in seen.items() for kind in ("element", "page")]
     assert_rows(items.select("path", "kind", "content"), expected)
     assert sent.value == 2
