@@ -1,13 +1,18 @@
 """Nested zip and gzip archives."""
 
+import codecs
 import gzip
+import hashlib
 import io
 import lzma
+import re
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator
-from typing import NamedTuple
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import chain
+from typing import BinaryIO, NamedTuple
 
 ZIP_SIGNATURE = b"PK\x03\x04"
 GZIP_SIGNATURE = b"\x1f\x8b"
@@ -18,55 +23,85 @@ MAX_DEPTH = 16
 # A zip archive with this member is an office file, which is a document and not a container of uploads.
 _OFFICE_MEMBER = "[Content_Types].xml"
 
-# Spark can't hold a binary value of 2 GB or more.
-_MAX_MEMBER_BYTES = (2 << 30) - (64 << 20)
+_BLOCK_BYTES = 1 << 20
+_SAMPLE_BYTES = 64
+
+# An inner archive up to this size is held in memory. A larger one is read through its parent, which is slower to seek.
+_HELD_BYTES = 64 << 20
+
+# What may stand before the bytes that tell a text's type: a byte-order mark, blanks and an XML declaration.
+_PREAMBLE = re.compile(rb"(?i)(\xef\xbb\xbf)?(?:([ \t\r\n])[ \t\r\n]*)?(?:(<\?xml)[^>]*(?:(>)[ \t\r\n]*)?)?")
 
 _CORRUPT = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error)
 _UNREADABLE = (*_CORRUPT, OSError, EOFError, OverflowError, RuntimeError, ValueError)
 
 
 class Leaf(NamedTuple):
-    """A file that is not unpacked further, with the member names that lead to it."""
+    """A file that is not unpacked further, with the member names that lead to it.
+
+    Its ``sample`` is a few bytes in which type detection sees the same as in the whole file.
+    """
 
     members: list[str]
-    content: bytes
-    damaged: bool
+    length: int
+    content_hash: str
+    sample: bytes
+    damaged: bool = False
+
 
+Opener = Callable[[], BinaryIO]
 
-def leaves(content: bytes, members: tuple[str, ...] = ()) -> Iterator[Leaf]:
-    """The files inside, one at a time. An archive that can't be read completely is itself a damaged leaf."""
+
+def leaves(content: bytes) -> Iterator[Leaf]:
+    """The files inside, of any size. An archive that can't be read completely is itself a damaged leaf."""
+    opener = partial(io.BytesIO, content)
+    return _unpacked(_summary([], opener), opener)
+
+
+def _unpacked(file: Leaf, opener: Opener) -> Iterator[Leaf]:
+    if len(file.members) >= MAX_DEPTH or not file.sample.startswith((ZIP_SIGNATURE, GZIP_SIGNATURE)):
+        yield file
+        return
+    if file.length <= _HELD_BYTES:
+        opener = partial(io.BytesIO, opener().read())
     try:
-        inside = _open(content) if len(members) < MAX_DEPTH else None
+        inside = [(_summary([*file.members, name], member), member) for name, member in _members(file, opener)]
     except _UNREADABLE:
-        yield Leaf(list(members), content, True)
+        yield file._replace(damaged=True)
         return
-    if inside is None:
-        yield Leaf(list(members), content, False)
+    if any(member.members[-1] == _OFFICE_MEMBER for member, _ in inside):
+        yield file
         return
-    for name, data in inside:
-        yield from leaves(data, (*members, name))
-
-
-def _open(content: bytes) -> Iterable[tuple[str, bytes]] | None:
-    """The members of an archive, checked first and then read lazily; ``None`` for any other file."""
-    if content.startswith(GZIP_SIGNATURE):
-        _read_through(gzip.open(io.BytesIO(content)))
-        return [("", gzip.decompress(content))]
-    if not content.startswith(ZIP_SIGNATURE):
-        return None
-    archive = zipfile.ZipFile(io.BytesIO(content))
-    files = [entry for entry in archive.infolist() if not entry.filename.endswith("/")]
-    for entry in files:
-        _read_through(archive.open(entry))
-    if _OFFICE_MEMBER in archive.namelist():
-        return None
-    return ((entry.filename, archive.read(entry)) for entry in files)
-
-
-def _read_through(member: io.BufferedIOBase) -> None:
-    size = 0
-    with member:
-        while block := member.read(1 << 20):
-            size += len(block)
-            if size > _MAX_MEMBER_BYTES:
-                raise ValueError("a member is too large for one value")
+    for member in inside:
+        yield from _unpacked(*member)
+
+
+def _members(archive: Leaf, opener: Opener) -> list[tuple[str, Opener]]:
+    if archive.sample.startswith(GZIP_SIGNATURE):
+        return [("", lambda: gzip.open(opener()))]
+    opened = zipfile.ZipFile(opener())
+    return [(entry.filename, partial(opened.open, entry)) for entry in opened.infolist() if entry.filename[-1:] != "/"]
+
+
+def _summary(members: list[str], opener: Opener) -> Leaf:
+    """Count, hash and sample a file in one pass, a block at a time."""
+    length, digest, opening = 0, hashlib.sha256(), b""
+    decoder, is_text = codecs.getincrementaldecoder("utf-8")(), True
+    with opener() as stream:
+        for block in chain(iter(partial(stream.read, _BLOCK_BYTES), b""), [b""]):
+            length += len(block)
+            digest.update(block)
+            if len(opening) < _SAMPLE_BYTES:
+                opening = _PREAMBLE.sub(rb"\1\2\3\4", opening + block, count=1)[:_SAMPLE_BYTES]
+            is_text = is_text and _decodes(decoder, block)
+    # The sample must be valid UTF-8 exactly if the file is, and byte C0 never is.
+    sample = opening.decode(errors="ignore").encode() if is_text else opening + b"\xc0"
+    return Leaf(members, length, digest.hexdigest(), sample)
+
+
+def _decodes(decoder: codecs.IncrementalDecoder, block: bytes) -> bool:
+    try:
+        decoder.decode(block, final=not block)
+    except UnicodeDecodeError:
+        return False
+    return True

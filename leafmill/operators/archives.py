@@ -5,21 +5,23 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from leafmill.formats.archives import GZIP_SIGNATURE, ZIP_SIGNATURE, leaves
-from leafmill.operators.files import describe
+from leafmill.functions.filetypes import detect_mime_type
 from leafmill.operators.skew import lookup_join
-from leafmill.sources.folders import BATCH_BYTES
 from leafmill.sources.staging import materialize
 
-_LEAF_COLUMNS = "path string, written bigint, place bigint, members array<string>, content binary, damaged boolean"
+_LEAVES_PER_BATCH = 10_000
 _LEAF_SCHEMA = pa.schema(
     {
         "path": pa.string(),
         "written": pa.int64(),
         "place": pa.int64(),
         "members": pa.list_(pa.string()),
-        "content": pa.binary(),
+        "length": pa.int64(),
+        "content_hash": pa.string(),
+        "sample": pa.binary(),
         "damaged": pa.bool_(),
     }
 )
@@ -29,14 +31,15 @@ def unpack(versions: DataFrame) -> DataFrame:
     """The files inside each path's earliest version, if that is an archive.
 
     Returns ``path, members, depth, length, content_hash, mime_type, damaged``. Archives are opened where they are
-    read and their members are hashed at once. Overwrites and repeats are dropped afterwards, from rows without bytes.
+    read and their members are only streamed. Overwrites and repeats are dropped afterwards, from rows without bytes.
     """
     written = F.unix_micros("modification_time").alias("written")
     is_archive = F.startswith("content", F.lit(ZIP_SIGNATURE)) | F.startswith("content", F.lit(GZIP_SIGNATURE))
-    opened = versions.where(is_archive).select("path", written, "content").mapInArrow(_open_archives, _LEAF_COLUMNS)
+    archives = versions.where(is_archive).select("path", written, "content")
+    opened = archives.mapInArrow(_open_archives, from_arrow_schema(_LEAF_SCHEMA))
     # What comes back whole and sound is an office file, which only looks like an archive.
     found = opened.where((F.size("members") > 0) | F.col("damaged"))
-    described = materialize(describe(found.withColumn("length", F.length("content").cast("bigint"))))
+    described = materialize(found.withColumn("mime_type", detect_mime_type(F.col("sample"))).drop("sample"))
 
     # Only the few paths with several rows can have anything to drop.
     rewritten = versions.groupBy("path").agg(F.min(written).alias("first"), F.count("*").alias("writes"))
@@ -50,13 +53,12 @@ def unpack(versions: DataFrame) -> DataFrame:
 
 
 def _open_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows, held = [], 0
+    rows = []
     for batch in batches:
         for path, written, content in zip(*(column.to_pylist() for column in batch.columns)):
             for place, leaf in enumerate(leaves(content)):
                 rows.append({"path": path, "written": written, "place": place, **leaf._asdict()})
-                held += len(path) + len(leaf.content)
-                if held >= BATCH_BYTES:
+                if len(rows) == _LEAVES_PER_BATCH:
                     yield pa.RecordBatch.from_pylist(rows, _LEAF_SCHEMA)
-                    rows, held = [], 0
+                    rows = []
     yield pa.RecordBatch.from_pylist(rows, _LEAF_SCHEMA)

@@ -1,16 +1,15 @@
-"""The readers and writers of binary formats. The damaged files here are made up for the tests."""
+"""The readers of binary formats. The damaged files here are made up for the tests."""
 
 import gzip
 import json
 import random
-import struct
+import tracemalloc
 import zlib
 
-import numpy as np
 import pytest
 
-from leafmill.formats import archives, office, pdf, png, svg
-from tests.samples import pdf_file, png_file, slide_file, svg_file, word_file, zip_file
+from leafmill.formats import archives, office, pdf, png
+from tests.samples import pdf_file, png_file, sha256, slide_file, word_file, zip_file
 
 
 @pytest.mark.parametrize("compress", [False, True])
@@ -60,27 +59,44 @@ def test_slides_come_in_numeric_order():
     assert office.paragraphs(zip_file(("notes.txt", "no office file"))) == []
 
 
+def assert_leaves(content: bytes, expected: list[tuple[list[str], bytes, bool]]) -> None:
+    found = [(leaf.members, leaf.length, leaf.content_hash, leaf.damaged) for leaf in archives.leaves(content)]
+    assert found == [(members, len(inside), sha256(inside), damaged) for members, inside, damaged in expected]
+
+
+def test_members_and_inner_archives_are_streamed_in_bounded_memory(monkeypatch):
+    monkeypatch.setattr(archives, "_HELD_BYTES", 1000)
+    large = bytes(100 << 20)
+    content = gzip.compress(zip_file(("small", "1"), ("large", large)), 1)
+    tracemalloc.start()
+    assert_leaves(content, [(["", "small"], b"1", False), (["", "large"], large, False)])
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < len(large) / 4
+
+
 def test_archives_are_opened_down_to_their_files():
     letter, broken = word_file(""), gzip.compress(b"lost")[:-3]
     inner = zip_file(("same", "1"), ("same", "2"), ("folder/", ""), ("letter.docx", letter), ("bad.gz", broken))
-    assert list(archives.leaves(gzip.compress(inner))) == [
+    expected = [
         (["", "same"], b"1", False),
         (["", "same"], b"2", False),
         (["", "letter.docx"], letter, False),
         (["", "bad.gz"], broken, True),
     ]
+    assert_leaves(gzip.compress(inner), expected)
 
 
 def test_an_archive_with_one_bad_member_is_damaged_as_a_whole():
     content = zip_file(("good", "sound"), ("bad", "spoilt")).replace(b"spoilt", b"SPOILT")
-    assert list(archives.leaves(content)) == [([], content, True)]
+    assert_leaves(content, [([], content, True)])
 
 
 def test_unpacking_ends_at_the_greatest_depth():
     layers = [b"core"]
     for _ in range(archives.MAX_DEPTH + 1):
         layers.append(gzip.compress(layers[-1]))
-    assert list(archives.leaves(layers[-1])) == [([""] * archives.MAX_DEPTH, layers[1], False)]
+    assert_leaves(layers[-1], [([""] * archives.MAX_DEPTH, layers[1], False)])
 
 
 def test_no_corruption_of_an_archive_raises():
@@ -101,46 +117,3 @@ def test_png_text_chunks():
 def test_a_damaged_png_is_refused(content):
     with pytest.raises(ValueError):
         png.text_chunks_document(content)
-
-
-def pixels_of(image: bytes) -> np.ndarray:
-    parts = dict(png.chunks(image))
-    width, height = struct.unpack_from(">II", parts[b"IHDR"])
-    return np.frombuffer(zlib.decompress(parts[b"IDAT"]), np.uint8).reshape(height, -1)[:, 1:].reshape(height, width, 3)
-
-
-def test_shapes_are_drawn_in_order_and_clipped():
-    drawing = b"""<?xml version="1.0"?><svg xmlns="http://www.w3.org/2000/svg" width="40px" height="20">
-        <title>flag</title><g fill="#f00"><rect x="-5" width="25" height="99"/></g>
-        <circle cx="10" cy="10" r="4" fill="blue"/><rect width="40" height="20" fill="none"/></svg>"""
-    pixels = pixels_of(svg.render(drawing))
-    assert pixels.shape == (20, 40, 3)
-    assert pixels[10, [0, 10, 19, 20]].tolist() == [[255, 0, 0], [0, 0, 255], [255, 0, 0], [255, 255, 255]]
-
-
-def test_text_stands_on_its_baseline():
-    ink = pixels_of(svg.render(svg_file("\n L<tspan>É</tspan>")))[:, :, 0] == 0
-    assert ["".join(".#"[dot] for dot in row.tolist()) for row in ink[13:20, 4:15]] == [
-        "#.....#####",
-        "#.....#....",
-        "#.....#....",
-        "#.....####.",
-        "#.....#....",
-        "#.....#....",
-        "#####.#####",
-    ]
-    assert ink.sum() == ink[13:20, 4:15].sum()
-
-
-@pytest.mark.parametrize("drawing", [svg_file(""), svg_file("\x7f"), b"<svg><text x='-900'>far off</text></svg>"])
-def test_odd_text_does_not_stop_the_rendering(drawing):
-    assert svg.render(drawing).startswith(png.SIGNATURE)
-
-
-@pytest.mark.parametrize(
-    "drawing",
-    [b"<svg><path d='M0 0'/></svg>", b"<svg><g transform='scale(2)'/></svg>", b"<svg width='1e6' height='1e6'/>"],
-)
-def test_what_the_renderer_cannot_draw_is_refused(drawing):
-    with pytest.raises(ValueError, match="not supported"):
-        svg.render(drawing)

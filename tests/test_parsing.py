@@ -4,9 +4,9 @@ import gzip
 
 from pyspark.sql import functions as F
 
-from leafmill.formats import svg
 from leafmill.operators.conversion import STANDARD_CONVERTERS, convert, python_converter
-from leafmill.queries import parsing, volume
+from leafmill.operators.parsers import BuiltInParser, parse_with
+from leafmill.queries import inference, parsing, volume
 from tests.comparison import assert_rows
 from tests.samples import (
     BYTE_ORDER_MARK,
@@ -111,17 +111,43 @@ def test_archives_are_unpacked_once_from_their_earliest_version(spark, inputs, a
     assert_rows(volume.unpack_archives(spark, inputs.add(volume_files=writes)), expected)
 
 
+def test_a_streamed_member_gets_the_type_of_its_whole_content(spark, inputs):
+    filler = 3 << 20
+    contents = [
+        BYTE_ORDER_MARK + b" \n" * filler + b"<?XML " + b"x" * filler + b"?>" + b"\t" * filler + b"<svg/>",
+        b"<?xml" + b" " * filler,
+        b" " * filler + b"<!DOCTYPE html>",
+        b" %PDF-",
+        b"a" + "é".encode() * filler,
+        b"a" * filler + b"\xc3",
+        b"\xff\xd8",
+    ]
+    writes = [write(str(number), content) for number, content in enumerate(contents)]
+    inputs.add(volume_files=[*writes, *(write(f"{path}.gz", gzip.compress(content)) for path, _, _, content in writes)])
+    unpacked = volume.unpack_archives(spark, inputs.path).select(F.substring_index("path", ".", 1), "mime_type")
+    typed = volume.detect_file_type(spark, inputs.path).where(~F.col("path").endswith(".gz"))
+    assert_rows(unpacked, typed.select("path", "mime_type").collect())
+
+
+def test_the_text_of_a_drawing_is_read_whatever_it_opens_with(spark):
+    texts = {"[Draft] plan": "[Draft] plan", "{x}": "{x}", "&lt;html&gt;": "<html>", "%PDF-1.7": "%PDF-1.7"}
+    drawings = [("image/svg+xml", svg_file(text)) for text in texts]
+    files = spark.createDataFrame(drawings, "mime_type string, content binary")
+    parsed = parse_with(convert(files), BuiltInParser())
+    assert_rows(parsed.selectExpr("document:document.elements[0].content::string"), zip(texts.values()))
+
+
 def test_each_distinct_drawing_is_rendered_once(spark, inputs, as_if_large):
     calls = spark.sparkContext.accumulator(0)
 
     def render(content: bytes) -> bytes:
         calls.add(1)
-        return svg.render(content)
+        return png_file(content[: content.index(b"</svg>")])
 
     logo, torn = svg_file("logo"), svg_file("torn")[:-3]
     writes = [*WRITES, write("torn", torn), *(write(f"logo {number}", logo) for number in range(20))]
-    expected = [(f"logo {number}", sha256(logo), svg.render(logo), True) for number in range(20)]
-    rendered = parsing.rasterize_svg(spark, inputs.add(volume_files=writes), render)
+    expected = [(f"logo {number}", sha256(logo), png_file(logo.removesuffix(b"</svg>")), True) for number in range(20)]
+    rendered = inference.rasterize_svg(spark, inputs.add(volume_files=writes), render)
     assert_rows(rendered, [*expected, ("torn", sha256(torn), torn, False)])
     assert calls.value == 2
 
