@@ -27,9 +27,6 @@ _OPENING_BYTES = 4
 _CLOSING_BYTES = 48
 _RIDGE = 10.0
 
-# Rarer labels than this many are never predicted, which bounds the size of the model.
-_MOST_LABELS = 512
-
 # Contents whose hash starts with one of these digits are held out, so that copies are never on both sides.
 _HELD_OUT_DIGITS = ["0", "1", "2", "3"]
 
@@ -69,10 +66,12 @@ class FileTypeModel:
     weights: np.ndarray
 
     @classmethod
-    def learn(cls, examples: DataFrame) -> FileTypeModel:
-        """Learn from rows of ``fingerprint, label``."""
-        commonest = examples.groupBy("label").count().orderBy(F.desc("count"), "label").limit(_MOST_LABELS)
+    def learn(cls, examples: DataFrame, most_labels: int = 4_096) -> FileTypeModel:
+        """Learn every label of the ``fingerprint, label`` rows. Each takes 10 KB per task, so too many are an error."""
+        commonest = examples.groupBy("label").count().orderBy(F.desc("count"), "label").limit(most_labels + 1)
         labels = [row["label"] for row in commonest.collect()]
+        if len(labels) > most_labels:
+            raise ValueError(f"There are more than {most_labels} different labels. Merge some, or raise most_labels.")
         width = _BITS + 1
 
         def add_batch(batch: pa.RecordBatch, totals: np.ndarray) -> None:

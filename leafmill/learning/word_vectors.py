@@ -3,6 +3,9 @@
 Words that occur in the same passages get close vectors, and a text is the sum of its words. The vectors span the
 leading singular subspace of the degree-normalised passage-word matrix (Dhillon, 2001), found by subspace iteration
 (Halko, Martinsson and Tropp, 2011) with one pass over the passages per iteration.
+
+Words are hashed into a table of fixed size (Weinberger et al., 2009). Every word counts, however many there are, and
+the model never outgrows that table.
 """
 
 from __future__ import annotations
@@ -20,49 +23,57 @@ from leafmill.functions.text import tokens
 from leafmill.functions.vectors import DIMENSIONS
 from leafmill.learning.sums import sum_over_rows
 from leafmill.sources.locations import Location
-from leafmill.sources.staging import measure
 
-# The model knows the commonest words only, which bounds its size at 64 MB for 64 positions.
-_MOST_WORDS = 1 << 18
+# With 64 positions, a full table of this many slots takes 64 MB.
+SLOTS = 1 << 18
+
+_SHAPE = "_shape.json"
 
 
 @dataclass(frozen=True)
 class WordVectors:
-    """A vector for each known word."""
+    """The size of the table, the slots that some word has ``used``, and a vector for each of those."""
 
-    words: pa.Array
+    slots: int
+    used: pa.Array
     vectors: np.ndarray
 
     @classmethod
-    def learn(
-        cls, passages: DataFrame, dimensions: int = DIMENSIONS, passes: int = 2, most_words: int = _MOST_WORDS
-    ) -> WordVectors:
+    def learn(cls, passages: DataFrame, dimensions: int = DIMENSIONS, slots: int = SLOTS) -> WordVectors:
         """Learn from the ``text`` column of all passages."""
-        bags = passages.select(_bag(F.col("text")).alias("bag"))
-        known = _vocabulary(bags, most_words)
-        words = known["word"].combine_chunks()
-        weight = known["count"].to_numpy()[:, None] ** -0.5
-
-        basis = np.random.default_rng(0).standard_normal((len(words), dimensions))
-        for _ in range(passes if len(words) else 0):
-            spanned, _ = np.linalg.qr(weight * _spread(bags, words, weight * basis))
+        return cls.from_slots(passages, _slots(F.col("text"), slots), slots, dimensions)
+
+    @classmethod
+    def from_slots(
+        cls, passages: DataFrame, held: Column, slots: int, dimensions: int = DIMENSIONS, passes: int = 2
+    ) -> WordVectors:
+        """Learn from an array of the slots, numbered below ``slots``, that each passage holds."""
+        bags = passages.select(F.array_distinct(held).alias("bag"))
+        counted = bags.select(F.explode("bag").alias("slot")).groupBy("slot").count().toArrow().sort_by("slot")
+        used = counted["slot"].combine_chunks()
+        weight = counted["count"].to_numpy()[:, None] ** -0.5
+
+        basis = np.random.default_rng(0).standard_normal((len(used), dimensions))
+        for _ in range(passes if len(used) else 0):
+            spanned, _ = np.linalg.qr(weight * _spread(bags, used, weight * basis))
             basis = np.pad(spanned, ((0, 0), (0, dimensions - spanned.shape[1])))
-        return cls(words, (weight * basis).astype(np.float32))
+        return cls(slots, used, (weight * basis).astype(np.float32))
 
     def save(self, location: Location) -> None:
-        """Write the model as a Parquet table of ``word, vector``."""
-        table = pa.table({"word": self.words, "vector": to_vectors(self.vectors)})
+        """Write the model as a Parquet table of ``slot, vector``, with its shape beside it."""
+        table = pa.table({"slot": self.used, "vector": to_vectors(self.vectors)})
         location.spark.createDataFrame(table).write.parquet(location.path)
+        (location / _SHAPE).write_json({"slots": self.slots, "dimensions": self.vectors.shape[1]})
 
     @classmethod
     def load(cls, location: Location) -> WordVectors:
-        table = location.spark.read.parquet(location.path).toArrow()
-        vectors = to_matrix(table["vector"]) if table.num_rows else np.zeros((0, DIMENSIONS))
-        return cls(table["word"].combine_chunks(), vectors.astype(np.float32))
+        table, shape = location.spark.read.parquet(location.path).toArrow(), (location / _SHAPE).read_json()
+        vectors = to_matrix(table["vector"]).reshape(-1, shape["dimensions"])
+        return cls(shape["slots"], table["slot"].combine_chunks(), vectors.astype(np.float32))
 
     def embed(self, text: Column) -> Column:
         """An embedder: the unit vector of the text, zeros if none of its words is known, null for null."""
-        shared = SparkSession.active().sparkContext.broadcast((self.words, np.asfortranarray(self.vectors)))
+        shared = SparkSession.active().sparkContext.broadcast((self.used, np.asfortranarray(self.vectors)))
 
         @F.arrow_udf("array<float>")
         def embed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -72,23 +83,11 @@ class WordVectors:
                 sums = _carry(vectors, found.word, found.row, len(bags))
                 yield to_vectors(unit_rows(sums).astype(np.float32), missing=bags.is_null())
 
-        return embed(_bag(text))
-
-
-def _bag(text: Column) -> Column:
-    return F.array_distinct(tokens(text))
+        return embed(F.array_distinct(_slots(text, self.slots)))
 
 
-def _vocabulary(bags: DataFrame, most: int) -> pa.Table:
-    """``word, count`` for all words or, if those are too many, for the ones whose count reaches some power of two."""
-    counted, words, _ = measure(bags.select(F.explode("bag").alias("word")).groupBy("word").count())
-    if words > most:
-        level = F.floor(F.log2("count"))
-        words_at = dict(counted.groupBy(level).count().collect())
-        while sum(words_at.values()) > most:
-            del words_at[min(words_at)]
-        counted = counted.where(level.isin(*words_at))
-    return counted.toArrow().sort_by("word")
+def _slots(text: Column, slots: int) -> Column:
+    return F.transform(tokens(text), lambda word: F.pmod(F.xxhash64(word), F.lit(slots)).cast("int"))
 
 
 def _carry(values: np.ndarray, sources: np.ndarray, targets: np.ndarray, size: int) -> np.ndarray:
