@@ -4,12 +4,18 @@ A plain variant cast is generous: it turns ``"12"``, ``12.5`` and ``true`` into
 these values, so here a value of the wrong kind is null instead.
 """
 
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-_END_OF_TEXT = "end of JSON text"
+# No text can foresee this value, and so none can pass itself off as having ended.
+_END_OF_TEXT = uuid.uuid4().hex
+
+# The quick parser refuses longer strings. The general one takes any length, and with these options is just as strict.
+_QUICK_PARSER_CHARS = 20_000_000
+_STRICT_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -17,14 +23,21 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """JSON may repeat a key, and the last value then counts. Spark offers that only as a setting of the session."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_document(text: Column) -> Column:
-    """The variant of a JSON text; null unless the whole text is exactly one valid value.
+    """The variant of a JSON text; null unless the whole text is exactly one valid value of at most 128 MB.
 
     Spark stops reading after the first value, so the text is parsed inside an array that must end as expected.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_OF_TEXT}"]')))
+    allow_repeated_keys(SparkSession.active())
+    wrapped = F.concat(F.lit("["), text, F.lit(f',"{_END_OF_TEXT}"]'))
+    quickly = F.when(F.octet_length(text) <= _QUICK_PARSER_CHARS, F.try_parse_json(wrapped))
     return _once(
-        wrapped,
+        quickly.otherwise(F.from_json(wrapped, "array<variant>", _STRICT_OPTIONS).try_cast("variant")),
         lambda pair: F.when(F.try_variant_get(pair, "$[1]", "string") == _END_OF_TEXT, field(pair, "$[0]")),
     )
 
@@ -39,6 +52,13 @@ def is_object(value: Column) -> Column:
     return value.try_cast("struct<>").isNotNull()
 
 
+def json_type(value: Column) -> Column:
+    """``object``, ``array``, ``string``, ``number``, ``boolean`` or ``null``; null for a missing value."""
+    by_first_character = F.str_to_map(F.lit('[:array,":string,t:boolean,f:boolean,n:null'))
+    other = F.coalesce(F.try_element_at(by_first_character, F.left(F.to_json(value), F.lit(1))), F.lit("number"))
+    return F.when(is_object(value), "object").when(value.isNotNull(), other)
+
+
 def is_filled_object(value: Column) -> Column:
     """Whether the variant is a JSON object with at least one field; false for null."""
     return is_object(value) & (F.to_json(value) != "{}")

@@ -1,24 +1,25 @@
 """Checks on what the stages produce: lost documents, drifting JSON, shared keys and faulty vectors."""
 
-import json
-from collections import Counter
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leafmill.functions.differences import change_kind
 from leafmill.functions.filetypes import is_image
 from leafmill.functions.items import has_document
-from leafmill.functions.per_value import per_value
 from leafmill.functions.text import has_text
-from leafmill.functions.variants import parse_document
+from leafmill.functions.variants import json_type, parse_document
 from leafmill.functions.vectors import DIMENSIONS, is_finite, is_zero, norm
 from leafmill.operators.flattening import gold_rows, or_empty, with_document, with_lists
 from leafmill.operators.parsers import replies_in_force
+from leafmill.sources.staging import materialize_observing
 
 # How far from one the length of a stored vector may be.
 _LENGTH_TOLERANCE = 0.01
 
+_LEVELS_PER_PASS = 8
+
 
 def with_rejection(rows: DataFrame, json_column: str = "parsed") -> DataFrame:
     """Add the ``reason`` why the JSON gives no gold row, null if it gives some, and its number of ``text_items``."""
@@ -49,34 +50,40 @@ def rejected_documents(parsed_files: DataFrame) -> DataFrame:
     )
 
 
-def _json_profile(text: str) -> list[tuple[str, str, int]]:
-    kinds = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
-    counts = Counter()
-    waiting = [("$", json.loads(text, parse_int=float))]
-    while waiting:
-        where, value = waiting.pop()
-        counts[where, type(value)] += 1
-        if isinstance(value, dict):
-            waiting += [(f"{where}.{name}", member) for name, member in value.items()]
-        elif isinstance(value, list):
-            waiting += [(f"{where}[]", member) for member in value]
-    return [(where, kinds[kind], count) for (where, kind), count in counts.items()]
-
-
 def json_profile(parsed_files: DataFrame) -> DataFrame:
     """``json_path, json_type, occurrences, files`` for every value at any depth of the valid documents.
 
-    Each document is walked in one go, since exploding level by level would take a pass per level of nesting.
+    One pass opens several levels of nesting. Whatever lies deeper is set aside as text for another pass.
     """
-    profile = per_value(_json_profile, "array<struct<json_path:string,json_type:string,occurrences:bigint>>")
-    valid = F.when(parse_document(F.col("parsed")).isNotNull(), F.col("parsed"))
-    return (
-        parsed_files.select("path", "parsed")
-        .dropDuplicates(["path"])
-        .select(F.inline(profile(valid)))
-        .groupBy("json_path", "json_type")
-        .agg(F.sum("occurrences").alias("occurrences"), F.count("*").alias("files"))
+    files = parsed_files.select("path", F.col("parsed").alias("rest")).dropDuplicates(["path"])
+    waiting, passes = files.withColumns({"json_path": F.lit("$"), "occurrences": F.lit(1)}), []
+    place, total = ["path", "json_path", "json_type"], F.sum("occurrences").alias("occurrences")
+    while waiting is not None:
+        values = waiting.withColumns({"json_type": F.lit(None).cast("string"), "value": parse_document(F.col("rest"))})
+        for _ in range(_LEVELS_PER_PASS):
+            values = values.select("path", "occurrences", F.inline(_opened(F.col("json_path"), F.col("value"))))
+        counted = values.groupBy(*place, F.to_json("value").alias("rest")).agg(total)
+        counted, observed = materialize_observing(counted, deeper=F.count("rest"))
+        passes.append(counted.where(F.col("json_type").isNotNull()))
+        waiting = counted.where(F.col("rest").isNotNull()) if observed["deeper"] else None
+    per_file = reduce(DataFrame.union, passes).groupBy(*place).agg(total)
+    return per_file.groupBy("json_path", "json_type").agg(total, F.count("*").alias("files"))
+
+
+def _opened(where: Column, value: Column) -> Column:
+    """A row that notes the value's type, followed by one for each value directly inside it."""
+
+    def row(json_path: Column, kind: Column | None, inner: Column | None) -> Column:
+        typed = F.lit(kind).cast("string").alias("json_type"), F.lit(inner).cast("variant").alias("value")
+        return F.struct(json_path.alias("json_path"), *typed)
+
+    fields = F.map_entries(value.try_cast("map<string,variant>"))
+    inside = F.coalesce(
+        F.transform(fields, lambda field: row(F.concat(where, F.lit("."), field["key"]), None, field["value"])),
+        F.transform(value.try_cast("array<variant>"), lambda member: row(F.concat(where, F.lit("[]")), None, member)),
+        F.array(),
     )
+    return F.concat(F.array(row(where, F.coalesce("json_type", json_type(value)), None)), inside)
 
 
 def shared_keys(gold: DataFrame) -> DataFrame:

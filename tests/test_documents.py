@@ -90,6 +90,14 @@ def test_the_profile_walks_every_depth(spark, inputs):
     assert_rows(documents.parsed_schema_profile(spark, inputs.add(parsed_files=rows * 2)), expected)
 
 
+def test_the_profile_takes_further_passes_for_deep_nesting(spark, inputs):
+    deep = "[" * 19 + "1,1,null" + "]" * 19
+    expected = [("$" + "[]" * depth, "array", 2 if depth else 1, 1) for depth in range(20)]
+    expected += [("$" + "[]" * 20, "number", 4, 1), ("$" + "[]" * 20, "null", 2, 1)]
+    data_dir = inputs.add(parsed_files=parsed_files(a=f"[{deep},{deep}]"))
+    assert_rows(documents.parsed_schema_profile(spark, data_dir), expected)
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_shared_keys_tell_copies_from_conflicts(spark, inputs):
     copies = {f"copy {number}": document("logo", f"caption {number % 2}") for number in range(30)}

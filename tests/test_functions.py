@@ -174,10 +174,19 @@ def test_svg_texts(check):
 def test_only_one_whole_json_value_is_a_document(check):
     # The broken texts are made up for this test.
     broken = ["", " ", '{"a":', '{"a":1} x', "{}{}", "1,2", "{}]", "{'a':1}", "[1,]", "NaN", None]
-    expected = {" {} ": "{}", "null": "null"} | dict.fromkeys(broken)
+    broken += ['{},"end of JSON text"', '{},"end of JSON text"]']
+    expected = {" {} ": "{}", "null": "null", '{"a":{"b":1,"b":2}}': '{"a":{"b":2}}'} | dict.fromkeys(broken)
     check(lambda value: F.to_json(variants.parse_document(value)), expected)
 
 
+def test_a_document_with_a_very_long_string_is_read_as_strictly_as_any_other(check):
+    def length_of_a(pattern):
+        text = F.replace(pattern, F.lit("*"), F.repeat(F.left(pattern, F.lit(1)), 21_000_000))
+        return F.length(variants.string_value(variants.field(variants.parse_document(text), "$.a")))
+
+    check(length_of_a, {'{"a":0,"a":"*"}': 21_000_000, "{'a':\"*\"}": None, '{"a":"*"} x': None, '{"a":"*",': None})
+
+
 def test_whole_numbers_are_read_strictly(check):
     whole = {"12": 12, "-3": -3, "1.0": 1, "1e3": 1000, "-0.0": 0, str(2**63 - 1): 2**63 - 1, str(-(2**63)): -(2**63)}
     others = ["1.5", '"12"', "true", "null", "[1]", str(2**63), "1e19", "1e-3", "1.00000000000000000001"]
