@@ -98,7 +98,7 @@ def open_file(location: str) -> pa.NativeFile:
 
 @contextmanager
 def publishing(location: str) -> Iterator[pa.NativeFile]:
-    """Write a file inside a task. It keeps a hidden name until it is complete, so a lost task leaves nothing visible."""
+    """Write a file inside a task. It is hidden until it is complete, so a lost task leaves nothing visible."""
     files, path = _FileSystems().resolve(location)
     folder = path.rpartition("/")[0]
     draft = f"{folder}/_draft-{uuid.uuid4().hex}"

@@ -19,10 +19,11 @@ class Measured(NamedTuple):
     size: int
 
 
-def write_and_observe(rows: DataFrame, target: Location, **measures: Column) -> dict:
+def write_and_observe(rows: DataFrame, target: Location, *partition_by: str, **measures: Column) -> dict:
     """Write new Parquet files and return the named aggregates, computed in the same pass."""
     observation = Observation()
-    rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())).write.parquet(target.path)
+    observed = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
+    observed.write.partitionBy(*partition_by).parquet(target.path)
     return observation.get
 
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import math
 import uuid
+from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +25,7 @@ DELETED = "deleted"
 
 _SUMMARY = "_commit.json"
 _TAGS = "tags.json"
+_AMENDMENT = "amendment-"
 
 
 class _Table:
@@ -32,6 +35,7 @@ class _Table:
         self.schema = T.StructType.fromDDL(schema)
         self.tags = tags
         self._commits = location / "commits"
+        self._partition_by: tuple[str, ...] = ()
 
     @property
     def progress(self) -> Location:
@@ -46,7 +50,10 @@ class _Table:
 
     def _write(self, rows: DataFrame, **measures: Column) -> tuple[Location, dict]:
         pending = self.location / "pending" / uuid.uuid4().hex
-        return pending, write_and_observe(rows, pending, row_count=F.count("*"), **measures)
+        if self._partition_by:
+            # Rebalancing gathers each partition into few files, and splits one that is too large for one task.
+            rows = rows.hint("rebalance", *self._partition_by)
+        return pending, write_and_observe(rows, pending, *self._partition_by, row_count=F.count("*"), **measures)
 
     def _publish(self, pending: Location, name: str, summary: dict) -> None:
         self.create()
@@ -61,7 +68,10 @@ class _Table:
             # A false filter tells the optimizer that there are no rows, so it drops any join with them.
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
             return self.spark.range(1).select(*nulls).where(F.lit(False))
-        return self.spark.read.schema(schema).parquet(*((self._commits / name).path for name in names))
+        reader, paths = self.spark.read.schema(schema), [(self._commits / name).path for name in names]
+        # Spark finds partition folders below only one root at a time.
+        rows = reduce(DataFrame.union, map(reader.parquet, paths)) if self._partition_by else reader.parquet(*paths)
+        return rows.select(*schema.names)
 
 
 class AppendTable(_Table):
@@ -69,7 +79,7 @@ class AppendTable(_Table):
 
     def batches(self) -> list[int]:
         """The numbers of the batches written so far, in order."""
-        return [int(name) for name in self._commits.names()]
+        return [int(name) for name in self._commits.names() if name.isdigit()]
 
     def last_batch(self) -> int:
         """The number of the newest batch; -1 while there is none."""
@@ -78,10 +88,14 @@ class AppendTable(_Table):
     def has_batch(self, batch: int) -> bool:
         return (self._commits / _numbered(batch)).exists()
 
+    def summary(self, batch: int) -> dict:
+        """What was counted while the batch was written."""
+        return self._summary(_numbered(batch))
+
     def append(self, rows: DataFrame, batch: int, **measures: Column) -> dict:
         """Add the rows as the given batch, and return its row count with any further aggregates asked for."""
         if self.has_batch(batch):
-            return self._summary(_numbered(batch))
+            return self.summary(batch)
         pending, summary = self._write(rows.select(*self.schema.names), **measures)
         summary["rows_so_far"] = self.row_count() + summary["row_count"]
         self._publish(pending, _numbered(batch), summary)
@@ -94,13 +108,15 @@ class AppendTable(_Table):
     def row_count(self) -> int:
         """How many rows the batches wrote, as counted while they were written."""
         last = self.last_batch()
-        return self._summary(_numbered(last))["rows_so_far"] if last >= 0 else 0
+        return self.summary(last)["rows_so_far"] if last >= 0 else 0
 
-    def stream(self) -> DataFrame:
-        """The committed rows as a stream, for the next stage."""
+    def stream(self, in_parts: bool = True) -> DataFrame:
+        """The committed rows as a stream, for the next stage. Unless ``in_parts``, any backlog is a single batch."""
         self.create()
         reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
-        return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH.value(self.spark)).parquet(self._commits.path)
+        if in_parts:
+            reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH.value(self.spark))
+        return reader.parquet(self._commits.path)
 
     def register(self, name: str) -> None:
         """Show the table, with its tags as table properties, under a name in the Spark catalog."""
@@ -116,17 +132,60 @@ class AppendTable(_Table):
         )
 
 
+class AmendableTable(AppendTable):
+    """An :class:`AppendTable` with one row per ``key``, in which a few rows can later be replaced.
+
+    A replacement must have a greater ``version``. Streams see it as a new row, and so does the registered table.
+    """
+
+    def __init__(self, location: Location, schema: str, key: str, version: str, **tags: str):
+        super().__init__(location, schema, **tags)
+        self.key = key
+        self.version = version
+
+    def amend(self, rows: DataFrame, **measures: Column) -> dict:
+        """Replace the rows of these keys, and return their count with any aggregates. No rows leave no commit."""
+        pending, summary = self._write(rows.select(*self.schema.names), **measures)
+        if summary["row_count"]:
+            self._publish(pending, _AMENDMENT + _numbered(len(self._amendments())), summary)
+        return summary
+
+    def read(self, after: int = -1, before: float = math.inf) -> DataFrame:
+        """The rows of the batches between two, each in its latest version."""
+        appended, amendments = super().read(after, before), self._amendments()
+        if not amendments:
+            return appended
+        row = F.struct(*self.schema.names)
+        latest = self._read(amendments, self.schema).groupBy(self.key).agg(F.max_by(row, self.version).alias("amended"))
+        return appended.join(latest, self.key, "left").select(F.coalesce("amended", row).alias("row")).select("row.*")
+
+    def _amendments(self) -> list[str]:
+        return [name for name in self._commits.names() if name.startswith(_AMENDMENT)]
+
+
 class KeyedTable(_Table):
     """A table with one row per key, changed by merges that write only the rows that change.
 
     A read lays the merges over the last full snapshot, and a new snapshot is written once ``max_merges`` have piled
     up. Every commit carries a *position*: a small dictionary that says how much of its source the table reflects.
+    Its summary also has the aggregates in ``noting``, and its files lie in folders by the columns ``partition_by``.
     """
 
-    def __init__(self, location: Location, schema: str, key: list[str], max_merges: int = 16, **tags: str):
+    def __init__(
+        self,
+        location: Location,
+        schema: str,
+        key: list[str],
+        max_merges: int = 16,
+        noting: Mapping[str, Column] | None = None,
+        partition_by: tuple[str, ...] = (),
+        **tags: str,
+    ):
         super().__init__(location, schema, **tags)
         self.key = key
         self.max_merges = max_merges
+        self._noting = noting or {}
+        self._partition_by = partition_by
 
     def commits(self) -> list[str]:
         """The names of all commits, oldest first."""
@@ -164,8 +223,8 @@ class KeyedTable(_Table):
 
     def replace(self, rows: DataFrame, position: dict | None = None) -> dict:
         """Make the rows, which must have distinct keys, the whole table. Returns their row count."""
-        pending, summary = self._write(rows.select(*self.schema.names))
-        self._publish(pending, f"{_numbered(len(self.commits()))}-snapshot", summary | {"position": position or {}})
+        pending, summary = self._write(rows.select(*self.schema.names), **self._noting)
+        self._publish(pending, f"{_numbered(self._next_number())}-snapshot", summary | {"position": position or {}})
         return summary
 
     def merge(self, changes: DataFrame, position: dict | None = None, **measures: Column) -> dict:
@@ -174,13 +233,14 @@ class KeyedTable(_Table):
         Returns the row count of the changes and any further aggregates asked for. Without a position the old one
         stays, and a merge that changes neither rows nor position leaves no commit.
         """
-        number, previous = len(self.commits()), self.position()
+        number, previous = self._next_number(), self.position()
         position = previous if position is None else position
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
         if number == 0:
             changes = changes.where(~F.col(DELETED))
-        pending, summary = self._write(changes.withColumn("commit", F.lit(number).cast("bigint")), **measures)
+        numbered = changes.withColumn("commit", F.lit(number).cast("bigint"))
+        pending, summary = self._write(numbered, **self._noting, **measures)
         if number == 0 or summary["row_count"] or position != previous:
             name = f"{_numbered(number)}-{'merge' if number else 'snapshot'}"
             self._publish(pending, name, summary | {"position": position})
@@ -193,6 +253,10 @@ class KeyedTable(_Table):
         commits = self.commits()
         return [self._commits / name for name in commits[: len(commits) - len(self._in_force())]]
 
+    def _next_number(self) -> int:
+        """One more than the greatest so far. Counting would not do, as superseded commits may have been removed."""
+        return max((int(name.partition("-")[0]) for name in self.commits()), default=-1) + 1
+
     def _in_force(self) -> list[str]:
         commits = self.commits()
         return commits[max((at for at, name in enumerate(commits) if name.endswith("snapshot")), default=0) :]

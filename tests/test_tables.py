@@ -1,5 +1,8 @@
 """Stored tables and the shared folder."""
 
+import shutil
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,6 +56,19 @@ def test_merges_add_up_and_leave_earlier_readers_alone(spark, out):
     assert_rows(earlier, [(0, "old"), (1, "old"), (2, "old")])
 
 
+def test_a_merge_is_visible_in_a_table_without_its_superseded_commits(spark, out):
+    table = KeyedTable(out / "whole", "id bigint", ["id"], max_merges=2)
+    for key in range(3):
+        table.merge(spark.range(key, key + 1))
+    superseded = [Path(commit.path).name for commit in table.superseded()]
+    shutil.copytree(table.location.path, (out / "tidied").path, ignore=shutil.ignore_patterns(*superseded))
+
+    tidied = KeyedTable(out / "tidied", "id bigint", ["id"], max_merges=2)
+    tidied.merge(spark.range(3, 4))
+    assert_rows(tidied.read(), zip(range(4)))
+    assert len(superseded) == 3 and tidied.superseded() == []
+
+
 def test_rows_are_measured_as_they_are_in_memory_and_not_as_they_compress(spark):
     measured = measure(spark.range(100).select(F.repeat(F.lit("a"), 10_000).alias("text")))
     assert measured.count == 100
