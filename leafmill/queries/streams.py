@@ -19,9 +19,12 @@ def stream_dedup_content(spark: SparkSession, data_dir: str, out: str | None = N
     return dedup.record_new_contents(_arrivals(spark, data_dir), output_folder(spark, out, "contents")).read()
 
 
-def stream_dedup_bounded(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def stream_dedup_bounded(
+    spark: SparkSession, data_dir: str, out: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Each distinct content once per day, with state that does not grow forever."""
-    return dedup.record_daily_contents(_arrivals(spark, data_dir), output_folder(spark, out, "daily_contents")).read()
+    arrivals = ArchivedVolume(spark, data_dir, files_per_batch).arrivals()
+    return dedup.record_daily_contents(arrivals, output_folder(spark, out, "daily_contents")).read()
 
 
 def stream_arrival_counts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from leafmill.functions.filetypes import Detector, content_hash, detect_mime_type
 from leafmill.functions.paths import os_path
 from leafmill.operators.files import describe, present_versions
-from leafmill.operators.skew import spread
+from leafmill.operators.skew import fits_broadcast, spread
 from leafmill.sources.folders import read_files, small_file_settings, stream_folder
 from leafmill.sources.inputs import read_input, stream_input
 from leafmill.sources.locations import Location
 from leafmill.sources.reports import report
-from leafmill.sources.staging import materialize
+from leafmill.sources.staging import materialize, measure
+
+_VERSION = ["path", "modification_time"]
 
 
 class Volume(Protocol):
@@ -22,6 +24,8 @@ class Volume(Protocol):
 
     # The Spark settings under which its arrivals are best read.
     settings: dict[str, str]
+    # How many stored files one batch of arrivals takes; None for all that have come.
+    files_per_batch: int | None
 
     def arrivals(self, detect: Detector = detect_mime_type) -> DataFrame:
         """A stream of ``path, modification_time, length, content_hash, mime_type, extension``."""
@@ -94,30 +98,33 @@ class ArchivedVolume:
         # The batch's span of time is pushed into the scan, so a run skips what earlier runs have stored.
         micros = F.unix_micros("modification_time")
         first, last = (F.timestamp_micros(F.lit(end or 0)) for end in files.agg(F.min(micros), F.max(micros)).first())
-        version = ["path", "modification_time"]
         contents = (
             self.versions()
             .where(F.col("modification_time").between(first, last) & wanted(F.col("content")))
-            .select(*version, "content")
-            .dropDuplicates(version)
+            .select(*_VERSION, "content")
+            .dropDuplicates(_VERSION)
         )
-        loaded = files.join(contents, version, "left")
+        loaded = files.join(contents, _VERSION, "left")
         return loaded.withColumns({"loaded_hash": F.col("content_hash"), "read_error": F.lit(None).cast("string")})
 
 
 class PresentVolume(ArchivedVolume):
     """The same table as it stands after all overwrites and ``file_removals``: only what a listing would show."""
 
-    def _present(self, *columns: Column) -> DataFrame:
-        removals = read_input(self.spark, self.data_dir, "file_removals")
-        return present_versions(self.versions().select("path", "modification_time", *columns), removals)
+    def _present(self, versions: DataFrame) -> DataFrame:
+        return present_versions(versions.select(*_VERSION), read_input(self.spark, self.data_dir, "file_removals"))
 
     def arrivals(self, detect: Detector = detect_mime_type) -> DataFrame:
-        return super().arrivals(detect).join(self._present(), ["path", "modification_time"])
+        return super().arrivals(detect).join(self._present(self.versions()), _VERSION)
 
     def load(self, files: DataFrame, wanted: Callable[[Column], Column]) -> DataFrame:
-        content = F.col("content")
-        needed = F.when(wanted(content), content)
-        present = self._present(needed.alias("content"), content_hash(content).alias("loaded_hash"))
-        loaded = files.join(present.drop("modification_time"), "path", "left")
+        versions, content = self.versions(), F.col("content")
+        asked = measure(self._present(versions.join(files.select("path"), "path", "left_semi")))
+        # A small batch picks its versions in the scan. For a large one, hashing first keeps bytes out of the shuffle.
+        if fits_broadcast(asked):
+            versions = versions.join(F.broadcast(asked.rows), _VERSION)
+        needed = F.when(wanted(content), content).alias("content")
+        contents = versions.select(*_VERSION, needed, content_hash(content).alias("loaded_hash"))
+        present = contents.dropDuplicates(_VERSION).join(asked.rows, _VERSION).drop("modification_time")
+        loaded = files.join(present, "path", "left")
         return loaded.withColumn("read_error", F.when(F.col("loaded_hash").isNull(), "the file is gone"))

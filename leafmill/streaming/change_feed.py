@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from leafmill.functions.embedding import Embedder, hashed_embedding
 from leafmill.functions.vectors import DIMENSIONS
 from leafmill.operators.changes import CHANGE_SPREAD, PAIR, is_live, latest_changes, live_rows, settle
-from leafmill.operators.entries import SYNCED, wanted_entries
+from leafmill.operators.entries import SYNCED
 from leafmill.operators.skew import first_per_key, lookup_join
 from leafmill.plans.index import VectorIndex
 from leafmill.sources.locations import Location
@@ -25,29 +25,20 @@ _DECIDED = (
 
 
 def follow_changes(
-    changes: DataFrame,
-    location: Location,
-    embed: Embedder = hashed_embedding,
-    dimensions: int = DIMENSIONS,
-    large_share: float = 0.2,
+    changes: DataFrame, location: Location, embed: Embedder = hashed_embedding, dimensions: int = DIMENSIONS
 ) -> VectorIndex:
     """Merge each batch of changes, in any order, into an index whose entries also count their ``live_paths``.
 
-    Usually only the pairs of the batch are worked out again. For a batch that is more than ``large_share`` of all
-    changes so far, as when catching up, it is cheaper to compare every entry. Either way only changes are written.
+    Only the pairs of the batch are worked out again, and only the entries that change are written.
     """
     decided = AppendTable(location / "decided_changes", _DECIDED)
     index = VectorIndex(location / "index", embed, dimensions, extra_columns=["live_paths bigint"])
 
     def write_batch(rows: DataFrame, batch: int) -> None:
-        incoming = decided.append(latest_changes(rows), batch)["row_count"]
-        history, stored = decided.read(), index.entries()
-        if incoming > large_share * decided.row_count():
-            wanted = wanted_entries(live_rows(history)).withColumnRenamed("copies", "live_paths")
-        else:
-            pairs = materialize(settle(decided.read(after=batch - 1), decided.read(before=batch)))
-            stored = materialize(_touched_entries(stored, pairs))
-            wanted = _entries_after(pairs, stored, history)
+        decided.append(latest_changes(rows), batch)
+        pairs = materialize(settle(decided.read(after=batch - 1), decided.read(before=batch)))
+        stored = materialize(_touched_entries(index.entries(), pairs))
+        wanted = _entries_after(pairs, stored, decided.read())
         index.apply(index.plan(wanted, stored.drop("outlives")), {"batch": batch})
 
     drain(changes.select(*decided.schema.names), index.table, write_batch)

@@ -6,10 +6,7 @@ from pyspark.sql import functions as F
 from leafmill.functions.times import DAY, utc_date, utc_floor
 from leafmill.sources.locations import Location
 from leafmill.sources.tables import AppendTable
-from leafmill.streaming.runner import append_first, drain_stateful
-
-# Over how many tasks the copies of one content on one day are spread.
-_SHARES = 256
+from leafmill.streaming.runner import append_first, drain, drain_stateful
 
 
 def record_new_contents(arrivals: DataFrame, location: Location) -> AppendTable:
@@ -20,20 +17,21 @@ def record_new_contents(arrivals: DataFrame, location: Location) -> AppendTable:
 
 
 def record_daily_contents(arrivals: DataFrame, location: Location, memory: str = "2 days") -> AppendTable:
-    """Append one row for each content and UTC day. Arrivals must come oldest first, give or take ``memory``.
+    """Append one row for each content and UTC day. A day is forgotten once the stream is ``memory`` past it.
 
-    A day is forgotten once the stream is that far past it, so the state does not grow with the age of the stream.
-    Streaming de-duplication has no partial step, so a salted one runs first and thins out hot contents.
+    Each batch is first reduced to a row per content and day, which also thins out hot contents. All that a run has
+    gathered then meets the state at once, so the watermark goes by event time, however the backlog was cut. Only rows
+    that come more than ``memory`` behind those of an earlier run are too late; their number is logged.
     """
+    gathered = AppendTable(location / "gathered", "content_hash string, day timestamp, length bigint, path string")
+
+    def gather(rows: DataFrame, batch: int) -> None:
+        day = utc_floor(F.col("modification_time"), DAY).alias("day")
+        gathered.append(rows.groupBy("content_hash", day, "length").agg(F.min("path").alias("path")), batch)
+
+    drain(arrivals.select("content_hash", "modification_time", "length", "path"), gathered, gather)
+
     table = AppendTable(location, "content_hash string, arrival_day date, length bigint, path string")
-    day = utc_floor(F.col("modification_time"), DAY).alias("day")
-    share = F.pmod(F.xxhash64("path", "modification_time"), F.lit(_SHARES)).alias("share")
-    once = (
-        arrivals.select("content_hash", day, share, "length", "path")
-        .withWatermark("day", memory)
-        .dropDuplicates(["content_hash", "day", "share"])
-        .dropDuplicates(["content_hash", "day"])
-        .withColumn("arrival_day", utc_date(F.col("day")))
-    )
-    drain_stateful(once, table, table.append)
+    once = gathered.stream(in_parts=False).withWatermark("day", memory).dropDuplicates(["content_hash", "day"])
+    drain_stateful(once.withColumn("arrival_day", utc_date(F.col("day"))), table, table.append)
     return table

@@ -1,5 +1,6 @@
 """Running a stream into a table so that each batch takes effect exactly once."""
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -9,17 +10,21 @@ from leafmill.settings import SHUFFLE_PARTITIONS, defaulting_to
 from leafmill.sources.staging import materialize
 from leafmill.sources.tables import AppendTable, KeyedTable
 
+log = logging.getLogger(__name__)
+
 Table = AppendTable | KeyedTable
 
 # Takes the rows of a batch and its number, and must commit to the stream's table last of all.
 BatchWriter = Callable[[DataFrame, int], object]
 
 
-def drain(stream: DataFrame, table: Table, write_batch: BatchWriter, output_mode: str = "append") -> None:
+def drain(stream: DataFrame, table: Table, write_batch: BatchWriter, output_mode: str = "append") -> int:
     """Give ``write_batch`` each batch that has arrived since the last run, and return when none is left.
 
     Spark repeats a batch if it stopped before recording it. A batch that the table already has is then only
     computed, because stateful operators store their state as their output is read.
+
+    Returns the number of rows that came too late for a watermark, and warns if there are any.
     """
 
     def handle(rows: DataFrame, batch: int) -> None:
@@ -35,16 +40,20 @@ def drain(stream: DataFrame, table: Table, write_batch: BatchWriter, output_mode
         query.awaitTermination()
     finally:
         query.stop()
+    late = sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
+    if late:
+        log.warning("%d rows came behind the watermark and did not reach %s", late, table.location)
+    return late
 
 
-def drain_stateful(stream: DataFrame, table: Table, write_batch: BatchWriter, output_mode: str = "append") -> None:
+def drain_stateful(stream: DataFrame, table: Table, write_batch: BatchWriter, output_mode: str = "append") -> int:
     """Like :func:`drain`, with one partition of state per core unless the session says how many.
 
     State keeps the partitions of its first run and adaptive execution leaves them alone, so Spark's 200 are too
     many for one machine and too few for a large cluster.
     """
     with defaulting_to(table.spark, {SHUFFLE_PARTITIONS: str(table.spark.sparkContext.defaultParallelism)}):
-        drain(stream, table, write_batch, output_mode)
+        return drain(stream, table, write_batch, output_mode)
 
 
 def upsert_updates(aggregate: DataFrame, table: KeyedTable) -> None:
@@ -52,17 +61,29 @@ def upsert_updates(aggregate: DataFrame, table: KeyedTable) -> None:
     drain_stateful(aggregate, table, lambda rows, batch: table.merge(rows, {"batch": batch}), "update")
 
 
-def append_first(stream: DataFrame, table: AppendTable, key: str, order: Sequence[str]) -> None:
-    """Append one row per key: the first by ``order`` of the first batch that has the key.
+def append_first(stream: DataFrame, table: AppendTable, key: str, order: Sequence[str], in_parts: bool = False) -> None:
+    """Append one row per key: the first by ``order`` among all rows that had arrived when a run first met the key.
+
+    A stream that comes ``in_parts`` may have that row in any batch. The first rows of each batch are then set aside,
+    and the choice is made once the backlog is empty, so the result does not depend on how it was cut.
 
     The table itself is the memory of the keys seen, so there is no second copy of them in a state store, and a hot
     key is reduced before the shuffle.
     """
+    set_aside = AppendTable(table.location / "set_aside", stream.schema.toDDL())
 
-    def write_batch(rows: DataFrame, batch: int) -> None:
+    def commit(rows: DataFrame, batch: int) -> None:
         table.append(not_yet_in(first_per_key(rows, [key], order), table, key), batch)
 
+    def write_batch(rows: DataFrame, batch: int) -> None:
+        if in_parts:
+            set_aside.append(first_per_key(rows, [key], order), batch)
+        else:
+            commit(rows.unionByName(set_aside.read(after=table.last_batch())), batch)
+
     drain(stream, table, write_batch)
+    if set_aside.last_batch() > table.last_batch():
+        commit(set_aside.read(after=table.last_batch()), set_aside.last_batch())
 
 
 def not_yet_in(rows: DataFrame, table: AppendTable, key: str) -> DataFrame:

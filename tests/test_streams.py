@@ -50,7 +50,7 @@ def run_in_parts(spark, inputs, out, monkeypatch):
 
 def sync_pair_by_pair(spark, data_dir: str, out: str, **options):
     changes = stream_input(spark, data_dir, "index_changes")
-    return follow_changes(changes, Location(spark, out), large_share=1, **options).entries()
+    return follow_changes(changes, Location(spark, out), **options).entries()
 
 
 @pytest.mark.parametrize(
@@ -61,9 +61,8 @@ def sync_pair_by_pair(spark, data_dir: str, out: str, **options):
         (streams.stream_parse_latency, streams_sql.PARSE_LATENCY_SQL, VOLUME),
         (streams.stream_assistant_state, streams_sql.ASSISTANT_STATUS_SQL, {"assistant_polls": POLLS}),
         (streams.stream_sync_index, streams_sql.STREAMED_INDEX_SQL, {"index_changes": crowded_feed(8)}),
-        (sync_pair_by_pair, streams_sql.STREAMED_INDEX_SQL, {"index_changes": crowded_feed(8)}),
     ],
-    ids=["counts", "bursts", "latency", "assistants", "index in large batches", "index in small batches"],
+    ids=["counts", "bursts", "latency", "assistants", "index"],
 )
 def test_late_and_repeated_rows_and_a_stop_change_nothing(run_in_parts, inputs, query, sql, tables):
     assert_matches_sql(run_in_parts(query, **tables), sql, inputs.path)
@@ -104,3 +103,16 @@ def test_each_content_passes_once_a_day_and_old_days_are_forgotten(spark, run_in
 
     state = spark.read.format("statestore").load((out / "progress").path)
     assert [row["day"] for row in rows_of(state.select(F.col("key.day")).distinct())] == [at(days=42)]
+
+
+def test_a_backlog_may_be_cut_in_any_order_and_rows_behind_the_watermark_are_reported(spark, inputs, out, caplog):
+    writes = sorted(VOLUME["volume_files"], key=lambda row: row[1], reverse=True)
+    for start in range(0, len(writes), 50):
+        inputs.add(volume_files=writes[start : start + 50])
+    days = {(sha256(content), time.date()) for _, time, _, content in writes}
+    passed = streams.stream_dedup_bounded(spark, inputs.path, out.path, files_per_batch=1)
+    assert_rows(passed.select("content_hash", "arrival_day"), days)
+    assert "behind the watermark" not in caplog.text
+
+    streams.stream_dedup_bounded(spark, inputs.add(volume_files=[("late", at(), 4, b"late")]), out.path)
+    assert "1 rows came behind the watermark" in caplog.text
