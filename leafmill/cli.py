@@ -6,11 +6,10 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from leafmill.functions.filetypes import IMAGES
-from leafmill.operators.deployments import DEFAULT_VOLUME, VOLUMES_ROOT
-from leafmill.plans.job import IndexingJob
+from leafmill.plans.options import JOB_OPTIONS, configured_job
 from leafmill.queries import assistants, documents, indexing, models, parsing, retrieval, stages, streams, volume
 from leafmill.session import submitted_session
 
@@ -18,15 +17,6 @@ Query = Callable[..., DataFrame]
 
 _QUERY_MODULES = (stages, volume, parsing, documents, indexing, retrieval, assistants, streams, models)
 
-# Where a job's files and tables lie: each option's help and its default, if it has one.
-_JOB_OPTIONS = {
-    "catalog": ("the catalog of the volume and the tables", None),
-    "schema": ("their schema", None),
-    "volume": ("the volume that files are uploaded to", DEFAULT_VOLUME),
-    "warehouse": ("the folder that holds the tables of all catalogs", None),
-    "volumes_root": ("the folder that holds the volumes of all catalogs", VOLUMES_ROOT),
-}
-
 
 def ready_made_queries() -> dict[str, Query]:
     """The functions of :mod:`leafmill.queries` that need nothing but a session and a folder of tables."""
@@ -39,29 +29,20 @@ def ready_made_queries() -> dict[str, Query]:
     }
 
 
-def job_settings(spark: SparkSession, given: dict[str, str | None]) -> dict[str, str]:
-    """Each job option as it was given, else as the setting ``spark.leafmill.<option>`` has it, else its default."""
-    settings = {
-        name: given.get(name) or spark.conf.get(f"spark.leafmill.{name}", None) or default
-        for name, (_, default) in _JOB_OPTIONS.items()
-    }
-    if missing := [name for name, value in settings.items() if not value]:
-        raise ValueError(f"Give the {missing[0]} as --{missing[0]} or as the setting spark.leafmill.{missing[0]}.")
-    return settings
-
-
 def _index(options: argparse.Namespace) -> None:
     spark = submitted_session()
-    job = IndexingJob(spark, **job_settings(spark, vars(options)), mime_pattern=options.types)
+    job = configured_job(spark, vars(options), mime_pattern=options.types)
     if options.full_refresh:
         job.full_refresh().groupBy("action").count().show()
+    elif options.repair:
+        print(json.dumps(job.repair()._asdict()))
     else:
         print(json.dumps(job.run(options.label)._asdict()))
 
 
 def _search(options: argparse.Namespace) -> None:
     spark = submitted_session()
-    index = IndexingJob(spark, **job_settings(spark, vars(options))).index
+    index = configured_job(spark, vars(options)).index
     questions = spark.createDataFrame(list(enumerate(options.questions)), "question_id bigint, text string")
     hits = index.search(questions, options.hits).select("question_id", "rank", "score", "path", "text")
     hits.orderBy("question_id", "rank").show(len(options.questions) * options.hits, truncate=False)
@@ -87,13 +68,15 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="leafmill", description=__doc__)
     commands = parser.add_subparsers(required=True)
     job = argparse.ArgumentParser(add_help=False)
-    for name, (meaning, default) in _JOB_OPTIONS.items():
+    for name, (meaning, default) in JOB_OPTIONS.items():
         job.add_argument(f"--{name.replace('_', '-')}", help=f"{meaning} (default: {default})" if default else meaning)
 
     index = commands.add_parser("index", parents=[job], help="ingest, parse and index the files that are new")
     index.add_argument("--types", default=IMAGES, help="a LIKE pattern of the MIME types to parse (default: images)")
     index.add_argument("--label", help="note the run in the ledger under this label")
-    index.add_argument("--full-refresh", action="store_true", help="rebuild everything from the files that exist now")
+    mode = index.add_mutually_exclusive_group()
+    mode.add_argument("--full-refresh", action="store_true", help="rebuild everything from the files that exist now")
+    mode.add_argument("--repair", action="store_true", help="try the parses and embeddings that failed again")
     index.set_defaults(run=_index)
 
     search = commands.add_parser("search", parents=[job], help="show the passages closest to some questions")

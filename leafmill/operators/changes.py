@@ -1,4 +1,4 @@
-"""Reading the change feed of a gold table.
+"""Writing and reading the change feed of a gold table.
 
 A *pair* is one ``(search_id, path)``. Its state is decided by one change, whatever the order in which changes are
 seen and however often, so the same operators serve batches, streams and late rows.
@@ -14,6 +14,9 @@ from leafmill.operators.skew import first_per_key
 
 PAIR = ["search_id", "path"]
 
+# What a change tells of its gold row.
+GOLD_COLUMNS = ["content_hash", "path", "id", "type", "page_id", "page_number", "search_id", "text"]
+
 # What tells the changes of a hot key apart, for joins that have to spread them.
 CHANGE_SPREAD = ["path", "commit_version"]
 
@@ -69,6 +72,29 @@ def live_pairs(changes: DataFrame) -> DataFrame:
     return _deciding(changes).groupBy(*PAIR).agg(live.alias("live")).where("live").drop("live")
 
 
+def as_inserts(gold: DataFrame) -> DataFrame:
+    """The changes that add these gold rows. A pair with several rows counts once, by its smallest text and type."""
+    return first_per_key(gold.select(*GOLD_COLUMNS), PAIR, ["text", "type"]).withColumn("change_type", F.lit("insert"))
+
+
+def changes_between(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The changes from one state of the gold table to another. A pair whose text stays the same gives none."""
+
+    def side(gold: DataFrame, name: str) -> DataFrame:
+        return as_inserts(gold).select(*PAIR, F.struct(*GOLD_COLUMNS).alias(name))
+
+    def change(name: str, change_type: str) -> Column:
+        return F.col(name).withField("change_type", F.lit(change_type))
+
+    kind = change_kind(F.col("old.text"), F.col("new.text"))
+    changes = (
+        F.when(kind == "insert", F.array(change("new", "insert")))
+        .when(kind == "delete", F.array(change("old", "delete")))
+        .when(kind == "update", F.array(change("old", "update_preimage"), change("new", "update_postimage")))
+    )
+    return side(old, "old").join(side(new, "new"), PAIR, "full").select(F.inline(changes))
+
+
 def changes_since(changes: DataFrame, version: int) -> DataFrame:
     """The fewest changes that bring a consumer from a commit to the end of the feed, in one aggregation."""
     live_text = F.when(is_live(), F.col("text"))

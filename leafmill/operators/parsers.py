@@ -14,7 +14,7 @@ from leafmill.functions.per_value import per_value
 from leafmill.functions.variants import parse_document
 from leafmill.operators.extraction import READERS, read_by_type, read_svg
 from leafmill.operators.skew import last_per_key, lookup_join, spread
-from leafmill.sources.staging import Measured, measure
+from leafmill.sources.staging import Measured, materialize, measure
 
 # A batch is small if it has fewer files than this share of the stored replies.
 _SMALL_BATCH_SHARE = 0.2
@@ -25,7 +25,10 @@ class Parser(Protocol):
     reads_bytes: bool
 
     def parse(self, files: DataFrame) -> DataFrame:
-        """Add ``parsed``, the document JSON or null, and ``parse_error``. One file must never fail the others."""
+        """Add ``parsed``, the document JSON or null, and ``parse_error``. One file must never fail the others.
+
+        A parser that tries a file several times may also set ``attempts``, the number of all tries so far.
+        """
 
 
 def parse_with(files: DataFrame, parser: Parser) -> DataFrame:
@@ -52,8 +55,9 @@ class BuiltInParser:
     reads_bytes = True
 
     def parse(self, files: DataFrame) -> DataFrame:
-        # A converter may have changed the type since ingest.
-        typed = files.withColumn("_type", detect_mime_type(F.col("content")))
+        # Text that a converter took from a drawing is plain text, even if it opens like JSON or HTML.
+        declared = [name for name in files.columns if name == "converted_type"]
+        typed = files.withColumn("_type", F.coalesce(*declared, detect_mime_type(F.col("content"))))
         reading = read_by_type(F.col("content"), F.col("_type"), {**READERS, SVG: read_svg})
         return _with_outcome(typed, reading, lambda outcome: document_json(outcome["blocks"])).drop("_type")
 
@@ -107,6 +111,33 @@ class StoredReplies:
         return lookup_join(self.replies, asked, ["content_hash"], "left_semi", spread_by=["reply_id"])
 
 
+class RetriedReplies:
+    """Like :class:`StoredReplies`, but goes through a content's replies in order until one holds a document."""
+
+    reads_bytes = False
+
+    def __init__(self, replies: DataFrame):
+        self.replies = replies
+
+    def parse(self, files: DataFrame) -> DataFrame:
+        files = materialize(files.drop("attempts"))
+        replies = self.replies.select(F.col("content_hash").alias("loaded_hash"), "reply_id", "body")
+        own = lookup_join(replies, files.select("loaded_hash").distinct(), ["loaded_hash"], spread_by=["reply_id"])
+        judged = materialize(
+            own.dropDuplicates(["reply_id"]).withColumn("failed", ~has_document(parse_document(F.col("body"))))
+        )
+        reply_id = F.col("reply_id")
+        last_tried = F.coalesce(F.min(F.when(~F.col("failed"), reply_id)), F.max(reply_id)).alias("last_tried")
+        outcomes = (
+            lookup_join(judged, judged.groupBy("loaded_hash").agg(last_tried), ["loaded_hash"], spread_by=["reply_id"])
+            .where(reply_id <= F.col("last_tried"))
+            .groupBy("loaded_hash")
+            .agg(F.max_by("body", reply_id).alias("parsed"), F.count("*").alias("attempts"))
+        )
+        answered = lookup_join(files, outcomes, ["loaded_hash"], "left", spread_by=["path"]).fillna(1, "attempts")
+        return answered.withColumn("parse_error", F.lit(None).cast("string"))
+
+
 def replies_in_force(replies: DataFrame) -> DataFrame:
     """``content_hash, reply_id, body`` of the newest reply for each content, even if that one is a failure."""
     return last_per_key(replies.select("content_hash", "reply_id", "body"), ["content_hash"], ["reply_id"])

@@ -1,10 +1,12 @@
 """Preparing the requests that create and sync assistants. Sending them is left to a client of the service."""
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leafmill.functions.polls import SYNC_INTERVAL_MS
 from leafmill.operators.assistants import decide
 from leafmill.operators.deployments import resolve
 from leafmill.sources.locations import Location
@@ -22,6 +24,55 @@ class Wording:
     index: str = "Passages that were read from the uploaded images, searchable by meaning."
 
 
+@dataclass(frozen=True)
+class AssistantSettings:
+    """How a job words its assistant, and how old the assistant's files may get before a sync is due."""
+
+    wording: Wording = Wording()
+    sync_interval_ms: int = SYNC_INTERVAL_MS
+
+
+class JobAssistant:
+    """The assistant of one job. Its outbox holds a folder of JSON lines per request, named ``<number>_<action>_<ms>``.
+
+    Those folders are also its only state, and each appears in one step, so no run can ask for a second assistant.
+    """
+
+    def __init__(self, outbox: Location, catalog: str, schema: str, volume: str, settings: AssistantSettings):
+        self.outbox = outbox
+        self.settings = settings
+        self._names = {"catalog_name": catalog, "schema_name": schema, "volume_name": volume}
+
+    def requests(self) -> list[Location]:
+        """The requests so far, oldest first. The first is the one that creates the assistant."""
+        return [self.outbox / name for name in self.outbox.names() if not name.startswith("_")]
+
+    def last_update_ms(self) -> int | None:
+        """When the assistant was last created or synced, in epoch milliseconds; None while there is none."""
+        requests = self.requests()
+        return int(requests[-1].path.rpartition("_")[2]) if requests else None
+
+    def keep_current(self, now_ms: int) -> str:
+        """Write the request that is due at this time, if any, and return ``create``, ``sync`` or ``skip``."""
+        last_update = self.last_update_ms()
+        if last_update is None:
+            action, request = "create", create_requests(self._decision("create"), self.settings.wording)
+        elif last_update < now_ms - self.settings.sync_interval_ms:
+            action, request = "sync", self._decision("sync").select("assistant_name")
+        else:
+            return "skip"
+        draft = self.outbox / f"_{uuid.uuid4().hex}"
+        request.write.json(draft.path)
+        draft.move_to(self.outbox / f"{len(self.requests()):010d}_{action}_{now_ms}")
+        return action
+
+    def _decision(self, action: str) -> DataFrame:
+        unset = dict.fromkeys(["deployment_id", "bundle_name", "target_name", "sync_interval_ms"])
+        columns = (F.lit(value).cast("string").alias(name) for name, value in (self._names | unset).items())
+        deployment = self.outbox.spark.range(1, numPartitions=1).select(*columns)
+        return resolve(deployment).withColumn("action", F.lit(action))
+
+
 def create_requests(decisions: DataFrame, wording: Wording = Wording()) -> DataFrame:
     """``deployment_id, request`` for each assistant to create, with a files source and an index source."""
 

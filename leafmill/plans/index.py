@@ -1,12 +1,12 @@
 """The stored vector index and the ways in which it is brought up to date."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leafmill.functions.embedding import Embedder, hashed_embedding
-from leafmill.functions.vectors import DIMENSIONS
+from leafmill.functions.vectors import DIMENSIONS, is_well_formed
 from leafmill.operators.changes import CHANGE_SPREAD, live_rows
 from leafmill.operators.entries import SYNCED, purge_plan, sync_plan, wanted_entries
 from leafmill.operators.skew import lookup_join
@@ -14,6 +14,7 @@ from leafmill.search.exact import nearest_entries
 from leafmill.sources.locations import Location
 from leafmill.sources.staging import materialize, measure
 from leafmill.sources.tables import DELETED, KeyedTable
+from leafmill.streaming.runner import drain
 
 _ENTRY_COLUMNS = ["search_id string", "id bigint", "text string", "path string", "content_hash string"]
 
@@ -29,7 +30,9 @@ class VectorIndex:
         extra_columns: Sequence[str] = (),
     ):
         schema = ", ".join([*_ENTRY_COLUMNS, *extra_columns, "embedding array<float>"])
-        self.table = KeyedTable(location, schema, ["search_id"])
+        self._lacks_vector = ~is_well_formed(F.col("embedding"), dimensions)
+        unembedded = F.count_if(F.col("text").isNotNull() & self._lacks_vector)
+        self.table = KeyedTable(location, schema, ["search_id"], noting={"unembedded": unembedded})
         self.embed = embed
         self.dimensions = dimensions
 
@@ -79,9 +82,26 @@ class VectorIndex:
 
     def reconcile(self, gold: DataFrame, position: dict) -> DataFrame:
         """Make the index reflect exactly these gold rows, and return the plan that was applied."""
-        plan = materialize(self.plan(wanted_entries(gold), self.entries()))
-        self.apply(plan, position)
-        return plan
+        stored = self.entries()
+        changed = materialize(self.plan(wanted_entries(gold), stored).where(F.col("action") != "keep"))
+        self.apply(changed, position)
+        kept = stored.join(changed.select("search_id"), "search_id", "left_anti")
+        return changed.unionByName(kept.withColumn("action", F.lit("keep")))
+
+    def unembedded(self) -> DataFrame:
+        """The entries without a well-formed vector, as an outage of the model leaves them. No search finds them."""
+        return self.entries().where(self._lacks_vector)
+
+    def count_unembedded(self) -> int:
+        """The size of :meth:`unembedded`. The index is scanned only if one of its commits wrote such an entry."""
+        return self.unembedded().count() if any(commit.get("unembedded", 1) for commit in self.table.summaries()) else 0
+
+    def embed_missing(self) -> int:
+        """Give the texts of :meth:`unembedded` to the model again, and return how many of them have a vector now."""
+        if not self.count_unembedded():
+            return 0
+        retried = materialize(self.unembedded().withColumn("embedding", self.embed(F.col("text"))))
+        return self.apply(retried.where(~self._lacks_vector).withColumn("action", F.lit("reembed")))["updated"]
 
     def extend(self, added_gold: DataFrame, position: dict) -> dict:
         """Take in rows that were appended to the gold table, creating the index if it is absent.
@@ -103,22 +123,21 @@ class VectorIndex:
         """Bring the index up to date with all of a change feed, mending stale entries too. Returns the plan."""
         return self.reconcile(live_rows(changes), _end_of(changes))
 
-    def catch_up(self, changes: DataFrame) -> DataFrame:
-        """Like :meth:`sync_with_feed`, for only the keys that have changed since the commit that the index reflects.
+    def catch_up(self, arrivals: DataFrame, read_feed: Callable[[], DataFrame]) -> None:
+        """Like :meth:`sync_with_feed`, for only the keys that the feed's stream has brought since the last call.
 
-        The feed must deliver its commits whole and in order. For one that does not, follow it as a stream.
+        Those keys are worked out again from all their changes, which ``read_feed`` gives. What counts is when a change
+        arrives and not which commit it belongs to, so changes may come late, twice or in any order.
         """
-        reflected = self.table.position().get("commit_version")
-        if reflected is None:
-            return self.sync_with_feed(changes)
-        recent = changes.where(F.col("commit_version") > reflected)
-        touched = measure(recent.select("search_id").distinct())
-        their_changes = lookup_join(changes, touched, ["search_id"], "left_semi", spread_by=CHANGE_SPREAD)
-        their_entries = self.entries().join(touched.rows, "search_id", "left_semi")
-        plan = materialize(self.plan(wanted_entries(live_rows(their_changes)), their_entries))
-        if touched.count:
-            self.apply(plan, _end_of(recent))
-        return plan
+
+        def write_batch(rows: DataFrame, batch: int) -> None:
+            touched, changes = measure(rows.distinct()), read_feed()
+            their_changes = lookup_join(changes, touched, ["search_id"], "left_semi", spread_by=CHANGE_SPREAD)
+            their_entries = self.entries().join(touched.rows, "search_id", "left_semi")
+            plan = self.plan(wanted_entries(live_rows(their_changes)), their_entries)
+            self.apply(plan, {"batch": batch} | _end_of(changes))
+
+        drain(arrivals.select("search_id"), self.table, write_batch)
 
     def purge(self, removals: DataFrame, changes: DataFrame) -> DataFrame:
         """Repoint or delete the entries of removed files, and return the :func:`purge_plan` that was applied."""

@@ -1,6 +1,7 @@
-"""The whole job: from the files of a volume to a searchable index."""
+"""The whole job: from the files of a volume to a searchable index and its assistant."""
 
 import logging
+import time
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -10,27 +11,43 @@ from pyspark.sql import DataFrame, SparkSession
 from leafmill.functions.embedding import Embedder, hashed_embedding
 from leafmill.functions.filetypes import IMAGES, Detector, detect_mime_type
 from leafmill.functions.vectors import DIMENSIONS
+from leafmill.operators.changes import live_rows
 from leafmill.operators.conversion import Converter
 from leafmill.operators.deployments import BRONZE_NAME, DEFAULT_VOLUME, GOLD_NAME, INDEX_NAME, SILVER_NAME, VOLUMES_ROOT
 from leafmill.operators.entries import wanted_entries
 from leafmill.operators.parsers import BuiltInParser, Parser
+from leafmill.plans.assistant_setup import AssistantSettings, JobAssistant
+from leafmill.plans.gold_feed import GoldFeed
 from leafmill.plans.index import VectorIndex
 from leafmill.sources.locations import Location
-from leafmill.sources.tables import AppendTable
+from leafmill.sources.tables import AmendableTable, AppendTable
 from leafmill.sources.volumes import FolderVolume, Volume
-from leafmill.streaming.layers import IMAGE_CONVERTERS, bronze_table, flatten, gold_table, ingest, parse, silver_table
+from leafmill.streaming.layers import (
+    IMAGE_CONVERTERS,
+    bronze_table,
+    failed_parses,
+    flatten,
+    gold_table,
+    ingest,
+    parse,
+    parse_again,
+    silver_table,
+)
 
 log = logging.getLogger(__name__)
 
 
 class Layers(NamedTuple):
     bronze: AppendTable
-    silver: AppendTable
+    silver: AmendableTable
     gold: AppendTable
 
 
 class RunReport(NamedTuple):
-    """How many rows a run wrote to each table, and how many entries the index has after it."""
+    """How many rows a run wrote to each table, and how many entries the index has after it.
+
+    ``failed_parses`` counts its files that gave no document, and ``unembedded`` all entries that still lack a vector.
+    """
 
     bronze_added: int
     silver_added: int
@@ -38,6 +55,19 @@ class RunReport(NamedTuple):
     index_inserted: int
     index_updated: int
     index_rows: int
+    failed_parses: int = 0
+    unembedded: int = 0
+    assistant_action: str | None = None
+    assistant_updated_ms: int | None = None
+
+
+class RepairReport(NamedTuple):
+    """How many files and entries a repair mended, and how many contents and entries still fail."""
+
+    parsed: int
+    embedded: int
+    failed_contents: int
+    unembedded: int
 
 
 class IndexingJob:
@@ -46,6 +76,9 @@ class IndexingJob:
     Tables lie below ``<warehouse>/<catalog>/<schema>``. Unless other ``files`` are given, the volume is the folder
     ``<volumes_root>/<catalog>/<schema>/<volume>``. The three layers and their progress form a *generation*: a full
     refresh starts the next one beside it, so it removes nothing and the index stays searchable throughout.
+
+    What changes in gold is published in ``feed``, which spans all generations and is all that the index is synced
+    from. With ``assistant`` settings, each run ends by asking to create the assistant, or to sync it when due.
     """
 
     def __init__(
@@ -64,6 +97,7 @@ class IndexingJob:
         parser: Parser | None = None,
         embed: Embedder = hashed_embedding,
         dimensions: int = DIMENSIONS,
+        assistant: AssistantSettings | None = None,
     ):
         for setting, name in {"catalog": catalog, "schema": schema, "volume": volume}.items():
             if not name:
@@ -78,8 +112,10 @@ class IndexingJob:
         self.converters = converters
         self.parser = parser or BuiltInParser()
         self.index = VectorIndex(self.home / INDEX_NAME, embed, dimensions)
-        counts = ", ".join(f"{name} bigint" for name in RunReport._fields)
-        self.ledger = AppendTable(self.home / "runs", f"label string, {counts}")
+        self.feed = GoldFeed(self.home / f"{GOLD_NAME}_changes")
+        self.assistant = assistant and JobAssistant(self.home / "assistant", catalog, schema, volume, assistant)
+        noted = (f"{name} {'string' if name == 'assistant_action' else 'bigint'}" for name in RunReport._fields)
+        self.ledger = AppendTable(self.home / "runs", ", ".join(["label string", *noted]))
         self._generations = self.home / "layers"
 
     def generation(self) -> int:
@@ -92,23 +128,44 @@ class IndexingJob:
             bronze_table(folder / BRONZE_NAME), silver_table(folder / SILVER_NAME), gold_table(folder / GOLD_NAME)
         )
 
-    def run(self, label: str | None = None) -> RunReport:
+    def run(self, label: str | None = None, now_ms: int | None = None) -> RunReport:
         """Run each stage until its backlog is empty; one that fails stops the run.
 
-        A run with a label is also noted in the ledger.
+        Embeddings that failed in earlier runs are tried again. A run with a label is also noted in the ledger.
+        ``now_ms`` stands in for the clock when deciding on the assistant, as when replaying past arrivals.
         """
         layers = self.layers()
-        before = [table.row_count() for table in layers]
+        before, last_parsed = [table.row_count() for table in layers], layers.silver.last_batch()
+        self.index.embed_missing()
         self._fill(layers)
-        synced = self._sync(layers.gold)
+        synced = self._sync()
+
         added = [table.row_count() - count for table, count in zip(layers, before)]
-        report = RunReport(*added, synced["inserted"], synced["updated"], self.index.size())
-        log.info("Run finished: %s", report)
+        failed = sum(layers.silver.summary(batch)["failed"] for batch in layers.silver.batches() if batch > last_parsed)
+        index_state = synced["inserted"], synced["updated"], self.index.size()
+        report = RunReport(*added, *index_state, failed, self.index.count_unembedded(), *self._tend_assistant(now_ms))
+        log.log(logging.WARNING if report.unembedded else logging.INFO, "Run finished: %s", report)
         if label is not None:
-            entry = self.spark.createDataFrame(pa.Table.from_pylist([{"label": label, **report._asdict()}]))
-            self.ledger.append(entry, self.ledger.last_batch() + 1)
+            entry = pa.Table.from_pylist([{"label": label, **report._asdict()}])
+            self.ledger.append(self.spark.createDataFrame(entry, self.ledger.schema), self.ledger.last_batch() + 1)
         return report
 
+    def repair(self) -> RepairReport:
+        """Try again what failed in earlier runs, and carry the results through to the index. Nothing else is redone."""
+        layers = self.layers()
+        embedded = self.index.embed_missing()
+        parsed = parse_again(layers.bronze, layers.silver, self.files, self.parser, self.converters)
+        self._flatten(layers)
+        self._sync()
+        still_failing = self.failed_parses().select("content_hash").distinct().count(), self.index.count_unembedded()
+        report = RepairReport(parsed, embedded, *still_failing)
+        log.log(logging.WARNING if any(still_failing) else logging.INFO, "Repair finished: %s", report)
+        return report
+
+    def failed_parses(self) -> DataFrame:
+        """``content_hash, path, attempts, problems`` of the files that have no document yet."""
+        return failed_parses(self.layers().silver)
+
     def full_refresh(self) -> DataFrame:
         """Rebuild all layers from the volume as it is now, and return what that did to each entry of the index.
 
@@ -116,9 +173,8 @@ class IndexingJob:
         it is interrupted, the next run finishes it.
         """
         (self._generations / str(self.generation() + 1)).make_folder()
-        layers = self.layers()
-        self._fill(layers)
-        return self.index.reconcile(layers.gold.read(), self._position(layers.gold))
+        self._fill(self.layers())
+        return self.index.reconcile(live_rows(self.feed.read()), self._position())
 
     def register(self, namespace: str) -> None:
         """Show the layers as tables of a schema in the Spark catalog. Call this again after a full refresh."""
@@ -128,15 +184,26 @@ class IndexingJob:
     def _fill(self, layers: Layers) -> None:
         ingest(self.files, layers.bronze, self.detect)
         parse(layers.bronze.stream(), layers.silver, self.files, self.parser, self.converters, self.mime_pattern)
+        self._flatten(layers)
+
+    def _flatten(self, layers: Layers) -> None:
         flatten(layers.silver.stream(), layers.gold)
+        self.feed.publish(layers.gold, self.generation())
 
-    def _position(self, gold: AppendTable) -> dict:
-        return {"generation": self.generation(), "gold_batch": gold.last_batch()}
+    def _position(self) -> dict:
+        return {"commit_version": self.feed.version()}
 
-    def _sync(self, gold: AppendTable) -> dict:
-        reflected, position = self.index.table.position(), self._position(gold)
-        if reflected == position:
+    def _sync(self) -> dict:
+        reflected, position = self.index.table.position().get("commit_version", 0), self._position()
+        if reflected == position["commit_version"]:
             return {"inserted": 0, "updated": 0}
-        if self.index.exists() and reflected.get("generation") != position["generation"]:
-            return self.index.apply(self.index.plan(wanted_entries(gold.read()), self.index.entries()), position)
-        return self.index.extend(gold.read(after=reflected.get("gold_batch", -1)), position)
+        if self.feed.only_grew(after=reflected):
+            return self.index.extend(self.feed.read(after=reflected), position)
+        wanted = wanted_entries(live_rows(self.feed.read()))
+        return self.index.apply(self.index.plan(wanted, self.index.entries()), position)
+
+    def _tend_assistant(self, now_ms: int | None) -> tuple[str | None, int | None]:
+        if self.assistant is None:
+            return None, None
+        action = self.assistant.keep_current(time.time_ns() // 1_000_000 if now_ms is None else now_ms)
+        return action, self.assistant.last_update_ms()

@@ -12,7 +12,7 @@ from leafmill.operators.changes import PAIR, changes_since, index_effects, inser
 from leafmill.operators.deployments import INDEX_NAME
 from leafmill.operators.entries import uncovered_texts, wanted_entries
 from leafmill.plans.index import VectorIndex
-from leafmill.sources.inputs import read_input
+from leafmill.sources.inputs import read_input, stream_input
 from leafmill.sources.locations import output_folder
 
 
@@ -66,12 +66,9 @@ def sync_vector_index(spark: SparkSession, data_dir: str, out: str | None = None
 
 
 def catch_up_index(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """The routine sync: create the index if it is absent, else apply only the commits that it has not seen."""
+    """The routine sync: create the index if it is absent, else redo only the keys that new changes have touched."""
     index = _index(spark, out)
-    if index.exists():
-        index.catch_up(_changes(spark, data_dir))
-    else:
-        index.create_from_feed(_changes(spark, data_dir))
+    index.catch_up(stream_input(spark, data_dir, "index_changes"), lambda: _changes(spark, data_dir))
     return index.entries()
 
 

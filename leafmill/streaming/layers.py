@@ -9,12 +9,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leafmill.functions.filetypes import IMAGES, Detector, detect_mime_type
+from leafmill.functions.items import has_document
+from leafmill.functions.variants import allow_repeated_keys
 from leafmill.operators.conversion import SVG_TO_TEXT, Converter, convert
 from leafmill.operators.flattening import gold_rows
 from leafmill.operators.parsers import Parser, parse_with
+from leafmill.operators.skew import first_per_key, lookup_join
 from leafmill.settings import defaulting_to
 from leafmill.sources.locations import Location
-from leafmill.sources.tables import AppendTable
+from leafmill.sources.staging import materialize, measure
+from leafmill.sources.tables import AmendableTable, AppendTable
 from leafmill.sources.volumes import Volume
 from leafmill.streaming.runner import append_first, drain
 
@@ -32,13 +36,13 @@ def bronze_table(location: Location) -> AppendTable:
     return AppendTable(location, schema, quality="bronze")
 
 
-def silver_table(location: Location) -> AppendTable:
+def silver_table(location: Location) -> AmendableTable:
     """One row per parsed path: the parser's output as it came and as a variant, and any ``problems`` on the way."""
     schema = (
         "content_hash string, path string, parsed string, document variant, "
-        "converted_content binary, problems array<string>"
+        "converted_content binary, problems array<string>, attempts bigint"
     )
-    return AppendTable(location, schema, quality="silver")
+    return AmendableTable(location, schema, "path", "attempts", quality="silver")
 
 
 def gold_table(location: Location) -> AppendTable:
@@ -53,7 +57,7 @@ def gold_table(location: Location) -> AppendTable:
 def ingest(volume: Volume, bronze: AppendTable, detect: Detector = detect_mime_type) -> None:
     """Record each new path of the volume once, as it was first written."""
     with defaulting_to(bronze.spark, volume.settings):
-        append_first(volume.arrivals(detect), bronze, "path", ["modification_time"])
+        append_first(volume.arrivals(detect), bronze, "path", ["modification_time"], bool(volume.files_per_batch))
 
 
 def parse(
@@ -69,28 +73,70 @@ def parse(
     Every such file gets a row. What went wrong with it is noted there, and each batch logs how many had problems.
     """
 
-    def is_needed(content: Column) -> Column:
-        if parser.reads_bytes:
-            return F.lit(True)
-        return reduce(operator.or_, (converter.accepts(content) for converter in converters), F.lit(False))
-
     def write_batch(rows: DataFrame, batch: int) -> None:
-        parsed = parse_with(convert(volume.load(rows, is_needed), converters), parser)
-        problems = F.concat(
-            F.array(F.concat(F.lit("read: "), "read_error")),
-            F.transform("failed_converters", lambda name: F.concat(F.lit("convert: "), name)),
-            F.array(F.when(F.col("read_error").isNull(), F.concat(F.lit("parse: "), "parse_error"))),
-        )
-        noted = parsed.withColumns(
-            {"converted_content": F.when(F.col("converted"), F.col("content")), "problems": F.array_compact(problems)}
-        )
-        written = silver.append(noted, batch, troubled=F.count_if(F.size("problems") > 0))
+        parsed = _parsed(rows.withColumn("attempts", F.lit(1).cast("bigint")), volume, parser, converters)
+        counts = {"troubled": F.count_if(F.size("problems") > 0), "failed": F.count_if(_failed())}
+        written = silver.append(parsed, batch, **counts)
         if written["troubled"]:
             log.warning("%(troubled)d of %(row_count)d files had problems, which the silver table lists", written)
 
+    # The batches run in a copy of the session, which is made when the stream starts.
+    allow_repeated_keys(silver.spark)
     drain(files.where(F.col("mime_type").like(mime_pattern)), silver, write_batch)
 
 
+def failed_parses(silver: AmendableTable) -> DataFrame:
+    """``content_hash, path, attempts, problems`` of the files for which the parser has given no document yet."""
+    return silver.read().where(_failed()).select("content_hash", "path", "attempts", "problems")
+
+
+def parse_again(
+    bronze: AppendTable,
+    silver: AmendableTable,
+    volume: Volume,
+    parser: Parser,
+    converters: Sequence[Converter] = IMAGE_CONVERTERS,
+) -> int:
+    """Give each content whose parse failed to the parser once more, and amend the rows of all its copies.
+
+    Returns how many rows now have a document. They had no gold rows, so the next stage only needs to append theirs.
+    """
+    failed, count, _ = measure(failed_parses(silver).select("content_hash", "path", F.col("attempts").alias("earlier")))
+    if not count:
+        return 0
+    contents = first_per_key(failed, ["content_hash"], ["path"], (F.max("earlier") + 1).alias("attempts"))
+    files = materialize(bronze.read().join(contents.select("path", "attempts"), "path"))
+    outcomes = _parsed(files, volume, parser, converters).select(*silver.schema.names).drop("path")
+    retried = lookup_join(failed, outcomes, ["content_hash"], spread_by=["path"])
+    # A success always counts as a further attempt, even if the earlier one got no reply to count.
+    attempts = F.greatest("attempts", F.when(~_failed(), F.col("earlier") + 1))
+    newer = retried.withColumn("attempts", attempts).where(F.col("attempts") > F.col("earlier"))
+    return silver.amend(newer, repaired=F.count_if(~_failed()))["repaired"]
+
+
 def flatten(documents: DataFrame, gold: AppendTable) -> None:
     """Append the text items of a stream of silver rows. No row is shuffled."""
     drain(gold_rows(documents.select("content_hash", "path", "converted_content", "document")), gold, gold.append)
+
+
+def _failed() -> Column:
+    return ~has_document(F.col("document"))
+
+
+def _parsed(files: DataFrame, volume: Volume, parser: Parser, converters: Sequence[Converter]) -> DataFrame:
+    """The silver rows for a batch of bronze rows."""
+
+    def is_needed(content: Column) -> Column:
+        if parser.reads_bytes:
+            return F.lit(True)
+        return reduce(operator.or_, (converter.accepts(content) for converter in converters), F.lit(False))
+
+    parsed = parse_with(convert(volume.load(files, is_needed), converters), parser)
+    problems = F.concat(
+        F.array(F.concat(F.lit("read: "), "read_error")),
+        F.transform("failed_converters", lambda name: F.concat(F.lit("convert: "), name)),
+        F.array(F.when(F.col("read_error").isNull(), F.concat(F.lit("parse: "), "parse_error"))),
+    )
+    return parsed.withColumns(
+        {"converted_content": F.when(F.col("converted"), F.col("content")), "problems": F.array_compact(problems)}
+    )

@@ -1,10 +1,12 @@
 """The command line."""
 
 import json
+from pathlib import Path
 
 import pytest
 
 from leafmill import cli
+from leafmill.plans.options import job_settings
 from tests.comparison import assert_rows
 from tests.samples import at
 
@@ -20,8 +22,10 @@ def test_a_folder_is_indexed_and_searched(tmp_path, out, capsys):
     (volume / "trees.txt").write_text("Oaks drop their leaves.\nPines keep their needles.")
     where = ["--catalog", "main", "--schema", "docs", "--warehouse", out.path, "--volumes-root", str(tmp_path)]
 
-    cli.main(["index", *where, "--types", "%"])
+    cli.main(["index", *where, "--types", "%", "--instructions", "Be brief."])
     assert json.loads(capsys.readouterr().out)["index_rows"] == 2
+    (request,) = Path(out.path).glob("main/docs/assistant/*_create_*/*.json")
+    assert json.loads(request.read_text())["request"]["instructions"] == "Be brief."
     cli.main(["search", *where, "--hits", "1", "Do pines have needles?"])
     shown = capsys.readouterr().out
     assert "Pines keep" in shown and "trees.txt" in shown and "Oaks" not in shown
@@ -43,7 +47,7 @@ def test_options_come_before_session_settings_and_those_before_defaults(spark):
     for name in names:
         spark.conf.set(name, "configured")
     try:
-        settings = cli.job_settings(spark, {"catalog": "given", "schema": "", "warehouse": "/w"})
+        settings = job_settings(spark, {"catalog": "given", "schema": "", "warehouse": "/w"})
     finally:
         for name in names:
             spark.conf.unset(name)
@@ -54,3 +58,9 @@ def test_a_missing_name_is_explained(capsys):
     with pytest.raises(SystemExit):
         cli.main(["index", "--schema", "docs", "--warehouse", "/w"])
     assert "--catalog" in capsys.readouterr().err
+
+
+def test_an_interval_that_is_no_whole_number_is_explained(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["index", "--catalog", "main", "--schema", "docs", "--warehouse", "/w", "--sync-interval-ms", "1h"])
+    assert "whole number" in capsys.readouterr().err

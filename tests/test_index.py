@@ -1,5 +1,7 @@
 """Creating, syncing and purging the vector index."""
 
+import random
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -67,20 +69,27 @@ def test_a_sync_embeds_only_what_changed_and_a_second_one_does_nothing(spark, in
     assert index.table.commits() == commits
 
 
-def test_catching_up_looks_at_touched_keys_only_and_ends_like_a_fresh_index(spark, inputs, out, as_if_large):
+def test_catching_up_with_late_changes_ends_like_a_fresh_index(spark, inputs, out, as_if_large):
     feed = crowded_feed(14)
-    recent = [row for row in feed if row[-1] >= at(days=8)]
-    indexing.catch_up_index(spark, inputs.add(index_changes=[row for row in feed if row not in recent]), out.path)
+    random.Random(0).shuffle(feed)
+    for part in range(3):
+        indexing.catch_up_index(spark, inputs.add(index_changes=feed[part::3]), out.path)
 
     index = VectorIndex(out / INDEX_NAME)
-    plan = index.catch_up(read_input(spark, inputs.add(index_changes=recent), "index_changes"))
-    assert {row["search_id"] for row in rows_of(plan)} <= {row[6] for row in recent} < {row[6] for row in feed}
-
     commits = index.table.commits()
     assert_matches_sql(indexing.catch_up_index(spark, inputs.path, out.path), CREATED_INDEX_SQL, inputs.path)
     assert index.table.commits() == commits
 
 
+def test_catching_up_looks_at_touched_keys_only(spark, inputs, out):
+    changes = [change("old", "/1", "old", "insert", 9), change("late", "/1", "late", "insert", 2)]
+    indexing.catch_up_index(spark, inputs.add(index_changes=changes[:1]), out.path)
+    index = VectorIndex(out / INDEX_NAME)
+    index.apply(index.entries().withColumns({"action": F.lit("update"), "text": F.lit("left alone")}))
+    entries = indexing.catch_up_index(spark, inputs.add(index_changes=changes[1:]), out.path)
+    assert_rows(entries.select("search_id", "text"), [("old", "left alone"), ("late", "late")])
+
+
 def test_a_purge_repoints_to_a_surviving_copy_and_a_second_one_does_nothing(spark, inputs, out, as_if_large):
     copies = [change("copied", f"dbfs:/{name}", "changed since", "insert", 1) for name in "abcde"]
     deletes = [change("copied", "dbfs:/c", "x", "delete", 2), change("copied", "dbfs:/d", "x", "delete", 1)]

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from leafmill.inference.batches import BatchModel
 from leafmill.inference.encoders import as_embedder
 from leafmill.inference.vision import VisionParser
-from leafmill.operators.parsers import BuiltInParser
-from leafmill.plans.job import IndexingJob, RunReport
+from leafmill.operators.parsers import BuiltInParser, PluginParser, RetriedReplies
+from leafmill.plans.assistant_setup import AssistantSettings
+from leafmill.plans.index import VectorIndex
+from leafmill.plans.job import IndexingJob, RepairReport, RunReport
 from leafmill.queries import stages, stages_sql
 from leafmill.sources.folders import write_files
 from leafmill.sources.inputs import SCHEMAS, read_input
@@ -21,7 +23,7 @@ from leafmill.sources.tables import AppendTable
 from leafmill.sources.volumes import ArchivedVolume, FolderVolume, reload_files
 from leafmill.streaming.layers import bronze_table, ingest, parse, silver_table
 from tests.comparison import assert_matches_sql, assert_rows, run_sql
-from tests.samples import crowded_volume, pdf_file, png_file, sha256, svg_file, write
+from tests.samples import crowded_volume, document, pdf_file, png_file, reply, sha256, svg_file, write
 
 
 def upload(root: Path, files: dict[str, bytes]) -> None:
@@ -38,7 +40,7 @@ def test_a_folder_is_indexed_run_by_run_and_then_refreshed(spark, tmp_path, out)
         assert_rows(job.index.entries().select(F.substring_index("path", "/files/", -1), "text"), expected)
 
     upload(root, {"m/logo.svg": svg_file("leaf"), "notes": b"one\ntwo", "photo.png": png_file()})
-    assert job.run("first") == RunReport(3, 3, 3, 3, 0, 3)
+    assert job.run("first") == RunReport(3, 3, 3, 3, 0, 3, failed_parses=1)
 
     written = sorted(Path(out.path).rglob("*.parquet"))
     assert job.run() == RunReport(0, 0, 0, 0, 0, 3)
@@ -47,13 +49,16 @@ def test_a_folder_is_indexed_run_by_run_and_then_refreshed(spark, tmp_path, out)
     upload(root, {"a/copy.svg": svg_file("leaf"), "report.pdf": pdf_file(b"(total) Tj"), "notes": b"rewritten"})
     assert job.run("second") == RunReport(2, 2, 2, 1, 1, 4)
     assert_indexed(("a/copy.svg", "leaf"), ("notes", "one"), ("notes", "two"), ("report.pdf", "total"))
-    assert_rows(job.ledger.read(), [("first", 3, 3, 3, 3, 0, 3), ("second", 2, 2, 2, 1, 1, 4)])
+    noted = [("first", *RunReport(3, 3, 3, 3, 0, 3, failed_parses=1)), ("second", *RunReport(2, 2, 2, 1, 1, 4))]
+    assert_rows(job.ledger.read(), noted)
 
     (root / "a/copy.svg").unlink()
     actions = job.full_refresh().groupBy("action").count()
     assert_rows(actions, [("insert", 1), ("delete", 2), ("update", 1), ("keep", 1)])
     assert_indexed(("m/logo.svg", "leaf"), ("notes", "rewritten"), ("report.pdf", "total"))
     assert job.index.size() == 3
+    changes = [(1, "insert", 3), (2, "insert", 2), (3, "insert", 1), (3, "delete", 3)]
+    assert_rows(job.feed.read().groupBy("commit_version", "change_type").count(), changes)
 
     job.register("default")
     for table, quality in {"file_ingest": "bronze", "file_parse": "silver", "file_index": "gold"}.items():
@@ -126,26 +131,27 @@ def test_files_are_loaded_again_and_compared_with_what_was_ingested(spark, tmp_p
     assert_rows(spark.read.parquet(out.path).select("path"), [("gone",)])
 
 
-def test_a_stop_after_any_write_loses_and_doubles_nothing(spark, inputs, out, monkeypatch):
+@pytest.mark.parametrize("files_per_batch", [None, 1])
+def test_a_stop_after_any_write_loses_and_doubles_nothing(spark, inputs, out, monkeypatch, files_per_batch):
     tables = crowded_volume(4)
-    writes = sorted(tables.pop("volume_files"), key=lambda row: row[1])
+    writes = sorted(tables.pop("volume_files"), key=lambda row: row[1], reverse=True)
     inputs.add(volume_files=writes[:80], **tables)
     data_dir = inputs.add(volume_files=writes[70:])
-    volume = ArchivedVolume(spark, data_dir, files_per_batch=1)
+    volume = ArchivedVolume(spark, data_dir, files_per_batch)
     job = stages.archive_job(volume, read_input(spark, data_dir, "parser_replies"), out.path)
 
     stopped, append = [], AppendTable.append
 
     def append_and_stop_once(table, rows, batch, **measures):
         written = append(table, rows, batch, **measures)
-        if table.tags["quality"] not in stopped:
-            stopped.append(table.tags["quality"])
+        if (layer := table.tags.get("quality", "set aside")) not in stopped:
+            stopped.append(layer)
             raise InterruptedError("stopped by the test")
         return written
 
     monkeypatch.setattr(AppendTable, "append", append_and_stop_once)
-    for layer in ("bronze", "silver", "gold"):
-        with pytest.raises(StreamingQueryException, match="stopped by the test"):
+    for layer in ["set aside"] * bool(files_per_batch) + ["bronze", "silver", "gold"]:
+        with pytest.raises((StreamingQueryException, InterruptedError), match="stopped by the test"):
             job.run()
         assert stopped[-1] == layer and not job.index.exists()
     job.run()
@@ -156,6 +162,95 @@ def test_a_stop_after_any_write_loses_and_doubles_nothing(spark, inputs, out, mo
     assert_matches_sql(job.index.entries(), stages_sql.INDEX_OF_FILES_SQL, data_dir)
 
 
+def model_is_down(text):
+    return F.lit(None).cast("array<float>")
+
+
+def commits_of(job: IndexingJob) -> list[Path]:
+    return sorted(Path(job.home.path).rglob("_commit.json"))
+
+
+def test_a_run_after_an_outage_of_the_model_fills_the_missing_vectors(spark, inputs, out):
+    volume = ArchivedVolume(spark, inputs.add(volume_files=[write("a", svg_file("one", "two"))]))
+    during = IndexingJob(spark, "main", "docs", warehouse=out.path, files=volume, embed=model_is_down)
+    assert during.run() == RunReport(1, 1, 2, 2, 0, 2, unembedded=2)
+
+    after = IndexingJob(spark, "main", "docs", warehouse=out.path, files=volume)
+    assert after.run() == RunReport(0, 0, 0, 0, 0, 2)
+    question = spark.range(1).select(F.col("id").alias("question_id"), F.lit("two").alias("text"))
+    assert_rows(after.index.search(question, 1).select("text"), [("two",)])
+
+
+def test_a_repair_parses_each_failed_content_once_and_nothing_else(spark, inputs, out):
+    calls, sound, unlucky = spark.sparkContext.accumulator(0), png_file(b"sound"), png_file(b"unlucky")
+
+    def job_with(parse_file) -> IndexingJob:
+        return IndexingJob(spark, "main", "docs", warehouse=out.path, files=volume, parser=PluginParser(parse_file))
+
+    writes = [write("sound", sound), *(write(f"copy {number}", unlucky) for number in range(5))]
+    volume = ArchivedVolume(spark, inputs.add(volume_files=writes))
+    assert job_with({sound: document("first")}.__getitem__).run().failed_parses == 5
+
+    job = job_with(lambda content: calls.add(1) or document("second"))
+    assert job.repair() == RepairReport(parsed=5, embedded=0, failed_contents=0, unembedded=0) and calls.value == 1
+    assert_rows(job.layers().silver.read().groupBy("attempts").count(), [(1, 1), (2, 5)])
+    assert_rows(job.index.entries().select("path", "text"), [("sound", "first"), ("copy 0", "second")])
+
+
+def test_stored_replies_are_retried_in_order_and_a_second_repair_changes_nothing(spark, inputs, out):
+    bodies = {"third": [None, "{", document("third"), document("later")], "never": ["[]", "{}"], "silent": []}
+    images = {name: png_file(name.encode()) for name in bodies}
+    listed = [(name, body) for name in bodies for body in bodies[name]]
+    replies = [reply(number, images[name], body) for number, (name, body) in enumerate(listed)]
+    inputs.add(volume_files=[write(*image) for image in images.items()], parser_replies=replies * 2)
+    where = {"warehouse": out.path, "files": ArchivedVolume(spark, inputs.path)}
+    IndexingJob(spark, "main", "docs", **where).run()
+
+    parser = RetriedReplies(read_input(spark, inputs.path, "parser_replies"))
+    job = IndexingJob(spark, "main", "docs", **where, parser=parser)
+    assert job.repair() == RepairReport(1, 0, 2, 0)
+    assert_rows(job.layers().silver.read().select("path", "attempts"), [("third", 3), ("never", 2), ("silent", 1)])
+    assert_rows(job.index.entries().select("text"), [("third",)])
+    commits = commits_of(job)
+    assert job.repair() == RepairReport(0, 0, 2, 0) and commits_of(job) == commits
+
+
+def test_a_refresh_publishes_only_what_it_changes(spark, inputs, out):
+    def job() -> IndexingJob:
+        replies = read_input(spark, inputs.path, "parser_replies")
+        return stages.archive_job(ArchivedVolume(spark, inputs.path), replies, out.path)
+
+    inputs.add(volume_files=[write("a", png_file())], parser_replies=[reply(1, png_file(), document("same", "old"))])
+    job().run()
+    inputs.add(volume_files=[write("a", b"an overwrite, which a run ignores", 1)])
+    job().run()
+    inputs.add(parser_replies=[reply(2, png_file(), document("same", "new"))])
+    for _ in range(2):
+        job().full_refresh()
+
+    feed, rebuilt = job().feed, VectorIndex(out / "rebuilt")
+    expected = [(1, "insert", "same"), (1, "insert", "old")]
+    expected += [(3, "update_preimage", "old"), (3, "update_postimage", "new")]
+    assert_rows(feed.read().select("commit_version", "change_type", "text"), expected)
+    rebuilt.create_from_feed(feed.read())
+    assert_rows(rebuilt.entries(), job().index.entries().collect())
+
+
+def test_the_assistant_is_created_once_after_a_sync_and_synced_only_when_due(spark, inputs, out):
+    volume = ArchivedVolume(spark, inputs.add(volume_files=[write("a", svg_file("one"))]))
+    parts = {"warehouse": out.path, "files": volume, "assistant": AssistantSettings(sync_interval_ms=100)}
+    broken = IndexingJob(spark, "main", "docs", **parts, embed=lambda text: F.raise_error(text).cast("array<float>"))
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        broken.run(now_ms=0)
+    assert broken.assistant.requests() == []
+
+    job = IndexingJob(spark, "main", "docs", **parts)
+    outcomes = [job.run(now_ms=now)[-2:] for now in (1000, 1100, 1101, 1101)]
+    assert outcomes == [("create", 1000), ("skip", 1000), ("sync", 1101), ("skip", 1101)]
+    created, synced = (spark.read.json(request.path).first() for request in job.assistant.requests())
+    assert created.request.name == synced.assistant_name == "main_docs_knowledge_assistant"
+
+
 @pytest.mark.parametrize("names", [{"catalog": ""}, {"schema": None}, {"volume": ""}, {"schema": "../elsewhere"}])
 def test_a_bad_name_fails_before_any_write(spark, inputs, out, names):
     with pytest.raises(ValueError, match=next(iter(names))):
