@@ -2,24 +2,22 @@
 
 from __future__ import annotations
 
-import logging
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from leafmill.functions.matrices import to_vectors
+from leafmill.functions.matrices import to_matrix, to_vectors
 from leafmill.functions.vectors import DIMENSIONS, is_usable
 from leafmill.learning.kmeans import improve, nearest, seeds, unit_vectors
 from leafmill.sources.locations import Location
+from leafmill.sources.staging import materialize
+from leafmill.sources.tables import DELETED, KeyedTable
 
-log = logging.getLogger(__name__)
-
-_MOST_PASSES = 100
 _SCHEMAS = "schemas.json"
+_PLACE = "struct<cell:int,distance:double>"
 
 
 class Partitioning(NamedTuple):
@@ -28,54 +26,113 @@ class Partitioning(NamedTuple):
     centres: DataFrame
     entries: DataFrame
 
-    def save(self, folder: Location) -> None:
-        """Write the tables ``centres`` and ``entries``, the latter with a folder for each cell."""
-        self.centres.write.parquet((folder / "centres").path)
-        # Rebalancing gathers each cell into few files, and splits a cell that is too large for one task.
-        self.entries.hint("rebalance", "cell").write.partitionBy("cell").parquet((folder / "entries").path)
-        (folder / _SCHEMAS).write_json({name: table.schema.jsonValue() for name, table in self._asdict().items()})
+
+class StoredCells:
+    """A partitioning in a folder: the table ``centres``, and ``entries`` with a folder per cell in each commit."""
+
+    def __init__(self, folder: Location):
+        schemas = (folder / _SCHEMAS).read_json()
+        self.centres = folder.spark.read.schema(schemas["centres"]).parquet((folder / "centres").path)
+        self.table = _entry_table(folder, schemas["entries"])
 
     @staticmethod
-    def is_saved(folder: Location) -> bool:
+    def exist(folder: Location) -> bool:
         return (folder / _SCHEMAS).exists()
 
     @classmethod
-    def load(cls, folder: Location) -> Partitioning:
-        def table(name: str) -> DataFrame:
-            return folder.spark.read.schema(StructType.fromJson(schemas[name])).parquet((folder / name).path)
-
-        schemas = (folder / _SCHEMAS).read_json()
-        return cls(table("centres"), table("entries"))
+    def save(cls, partitioning: Partitioning, folder: Location) -> StoredCells:
+        schemas = {name: table.schema.toDDL() for name, table in partitioning._asdict().items()}
+        partitioning.centres.write.parquet((folder / "centres").path)
+        _entry_table(folder, schemas["entries"]).replace(partitioning.entries)
+        (folder / _SCHEMAS).write_json(schemas)
+        return cls(folder)
+
+    def read(self) -> Partitioning:
+        """The cells as of now. Once a sync has changed them, their entries are counted anew."""
+        centres, entries = self.centres, self.table.read()
+        if self.table.position():
+            sizes = entries.groupBy("cell").agg(F.count("*").alias("entries"))
+            centres = centres.drop("entries").join(sizes, "cell").select(*centres.columns)
+        return Partitioning(centres, entries)
+
+    def sync(self, plan: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
+        """Apply the plan of an index sync. New vectors go to the nearest centre, and no centre moves.
+
+        Returns ``search_id, action, old_cell, new_cell, distance`` for the planned entries that had or have a usable
+        vector. Only entries that differ from the stored ones are written, so applying a plan again changes nothing.
+        """
+        listed, stored = self.centres.toArrow(), self.table.read()
+        centres = to_matrix(listed["centre"])
+        content = [name for name in stored.columns if name not in ("search_id", "cell", "distance")]
+        old, usable = F.col("old"), is_usable(F.col("embedding"), dimensions)
+        stays = usable & F.col("embedding").eqNullSafe(old["embedding"])
+        fresh = _place(F.when(usable & ~stays, F.col("embedding")), centres, centres, listed["cell"].to_numpy())
+        before = stored.select("search_id", F.struct(*content, "cell", "distance").alias("old"))
+        synced = materialize(
+            plan.join(before, "search_id", "left")
+            .where(usable | old.isNotNull())
+            .withColumn("new", F.when(stays, F.struct("old.cell", "old.distance")).otherwise(fresh))
+            .select("search_id", "action", "old", *content, "new.*")
+        )
+
+        new = F.when(F.col("cell").isNotNull(), F.struct(*content, "cell", "distance"))
+        changes = synced.where(~new.eqNullSafe(old)).withColumn(DELETED, new.isNull())
+        changes = changes.withColumn("cell", F.coalesce("cell", "old.cell")).select(*stored.columns, DELETED)
+        if not changes.isEmpty():
+            self.table.merge(changes, {"synced": True})
+        cells = old["cell"].alias("old_cell"), F.col("cell").alias("new_cell")
+        return synced.select("search_id", "action", *cells, "distance")
 
 
 def partition(
-    entries: DataFrame, cells: int = 64, unsettled: float = 0.025, dimensions: int = DIMENSIONS
+    entries: DataFrame,
+    cells: int = 64,
+    unsettled: float = 0.025,
+    dimensions: int = DIMENSIONS,
+    most_passes: int = 1_000,
 ) -> Partitioning:
     """Cluster the usable entries until at most the share ``unsettled`` of them would prefer another cell.
 
-    A centre is exactly the mean of its cell's unit vectors, and ``distance`` is measured from it.
+    A centre is exactly the mean of its cell's unit vectors, and ``distance`` is measured from it. Cells that have
+    not settled after ``most_passes`` are an error.
     """
     usable = entries.where(is_usable(F.col("embedding"), dimensions))
     assigning = means = seeds(usable, F.col("search_id"), cells)[None]
     sizes = np.zeros((1, 0), dtype=np.int64)
     if assigning.size:
         means, sizes, _ = improve(usable, assigning)
-        for _ in range(_MOST_PASSES):
+        for _ in range(most_passes):
             next_means, next_sizes, would_move = improve(usable, means, assigning)
             if would_move <= unsettled * sizes.sum():
                 break
             assigning, means, sizes = means, next_means, next_sizes
         else:
-            log.warning("The cells have not settled after %d passes", _MOST_PASSES)
-
-    @F.arrow_udf("struct<cell:int,distance:double>")
-    def place(embeddings: pa.Array) -> pa.Array:
-        vectors = unit_vectors(embeddings)
-        cell = nearest(vectors, assigning[0])
-        distance = np.linalg.norm(vectors - means[0][cell], axis=1)
-        return pa.StructArray.from_arrays([cell.astype(np.int32), distance], ["cell", "distance"])
+            raise RuntimeError(f"The cells have not settled after {most_passes} passes.")
 
     numbers = np.arange(sizes.size, dtype=np.int32)
     centres = pa.table({"cell": numbers, "entries": sizes[0], "centre": to_vectors(means[0])})
-    placed = usable.withColumn("_place", place("embedding")).select(*usable.columns, "_place.*")
+    place = _place(F.col("embedding"), assigning[0], means[0], numbers)
+    placed = usable.withColumn("_place", place).select(*usable.columns, "_place.*")
     return Partitioning(entries.sparkSession.createDataFrame(centres).where(F.col("entries") > 0), placed)
+
+
+def _place(embedding: Column, assigning: np.ndarray, means: np.ndarray, numbers: np.ndarray) -> Column:
+    """The ``cell`` of the nearest assigning centre and the ``distance`` from its mean; null if either is missing."""
+    if not len(numbers):
+        return F.lit(None).cast(_PLACE)
+
+    @F.arrow_udf(_PLACE)
+    def place(embeddings: pa.Array) -> pa.Array:
+        given = embeddings.is_valid().to_numpy(zero_copy_only=False)
+        cell, distance = np.zeros(len(given), np.int32), np.zeros(len(given))
+        if given.any():
+            vectors = unit_vectors(embeddings.drop_null())
+            chosen = nearest(vectors, assigning)
+            cell[given], distance[given] = numbers[chosen], np.linalg.norm(vectors - means[chosen], axis=1)
+        return pa.StructArray.from_arrays([cell, distance], ["cell", "distance"], mask=embeddings.is_null())
+
+    return place(embedding)
+
+
+def _entry_table(folder: Location, schema: str) -> KeyedTable:
+    return KeyedTable(folder / "entries", schema, ["search_id"], partition_by=("cell",))

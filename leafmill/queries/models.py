@@ -7,37 +7,57 @@ from pyspark.sql import functions as F
 
 from leafmill.learning.codes import Codebook
 from leafmill.learning.file_types import FileTypeModel, held_out_accuracy, labelled_examples
-from leafmill.learning.partitioning import Partitioning, partition
+from leafmill.learning.partitioning import Partitioning, StoredCells, partition
 from leafmill.learning.word_vectors import WordVectors
+from leafmill.operators.changes import live_rows
+from leafmill.operators.deployments import INDEX_NAME
+from leafmill.operators.entries import wanted_entries
+from leafmill.plans.index import VectorIndex
 from leafmill.search.approximate import nearest_in_cells
 from leafmill.sources.inputs import read_input
-from leafmill.sources.locations import output_folder
+from leafmill.sources.locations import Location, output_folder
 from leafmill.sources.staging import materialize
 
 log = logging.getLogger(__name__)
 
 
+def _stored_cells(data_dir: str, folder: Location, cells: int = 64) -> StoredCells:
+    if StoredCells.exist(folder):
+        return StoredCells(folder)
+    return StoredCells.save(partition(read_input(folder.spark, data_dir, "index_entries"), cells), folder)
+
+
 def partition_vectors(spark: SparkSession, data_dir: str, out: str | None = None, cells: int = 64) -> DataFrame:
     """Divide the entries into cells of similar passages: ``<out>/centres``, and ``<out>/entries`` by cell."""
-    folder = output_folder(spark, out, "vector_cells")
-    partition(read_input(spark, data_dir, "index_entries"), cells).save(folder)
-    return Partitioning.load(folder).entries.select("search_id", "cell", "distance")
+    partitioning = partition(read_input(spark, data_dir, "index_entries"), cells)
+    stored = StoredCells.save(partitioning, output_folder(spark, out, "vector_cells"))
+    return stored.read().entries.select("search_id", "cell", "distance")
 
 
-def search_cells(spark: SparkSession, data_dir: str, out: str | None = None, k: int = 10, probes: int = 4) -> DataFrame:
+def search_cells(spark: SparkSession, data_dir: str, out: str | None = None, k: int = 10, probes: int = 8) -> DataFrame:
     """The k best entries of each standing question's nearest stored cells; other cells are not read.
 
     The cells are those that :func:`partition_vectors` left in ``out``, and are made first if there are none.
     """
-    folder = output_folder(spark, out, "vector_cells")
-    if not Partitioning.is_saved(folder):
-        partition_vectors(spark, data_dir, folder.path)
-    questions = read_input(spark, data_dir, "standing_questions")
-    centres, entries = Partitioning.load(folder)
+    centres, entries = _stored_cells(data_dir, output_folder(spark, out, "vector_cells")).read()
     citable = entries.select("search_id", "path", "text", "embedding", "cell")
+    questions = read_input(spark, data_dir, "standing_questions")
     return nearest_in_cells(questions, Partitioning(centres, citable), k, probes)
 
 
+def sync_cells(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Sync a copy of the entries with the change feed, and their stored cells too, without learning those again."""
+    folder = output_folder(spark, out, "vector_cells")
+    cells, index = _stored_cells(data_dir, folder), VectorIndex(folder / INDEX_NAME)
+    index.adopt(read_input(spark, data_dir, "index_entries"))
+    wanted = wanted_entries(live_rows(read_input(spark, data_dir, "index_changes")))
+    plan = materialize(index.plan(wanted, index.entries()))
+    # The cells go first. After a stop in between, the same plan comes again and finds them already done.
+    moves = cells.sync(plan)
+    index.apply(plan)
+    return moves
+
+
 def compress_vectors(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Code each usable vector in 16 bytes, a sixteenth of its size, and show how faithful the code is."""
     entries = read_input(spark, data_dir, "index_entries").select("search_id", "embedding")

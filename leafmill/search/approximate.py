@@ -1,38 +1,62 @@
 """Approximate search, for when there are too many queries to compare each with every entry.
 
-How many cells a query must visit depends on the data, so it is not guessed. A few trial queries are first answered
-exactly, and all queries then visit as many cells as these needed for the wanted recall. Scores are true cosines.
+How far a query must reach depends on the data, so it is not guessed. A few trial queries are first answered exactly,
+and all queries then reach as far as these needed for the wanted recall. Scores are true cosines.
+
+Given a ``store``, the index and its reach are kept there under a digest of the entries. A later search of the same
+entries learns nothing anew, and one of changed entries never gets a stale index.
 """
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leafmill.functions.matrices import unit_rows
+from leafmill.functions.matrices import to_vectors, unit_rows
 from leafmill.functions.vectors import DIMENSIONS
 from leafmill.learning.kmeans import unit_vectors
 from leafmill.learning.partitioning import Partitioning
 from leafmill.operators.skew import first_per_key
-from leafmill.search.cells import A_QUESTION, THE_INDEX, CellIndex, Cells, cosine_of_others, first_copies, owned
+from leafmill.search.cells import (
+    A_QUESTION,
+    THE_INDEX,
+    CellIndex,
+    Reach,
+    Regions,
+    cosine_of_others,
+    first_copies,
+    owned,
+)
 from leafmill.search.exact import as_results
 from leafmill.search.matching import FEATURES, Ranking, as_features, best_matches_for_few, best_matches_within
+from leafmill.sources.locations import Location, scratch_folder
 
 _TRIAL_QUERIES = 400
 _FEWEST_PROBES = 2
 
 
 def approximate_nearest(
-    questions: DataFrame, entries: DataFrame, k: int, recall: float = 0.96, dimensions: int = DIMENSIONS
+    questions: DataFrame,
+    entries: DataFrame,
+    k: int,
+    recall: float = 0.96,
+    dimensions: int = DIMENSIONS,
+    store: Location | None = None,
 ) -> DataFrame:
     """Exactly k entries per question, of which about the share ``recall`` belong to its k closest."""
     asked = owned(questions.select("question_id", "embedding"), A_QUESTION, dimensions)
+    index, ranking = index_for_nearest(entries, k, dimensions, store), Ranking(k, cosine_of_others)
+    return index.search(asked, ranking, _reach(index, lambda: _trial(asked, "question_id"), ranking, recall))
+
+
+def index_for_nearest(entries: DataFrame, k: int, dimensions: int, store: Location | None) -> CellIndex:
+    """The index of those entries that can be among the k closest to some question."""
     candidates = first_copies(owned(entries, THE_INDEX, dimensions), k, "search_id")
-    index = CellIndex.build(candidates, "search_id", dimensions)
-    ranking = Ranking(k, cosine_of_others)
-    return index.search(asked, ranking, _probes_for_recall(_trial(asked, "question_id"), index, ranking, recall))
+    return _index_of(candidates, "search_id", dimensions, _folder(store, f"nearest-{k}", entries))
 
 
 def nearest_in_cells(
@@ -42,77 +66,112 @@ def nearest_in_cells(
 
     The cells that anyone visits become a filter on the partition column, so the files of the others stay closed.
     """
-    index = CellIndex(Cells.of_one_owner(stored.centres, THE_INDEX, dimensions), stored.entries)
-    routed = index.routed(owned(questions.select("question_id", "embedding"), A_QUESTION, dimensions), probes, k).rows
-    visits = routed.select("question_id", F.col("embedding").alias(FEATURES), F.explode("route.cell").alias("cell"))
+    route = Regions.of_one_owner(stored.centres, THE_INDEX, dimensions).route(questions.sparkSession, probes, k)
+    asked = owned(questions.select("question_id", "embedding"), A_QUESTION, dimensions)
+    visits = asked.select("question_id", F.col("embedding").alias(FEATURES), F.explode(route).alias("cell"))
     visited = [row["cell"] for row in visits.select("cell").distinct().collect()]
-    entries = index.entries.where(F.col("cell").isin(visited)).withColumnRenamed("embedding", FEATURES)
+    entries = stored.entries.where(F.col("cell").isin(visited)).withColumnRenamed("embedding", FEATURES)
     return as_results(best_matches_within(visits, entries, "cell", Ranking(k)))
 
 
-def related_entries(entries: DataFrame, k: int, recall: float = 0.96, dimensions: int = DIMENSIONS) -> DataFrame:
+def related_entries(
+    entries: DataFrame, k: int, recall: float = 0.96, dimensions: int = DIMENSIONS, store: Location | None = None
+) -> DataFrame:
     """``search_id, related_id, rank, score``: for each entry, k close entries of other documents."""
     asked = owned(entries, F.xxhash64("content_hash"), dimensions).select("search_id", "owner", "embedding")
     # With at most k copies of a vector per document, twice as many always include k from other documents.
     candidates = first_copies(asked.withColumnRenamed("search_id", "related_id"), k, "related_id", "owner")
-    index = CellIndex.build(first_copies(candidates, 2 * k, "related_id"), "related_id", dimensions)
+    candidates = first_copies(candidates, 2 * k, "related_id")
+    index = _index_of(candidates, "related_id", dimensions, _folder(store, f"related-{k}", entries))
     ranking = Ranking(k, cosine_of_others, ties=("related_id",))
-    probes = _probes_for_recall(_trial(asked, "search_id"), index, ranking, recall)
-    return index.search(asked, ranking, probes).select("search_id", "related_id", "rank", "score")
+    reach = _reach(index, lambda: _trial(asked, "search_id"), ranking, recall)
+    return index.search(asked, ranking, reach).select("search_id", "related_id", "rank", "score")
 
 
-def close_pairs(entries: DataFrame, min_score: float, recall: float = 0.99, dimensions: int = DIMENSIONS) -> DataFrame:
+def close_pairs(
+    entries: DataFrame,
+    min_score: float,
+    recall: float = 0.99,
+    dimensions: int = DIMENSIONS,
+    store: Location | None = None,
+) -> DataFrame:
     """``left_id, right_id, score`` for about the share ``recall`` of the pairs of different texts that score so high.
 
     A text is represented by its smallest search key, so a text with many copies yields no pairs among them.
     """
     usable = owned(entries, F.xxhash64("search_id"), dimensions)
     texts = usable.select(F.unhex(F.sha2("text", 256)).alias("digest"), "search_id", "owner", "embedding")
-    index = CellIndex.build(first_per_key(texts, ["digest"], ["search_id"]).drop("digest"), "search_id", dimensions)
+    distinct = first_per_key(texts, ["digest"], ["search_id"]).drop("digest")
+    index = _index_of(distinct, "search_id", dimensions, _folder(store, "pairs", entries))
     asked = index.entries.select(F.col("search_id").alias("asking_id"), "owner", "embedding")
 
-    ranking, trial = Ranking(None, cosine_of_others, min_score), _trial(asked, "asking_id")
-    probes = max(_probes_for_recall(trial, index, ranking, recall), _probes_for_score(trial, index, min_score, recall))
+    ranking = Ranking(None, cosine_of_others, min_score)
+    reach = _reach(index, lambda: _with_faint_partners(_trial(asked, "asking_id"), min_score), ranking, recall)
     ends = ("asking_id", "search_id")
     return (
-        index.search(asked, ranking, probes)
+        index.search(asked, ranking, reach)
         .groupBy(F.least(*ends).alias("left_id"), F.greatest(*ends).alias("right_id"))
         .agg(F.max("score").alias("score"))
     )
 
 
-def _trial(queries: DataFrame, identifier: str) -> pa.Table:
-    """A repeatable random choice of queries: their features, in the order of a ``trial`` number."""
-    drawn = queries.select(F.xxhash64(F.lit("trial"), identifier).alias("trial"), "owner", "embedding")
-    return as_features(drawn, "embedding", "owner").orderBy("trial").limit(_TRIAL_QUERIES).toArrow()
+def _folder(store: Location | None, purpose: str, entries: DataFrame) -> Location:
+    if store is None:
+        return scratch_folder(entries.sparkSession)
+    digest = entries.agg(F.sum(F.xxhash64(*entries.columns).cast("decimal(28)"))).first()[0] or 0
+    return store / f"{purpose}-{int(digest) % 2**64:016x}"
 
 
-def _vectors_and_owners(trial: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    features = trial[FEATURES].combine_chunks()
-    return unit_vectors(features.field("embedding")), features.field("owner").to_numpy()
+def _index_of(candidates: DataFrame, identifier: str, dimensions: int, folder: Location) -> CellIndex:
+    if CellIndex.is_saved(folder):
+        return CellIndex.load(folder)
+    return CellIndex.build(candidates, identifier, dimensions, folder)
 
 
-def _probes_for_recall(trial: pa.Table, index: CellIndex, ranking: Ranking, recall: float) -> int:
-    """The number of cells with which the trial queries would have found that share of their exact matches."""
-    entries = as_features(index.entries.select(*ranking.ties, "cell", "owner", "embedding"), "embedding", "owner")
-    found = best_matches_for_few(trial, entries, ranking).groupBy("trial", "cell").count().toArrow()
-    if not found.num_rows:
-        return _FEWEST_PROBES
-    asked = trial.take(np.searchsorted(trial["trial"].to_numpy(), found["trial"].to_numpy()))
-    needed = index.cells.probes_needed(*_vectors_and_owners(asked), found["cell"].to_numpy())
-    return max(_FEWEST_PROBES, int(np.quantile(needed, recall, weights=found["count"], method="inverted_cdf")))
+def _reach(index: CellIndex, trial: Callable[[], pa.Table], ranking: Ranking, recall: float) -> Reach:
+    note = index.folder / f"reach-{recall}-{ranking.min_score}.json"
+    if not note.exists():
+        note.write_json(_reach_for_recall(trial(), index, ranking, recall)._asdict())
+    return Reach(**note.read_json())
 
 
-def _probes_for_score(trial: pa.Table, index: CellIndex, score: float, recall: float) -> int:
-    """The number of cells that reaches a partner at exactly this score in a random direction.
+def _trial(queries: DataFrame, identifier: str) -> pa.Table:
+    """``embedding, owner`` of a repeatable random choice of queries."""
+    drawn = queries.orderBy(F.xxhash64(F.lit("trial"), identifier)).limit(_TRIAL_QUERIES)
+    return drawn.select("embedding", "owner").toArrow()
+
 
-    Pairs may be so rare that the trial queries have none, and then this is all there is to go by.
+def _with_faint_partners(trial: pa.Table, score: float) -> pa.Table:
+    """Add, for each trial query, one in a random direction that only just reaches this score with it.
+
+    Real pairs may be so rare that the trial queries have none, and then these are all there is to go by.
     """
-    if not trial.num_rows:
-        return _FEWEST_PROBES
-    vectors, owners = _vectors_and_owners(trial)
+    vectors, score = unit_vectors(trial["embedding"]), min(score + 1e-4, 1)
     aside = np.random.default_rng(0).standard_normal(vectors.shape)
     aside = unit_rows(aside - vectors * (aside * vectors).sum(axis=1, keepdims=True))
-    partners = score * vectors + math.sqrt(1 - score**2) * aside
-    homes, _ = index.cells.nearest_first(partners, owners, 1)
-    return int(np.quantile(index.cells.probes_needed(vectors, owners, homes[:, 0]), recall, method="inverted_cdf"))
+    partners = (score * vectors + math.sqrt(1 - score**2) * aside).astype(np.float32)
+    return pa.concat_tables([trial, pa.table([to_vectors(partners), np.full(len(partners), A_QUESTION)], trial.schema)])
+
+
+def _reach_for_recall(trial: pa.Table, index: CellIndex, ranking: Ranking, recall: float) -> Reach:
+    """The reach with which the trial queries would have found that share of their exact matches.
+
+    Half of the misses are allowed to the regions, and the rest to the cells.
+    """
+    spark, numbers = index.entries.sparkSession, pa.array(np.arange(trial.num_rows))
+    asked = pa.table({"trial": numbers, FEATURES: pc.make_struct(*trial.columns, field_names=trial.column_names)})
+    entries = as_features(index.entries, "embedding", "owner").select(*ranking.ties, "region", "cell", FEATURES)
+    found = best_matches_for_few(asked, entries, ranking).groupBy("trial", "region", "cell").count().toArrow()
+    if not found.num_rows:
+        return Reach(_FEWEST_PROBES, _FEWEST_PROBES)
+
+    askers, matches = trial.take(found["trial"]), found["count"].to_numpy()
+    vectors, owners = unit_vectors(askers["embedding"]), askers["owner"].to_numpy()
+    needed = index.regions.probes_needed(vectors, owners, found["region"].to_numpy())
+    regions = max(_FEWEST_PROBES, int(np.quantile(needed, (1 + recall) / 2, weights=matches, method="inverted_cdf")))
+
+    in_order = index.nearest_cells(spark.createDataFrame(trial.append_column("trial", numbers)), Reach(regions, None))
+    hits = in_order.join(F.broadcast(spark.createDataFrame(found)), ["trial", "cell"]).select("rank", "count").toArrow()
+    share = min(1, recall * matches.sum() / hits["count"].to_numpy().sum())
+    cells = np.quantile(hits["rank"], share, weights=hits["count"], method="inverted_cdf")
+    return Reach(regions, max(_FEWEST_PROBES, int(cells)))

@@ -1,44 +1,58 @@
-"""An inverted-file index: entries are clustered into cells, and a query is compared with its nearest cells only.
+"""An inverted-file index in two levels: entries lie in small cells, and cells in regions.
+
+A query is compared with the centres of all regions, then with those of the cells in its nearest regions, and then with
+the entries of its nearest cells. Only the regions' centres are broadcast unmeasured: they grow with the square root of
+the index, and take 128 MB for a trillion entries. The cells are a table, so they stay small however large the index is.
 
 Queries and entries have an ``embedding`` and an ``owner``, a number that stands for a document or an entry. A query
-never matches entries of its own owner. Only the centres are broadcast; queries and entries meet by a shuffle on cell.
+never matches entries of its own owner.
 """
 
 from __future__ import annotations
 
 import logging
 import math
+import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from leafmill.functions.matrices import to_matrix, unit_rows
+from leafmill.functions.matrices import sum_by_label, to_matrix, to_vectors, unit_rows
 from leafmill.functions.vectors import is_usable
 from leafmill.learning.kmeans import affinities, improve, nearest, random_seeds, unit_vectors
-from leafmill.search.matching import Ranking, as_features, best_matches_within, cosine, ranked
+from leafmill.search.matching import FEATURES, Ranking, as_features, best_matches_within, cosine, ranked
 from leafmill.settings import ROWS_PER_TILE
-from leafmill.sources.staging import Measured, materialize, measure
+from leafmill.sources.locations import Location
+from leafmill.sources.staging import Measured, materialize, measure, store
 
 log = logging.getLogger(__name__)
 
-# Cells hold 64 entries as far as that makes 2 to 8 cells per square root of the number of entries, and the centres
-# take at most 32 MB for 64 positions.
 _CELL_SIZE = 64
-_CELLS_PER_ROOT = (2, 8)
-_MOST_CELLS = 1 << 17
-_TRAINING_PASSES = 3
+_REGIONS_PER_ROOT = 0.5
+
+# Regions are learned from a sample of this many entries for each. Cells are learned from all entries.
+_SAMPLE_PER_REGION = 128
+_REGION_PASSES = 3
+_CELL_PASSES = 4
+
+# A region with more tiles' worth of entries than this is split into shares, each of which makes its own cells.
+_TILES_PER_SHARE = 32
 
 # A search takes two steps if it has more cells per query, and more tiles' worth of visits, than this.
 _MOST_PROBES_IN_ONE_STEP = 8
 _MOST_TILES_IN_ONE_STEP = 32
 _FIRST_STEP_PROBES = 2
 
-# The owners to use where every question may match every entry.
-THE_INDEX, A_QUESTION = 0, 1
+_MANIFEST = "index.json"
+
+# The owners to use where every question may match every entry, and the owner of a cell or region that has several.
+THE_INDEX, A_QUESTION, SEVERAL = 0, 1, 2
 
 
 def owned(rows: DataFrame, owner: Column | int, dimensions: int) -> DataFrame:
@@ -74,128 +88,187 @@ def _cosine_above_floor(queries: pa.StructArray, entries: pa.StructArray) -> Cal
 
 
 @dataclass(frozen=True)
-class Cells:
-    """Centres and sizes of the cells, and for each cell the owner that has most entries in it and how many."""
+class Regions:
+    """Centres that are few enough to broadcast, with the number of entries at each and their owner."""
 
     centres: np.ndarray
     sizes: np.ndarray
-    main_owner: np.ndarray
-    main_size: np.ndarray
+    owners: np.ndarray
 
     @classmethod
-    def of_one_owner(cls, centres: DataFrame, owner: int, dimensions: int) -> Cells:
-        """The cells of a table of ``cell, entries, centre``. Numbers that it leaves out are empty cells."""
+    def of_one_owner(cls, centres: DataFrame, owner: int, dimensions: int) -> Regions:
+        """The regions of a table of ``cell, entries, centre``. Numbers that it leaves out are empty."""
         listed = centres.toArrow()
         numbers = listed["cell"].to_numpy()
         sizes = np.zeros(numbers.max(initial=0) + 1, np.int64)
         means = np.zeros((len(sizes), dimensions))
         sizes[numbers], means[numbers] = listed["entries"], to_matrix(listed["centre"]).reshape(-1, dimensions)
-        return cls(means, sizes, np.full_like(sizes, owner), sizes)
+        return cls(means, sizes, np.full_like(sizes, owner))
 
-    def nearest_first(self, vectors: np.ndarray, owners: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """Each query's nearest cells in order, and their *supply*: how many entries each is sure to have for it."""
-        count = min(count, len(self.centres))
-        cells, useful = np.empty((len(vectors), count), np.int32), np.empty((len(vectors), count), bool)
-        for rows, affinity in self._offers(vectors, owners):
-            best = np.argpartition(affinity, -count, axis=1)[:, -count:]
-            order = np.lexsort((best, -np.take_along_axis(affinity, best, axis=1)), axis=1)
-            cells[rows] = np.take_along_axis(best, order, axis=1)
-            useful[rows] = np.take_along_axis(affinity, cells[rows], axis=1) > -np.inf
-        main, others = self.main_size[cells], (self.sizes - self.main_size)[cells]
-        return cells, useful * np.where(self.main_owner[cells] == owners[:, None], others, np.maximum(main, others))
+    def route(self, spark: SparkSession, probes: int, k: int) -> Column:
+        """The numbers of a query's nearest regions, and of more until they are sure to hold k entries for it."""
+        shared = spark.sparkContext.broadcast(vars(self))
+
+        @F.arrow_udf("array<int>")
+        def route(embeddings: pa.Array, owners: pa.Array) -> pa.Array:
+            regions, routes = Regions(**shared.value), []
+            count = min(max(probes, k), len(regions.centres))
+            for _, affinity in regions._offers(unit_vectors(embeddings), owners.to_numpy()):
+                best = np.argpartition(affinity, -count, axis=1)[:, -count:]
+                best = np.take_along_axis(best, np.lexsort((best, -np.take_along_axis(affinity, best, 1)), axis=1), 1)
+                useful = np.take_along_axis(affinity, best, 1) > -np.inf
+                supply = useful * np.where(regions.owners[best] == SEVERAL, 1, regions.sizes[best])
+                visited = useful & ((np.arange(count) < probes) | (supply.cumsum(axis=1) - supply < k))
+                offsets = np.r_[0, visited.sum(axis=1).cumsum()].astype(np.int32)
+                routes.append(pa.ListArray.from_arrays(offsets, best[visited].astype(np.int32)))
+            return pa.concat_arrays(routes)
+
+        return route("embedding", "owner")
 
     def probes_needed(self, vectors: np.ndarray, owners: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """How many cells each query must visit to reach its target cell."""
+        """How many regions each query must visit to reach its target region."""
         needed = np.empty(len(vectors), np.int64)
         for rows, affinity in self._offers(vectors, owners):
             needed[rows] = (affinity >= np.take_along_axis(affinity, targets[rows, None], axis=1)).sum(axis=1)
         return needed
 
     def _offers(self, vectors: np.ndarray, owners: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-        """Affinities of slices of queries to all cells, with minus infinity where a cell has nothing for a query."""
-        empty = np.flatnonzero(self.sizes == 0)
-        single_owner = np.flatnonzero(self.sizes == self.main_size)
+        """Affinities of slices of queries to all regions, with minus infinity where one has nothing for a query."""
         for rows, affinity in affinities(vectors, self.centres):
-            affinity[:, empty] = -np.inf
-            query, cell = np.nonzero(owners[rows, None] == self.main_owner[single_owner])
-            affinity[query, single_owner[cell]] = -np.inf
+            affinity[(self.sizes == 0) | (owners[rows, None] == self.owners)] = -np.inf
             yield rows, affinity
 
 
+class Reach(NamedTuple):
+    """How many regions a query looks into, and how many of their cells it visits; all of them if None."""
+
+    regions: int
+    cells: int | None
+
+
 @dataclass(frozen=True)
 class CellIndex:
-    """The cells, and all entries with the number of their ``cell``."""
+    """A stored index. Cells have ``region, cell, size, owner, embedding``; entries have ``region, cell, place``."""
 
-    cells: Cells
+    folder: Location
+    regions: Regions
+    cells: Measured
     entries: DataFrame
 
-    @classmethod
-    def build(cls, entries: DataFrame, identifier: str, dimensions: int) -> CellIndex:
-        """Cluster the entries by a few passes of spherical k-means."""
-        entries, count, _ = measure(entries)
-        fewest, most = (factor * math.sqrt(count) for factor in _CELLS_PER_ROOT)
-        wanted = math.ceil(min(max(count / _CELL_SIZE, fewest), most, _MOST_CELLS))
-        centres = random_seeds(entries, identifier, wanted, count) if count else np.zeros((1, dimensions))
-        centres = centres.astype(np.float32)
-        for _ in range(_TRAINING_PASSES):
-            centres = unit_rows(improve(entries, centres[None]).means[0])
-        shared = entries.sparkSession.sparkContext.broadcast(centres)
-
-        @F.arrow_udf("int")
-        def cell_of(embeddings: pa.Array) -> pa.Array:
-            return pa.array(nearest(unit_vectors(embeddings), shared.value), pa.int32())
-
-        placed = materialize(entries.withColumn("cell", cell_of("embedding")))
-        counted = (
-            placed.groupBy("cell", "owner")
-            .count()
-            .groupBy("cell")
-            .agg(F.sum("count"), F.max_by("owner", F.struct("count", "owner")), F.max("count"))
-            .toArrow()
-        )
-        facts = np.zeros((3, len(centres)), np.int64)
-        facts[:, counted["cell"].to_numpy()] = [column.to_numpy() for column in counted.columns[1:]]
-        return cls(Cells(centres, *facts), placed)
-
-    def routed(self, queries: DataFrame, probes: int, k: int) -> Measured:
-        """Add each query's ``route``: its nearest cells, and further ones until they hold k entries for it.
-
-        A stop is a ``struct(cell, seen_before)``, the latter being the number of entries in the stops before it.
-        """
-        shared = queries.sparkSession.sparkContext.broadcast(vars(self.cells))
+    @staticmethod
+    def is_saved(folder: Location) -> bool:
+        return (folder / _MANIFEST).exists()
 
-        @F.arrow_udf("array<struct<cell:int,seen_before:bigint>>")
-        def route(embeddings: pa.Array, owners: pa.Array) -> pa.Array:
-            cells = Cells(**shared.value)
-            order, supply = cells.nearest_first(unit_vectors(embeddings), owners.to_numpy(), max(probes, k))
-            seen_before = supply.cumsum(axis=1) - supply
-            visited = (supply > 0) & ((np.arange(order.shape[1]) < probes) | (seen_before < k))
-            stops = pa.StructArray.from_arrays([order[visited], seen_before[visited]], ["cell", "seen_before"])
-            return pa.ListArray.from_arrays(np.r_[0, visited.sum(axis=1).cumsum()].astype(np.int32), stops)
+    @classmethod
+    def load(cls, folder: Location) -> CellIndex:
+        def table(name: str) -> DataFrame:
+            reader = folder.spark.read.schema(StructType.fromJson(manifest[name]))
+            return reader.parquet((folder / manifest["build"] / name).path)
 
-        return measure(queries.withColumn("route", route("embedding", "owner")))
+        manifest = (folder / _MANIFEST).read_json()
+        centres, (sizes, owners, cells) = np.array(manifest["centres"], np.float32), np.array(manifest["regions"])
+        count = int(cells.sum())
+        measured = Measured(table("cells"), count, count * 8 * (centres.shape[1] + 5))
+        return cls(folder, Regions(centres, sizes, owners), measured, table("entries"))
 
-    def search(self, queries: DataFrame, ranking: Ranking, probes: int) -> DataFrame:
-        """The best matches of each query along its route.
+    @classmethod
+    def build(cls, entries: DataFrame, identifier: str, dimensions: int, folder: Location) -> CellIndex:
+        """Cluster the entries by spherical k-means, first into regions and then each region into cells."""
+        entries, count, _ = measure(entries)
+        centres, shares = _learn_regions(entries, identifier, count, dimensions)
+        shared = entries.sparkSession.sparkContext.broadcast((centres, shares))
+
+        @F.arrow_udf("struct<region:int,share:int>")
+        def home(embeddings: pa.Array, draws: pa.Array) -> pa.Array:
+            region = nearest(unit_vectors(embeddings), shared.value[0])
+            share = draws.to_numpy() % shared.value[1][region]
+            return pa.StructArray.from_arrays([region.astype(np.int32), share.astype(np.int32)], ["region", "share"])
+
+        drawn = entries.withColumn("draw", F.xxhash64(F.lit("cell"), identifier))
+        homed = drawn.withColumn("home", home("embedding", "draw")).select(*drawn.columns, "home.*")
+        added = "cell bigint, place bigint, summary struct<size:bigint,owner:bigint,embedding:array<float>>"
+        split = homed.groupBy("region", "share").applyInArrow(_into_cells, f"{homed.schema.toDDL()}, {added}")
+
+        # Only the manifest makes a build count, so one that was interrupted does not stand in the way of the next.
+        build = uuid.uuid4().hex
+        placed = store(split.drop("draw", "share"), folder / build / "entries")
+        cells = store(placed.where(F.col("place") == 0).select("region", "cell", "summary.*"), folder / build / "cells")
+        owner = F.when(F.min("owner") == F.max("owner"), F.min("owner")).otherwise(SEVERAL)
+        counted = cells.groupBy("region").agg(F.sum("size"), owner, F.count("*")).toArrow()
+        facts = np.zeros((3, len(centres)), np.int64)
+        facts[:, counted["region"].to_numpy()] = [column.to_numpy() for column in counted.columns[1:]]
+        schemas = {"cells": cells.schema.jsonValue(), "entries": placed.drop("summary").schema.jsonValue()}
+        manifest = {"build": build, "centres": centres.tolist(), "regions": facts.tolist(), **schemas}
+        (folder / _MANIFEST).write_json(manifest)
+        return cls.load(folder)
+
+    def nearest_cells(self, queries: DataFrame, reach: Reach, k: int = 0) -> DataFrame:
+        """The queries' other columns with ``cell, size, rank``: as many cells as are in reach, or are needed for k."""
+        route = self.regions.route(queries.sparkSession, reach.regions, k)
+        looks = as_features(queries.withColumn("region", F.explode(route)), "embedding", "owner")
+        centres = self.cells._replace(rows=as_features(self.cells.rows, "embedding", "owner"))
+        ranking = Ranking(reach.cells and max(reach.cells, k), cosine_of_others, ties=("cell",))
+        return best_matches_within(looks, centres, "region", ranking).drop("score")
+
+    def search(self, queries: DataFrame, ranking: Ranking, reach: Reach) -> DataFrame:
+        """The best matches of each query in its nearest cells.
 
         Every visited cell would send k matches into the last shuffle. So if there are many, the very nearest are
         searched first, and the others send only what beats the k-th match found there.
         """
-        log.info("Searching up to %d of %d cells per query", probes, len(self.cells.centres))
-        (routed, count, _), route = self.routed(queries, probes, ranking.k or 0), F.col("route.cell")
-        tiles = count * probes / ROWS_PER_TILE.value(routed.sparkSession)
+        log.info("Searching %s of %d regions and %d cells", reach, len(self.regions.centres), self.cells.count)
+        identity, (queries, count, _) = queries.drop("embedding", "owner").columns, measure(queries)
+        stops = self.nearest_cells(queries, reach, ranking.k or 0).drop("size")
+        probes = reach.cells or self.cells.count
+        tiles = count * probes / ROWS_PER_TILE.value(queries.sparkSession)
         if ranking.k is None or probes <= _MOST_PROBES_IN_ONE_STEP or tiles <= _MOST_TILES_IN_ONE_STEP:
-            return self._visit(as_features(routed, "embedding", "owner"), route, ranking)
+            return self._visit(as_features(queries, "embedding", "owner"), stops, ranking)
 
-        identity = queries.drop("embedding", "owner").columns
-        start, rest = F.slice(route, 1, _FIRST_STEP_PROBES), F.slice(route, _FIRST_STEP_PROBES + 1, F.size(route))
-        near = materialize(self._visit(as_features(routed, "embedding", "owner"), start, ranking))
+        stops, is_near = materialize(stops), F.col("rank") <= _FIRST_STEP_PROBES
+        near = materialize(self._visit(as_features(queries, "embedding", "owner"), stops.where(is_near), ranking))
         floors = near.where(F.col("rank") == ranking.k).select(*identity, F.col("score").alias("floor"))
-        choosy = routed.join(floors, identity, "left").fillna(-math.inf, "floor")
+        choosy = queries.join(floors, identity, "left").fillna(-math.inf, "floor")
         above_floor = replace(ranking, scorer=_cosine_above_floor)
-        far = self._visit(as_features(choosy, "embedding", "owner", "floor"), rest, above_floor)
+        far = self._visit(as_features(choosy, "embedding", "owner", "floor"), stops.where(~is_near), above_floor)
         return ranked(near.unionByName(far), identity, ranking)
 
-    def _visit(self, queries: DataFrame, cells: Column, ranking: Ranking) -> DataFrame:
-        visits = queries.withColumn("cell", F.explode(cells)).drop("route")
-        return best_matches_within(visits, as_features(self.entries, "embedding", "owner"), "cell", ranking)
+    def _visit(self, queries: DataFrame, stops: DataFrame, ranking: Ranking) -> DataFrame:
+        visits = queries.join(stops.drop("rank"), queries.drop(FEATURES).columns)
+        entries = as_features(self.entries.drop("region", "place"), "embedding", "owner")
+        return best_matches_within(visits, entries, "cell", ranking)
+
+
+def _learn_regions(entries: DataFrame, identifier: str, count: int, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
+    """The centres of the regions, and into how many shares each has to be split."""
+    if not count:
+        return np.zeros((1, dimensions), np.float32), np.ones(1, np.int64)
+    wanted = math.ceil(_REGIONS_PER_ROOT * math.sqrt(count))
+    centres = random_seeds(entries, identifier, wanted, count).astype(np.float32)
+    one_in = max(1, count // (_SAMPLE_PER_REGION * len(centres)))
+    sample = entries.where(F.xxhash64(F.lit("sample"), identifier) % one_in == 0)
+    for _ in range(_REGION_PASSES):
+        means, sizes, _ = improve(sample, centres[None])
+        assigning, centres = centres, unit_rows(means[0])
+    rows_per_share = _TILES_PER_SHARE * ROWS_PER_TILE.value(entries.sparkSession)
+    # The sizes are those of the centres that the last pass assigned by, so those are the ones to keep.
+    return assigning, sizes[0] * one_in // rows_per_share + 1
+
+
+def _into_cells(rows: pa.Table) -> pa.Table:
+    """Cluster one share of a region. The entry at ``place`` 0 of each cell carries the cell's ``summary``."""
+    rows = rows.sort_by("draw")
+    vectors = unit_vectors(rows["embedding"])
+    centres = vectors[: math.ceil(len(vectors) / _CELL_SIZE)].astype(np.float32)
+    for _ in range(_CELL_PASSES):
+        _, cell, sizes = np.unique(nearest(vectors, centres), return_inverse=True, return_counts=True)
+        centres = unit_rows(sum_by_label(cell, vectors, np.zeros((len(sizes), vectors.shape[1])))).astype(np.float32)
+
+    order, firsts = np.argsort(cell, kind="stable"), sizes.cumsum() - sizes
+    rows, cell = rows.take(order), cell[order]
+    least, greatest = (extreme.reduceat(rows["owner"].to_numpy(), firsts) for extreme in (np.minimum, np.maximum))
+    facts = [sizes, np.where(least == greatest, least, SEVERAL), to_vectors(centres)]
+    place = np.arange(len(cell)) - firsts[cell]
+    summary = pa.StructArray.from_arrays(facts, ["size", "owner", "embedding"]).take(pa.array(cell, mask=place > 0))
+    first_number = (rows["region"][0].as_py() << 42) + (rows["share"][0].as_py() << 21)
+    numbered = rows.append_column("cell", pa.array(first_number + cell))
+    return numbered.append_column("place", pa.array(place)).append_column("summary", summary)

@@ -18,6 +18,7 @@ from leafmill.functions.text import tokens
 from leafmill.functions.vectors import DIMENSIONS, is_usable
 from leafmill.operators.skew import lookup_join
 from leafmill.search.matching import FEATURES, SMALLEST_POSITIVE_SCORE, Ranking, best_matches, best_matches_within
+from leafmill.sources.staging import materialize
 
 
 def by_embedding(rows: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
@@ -44,13 +45,23 @@ def nearest_documents(questions: DataFrame, entries: DataFrame, k: int, dimensio
 
 
 def nearest_in_folder(questions: DataFrame, entries: DataFrame, k: int, dimensions: int = DIMENSIONS) -> DataFrame:
-    """The k entries closest to each question among those whose path starts with the question's ``folder``."""
+    """The k entries closest to each question among those whose path starts with the question's ``folder``.
+
+    An entry takes part once for each folder that holds it, so its other columns are joined to the winners only.
+    """
     asked = by_embedding(questions.select("question_id", "folder", "embedding"), dimensions)
-    return as_results(best_matches_in_folder(asked, by_embedding(entries, dimensions), Ranking(k)))
+    vectors = by_embedding(entries.select("search_id", "path", "embedding"), dimensions)
+    winners = best_matches_within(asked, in_asked_folders(vectors, asked), "folder", Ranking(k))
+    details = entries.drop("path", "embedding")
+    if len(details.columns) > 1:
+        winners = materialize(winners)
+        wanted = details.join(winners.select("search_id").distinct(), "search_id", "left_semi")
+        winners = lookup_join(winners, wanted, ["search_id"], spread_by=["question_id"])
+    return winners.select("question_id", "rank", *entries.drop("embedding").columns, "score")
 
 
-def best_matches_in_folder(queries: DataFrame, entries: DataFrame, ranking: Ranking) -> DataFrame:
-    """Match each query against the entries whose ``path`` starts with its ``folder``, which may end in mid-name.
+def in_asked_folders(entries: DataFrame, queries: DataFrame) -> DataFrame:
+    """Each entry once with every ``folder`` of the queries that its ``path`` starts with. One may end in mid-name.
 
     The prefix test becomes a join on equal strings. Up to its last slash, a folder is one of the few that enclose
     the path, and each of those tells the lengths at which the path has to be cut.
@@ -59,12 +70,12 @@ def best_matches_in_folder(queries: DataFrame, entries: DataFrame, ranking: Rank
     cuts = queries.groupBy(stem.alias("_stem")).agg(F.collect_set(F.length("folder")).alias("_cuts"))
     stems = entries.withColumn("_stem", F.explode(F.array_prepend(enclosing_folders(F.col("path")), "")))
     in_folders = (
-        lookup_join(stems, cuts, ["_stem"], spread_by=ranking.ties)
+        lookup_join(stems, cuts, ["_stem"], spread_by=["path", "search_id"])
         .withColumn("_cut", F.explode("_cuts"))
         .withColumn("folder", F.left("path", "_cut"))
         .where((F.length("folder") == F.col("_cut")) & (stem == F.col("_stem")))
     )
-    return best_matches_within(queries, in_folders.select(*entries.columns, "folder"), "folder", ranking)
+    return in_folders.select(*entries.columns, "folder")
 
 
 def hashed_cosine(questions: pa.Array, passages: pa.Array) -> Callable[[slice], np.ndarray]:

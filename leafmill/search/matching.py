@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -20,7 +21,7 @@ from pyspark.sql.types import StructType
 from leafmill.functions.matrices import to_matrix, unit_rows
 from leafmill.operators.skew import fits_broadcast, lookup_join
 from leafmill.settings import ROWS_PER_TILE
-from leafmill.sources.staging import measure
+from leafmill.sources.staging import Measured, measure
 
 FEATURES = "features"
 
@@ -83,17 +84,28 @@ def best_matches_for_few(queries: pa.Table, entries: DataFrame, ranking: Ranking
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _match_block(shared.value, pa.Table.from_batches([batch]), ranking).to_batches()
+            yield from _match_block(shared.value, pa.Table.from_batches([batch]), ranking)
 
     identity = from_arrow_schema(queries.drop_columns(FEATURES).schema)
     return ranked(entries.mapInArrow(scan, _match_schema(identity, entries.schema)), identity.names, ranking)
 
 
-def best_matches_within(queries: DataFrame, entries: DataFrame, group: str, ranking: Ranking) -> DataFrame:
+def best_matches_within(queries: DataFrame, entries: DataFrame | Measured, group: str, ranking: Ranking) -> DataFrame:
     """Match each query against the entries with its value of ``group``. A query may be listed in several groups.
 
-    Each side is read twice, first for the sizes of the groups, so that a large group is cut into many tiles.
+    A side that is measured to be small is broadcast, and the other is then not shuffled. Otherwise each side is read
+    twice, first for the sizes of the groups, so that a large group is cut into many tiles.
     """
+    if isinstance(entries, Measured):
+        if fits_broadcast(entries):
+            return _matches_in_scan(queries, entries.rows, group, ranking, few_queries=False)
+        entries = entries.rows
+    asked = measure(queries)
+    queries = asked.rows
+    if fits_broadcast(asked):
+        wanted = entries.join(F.broadcast(queries.select(group)), group, "left_semi")
+        return _matches_in_scan(queries, wanted, group, ranking, few_queries=True)
+
     sides = queries.select(group, F.lit(True).alias("asks")).union(entries.select(group, F.lit(False)))
     sizes = measure(
         sides.groupBy(group)
@@ -117,27 +129,53 @@ def ranked(matches: DataFrame, identity: Sequence[str], ranking: Ranking) -> Dat
     return matches if ranking.k is None else matches.where(F.col("rank") <= ranking.k)
 
 
+def _matches_in_scan(
+    queries: DataFrame, entries: DataFrame, group: str, ranking: Ranking, few_queries: bool
+) -> DataFrame:
+    """Broadcast the side that the caller has measured, and match each batch of the other where it is read."""
+    few, many = (queries, entries) if few_queries else (entries, queries)
+    shared = many.sparkSession.sparkContext.broadcast(few.toArrow())
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = _by_group(shared.value, group)
+        for batch in batches:
+            for value, rows in _by_group(pa.Table.from_batches([batch]), group).items():
+                if value in held:
+                    yield from _match_block(*((held[value], rows) if few_queries else (rows, held[value])), ranking)
+
+    matches = many.mapInArrow(scan, _match_schema(queries.drop(group).schema, entries.drop(group).schema))
+    return ranked(matches, queries.drop(FEATURES, group).columns, ranking)
+
+
+def _by_group(rows: pa.Table, group: str) -> dict[object, pa.Table]:
+    ordered = rows.filter(rows[group].is_valid()).sort_by(group)
+    runs, rest = pc.run_end_encode(ordered[group].combine_chunks()), ordered.drop_columns(group)
+    ends = runs.run_ends.to_pylist()
+    return {value: rest[start:end] for value, start, end in zip(runs.values.to_pylist(), [0, *ends], ends)}
+
+
 def _matches_in_tiles(queries: DataFrame, entries: DataFrame, group: list[str], ranking: Ranking) -> DataFrame:
     """Both sides carry the sizes of their group as ``_queries`` and ``_entries``."""
     rows_per_tile = ROWS_PER_TILE.value(queries.sparkSession)
     tile = [*group, "_queries", "_entries"]
     identity = queries.drop(FEATURES, *tile).columns
 
-    def dealt(rows: DataFrame, own: str, other: str, told_apart_by: Sequence[str]) -> DataFrame:
+    def dealt(rows: DataFrame, side: str, own: str, other: str, told_apart_by: Sequence[str]) -> DataFrame:
         """Replace the sizes by block numbers: one block of the row's own side, and every block of the other."""
         own_blocks, other_blocks = F.ceil(F.col(own) / rows_per_tile), F.ceil(F.col(other) / rows_per_tile)
         placed = rows.withColumn(own, F.pmod(F.xxhash64(*told_apart_by), own_blocks))
         placed = placed.withColumn(other, F.explode(F.sequence(F.lit(0), other_blocks - 1)))
-        # Both sides may come from one table, and a cogroup can only tell their columns apart under fresh names.
-        return placed.toDF(*placed.columns)
+        return placed.select(*tile, F.struct(*rows.drop(*tile).columns).alias(side))
 
-    def match_tile(asked: pa.Table, known: pa.Table) -> pa.Table:
-        return _match_block(asked.drop_columns(tile), known.drop_columns(tile), ranking)
+    def match_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        both = pa.Table.from_batches(batches)
+        asked, known = (both.select([side]).drop_null()[side].combine_chunks() for side in ("asked", "known"))
+        yield from _match_block(pa.Table.from_struct_array(asked), pa.Table.from_struct_array(known), ranking)
 
     matches = (
-        dealt(queries, "_queries", "_entries", identity)
+        dealt(queries, "asked", "_queries", "_entries", identity)
+        .unionByName(dealt(entries, "known", "_entries", "_queries", ranking.ties), allowMissingColumns=True)
         .groupBy(*tile)
-        .cogroup(dealt(entries, "_entries", "_queries", ranking.ties).groupBy(*tile))
         .applyInArrow(match_tile, _match_schema(queries.drop(*tile).schema, entries.drop(*tile).schema))
     )
     return ranked(matches, identity, ranking)
@@ -148,18 +186,16 @@ def _match_schema(queries: StructType, entries: StructType) -> str:
     return ", ".join([*(f"{column.name} {column.dataType.simpleString()}" for column in carried), "score double"])
 
 
-def _match_block(queries: pa.Table, entries: pa.Table, ranking: Ranking) -> pa.Table:
-    """The matches that the ranking gives if these are all the queries and entries."""
-    query = entry = steps = np.empty(0, dtype=np.int64)
-    if queries.num_rows and entries.num_rows:
-        entries = entries.sort_by([(name, "descending") for name in ranking.ties])
-        query, merit = map(np.concatenate, zip(*_winners(queries, entries, ranking)))
+def _match_block(queries: pa.Table, entries: pa.Table, ranking: Ranking) -> Iterator[pa.RecordBatch]:
+    """The matches that the ranking gives if these are all the queries and entries, in slices of bounded size."""
+    if not (queries.num_rows and entries.num_rows):
+        return
+    entries = entries.sort_by([(name, "descending") for name in ranking.ties])
+    for query, merit in _winners(queries, entries, ranking):
         steps, entry = np.divmod(merit.astype(np.int64), entries.num_rows)
-    asked, found = queries.drop_columns(FEATURES).take(query), entries.drop_columns(FEATURES).take(entry)
-    return pa.table(
-        [*asked.columns, *found.columns, steps / _STEPS_PER_UNIT],
-        [*asked.column_names, *found.column_names, "score"],
-    )
+        asked, found = queries.drop_columns(FEATURES).take(query), entries.drop_columns(FEATURES).take(entry)
+        columns = [*asked.columns, *found.columns, steps / _STEPS_PER_UNIT]
+        yield from pa.table(columns, [*asked.column_names, *found.column_names, "score"]).to_batches()
 
 
 def _winners(queries: pa.Table, entries: pa.Table, ranking: Ranking) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -9,26 +9,39 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leafmill.functions.vectors import DIMENSIONS
-from leafmill.search.cells import A_QUESTION, THE_INDEX, CellIndex, first_copies, owned
-from leafmill.search.exact import nearest_entries
-from leafmill.search.matching import Ranking, as_features, best_matches_within, cosine
+from leafmill.learning.kmeans import unit_vectors
+from leafmill.search.approximate import index_for_nearest
+from leafmill.search.cells import A_QUESTION, THE_INDEX, CellIndex, Reach, owned
+from leafmill.search.matching import Ranking, as_features, best_matches_within, ranked
+from leafmill.sources.locations import Location
 
 
 def recall_by_budget(
-    questions: DataFrame, entries: DataFrame, k: int, percents: Sequence[int], dimensions: int = DIMENSIONS
+    questions: DataFrame,
+    entries: DataFrame,
+    k: int,
+    percents: Sequence[int],
+    dimensions: int = DIMENSIONS,
+    store: Location | None = None,
 ) -> DataFrame:
-    """``question_id, budget_percent, found, recall`` of searches that may score only that share of the entries."""
-    entries = entries.select("search_id", "embedding")
-    usable = owned(entries, THE_INDEX, dimensions)
-    total = usable.count()
-    budgets = {percent: max(k, math.ceil(total * percent / 100)) for percent in percents}
+    """``question_id, budget_percent, found, recall`` of searches that may score only that share of the entries.
 
-    index = CellIndex.build(first_copies(usable, k, "search_id"), "search_id", dimensions)
+    A question goes through the entries in one fixed order, nearest cell first. Each pair is scored once, in the stretch
+    between two budgets where it falls. A budget's result is the best of the stretches up to it, and the best of all
+    stretches is the exact result.
+    """
+    total = owned(entries, THE_INDEX, dimensions).count()
+    budgets = {percent: max(k, math.ceil(total * percent / 100)) for percent in [*percents, 100]}
     asked = owned(questions.select("question_id", "embedding"), A_QUESTION, dimensions)
-    exact = nearest_entries(questions, entries, k, dimensions)
+    best = _best_per_stretch(asked, index_for_nearest(entries, k, dimensions, store), k, sorted({*budgets.values()}))
+
+    each_budget = F.explode(F.map_from_arrays(F.lit(list(budgets)), F.lit(list(budgets.values()))))
+    within = best.select("*", each_budget.alias("budget_percent", "budget")).where(F.col("limit") <= F.col("budget"))
+    exact_score = F.when(F.col("budget_percent") == 100, F.col("score"))
     return (
-        _search_on_budgets(asked, index, k, budgets)
-        .join(exact.groupBy("question_id").agg(F.min("score").alias("lowest")), "question_id")
+        ranked(within, ["question_id", "budget_percent"], Ranking(k))
+        .withColumn("lowest", F.min(exact_score).over(Window.partitionBy("question_id")))
+        .where(F.col("budget_percent").isin(*percents))
         .groupBy("question_id", "budget_percent")
         .agg(
             F.sort_array(F.collect_list(F.struct("rank", "search_id")))["search_id"].alias("found"),
@@ -37,26 +50,35 @@ def recall_by_budget(
     )
 
 
-def _search_on_budgets(questions: DataFrame, index: CellIndex, k: int, budgets: dict[int, int]) -> DataFrame:
-    """A question goes through the entries in one fixed order, nearest cell first, until its budget is spent.
-
-    A larger budget therefore sees all that a smaller one saw.
-    """
-    each_budget = F.explode(F.map_from_arrays(F.lit(list(budgets)), F.lit(list(budgets.values()))))
-    routed = index.routed(questions, len(index.cells.centres), k).rows
+def _best_per_stretch(questions: DataFrame, index: CellIndex, k: int, limits: list[int]) -> DataFrame:
+    """Each question's k best among the entries that it sees after one ``limit`` and up to the next."""
+    seen_before = F.sum("size").over(Window.partitionBy("question_id").orderBy("rank")) - F.col("size")
+    stretches = F.explode(F.map_from_arrays(F.lit([0, *limits[:-1]]), F.lit(limits)))
     visits = (
-        routed.select("question_id", "embedding", F.inline("route"))
-        .select("*", each_budget.alias("budget_percent", "budget"))
-        .withColumn("left", F.col("budget") - F.col("seen_before"))
-        .where(F.col("left") > 0)
-        .drop("budget", "seen_before")
+        index.nearest_cells(questions, Reach(len(index.regions.centres), None))
+        .withColumn("seen_before", seen_before)
+        .select("*", stretches.alias("start", "limit"))
+        .withColumn("first", F.greatest(F.col("start") - F.col("seen_before"), F.lit(0)))
+        .withColumn("end", F.least(F.col("limit") - F.col("seen_before"), "size"))
+        .where(F.col("first") < F.col("end"))
+        .join(questions, "question_id")
+        .select("question_id", "limit", "cell", "embedding", "first", "end")
     )
-    place = F.row_number().over(Window.partitionBy("cell").orderBy("search_id"))
-    queued = as_features(index.entries.drop("owner").withColumn("place", place), "embedding", "place")
-    return best_matches_within(as_features(visits, "embedding", "left"), queued, "cell", Ranking(k, _cosine_in_budget))
+    queued = as_features(index.entries.select("search_id", "cell", "embedding", "place"), "embedding", "place")
+    ranking = Ranking(k, _cosine_of_places)
+    return best_matches_within(as_features(visits, "embedding", "first", "end"), queued, "cell", ranking)
+
+
+def _cosine_of_places(queries: pa.StructArray, entries: pa.StructArray) -> Callable[[slice], np.ndarray]:
+    """The scorer that looks only at the entries whose ``place`` lies from a query's ``first`` up to its ``end``."""
+    asked, known = unit_vectors(queries.field("embedding")), unit_vectors(entries.field("embedding"))
+    spans, place = np.column_stack([queries.field("first"), queries.field("end")]), entries.field("place").to_numpy()
 
+    def scores_of(rows: slice) -> np.ndarray:
+        scores = np.full((len(spans[rows]), len(known)), -np.inf)
+        for first, end in np.unique(spans[rows], axis=0):
+            askers, wanted = (spans[rows] == (first, end)).all(axis=1), (first <= place) & (place < end)
+            scores[np.ix_(askers, wanted)] = asked[rows][askers] @ known[wanted].T
+        return scores
 
-def _cosine_in_budget(queries: pa.StructArray, entries: pa.StructArray) -> Callable[[slice], np.ndarray]:
-    scores_of = cosine(queries.field("embedding"), entries.field("embedding"))
-    left, place = queries.field("left").to_numpy(), entries.field("place").to_numpy()
-    return lambda rows: np.where(place <= left[rows, None], scores_of(rows), -np.inf)
+    return scores_of

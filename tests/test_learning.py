@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from leafmill.learning.codes import Codebook
 from leafmill.learning.file_types import FileTypeModel
+from leafmill.learning.partitioning import StoredCells, partition
 from leafmill.learning.word_vectors import WordVectors
 from leafmill.operators.files import describe
 from leafmill.queries import models
+from leafmill.queries.indexing_sql import SYNC_PLAN_SQL
 from leafmill.sources.inputs import read_input
-from tests.brute_force import cosines, grouped, table, unit, usable_vectors
-from tests.comparison import assert_rows, rows_of
-from tests.samples import WORDS, at, crowded_index, entry, pdf_file, png_file, sha256, svg_file, write
+from tests.brute_force import cosines, grouped, kth_best, table, unit, usable_vectors
+from tests.comparison import assert_rows, rows_of, run_sql
+from tests.samples import WORDS, at, change, crowded_index, entry, pdf_file, png_file, sha256, svg_file, write
 
 
 @pytest.fixture(params=["given", "crowded"])
@@ -56,7 +58,8 @@ def test_cells_are_stable_and_tighter_than_their_seeds(spark, index_dir, out):
     sizes = {int(cell): int(size) for cell, size in zip(*np.unique(placed["cell"], return_counts=True))}
     assert set(sizes) <= set(range(64))
     assert_rows(spark.read.parquet((out / "centres").path).select("cell", "entries"), sizes.items())
-    assert {folder.name for folder in Path(out.path).glob("entries/cell=*")} == {f"cell={cell}" for cell in sizes}
+    folders = Path(out.path).glob("entries/commits/*/cell=*")
+    assert {folder.name for folder in folders} == {f"cell={cell}" for cell in sizes}
 
 
 def test_stored_cells_are_searched_without_opening_the_others(spark, inputs, out):
@@ -74,10 +77,54 @@ def test_stored_cells_are_searched_without_opening_the_others(spark, inputs, out
         ranked = sorted((-scores[row["search_id"]], row["search_id"]) for cell in nearest for row in members[cell])
         expected += [(number, rank, key, -score) for rank, (score, key) in enumerate(ranked[:3], start=1)]
     for cell in unvisited:
-        for part in Path(out.path).glob(f"entries/cell={cell}/*.parquet"):
+        for part in Path(out.path).glob(f"entries/commits/*/cell={cell}/*.parquet"):
             part.write_text("spoilt by the test, so that reading it would fail")
 
-    assert_rows(models.search_cells(spark, data_dir, out.path, k=3).drop("path", "text"), expected)
+    assert_rows(models.search_cells(spark, data_dir, out.path, k=3, probes=4).drop("path", "text"), expected)
+
+
+def test_a_search_of_few_cells_finds_most_of_the_nearest(spark, data_dir):
+    entries = usable_vectors(table(data_dir, "index_entries"), "search_id")
+    exact = cosines(usable_vectors(table(data_dir, "standing_questions"), "question_id"), entries)
+    found = rows_of(models.search_cells(spark, data_dir))
+    assert len(found) == 10 * len(exact)
+    assert np.mean([row["score"] >= kth_best(exact[row["question_id"]].values(), 10) for row in found]) >= 0.9
+
+
+def test_cells_that_have_not_settled_are_an_error(spark, data_dir):
+    with pytest.raises(RuntimeError, match="not settled"):
+        partition(read_input(spark, data_dir, "index_entries"), unsettled=0, most_passes=1)
+
+
+def test_a_sync_puts_new_vectors_into_the_nearest_stored_cell_and_a_second_one_does_nothing(spark, data_dir, out):
+    plan = run_sql(SYNC_PLAN_SQL, data_dir)
+    before, after = usable_vectors(table(data_dir, "index_entries"), "search_id"), usable_vectors(plan, "search_id")
+    actions = {row["search_id"]: row["action"] for row in plan}
+    old_cells = {row["search_id"]: row["cell"] for row in rows_of(models.partition_vectors(spark, data_dir, out.path))}
+    centres = {row["cell"]: row["centre"] for row in rows_of(StoredCells(out).centres)}
+
+    moves = rows_of(models.sync_cells(spark, data_dir, out.path))
+    assert sorted(row["search_id"] for row in moves) == sorted({*before, *after})
+    for key, action, old_cell, new_cell, distance in (row.values() for row in moves):
+        assert (action, old_cell, new_cell is None) == (actions[key], old_cells.get(key), key not in after)
+        if key in after:
+            distances = {cell: np.linalg.norm(after[key] - centre) for cell, centre in centres.items()}
+            assert distance == pytest.approx(distances[new_cell], abs=1e-6)
+            assert new_cell == old_cell if action in ("keep", "update") else distance <= min(distances.values()) + 1e-6
+
+    stored, placed = StoredCells(out), [row for row in moves if row["new_cell"] is not None]
+    new_cells = [(row["search_id"], row["new_cell"]) for row in placed]
+    assert_rows(stored.read().entries.select("search_id", "cell"), new_cells)
+    sizes = {cell: len(rows) for cell, rows in grouped(placed, "new_cell").items()}
+    assert_rows(stored.read().centres.select("cell", "entries"), sizes.items())
+    commits = stored.table.commits()
+    assert models.sync_cells(spark, data_dir, out.path).where("action != 'keep' OR old_cell != new_cell").isEmpty()
+    assert stored.table.commits() == commits
+
+
+def test_without_any_centre_new_entries_get_no_cell(spark, inputs):
+    inputs.add(index_changes=[change("new", "/a", "text", "insert", 1)])
+    assert_rows(models.sync_cells(spark, inputs.path), [("new", "insert", None, None, None)])
 
 
 def test_codes_are_short_and_faithful(spark, index_dir, out):
@@ -122,9 +169,19 @@ def test_a_saved_embedding_serves_new_texts(spark, inputs, out):
     assert_rows(questions.select("text", WordVectors.load(out / "word_vectors").embed(F.col("text"))), expected)
 
 
-def test_a_vocabulary_that_is_too_large_loses_its_rarest_words(spark):
-    passages = spark.createDataFrame([(f"all half{number % 2} once{number}",) for number in range(8)], "text string")
-    assert WordVectors.learn(passages, most_words=5).words.to_pylist() == ["all", "half0", "half1"]
+def test_every_word_counts_although_the_model_has_a_fixed_size(spark):
+    passages = spark.range(500).select(F.concat(F.lit("once"), "id").alias("text"))
+    model = WordVectors.learn(passages, slots=11)
+    vectors = [row["vector"] for row in rows_of(passages.select(model.embed(F.col("text")).alias("vector")))]
+    assert len(model.vectors) == 11
+    np.testing.assert_allclose(np.linalg.norm(vectors, axis=1), np.ones(500), atol=1e-6)
+
+
+def test_too_many_file_types_are_refused_and_not_dropped(spark):
+    examples = spark.range(4).select(F.lit(bytes(160)).alias("fingerprint"), F.col("id").cast("string").alias("label"))
+    assert FileTypeModel.learn(examples, most_labels=4).labels == ["0", "1", "2", "3"]
+    with pytest.raises(ValueError, match="more than 3 different labels"):
+        FileTypeModel.learn(examples, most_labels=3)
 
 
 def test_file_types_are_learned_well_enough_for_held_out_files(spark, data_dir, out):

@@ -3,10 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from leafmill.operators.flattening import gold_rows, with_document
 from leafmill.queries import indexing, retrieval, volume
+from leafmill.search import exact
+from leafmill.sources import volumes
 from leafmill.sources.inputs import read_input
+from leafmill.streaming.questions import best_passages
+from tests.comparison import assert_rows
+from tests.samples import write
 
 
 @pytest.fixture
@@ -50,3 +56,29 @@ def test_folder_search_needs_neither_a_product_nor_a_broadcast_of_vectors(spark,
     plan = plan_of(retrieval.scoped_search(spark, data_dir))
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
     assert not re.search(r"BroadcastExchange\nInput .*features", plan)
+
+
+def test_folder_search_carries_no_text_into_its_tiles(spark, data_dir, plan_of, as_if_large, monkeypatch):
+    plans = []
+    monkeypatch.setattr(exact, "materialize", lambda winners: plans.append(plan_of(winners)) or winners.limit(0))
+    retrieval.scoped_search(spark, data_dir)
+    assert "FlatMapGroupsInArrow" in plans[0] and "text" not in re.findall(r"\w+", plans[0])
+    assert "CartesianProduct" not in plans[0] and "NestedLoop" not in plans[0]
+    assert not re.search(r"BroadcastExchange\nInput .*features", plans[0])
+
+
+def test_a_small_batch_of_questions_does_not_shuffle_the_index(spark, data_dir, plan_of):
+    questions, entries = (read_input(spark, data_dir, name) for name in ("question_log", "index_entries"))
+    plan = plan_of(best_passages(questions, entries))
+    assert all("score" in columns for columns in shuffled_columns(plan) if "search_id" in columns)
+    assert "FlatMapGroupsInArrow" not in plan and plan.count("index_entries.parquet") == 1
+
+
+def test_a_small_batch_hashes_only_its_own_files(spark, inputs, monkeypatch):
+    def hash_only_the_batch(content):
+        return F.when(content == b"new", F.lit("hashed")).otherwise(F.raise_error("hashed needlessly"))
+
+    monkeypatch.setattr(volumes, "content_hash", hash_only_the_batch)
+    inputs.add(volume_files=[write("asked", b"old"), write("asked", b"new", 1), write("other", b"other", 1)])
+    loaded = volumes.PresentVolume(spark, inputs.path).load(spark.sql("SELECT 'asked' AS path"), F.isnotnull)
+    assert_rows(loaded, [("asked", b"new", "hashed", None)])

@@ -3,10 +3,15 @@
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from leafmill.inference.batches import BatchModel
 from leafmill.queries import retrieval
+from leafmill.search import approximate, matching
+from leafmill.search.cells import CellIndex
+from leafmill.search.postings import FolderKeywordSearch
 from tests import brute_force
 from tests.brute_force import cosines, grouped, kth_best, table, usable_vectors
 from tests.comparison import assert_rows, rows_of
@@ -96,6 +101,43 @@ def test_a_document_that_fills_the_index_still_gets_all_its_few_candidates(spark
     assert_rows(counts, [(row[0], 3 if row[4] == "big" else 5) for row in entries])
 
 
+def test_a_second_search_learns_nothing_unless_the_entries_have_changed(spark, inputs, out, monkeypatch):
+    data_dir = inputs.add(**crowded_index(9, size=400))
+    first = rows_of(retrieval.similarity_ann(spark, data_dir, out=out.path))
+    monkeypatch.delattr(CellIndex, "build")
+    monkeypatch.delattr(approximate, "_reach_for_recall")
+    assert_rows(retrieval.similarity_ann(spark, data_dir, out=out.path), first)
+    with pytest.raises(AttributeError, match="build"):
+        retrieval.similarity_ann(spark, inputs.add(index_entries=[entry("new", "new", "/a", axis(0))]), out=out.path)
+
+
+def test_a_crowded_region_is_split_and_keeps_every_entry(spark, out, as_if_large):
+    vector = F.array(F.lit(1.0), F.greatest(F.col("id") - 1_800, F.lit(0))).cast("array<float>")
+    entries = spark.range(2_000).select("id", F.col("id").alias("owner"), vector.alias("embedding"))
+    index = CellIndex.build(entries, "id", 2, out)
+    sizes = [row["size"] for row in rows_of(index.cells.rows)]
+    assert sum(sizes) == index.entries.select("id").distinct().count() == 2_000 and max(sizes) < 600
+
+
+def test_the_pairs_of_a_dense_block_leave_it_in_slices():
+    alike = [[1.0, 0.0]] * 2_000
+    queries, entries = (pa.table({name: range(2_000), matching.FEATURES: alike}) for name in ("asking_id", "search_id"))
+    sizes = [batch.num_rows for batch in matching._match_block(queries, entries, matching.Ranking(None, min_score=0.9))]
+    assert sum(sizes) == 2_000**2 and max(sizes) < 600_000
+
+
+def test_the_pairs_scored_for_answers_grow_with_the_questions_and_not_with_the_passages(spark):
+    def scored_pairs(size: int) -> int:
+        number = F.col("id")
+        text = F.concat(F.lit("the report on the topic"), number % (size // 5), F.repeat(F.lit(" of"), number % 7))
+        texts = spark.range(size).withColumns({"text": text, "path": F.concat(F.lit("/"), number), "folder": F.lit("")})
+        entries = texts.select(number.alias("search_id"), "path", "text")
+        questions = texts.where(number < size // 5).select(number.alias("question_id"), "folder", "text")
+        return FolderKeywordSearch(questions, entries, 3).candidates().count()
+
+    assert scored_pairs(200) <= 200 and scored_pairs(4_000) <= 4_000
+
+
 def test_hits_are_widened_by_their_neighbours_on_the_page(spark, inputs):
     def item(key: str, number: int | None, page: int | None, path: str = "/a", kind: str = "insert") -> tuple:
         return "hash", path, number, "text", page, None, key, key.upper(), kind, 1, at()
