@@ -3,18 +3,19 @@
 If no piece of a model runs from a visible character on into a white-space marker, the ids of a text are the ids of its
 marked words, one after the other. So each distinct word of the whole corpus is segmented once, in three steps:
 
-1. Each block of texts numbers its distinct words, and notes which number stands at each position.
+1. Each block of texts numbers its distinct words, and notes in the shared folder which number stands at each position.
 2. The blocks' words are shuffled by hash. Each task segments those that it has not seen, and answers with their ids.
 3. The answers are shuffled back to their block, where the ids are joined to the positions.
 
-A block asks once for a word however often it holds it, so no word is hot. Words, positions and ids travel as compressed
-columns; a row for each would take several times the size of the corpus.
+A block asks once for a word however often it holds it, so no word is hot, and the texts are never shuffled. Words and
+ids travel as compressed columns; a row for each position would take several times the size of the corpus.
 """
 
 import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import partial
 from itertools import chain, groupby, pairwise
 from operator import itemgetter
 from pathlib import Path
@@ -29,6 +30,8 @@ from sentencepiece import SentencePieceProcessor
 from leafmill.llm.arrays import SLICE_BYTES, Numbering, Ragged, cut_texts, ids_type, small_batches
 from leafmill.llm.columns import ids_and_texts
 from leafmill.llm.packing import pack, pack_numbers, unpack, unpack_numbers
+from leafmill.sources.folders import open_file, publishing
+from leafmill.sources.locations import scratch_folder
 from leafmill.sources.staging import materialize_observing
 
 MARKER = "▁"
@@ -37,17 +40,10 @@ MARKER = "▁"
 # Words that were cut from normalised text are then segmented as they stand.
 _NO_NORMALIZATION = b"\x1a\x06" + b"\x12\x00" + b"\x18\x00" + b"\x20\x00"
 
-_NUMBERED = pa.schema(
-    {
-        "block": pa.string(),
-        "doc_ids": pa.list_(pa.int64()),
-        "known": pa.int64(),
-        "positions": pa.binary(),
-        "words": pa.binary(),
-        "n_words": pa.int64(),
-    }
-)
-_NUMBERED_DDL = "block string, doc_ids array<bigint>, known bigint, positions binary, words binary, n_words bigint"
+_BLOCKS = "block string, words binary, n bigint"
+_REQUESTS = "bucket int, block string, numbers binary, words binary"
+_ANSWERS = "block string, numbers binary, ids binary"
+_POSITIONS = pa.schema({"doc_ids": pa.list_(pa.int64()), "numbers": pa.binary()})
 
 
 def encode_pieces(
@@ -77,29 +73,22 @@ def encode_pieces(
     if min(opening + closing, default=0) < 0:
         raise ValueError("The model has no begin or no end id.")
 
-    numbered, observed = materialize_observing(
-        ids_and_texts(docs).mapInArrow(lambda batches: _number_words(batches, model, words_per_block), _NUMBERED_DDL),
-        asked=F.sum("n_words"),
-    )
+    root = scratch_folder(spark).qualified()
+    number_words = partial(_number_words, model=model, root=root, limit=words_per_block)
+    blocks, observed = materialize_observing(ids_and_texts(docs).mapInArrow(number_words, _BLOCKS), asked=F.sum("n"))
     buckets = max(spark.sparkContext.defaultParallelism, (observed["asked"] or 0) // words_per_block)
-    answers = (
-        numbered.select("block", "words")
-        .where(F.col("words").isNotNull())
-        .mapInArrow(lambda batches: _ask(batches, buckets), "bucket int, block string, numbers binary, words binary")
-        .repartitionById(buckets, "bucket")
-        .mapInArrow(lambda batches: _answer(batches, model), "block string, numbers binary, ids binary")
-    )
-    positions = numbered.select("block", "doc_ids", "known", "positions").where(F.col("positions").isNotNull())
-    met = answers.unionByName(positions, allowMissingColumns=True).repartition("block")
+    requests = blocks.mapInArrow(partial(_ask, buckets=buckets), _REQUESTS)
+    answers = requests.repartitionById(buckets, "bucket").mapInArrow(partial(_answer, model=model), _ANSWERS)
 
     def join_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = SentencePieceProcessor(model_proto=model.value)
-        for doc_ids, ids in _join_by_position(batches, opening, closing):
+        for doc_ids, bare in _join_by_position(batches, root):
+            ids = bare.enclosed(opening, closing)
             columns = {"doc_id": doc_ids, "n_tokens": ids.lengths, "ids": ids.to_ids(packed)}
             yield pa.record_batch(columns | ({"decoded": _decoded(decoder, ids)} if with_decoded else {}))
 
     schema = f"doc_id bigint, n_tokens bigint, ids {ids_type(packed)}" + ", decoded string" * with_decoded
-    return met.sortWithinPartitions("block", F.col("ids").isNull()).mapInArrow(join_ids, schema)
+    return answers.repartition("block").sortWithinPartitions("block").mapInArrow(join_ids, schema)
 
 
 def decode_pieces(spark: SparkSession, ids: Column, model_file: str | Path) -> Column:
@@ -123,42 +112,44 @@ def require_separate_words(pieces: list[str]) -> None:
             raise ValueError(f"The piece {piece!r} spans two words, so words can't be segmented one by one.")
 
 
-def _number_words(batches: Iterator[pa.RecordBatch], model: Broadcast, limit: int) -> Iterator[pa.RecordBatch]:
-    """For each block, rows with the ``positions`` of some documents, and then one row with its ``words``."""
+def _number_words(
+    batches: Iterator[pa.RecordBatch], model: Broadcast, root: str, limit: int
+) -> Iterator[pa.RecordBatch]:
+    """Write the positions of each block to a file of its name, and yield a row with its distinct words."""
     processor = SentencePieceProcessor(model_proto=model.value)
     slices = small_batches(batches, "text", 2 * SLICE_BYTES)
     for first in slices:
         block, seen = uuid.uuid4().hex, Numbering()
-        for batch in chain([first], slices):
-            marked = [processor.normalize(text).replace(MARKER, " ") for text in batch["text"].to_pylist()]
-            content = Ragged.of_bytes(pa.array(marked, pa.large_string()))
-            is_marker = content.values == ord(" ")
-            words, per_text = cut_texts(content, is_marker & ~np.roll(is_marker, 1))
-            known = len(seen)
-            positions = pack(Ragged(_abbreviated(seen.number(words), known), per_text), level=1)
-            yield _numbered_row(block=block, doc_ids=batch["doc_id"].to_pylist(), known=known, positions=positions)
-            if len(seen) >= limit or seen.chunks.nbytes >= 32 * limit:
-                break
-        yield _numbered_row(block=block, words=pack(Ragged.of_bytes(seen.chunks)), n_words=len(seen))
+        with publishing(f"{root}/{block}") as file, pa.ipc.new_stream(file, _POSITIONS) as positions:
+            for batch in chain([first], slices):
+                (words, per_text), known = _marked_words(processor, batch["text"]), len(seen)
+                numbers = pack(Ragged(_abbreviated(seen.number(words), known), per_text), level=1)
+                positions.write(pa.record_batch([[batch["doc_id"].to_pylist()], [numbers]], _POSITIONS))
+                if len(seen) >= limit or seen.chunks.nbytes >= 32 * limit:
+                    break
+        yield pa.record_batch({"block": [block], "words": [pack(Ragged.of_bytes(seen.chunks))], "n": [len(seen)]})
 
 
-def _numbered_row(**values: object) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pylist([values], _NUMBERED)
+def _marked_words(processor: SentencePieceProcessor, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The normalised texts, cut before each run of markers. A space stands for the marker, as it is shorter."""
+    marked = [processor.normalize(text).replace(MARKER, " ") for text in texts.to_pylist()]
+    content = Ragged.of_bytes(pa.array(marked, pa.large_string()))
+    is_marker = content.values == ord(" ")
+    return cut_texts(content, is_marker & ~np.roll(is_marker, 1))
 
 
 def _ask(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    """Deal each block's words out by their hash, together with their numbers in the block."""
+    """Deal each block's words out by their hash, with their numbers. A block without words asks once, for none."""
     for row in _rows(batches):
         words = unpack(row["words"], np.uint8)
         hashes = np.fromiter(map(zlib.crc32, words.to_binary().to_pylist()), np.uint32) % buckets
-        order = np.argsort(hashes, kind="stable").astype(np.uint32)
-        used, firsts = np.unique(hashes[order], return_index=True)
-        shares = np.split(order, firsts)[1:]
+        order = np.argsort(hashes, kind="stable")
+        shares = np.split(order, np.flatnonzero(np.diff(hashes[order])) + 1)
         requests = {
-            "bucket": used.astype(np.int32),
-            "block": pa.array([row["block"]] * len(used), pa.string()),
-            "numbers": pa.array([pack_numbers(np.diff(share, prepend=0)) for share in shares], pa.binary()),
-            "words": pa.array([pack(words.take(share)) for share in shares], pa.binary()),
+            "bucket": pa.array([hashes[share].max(initial=0) for share in shares], pa.int32()),
+            "block": [row["block"]] * len(shares),
+            "numbers": [pack_numbers(np.diff(share, prepend=0)) for share in shares],
+            "words": [pack(words.take(share)) for share in shares],
         }
         yield pa.record_batch(requests)
 
@@ -171,27 +162,23 @@ def _answer(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[pa.
         asked = [unpack(words, np.uint8).to_binary() for words in batch["words"].to_pylist()]
         known = len(seen)
         numbers = seen.number(pa.concat_arrays(asked))
-        table = Ragged.concat([table, Ragged.of_lists(processor.encode(seen.chunks[known:].to_pylist(), num_threads=1))])
+        segmented = processor.encode(seen.chunks[known:].to_pylist(), num_threads=1)
+        table = Ragged.concat([table, Ragged.of_lists(segmented)])
         per_request = np.split(numbers, np.cumsum([len(words) for words in asked]))[:-1]
         ids = pa.array([pack(table.take(some)) for some in per_request], pa.binary())
         yield batch.select(["block", "numbers"]).append_column("ids", ids)
 
 
-def _join_by_position(
-    batches: Iterator[pa.RecordBatch], opening: list[int], closing: list[int]
-) -> Iterator[tuple[pa.Array, Ragged]]:
-    """Document ids with their token ids, from rows that are sorted by block, each block's answers first."""
-    for _, rows in groupby(_rows(batches), itemgetter("block")):
-        numbers, answers, table = [np.empty(0, np.int64)], [Ragged.of_lists([])], None
-        for row in rows:
-            if row["ids"] is not None:
-                numbers.append(np.cumsum(unpack_numbers(row["numbers"]), dtype=np.int64))
-                answers.append(unpack(row["ids"]))
-                continue
-            table = table or Ragged.concat(answers).take(np.argsort(np.concatenate(numbers)))
-            positions = unpack(row["positions"])
-            ids = table.take(_spelled_out(positions.values, row["known"])).regroup(positions.offsets)
-            yield pa.array(row["doc_ids"], pa.int64()), ids.enclosed(opening, closing)
+def _join_by_position(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[tuple[pa.Array, Ragged]]:
+    """Document ids with their token ids, from answers that are sorted by block."""
+    for block, rows in groupby(_rows(batches), itemgetter("block")):
+        numbers, ids = zip(*((np.cumsum(unpack_numbers(row["numbers"])), unpack(row["ids"])) for row in rows))
+        table, known = Ragged.concat(ids).take(np.argsort(np.concatenate(numbers))), 0
+        with open_file(f"{root}/{block}") as file:
+            for some in pa.ipc.open_stream(file):
+                abbreviated, per_text = unpack(some["numbers"][0].as_py())
+                yield some["doc_ids"].flatten(), table.take(_spelled_out(abbreviated, known)).regroup(per_text)
+                known += np.count_nonzero(abbreviated == 0)
 
 
 def _decoded(processor: SentencePieceProcessor, ids: Ragged) -> pa.Array:
