@@ -22,9 +22,9 @@ _HTML_TYPES = ("", "text/html", "application/xhtml+xml")
 def derive_records(records: DataFrame) -> DataFrame:
     """``headers, block`` of the derivatives of the ``response`` records among these; other records give nothing.
 
-    The metadata record's block is JSON with all ``source_headers``, whether the stated digests hold, the HTTP status and
-    fields, and a page's title, meta elements and links. Its ``WARC-Concurrent-To`` names the conversion record. That one
-    exists for every HTML or plain-text payload, however long, and even if it shows no text.
+    The metadata record's block is JSON with all ``source_headers``, whether the stated digests hold, the HTTP status
+    and fields, and a page's title, meta elements and links. Its ``WARC-Concurrent-To`` names the conversion record.
+    That one exists for every HTML or plain-text payload, however long, and even if it shows no text.
 
     A response with a null, empty or unreadable block gets only a metadata record, which states the ``problem``. Missing
     digests are computed, a missing identifier is made from the record's content, and other missing fields stay missing.
@@ -44,12 +44,13 @@ def build_derivatives(archive: Location, target: Location) -> DataFrame:
     Metadata records go to ``*.wat.gz`` files and conversion records to ``*.wet.gz`` files. Damage in a source file ends
     that file, and is noted in a metadata record whose target is the file.
     """
-    records = warc.read_warc(archive)
+    derived = derive_records(_damage_as_responses(warc.read_warc(archive)))
     is_metadata = F.col("headers")["WARC-Type"] == "metadata"
-    return warc.write_warc(derive_records(_damage_as_responses(records)), target, F.when(is_metadata, "wat").otherwise("wet"))
+    return warc.write_warc(derived, target, F.when(is_metadata, "wat").otherwise("wet"))
 
 
 def _damage_as_responses(records: DataFrame) -> DataFrame:
+    """What could not be read of a file counts as one truncated response, so that the loss is on record."""
     fields = {"WARC-Type": F.lit("response"), "WARC-Target-URI": F.col("file"), "WARC-Truncated": F.col("problem")}
     stand_in = F.map_from_arrays(F.lit(list(fields)), F.array(*fields.values()))
     return records.withColumn("headers", F.coalesce("headers", stand_in))

@@ -71,7 +71,7 @@ class PassageIndex:
         return hashes >> (32 - self._slot_bits)
 
     def _filter(self, texts: Ragged, start: int, end: int) -> Iterator[np.ndarray]:
-        """Rows of text, passage and lowest diagonal for the bands with enough hits, for matches that begin in a range."""
+        """Text, passage and lowest diagonal of the bands with enough hits, for matches that begin in a range."""
         reach = self._longest + self._bin
         if end - start <= _WINDOW_CHARS:
             slots = self._slots(texts.values[start : end + reach])

@@ -26,10 +26,10 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     return licenses.scan_licenses(read_corpus(spark, data_dir, "documents"))
 
 
-def stored_token_ids(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stored_token_ids(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write all documents as Huffman-coded token files, and tell where each one lies as read back from them."""
-    folder = output_folder(spark, out_dir, "tokens")
-    token_files.write_token_files(read_corpus(spark, data_dir, "documents"), folder, tokenizer_file(BYTE_BPE_FILE), END_ID)
+    docs, folder = read_corpus(spark, data_dir, "documents"), output_folder(spark, out, "tokens")
+    token_files.write_token_files(docs, folder, tokenizer_file(BYTE_BPE_FILE), END_ID)
     stored = token_files.read_token_files(folder, packed=True)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

@@ -50,7 +50,7 @@ def assign_shards(
     Ties on the curve go by ``key``, nulls first. Repeated rows each get a slot. With fewer rows than shards some shards
     are empty, and an empty table gives no rows. Columns named like the three new ones are replaced.
     """
-    rows = materialize(_without_added(rows))
+    rows = materialize(rows.drop(*_ADDED))
     return _cut_runs(rows, fit_curve(rows, dimensions, bits), shards, key, weight)
 
 
@@ -69,7 +69,7 @@ def write_shards(
     The cuts are those of :func:`assign_shards`, except that rows equal in key and curve index stay together. They are
     found from the metadata alone, so the other columns are shuffled only once.
     """
-    rows = _without_added(rows)
+    rows = rows.drop(*_ADDED)
     metadata = materialize(rows.select(*map(named, dict.fromkeys([key, *dimensions, weight or key]))))
     curve = fit_curve(metadata, dimensions, bits)
     place = F.struct("curve_index", named(key).alias("key"))
@@ -96,18 +96,12 @@ def shard_bounds(assigned: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     return assigned.groupBy("shard").agg(F.count("*").alias("n_rows"), *bounds)
 
 
-def _without_added(rows: DataFrame) -> DataFrame:
-    return rows.drop(*_ADDED)
-
-
 def _cut_runs(rows: DataFrame, curve: Column, shards: int, key: str, weight: str | None) -> DataFrame:
     if shards < 1:
         raise ValueError("There must be at least one shard.")
     load = F.greatest(named(weight).cast("bigint"), F.lit(1)) if weight else F.lit(1)
-    indexed, observed = materialize_observing(
-        rows.select(F.struct("*").alias("given"), curve.alias("curve_index"), named(key).alias("key"), load.alias("load")),
-        total=F.sum("load"),
-    )
+    indexed = rows.select(F.struct("*"), curve, named(key), load).toDF("given", "curve_index", "key", "load")
+    indexed, observed = materialize_observing(indexed, total=F.sum("load"))
     ranked = overall_sums_before(indexed, ["curve_index", "key", "load"], rank=F.lit(1), before=F.col("load"))
     cut = ranked.withColumn("shard", _share(F.col("before"), observed["total"], shards))
     firsts = cut.groupBy("shard").agg(F.min("rank").alias("first_rank"))

@@ -157,7 +157,7 @@ def _training_sample(
     examples = texts.join(F.broadcast(chosen), "doc_id").where(F.octet_length("text") <= settings.max_example_bytes)
     examples = materialize(examples.groupBy("text").agg(*any_positive).withColumn("draw", F.xxhash64("text")))
 
-    sizes = sorted(examples.select("draw", F.octet_length("text")).collect())
+    sizes = examples.select("draw", F.octet_length("text")).orderBy("draw").take(settings.max_examples)
     totals = accumulate(size for _, size in sizes)
     last = max((draw for (draw, _), total in zip(sizes, totals) if total <= settings.max_sample_bytes), default=None)
     return examples.where(F.col("draw") <= F.lit(last)).toArrow().sort_by("draw")
@@ -190,7 +190,8 @@ def _telling_features(
     """The features whose presence differs most between two sets of rows, and the log ratios of their rates."""
     counts = [np.bincount(words.columns[rows[words.rows]], minlength=words.shape[1]) for rows in (positives, negatives)]
     seen = np.flatnonzero(counts[0] + counts[1] > 2)
-    (with_positive, with_negative), sizes = (count[seen] for count in counts), (positives.sum() + 1, negatives.sum() + 1)
+    with_positive, with_negative = (count[seen] for count in counts)
+    sizes = positives.sum() + 1, negatives.sum() + 1
     rates = (with_positive + sizes[0] / sum(sizes)) / sizes[0], (with_negative + sizes[1] / sum(sizes)) / sizes[1]
     pooled = (with_positive + with_negative + 1) / sum(sizes)
     chi_square = (rates[0] - rates[1]) ** 2 / (pooled * (1 - pooled) * (1 / sizes[0] + 1 / sizes[1]))

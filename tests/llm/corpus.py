@@ -44,7 +44,7 @@ ODD_TEXTS = [
     "  Two  Words ",
     "trailing space ",
     "it's John's, isn't it? 3.14, 1,000!\n\n\n  indented\r\nline\t\ttabs",
-    "ÀÉÎ İstanbul ẞ ﬁ ① é 日本語のテキスト。 😀🎉   no break em \u0085 next \x00 nul �",
+    "ÀÉÎ İstanbul ẞ ﬁ ① e\u0301 日本語のテキスト。 😀🎉 \u00a0 no\u00a0break\u2003em \u0085 next \x00 nul �",
     "▁marker▁▁inside ▁ <s> </s> <unk> <0x0A> <|endoftext|> a<|endoftext|>.b",
     " " * 70 + "x" * 3000 + " " * 33,
 ]

@@ -13,7 +13,7 @@ TURNS = "conv_id bigint, turn bigint, role string, text string"
 def test_snapshots_and_copies_collapse_as_by_brute_force(spark, as_if_large):
     draw = random.Random(0)
     chats = [tuple((draw.choice("ua"), draw.choice("xxxy")) for _ in range(draw.randint(1, 7))) for _ in range(150)]
-    rows = [(conv_id, turn * (1 + conv_id % 2), *said) for conv_id, chat in enumerate(chats) for turn, said in enumerate(chat)]
+    rows = [(key, turn * (1 + key % 2), *said) for key, chat in enumerate(chats) for turn, said in enumerate(chat)]
     maximal = {chat for chat in chats if not any(other != chat == other[: len(chat)] for other in chats)}
     expected = sorted_rows((chats.index(chat), chats.count(chat)) for chat in maximal)
     assert sorted_rows(maximal_conversations(table(spark, rows, TURNS), turns_per_part=3)) == expected

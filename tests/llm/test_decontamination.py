@@ -46,10 +46,11 @@ def test_the_filter_loses_no_match_and_alignment_is_exact(monkeypatch, q, error_
         before, after = (draw.choices(range(4), k=draw.choice([0, 0, 7, 60])) for _ in range(2))
         texts.append(before + edited(draw, passages[number], budgets[number] + draw.randint(0, 3)) + after)
 
-    found = {}
-    for text, passage, edits, _ in zip(*qgrams.PassageIndex(Ragged.of_lists(passages), budgets, q).search(Ragged.of_lists(texts))):
+    index, found = qgrams.PassageIndex(Ragged.of_lists(passages), budgets, q), {}
+    for text, passage, edits, _ in zip(*index.search(Ragged.of_lists(texts))):
         found[text, passage] = min(edits, found.get((text, passage), edits))
-    distances = {(at, number): closest_stretch(passage, text) for at, text in enumerate(texts) for number, passage in enumerate(passages)}
+    pairs = np.ndindex(len(texts), len(passages))
+    distances = {(text, passage): closest_stretch(passages[passage], texts[text]) for text, passage in pairs}
     assert found == {pair: edits for pair, edits in distances.items() if edits <= budgets[pair[1]]}
     assert len(found) > 15
 

@@ -22,13 +22,14 @@ def library() -> SentencePieceProcessor:
 @pytest.mark.parametrize("words_per_block", [700, 600_000])
 def test_ids_and_decoded_texts_equal_those_of_the_library(spark, library, as_if_large, words_per_block):
     draw = random.Random(0)
-    pieces = [*"ab Z9.\n\t\r▁é日😀 ", "  ", " " * 15, "the"]
+    pieces = [*"ab Z9.\n\t\r▁é日😀\u00a0", "  ", " " * 15, "the"]
     texts = [*ODD_TEXTS, prose(0, 20_000), *("".join(draw.choices(pieces, k=draw.randrange(20))) for _ in range(1500))]
     rows = [*enumerate(texts), (4, "one"), (None, "no id")]
     docs = documents(spark, rows, "ids", "block", "words")
     found = encode_pieces(docs, tokenizer_file(PIECE_MODEL_FILE), with_decoded=True, words_per_block=words_per_block)
     ids = [library.encode(text or "", add_bos=True, add_eos=True) for _, text in rows]
-    assert sorted_rows(found) == sorted_rows((row[0], len(some), some, library.decode(some)) for row, some in zip(rows, ids))
+    expected = [(doc_id, len(some), some, library.decode(some)) for (doc_id, _), some in zip(rows, ids)]
+    assert sorted_rows(found) == sorted_rows(expected)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
@@ -40,7 +41,8 @@ def test_tables_without_words_are_encoded(spark, rows):
 def test_stored_ids_decode_to_their_text(spark, library):
     rows = [(library.encode(" Grüße,  世界\n", add_bos=True),), (None,), ([],), ([None, *library.encode("hi")],)]
     text = decode_pieces(spark, F.col("ids"), tokenizer_file(PIECE_MODEL_FILE))
-    assert sorted(row[0] for row in table(spark, rows, "ids array<int>").select(text).collect()) == ["", "", " Grüße,  世界\n", "hi"]
+    decoded = table(spark, rows, "ids array<int>").select(text).collect()
+    assert sorted(row[0] for row in decoded) == ["", "", " Grüße,  世界\n", "hi"]
 
 
 def test_a_model_whose_pieces_span_words_is_refused():

@@ -27,8 +27,8 @@ def test_base_measures_equal_brute_force_on_odd_rows(spark):
     draw, twice = random.Random(0), " ".join(made_up_words(1, 9))
     at_the_limit = f"{twice} {' '.join(f'w{number}' for number in range(42))} {twice}"
     few_words = ["".join(draw.choices(["a ", "b ", "a\n", "#\n"], [9, 4, 1, 1], k=size)) for size in range(5, 90, 4)]
-    texts = [*ODD_TEXTS, "a " * 8, "a " * 9, at_the_limit, "x\nx\n \n \nx\r", prose(2, 60_000), "la " * 50_000, *few_words]
-    rows = [*enumerate(texts), (4, "one"), (None, prose(3, 30))]
+    texts = [*ODD_TEXTS, "a " * 8, "a " * 9, at_the_limit, "x\nx\n \n \nx\r", prose(2, 60_000), "la " * 50_000]
+    rows = [*enumerate(texts + few_words), (4, "one"), (None, prose(3, 30))]
     assessed = assess_quality(documents(spark, rows, "kept", "n_words", "given"))
     assert sorted_rows(assessed.select(BASE_COLUMNS)) == sorted_rows(base_measures(*row) for row in rows)
     assert base_measures(0, at_the_limit)[-2:] == (18, False)
@@ -59,9 +59,11 @@ def test_each_line_fails_by_its_first_rule(spark):
 def test_lines_are_removed_first_and_documents_that_lose_too_much_go(spark):
     body, menu = prose(4, 63), "Home | News | Sport"
     exact = "".join(f"w{number:02} " for number in range(34)) + "ok.\n" + "x" * 60
-    texts = [body, f"{menu}\n{body}\n\nClick here.", f"{body}\n" + " | ".join(made_up_words(5, 40)), exact, exact + "x", None]
+    mostly_menu = f"{body}\n" + " | ".join(made_up_words(5, 40))
+    texts = [body, f"{menu}\n{body}\n\nClick here.", mostly_menu, exact, exact + "x", None]
     rows = [(doc_id, text, len(text or ""), None) for doc_id, text in [*enumerate(texts), (0, body), (None, body)]]
-    docs = table(spark, rows, "doc_id bigint, text string, n_chars bigint, `clean.text` string").withColumn("kept", F.lit(0))
+    docs = table(spark, rows, "doc_id bigint, text string, n_chars bigint, `clean.text` string")
+    docs = docs.withColumn("kept", F.lit(0))
 
     kept = keep_quality(docs)
     assert kept.dtypes == docs.dtypes

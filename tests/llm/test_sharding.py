@@ -17,7 +17,8 @@ def assert_runs_of_the_curve(rows: list) -> None:
     ordered = sorted(rows, key=lambda row: (row.shard, row.slot))
     places = [(row.curve_index, -1 if row.doc_id is None else row.doc_id) for row in ordered]
     assert places == sorted(places)
-    assert [row.slot for row in ordered] == [slot for size in Counter(row.shard for row in ordered).values() for slot in range(size)]
+    sizes = Counter(row.shard for row in ordered).values()
+    assert [row.slot for row in ordered] == [slot for size in sizes for slot in range(size)]
 
 
 @pytest.mark.parametrize(("dimensions", "bits"), [(1, 3), (2, 4), (3, 3), (4, 2)])
@@ -35,7 +36,7 @@ def test_odd_rows_and_a_hot_value_are_cut_into_equal_runs(spark):
     given = table(spark, rows, "doc_id bigint, `the.source` string, value double")
     clashing = given.withColumns({name: F.lit(name) for name in ("rank", "given", "shard")})
     assigned = assign_shards(clashing, ["the.source", "value"], 9, bits=3).collect()
-    assert [repr(row) for row in sorted_rows(row[:5] for row in assigned)] == sorted(repr((*row, "rank", "given")) for row in rows)
+    assert sorted(repr(row[:5]) for row in assigned) == sorted(repr((*row, "rank", "given")) for row in rows)
     assert sorted(Counter(row.shard for row in assigned).values()) == [10] * 5 + [11] * 4
     assert_runs_of_the_curve(assigned)
 
@@ -68,7 +69,8 @@ def test_there_may_be_fewer_rows_than_shards(spark, size):
 def test_all_documents_get_a_place(spark, data_dir):
     placed = hilbert_shards(spark, data_dir).collect()
     contents = {row.doc_id: (row.text or "").encode() for row in read_corpus(spark, data_dir, "documents").collect()}
-    assert sorted(row[:3] for row in placed) == sorted((key, len(text) + 8, zlib.crc32(text)) for key, text in contents.items())
+    expected = [(doc_id, len(text) + 8, zlib.crc32(text)) for doc_id, text in contents.items()]
+    assert sorted(row[:3] for row in placed) == sorted(expected)
     sizes = Counter(row.shard for row in placed)
     assert sorted(sizes) == list(range(24)) and max(sizes.values()) - min(sizes.values()) <= 1
     assert_runs_of_the_curve(placed)

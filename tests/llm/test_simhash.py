@@ -31,7 +31,7 @@ def groups(nodes: set[int], edges: list[tuple[int, int]]) -> dict[int, frozenset
 
 
 def links(prints: set[int], distance: int) -> list[tuple[int, int]]:
-    return [(left, right) for left, right in combinations(prints, 2) if ((left ^ right) % 2**64).bit_count() <= distance]
+    return [pair for pair in combinations(prints, 2) if ((pair[0] ^ pair[1]) % 2**64).bit_count() <= distance]
 
 
 def test_the_decoder_lists_exactly_the_codewords_at_each_distance():

@@ -62,7 +62,7 @@ def test_any_block_decodes_from_its_checkpoint_alone(counts):
 @pytest.mark.parametrize("name", [BYTE_BPE_FILE, "word_bpe_49k.json"])
 def test_remembering_chunks_changes_no_id(name):
     draw = random.Random(0)
-    pieces = [*"ab Z09.,;:!?'\n\t\r-é×日😀 \u0085 　\x1c", "  ", "'s", "'ll", "<|endoftext|>"]
+    pieces = [*"ab Z09.,;:!?'\n\t\r-é×日😀\u00a0\u0085\u2003\u3000\x1c", "  ", "'s", "'ll", "<|endoftext|>"]
     texts = [*ODD_TEXTS, *("".join(draw.choices(pieces, k=draw.randrange(25))) for _ in range(4000))]
     encode = text_encoder(tokenizer_file(name).read_text(encoding="utf-8"))
     for some in (texts[:2], texts[:2000], texts):

@@ -30,7 +30,8 @@ EXAMPLES = [example(doc_id) for doc_id in range(800)]
 @pytest.fixture(scope="module")
 def chain(spark) -> ClassifierChain:
     labels = [(doc_id, *flags) for doc_id, _, *flags in EXAMPLES[:500]]
-    labels += [labels[0], (500, None, None, None), (501, EXAMPLES[501][2], None, None), (None, 1, 1, 1), (9999, 1, 1, 1)]
+    labels += [labels[0], (500, None, None, None), (501, EXAMPLES[501][2], None, None)]
+    labels += [(None, 1, 1, 1), (9999, 1, 1, 1)]
     docs = documents(spark, [*(row[:2] for row in EXAMPLES), (None, None)], "draw", "label_0", "toxic")
     return fit_chain(docs, table(spark, labels, LABELS), CATEGORIES)
 
@@ -68,10 +69,12 @@ def test_later_links_learn_from_probabilities_of_rows_that_earlier_links_never_s
 
 
 def test_the_training_sample_keeps_its_bounds(spark):
-    docs, labels = documents(spark, (row[:2] for row in EXAMPLES)), table(spark, ((row[0], *row[2:]) for row in EXAMPLES), LABELS)
+    docs = documents(spark, (row[:2] for row in EXAMPLES))
+    labels = table(spark, ((row[0], *row[2:]) for row in EXAMPLES), LABELS)
     assert len(toxicity._training_sample(docs, labels, CATEGORIES, TrainingSettings(max_examples=50))) == 50
     bounded = TrainingSettings(max_example_bytes=600, max_sample_bytes=9000)
-    sizes = [len(text.encode()) for text in toxicity._training_sample(docs, labels, CATEGORIES, bounded)["text"].to_pylist()]
+    sample = toxicity._training_sample(docs, labels, CATEGORIES, bounded)
+    sizes = [len(text.encode()) for text in sample["text"].to_pylist()]
     assert max(sizes) <= 600 and 8400 < sum(sizes) <= 9000
 
 

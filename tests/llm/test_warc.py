@@ -55,7 +55,7 @@ def test_unclosed_markup_takes_linear_time(unclosed):
     ("payload", "fields"),
     [
         ("Grüße".encode("latin-1"), ["content-type: text/plain; charset=ISO-8859-1"]),
-        ("﻿Grüße".encode(), ["Content-Type: text/plain; charset=no-such-set"]),
+        ("\ufeffGrüße".encode(), ["Content-Type: text/plain; charset=no-such-set"]),
         (gzip.compress("Grüße".encode()), ["Content-Encoding: gzip"]),
         (b"3;x=y\r\nGr\xc3\r\n4\r\n\xbc\xc3\x9fe\r\n0\r\n\r\n", ["Transfer-Encoding: chunked"]),
         ("Grüße".encode(), ["Transfer-Encoding: chunked"]),
@@ -78,7 +78,8 @@ def test_files_give_back_their_records_each_as_a_gzip_member(spark, out):
     assert sum(file.n_records for file in listed) == len(records)
 
     found = warc.read_warc(out).where(F.col("position") > 0).orderBy(F.col("headers")["WARC-Record-ID"]).collect()
-    assert [row[:2] for row in found] == [(head | {"Content-Length": str(len(block))}, block) for head, block in records]
+    expected = [(headers | {"Content-Length": str(len(block))}, block) for headers, block in records]
+    assert [row[:2] for row in found] == expected
     member = zlib.decompressobj(31).decompress((Path(out.path) / "a b%20" / listed[0].file).read_bytes())
     assert member.startswith(b"WARC/1.1\r\nWARC-Type: warcinfo") and member.count(b"WARC/1.1") == 1
     with pytest.raises(FileExistsError):
@@ -86,7 +87,8 @@ def test_files_give_back_their_records_each_as_a_gzip_member(spark, out):
 
 
 def test_derivatives_are_linked_and_keep_their_sources_headers_and_digests(spark, out, tmp_path):
-    page, image = response(1, PAGE.encode(), "Content-Type: text/html"), response(2, b"\x89PNG", "Content-Type: image/png")
+    page = response(1, PAGE.encode(), "Content-Type: text/html")
+    image = response(2, b"\x89PNG", "Content-Type: image/png")
     request = b"WARC/1.0\nwarc-type: request\nX-Note: folded\n line\ncontent-length: 3\n\nGET\n\n"
     (tmp_path / "crawl").mkdir()
     (tmp_path / "crawl" / "plain.warc").write_bytes(request + page.to_bytes())
@@ -100,7 +102,8 @@ def test_derivatives_are_linked_and_keep_their_sources_headers_and_digests(spark
 
     metadata, conversion = found["1", "wat"], found["1", "wet"]
     assert conversion.block.decode() == parse_html(PAGE).text
-    assert metadata.headers["WARC-Concurrent-To"] == conversion.headers["WARC-Record-ID"] != metadata.headers["WARC-Record-ID"]
+    assert metadata.headers["WARC-Concurrent-To"] == conversion.headers["WARC-Record-ID"]
+    assert conversion.headers["WARC-Record-ID"] != metadata.headers["WARC-Record-ID"]
     for derived in (metadata, conversion):
         assert derived.headers["WARC-Refers-To"] == "<urn:test:1>"
         assert derived.headers["WARC-Date"] == page.headers["WARC-Date"]
