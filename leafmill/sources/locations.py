@@ -5,9 +5,15 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
+# The scratch folders that were made within the innermost `scratch_scope` of this thread.
+_scoped: ContextVar[list[Location] | None] = ContextVar("scoped_scratch_folders", default=None)
+
 
 class Location:
     """A path with the handful of operations that jobs need besides reading and writing DataFrames."""
@@ -95,9 +101,25 @@ def output_folder(spark: SparkSession, given: str | None, label: str) -> Locatio
 
 
 def scratch_folder(spark: SparkSession) -> Location:
-    """Make a new folder in the shared folder, which is removed again when the application ends."""
+    """Make a new folder in the shared folder, which is removed again when its scope or the application ends."""
     folder = output_folder(spark, None, "scratch")
     files, path = folder._hadoop()
     files.mkdirs(path)
     files.deleteOnExit(path)
+    if (made := _scoped.get()) is not None:
+        made.append(folder)
     return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes within the block as soon as it ends."""
+    made: list[Location] = []
+    token = _scoped.set(made)
+    try:
+        yield
+    finally:
+        _scoped.reset(token)
+        for files, path in map(Location._hadoop, made):
+            files.delete(path, True)
+            files.cancelDeleteOnExit(path)

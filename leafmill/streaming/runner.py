@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from leafmill.operators.skew import first_per_key
 from leafmill.settings import SHUFFLE_PARTITIONS, defaulting_to
+from leafmill.sources.locations import scratch_scope
 from leafmill.sources.staging import materialize
 from leafmill.sources.tables import AppendTable, KeyedTable
 
@@ -30,7 +31,9 @@ def drain(stream: DataFrame, table: Table, write_batch: BatchWriter, output_mode
     def handle(rows: DataFrame, batch: int) -> None:
         if table.has_batch(batch):
             rows.write.format("noop").mode("append").save()
-        else:
+            return
+        # A batch's intermediate results end with it, so a long-lived job does not pile them up.
+        with scratch_scope():
             write_batch(rows, batch)
 
     table.create()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from leafmill.queries import streams, streams_sql
 from leafmill.sources.inputs import stream_input
-from leafmill.sources.locations import Location
+from leafmill.sources.locations import Location, shared_folder
 from leafmill.sources.tables import AppendTable, KeyedTable
 from leafmill.streaming.change_feed import follow_changes
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
@@ -116,3 +116,9 @@ def test_a_backlog_may_be_cut_in_any_order_and_rows_behind_the_watermark_are_rep
 
     streams.stream_dedup_bounded(spark, inputs.add(volume_files=[("late", at(), 4, b"late")]), out.path)
     assert "1 rows came behind the watermark" in caplog.text
+
+
+def test_batches_leave_no_scratch_folders_behind(spark, inputs, out):
+    before = shared_folder(spark).names()
+    streams.stream_sync_index(spark, inputs.add(index_changes=[change("key", "/a", "text", "insert", 1)]), out.path)
+    assert shared_folder(spark).names() == before
