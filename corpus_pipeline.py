@@ -1,6 +1,8 @@
 """From raw documents to token ids: drop what is toxic, junk, copied or leaked from a benchmark, and encode the rest.
 
-A stage takes the session, the documents that the stage before it kept, and the folder of corpus tables.
+A stage takes the session, the documents that the stage before it kept, and the folder of corpus tables. Every stage
+reads whole texts and turns an empty table into an empty one. All but the last pass every column on, whatever its name
+and whether or not it is null.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,27 +13,42 @@ from leafmill.sources.staging import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the classifier chain from the labelled documents, and drop those that it finds toxic."""
+    """Learn the classifier chain from the labelled documents, and drop those that it finds toxic.
+
+    A null text is scored as an empty one, repeated rows share their verdict, and a probability of exactly 0.5 stays.
+    """
     return toxicity.drop_toxic(docs, queries.labelled_chain(docs, sf_dir), queries.REJECTED_CATEGORIES)
 
 
 def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that are not prose, and drop the documents that are short, repetitive or lose too much."""
+    """Remove the lines that are not prose, and drop the documents that are short, repetitive or lose too much.
+
+    Null and empty texts go, repeated rows share their verdict, and a document exactly at a limit stays.
+    """
     return quality.keep_quality(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of linked SimHash fingerprints."""
+    """Keep the document with the smallest id of each group of linked SimHash fingerprints.
+
+    Null and empty texts form one group, repeated rows become one, and rows without an id all stay.
+    """
     return simhash.drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of a benchmark item."""
+    """Drop the documents that hold a passage of a benchmark item.
+
+    Null and empty texts stay, repeated rows share their verdict, and a passage exactly at its edit budget counts.
+    """
     return decontamination.drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The SentencePiece ids of each document, with digests of them and of the text that they decode to."""
+    """The SentencePiece ids of each document, with digests of them and of the text that they decode to.
+
+    Every row gives one row. A null or empty text has only the begin and end ids.
+    """
     return queries.encoded_with_digests(docs)
 
 
