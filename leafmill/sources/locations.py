@@ -7,12 +7,13 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from threading import get_ident
 
 from pyspark.sql import SparkSession
 
-# The scratch folders that were made within the innermost `scratch_scope` of this thread.
-_scoped: ContextVar[list[Location] | None] = ContextVar("scoped_scratch_folders", default=None)
+# For each thread that is within a `scratch_scope`, the scratch folders that it has made there. Unlike a context
+# variable, this can be pickled, which happens to a whole module when a task refers to it.
+_scoped: dict[int, list[str]] = {}
 
 
 class Location:
@@ -106,20 +107,18 @@ def scratch_folder(spark: SparkSession) -> Location:
     files, path = folder._hadoop()
     files.mkdirs(path)
     files.deleteOnExit(path)
-    if (made := _scoped.get()) is not None:
-        made.append(folder)
+    _scoped.get(get_ident(), []).append(folder.path)
     return folder
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders that this thread makes within the block as soon as it ends."""
-    made: list[Location] = []
-    token = _scoped.set(made)
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that this thread makes within the block as soon as it ends. Scopes don't nest."""
+    _scoped[get_ident()] = []
     try:
         yield
     finally:
-        _scoped.reset(token)
-        for files, path in map(Location._hadoop, made):
+        for made in _scoped.pop(get_ident()):
+            files, path = Location(spark, made)._hadoop()
             files.delete(path, True)
             files.cancelDeleteOnExit(path)

@@ -1,7 +1,7 @@
 """Keeping a vector index in step with a streamed change feed.
 
-The change that decides each pair within a batch is kept, deletes included. That is what stops a late row from undoing
-a newer one, and what lets the next copy take over when the smallest path is deleted.
+The one change that decides each pair is kept, even if it is a delete. That is what stops a late row from undoing a
+newer one, and what lets the next copy take over when the smallest path is deleted.
 """
 
 from pyspark.sql import DataFrame
@@ -15,7 +15,7 @@ from leafmill.operators.skew import first_per_key, lookup_join
 from leafmill.plans.index import VectorIndex
 from leafmill.sources.locations import Location
 from leafmill.sources.staging import materialize
-from leafmill.sources.tables import AppendTable
+from leafmill.sources.tables import KeyedTable
 from leafmill.streaming.runner import drain
 
 _DECIDED = (
@@ -31,17 +31,21 @@ def follow_changes(
 
     Only the pairs of the batch are worked out again, and only the entries that change are written.
     """
-    decided = AppendTable(location / "decided_changes", _DECIDED)
+    decided = KeyedTable(location / "decided_changes", _DECIDED, PAIR)
     index = VectorIndex(location / "index", embed, dimensions, extra_columns=["live_paths bigint"])
 
     def write_batch(rows: DataFrame, batch: int) -> None:
-        decided.append(latest_changes(rows), batch)
-        pairs = materialize(settle(decided.read(after=batch - 1), decided.read(before=batch)))
-        stored = materialize(_touched_entries(index.entries(), pairs))
-        wanted = _entries_after(pairs, stored, decided.read())
-        index.apply(index.plan(wanted, stored.drop("outlives")), {"batch": batch})
+        history = decided.read()
+        pairs = materialize(settle(materialize(latest_changes(rows)), history))
+        settled = pairs.select(*decided.schema.names)
+        # The history is written last, so a batch that is repeated after a stop finds it as it was.
+        if not index.table.has_batch(batch):
+            stored = materialize(_touched_entries(index.entries(), pairs))
+            wanted = _entries_after(pairs, stored, history.union(settled))
+            index.apply(index.plan(wanted, stored.drop("outlives")), {"batch": batch})
+        decided.merge(settled, {"batch": batch})
 
-    drain(changes.select(*decided.schema.names), index.table, write_batch)
+    drain(changes.select(*decided.schema.names), decided, write_batch)
     return index
 
 

@@ -33,7 +33,7 @@ def drain(stream: DataFrame, table: Table, write_batch: BatchWriter, output_mode
             rows.write.format("noop").mode("append").save()
             return
         # A batch's intermediate results end with it, so a long-lived job does not pile them up.
-        with scratch_scope():
+        with scratch_scope(table.spark):
             write_batch(rows, batch)
 
     table.create()
