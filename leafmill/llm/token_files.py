@@ -74,6 +74,8 @@ def write_token_files(
     written, ordered by their ids' bytes; rows without an id have no place in the order and are left out. An empty table
     gives a folder without files. Other columns are ignored.
     """
+    if folder.names():
+        raise FileExistsError(f"{folder} is not empty.")
     context = docs.sparkSession.sparkContext
     definition = context.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     vocabulary = max(byte_bpe.vocabulary_size(definition.value), end_id + 1)
