@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+import ctypes
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import wraps
 from itertools import chain
 from typing import NamedTuple
 
@@ -109,6 +111,22 @@ def small_batches(batches: Iterable[pa.RecordBatch], column: str, limit: int = S
             yield batch.slice(start, end - start)
 
 
+def releasing_memory(task: Callable[..., Iterator]) -> Callable[..., Iterator]:
+    """Make a generator hand freed memory back to the system when it ends.
+
+    Python workers outlive their tasks, and Arrow's allocator and the C library's would each keep their own peak.
+    """
+
+    @wraps(task)
+    def run(*arguments: object, **named: object) -> Iterator:
+        yield from task(*arguments, **named)
+        pa.default_memory_pool().release_unused()
+        if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+            trim(0)
+
+    return run
+
+
 def cut_texts(texts: Ragged, starts_chunk: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """Cut texts before each marked byte. Returns all chunks, and the offsets of each text's chunks among them."""
     marks = np.append(starts_chunk, True)

@@ -21,7 +21,8 @@ def pack_numbers(numbers: np.ndarray, level: int = 9) -> bytes:
 def unpack_numbers(packed: bytes) -> np.ndarray:
     """The inverse of :func:`pack_numbers`."""
     count, planes = int.from_bytes(packed[:4]), np.frombuffer(zstandard.decompress(packed[4:]), np.uint8)
-    numbers, unfinished, shift = np.zeros(count, np.uint32), np.arange(count, dtype=np.uint32), 0
+    plane, planes = np.split(planes, [count])
+    numbers, unfinished, shift = (plane & (_MORE - 1)).astype(np.uint32), np.flatnonzero(plane >= _MORE), 7
     while len(unfinished):
         plane, planes = np.split(planes, [len(unfinished)])
         numbers[unfinished] |= (plane & (_MORE - 1)).astype(np.uint32) << shift

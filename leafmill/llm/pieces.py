@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from leafmill.llm.arrays import SLICE_BYTES, Numbering, Ragged, cut_texts, ids_type, small_batches
+from leafmill.llm.arrays import SLICE_BYTES, Numbering, Ragged, cut_texts, ids_type, releasing_memory, small_batches
 from leafmill.llm.columns import ids_and_texts
 from leafmill.llm.packing import pack, pack_numbers, unpack, unpack_numbers
 from leafmill.sources.folders import open_file, publishing
@@ -54,7 +54,7 @@ def encode_pieces(
     add_eos: bool = True,
     packed: bool = False,
     with_decoded: bool = False,
-    words_per_block: int = 600_000,
+    words_per_block: int = 400_000,
 ) -> DataFrame:
     """``doc_id, n_tokens, ids`` for each row, with exactly the ids that the library gives for the whole text.
 
@@ -80,6 +80,7 @@ def encode_pieces(
     requests = blocks.mapInArrow(partial(_ask, buckets=buckets), _REQUESTS)
     answers = requests.repartitionById(buckets, "bucket").mapInArrow(partial(_answer, model=model), _ANSWERS)
 
+    @releasing_memory
     def join_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = SentencePieceProcessor(model_proto=model.value)
         for doc_ids, bare in _join_by_position(batches, root):
@@ -112,12 +113,13 @@ def require_separate_words(pieces: list[str]) -> None:
             raise ValueError(f"The piece {piece!r} spans two words, so words can't be segmented one by one.")
 
 
+@releasing_memory
 def _number_words(
     batches: Iterator[pa.RecordBatch], model: Broadcast, root: str, limit: int
 ) -> Iterator[pa.RecordBatch]:
     """Write the positions of each block to a file of its name, and yield a row with its distinct words."""
     processor = SentencePieceProcessor(model_proto=model.value)
-    slices = small_batches(batches, "text", 2 * SLICE_BYTES)
+    slices = small_batches(batches, "text")
     for first in slices:
         block, seen = uuid.uuid4().hex, Numbering()
         with publishing(f"{root}/{block}") as file, pa.ipc.new_stream(file, _POSITIONS) as positions:
@@ -138,6 +140,7 @@ def _marked_words(processor: SentencePieceProcessor, texts: pa.Array) -> tuple[p
     return cut_texts(content, is_marker & ~np.roll(is_marker, 1))
 
 
+@releasing_memory
 def _ask(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     """Deal each block's words out by their hash, with their numbers. A block without words asks once, for none."""
     for row in _rows(batches):
@@ -154,11 +157,12 @@ def _ask(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordB
         yield pa.record_batch(requests)
 
 
+@releasing_memory
 def _answer(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[pa.RecordBatch]:
     """Keep this task's share of the table of distinct words, and answer each request from it."""
     processor = SentencePieceProcessor(model_proto=model.value + _NO_NORMALIZATION)
     seen, table = Numbering(), Ragged.of_lists([])
-    for batch in small_batches(batches, "words", SLICE_BYTES // 4):
+    for batch in small_batches(batches, "words", SLICE_BYTES // 8):
         asked = [unpack(words, np.uint8).to_binary() for words in batch["words"].to_pylist()]
         known = len(seen)
         numbers = seen.number(pa.concat_arrays(asked))

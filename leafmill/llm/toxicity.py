@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leafmill.llm.arrays import text_slices
 from leafmill.llm.columns import ids_and_texts, named
 from leafmill.llm.logistic import SparseMatrix, fit_logistic, sigmoid
 from leafmill.llm.word_features import FEATURE_BITS, word_features
@@ -66,15 +67,18 @@ class ClassifierChain:
         """A struct with the probability of each category. A null text is empty, and gets the rates for no words."""
         categories, links = list(self.links), list(self.links.values())
 
-        @F.arrow_udf("struct<" + ", ".join(f"`{category}`: double" for category in categories) + ">")
-        def predict(texts: pa.Array) -> pa.Array:
-            wanted = np.zeros(1 << FEATURE_BITS, bool)
-            wanted[np.concatenate([link.features for link in links])] = True
+        def predict_slice(texts: pa.Array, wanted: np.ndarray) -> pa.Array:
             words, found = word_features(texts, wanted), np.empty((len(texts), 0))
             for link in links:
                 found = np.column_stack([found, link.predict(words, found)])
             return pa.StructArray.from_arrays(list(found.T), categories)
 
+        @F.arrow_udf("struct<" + ", ".join(f"`{category}`: double" for category in categories) + ">")
+        def predict(texts: pa.Array) -> pa.Array:
+            wanted = np.zeros(1 << FEATURE_BITS, bool)
+            wanted[np.concatenate([link.features for link in links])] = True
+            return pa.concat_arrays([predict_slice(texts[start:end], wanted) for start, end in text_slices(texts)])
+
         return predict(text.cast("string"))
 
     def save(self, file: Location) -> None:
