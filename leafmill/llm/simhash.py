@@ -22,7 +22,7 @@ from leafmill.operators.skew import lookup_join, spread
 from leafmill.settings import ROWS_PER_TILE
 from leafmill.sources.staging import materialize, measure
 
-# Probes per fingerprint: about 90 for 4 bits, 2,700 for 7.
+# A fingerprint has about a hundred probes for 4 bits, and their number grows steeply from there.
 MAX_DISTANCE = 7
 
 # First bit and width of each segment.
@@ -49,7 +49,8 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
     # Each sum counts two bits at once, one in either half. The shingles are summed where they are made.
     halves = (1 << 32) + 1
     sums = (F.sum(F.shiftrightunsigned("hash", bit).bitwiseAND(halves)).alias(f"votes_{bit}") for bit in range(32))
-    voted = hashed.groupBy("doc_id").agg(F.count("*").alias("n"), F.count_if(F.col("start") == 0).alias("n_rows"), *sums)
+    counts = F.count("*").alias("n"), F.count_if(F.col("start") == 0).alias("n_rows")
+    voted = hashed.groupBy("doc_id").agg(*counts, *sums)
 
     def majority(bit: int) -> Column:
         votes = F.shiftright(f"votes_{bit % 32}", bit // 32 * 32).bitwiseAND((1 << 32) - 1)
@@ -98,17 +99,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     and repeated rows. Other columns are ignored, and an empty table gives no rows.
     """
     printed = materialize(fingerprints(docs, shingle_words))
-    distinct = materialize(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    first_id, copies = F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
+    distinct = materialize(printed.groupBy("fingerprint").agg(first_id, copies))
     components = connected_components(link_fingerprints(distinct, max_distance)).toDF("fingerprint", "component")
-    members = materialize(distinct.join(components, "fingerprint", "left"))
 
-    linked = members.where(F.col("component").isNotNull())
-    names = linked.groupBy("component").agg(F.min("first_id").alias("smallest_id"))
+    # Most documents are alone in their group, and take no part in the joins that name the others.
+    is_linked = F.col("component").isNotNull()
+    members = materialize(distinct.join(components, "fingerprint", "left").where(is_linked | (F.col("copies") > 1)))
+    names = members.where(is_linked).groupBy("component").agg(F.min("first_id").alias("smallest_id"))
     named = lookup_join(members, names, ["component"], "left", spread_by=["fingerprint"]).select(
-        "fingerprint", F.coalesce("smallest_id", "first_id").alias("component_id")
+        "fingerprint", F.coalesce("smallest_id", "first_id").alias("group_id")
     )
-    labelled = lookup_join(printed, named, ["fingerprint"], spread_by=["doc_id"])
-    return labelled.select("doc_id", "fingerprint", "component_id", "n_rows")
+    labelled = lookup_join(printed, named, ["fingerprint"], "left", spread_by=["doc_id"])
+    return labelled.select("doc_id", "fingerprint", F.coalesce("group_id", "doc_id").alias("component_id"), "n_rows")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
