@@ -4,24 +4,26 @@ Every turn extends a rolling hash of the turns before it. A conversation whose w
 of another is an earlier snapshot of that one, and an anti-join removes it. Only built-in functions are used. The hashes
 are computed without the texts, which are shuffled once, for rendering.
 
-The input has one row per turn: ``conv_id, turn, role, text``. Turns are numbered upwards from about zero; only their
-order counts, so gaps don't matter. Other columns are ignored. Odd rows have these results:
+The input has one row per turn: ``conv_id, turn, role, text``. Only the order of the turn numbers counts, so gaps
+don't matter. Other columns are ignored. Odd rows have these results:
 
 - rows without a ``conv_id`` belong to no conversation and are left out, and repeated rows count once;
 - a null role is ``unknown`` and a null text is empty; texts of any length are kept whole;
-- a turn without a number comes at the end of the first part;
+- a turn without a number comes last;
 - different turns with one number are all kept, in the order of their digests.
 """
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leafmill.llm.ordering import sums_before
+from leafmill.llm.ordering import in_stretches, sums_before
+from leafmill.operators.skew import lookup_join
 from leafmill.sources.staging import materialize
 
-TURNS_PER_PART = 4096
+_TURN = ["conv_id", "turn", "digest"]
+_UNNUMBERED = 2**63 - 1
 
 # Two independent 64-bit sums make up one rolling hash.
 _LANES = ("first", "second")
@@ -39,58 +41,66 @@ CHATML = ChatTemplate("<|im_start|>", "\n", "<|im_end|>\n")
 PLAIN = ChatTemplate("", ": ", "\n\n")
 
 
-def maximal_conversations(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+def maximal_conversations(turns: DataFrame) -> DataFrame:
     """``conv_id, n_copies`` for the conversations that no longer one begins with.
 
     Of conversations with the same turns, the one with the smallest id stays, and ``n_copies`` counts them all.
     """
-    return _maximal(_prefix_hashes(_tidied(turns, turns_per_part)))
+    return _maximal(_prefix_hashes(_tidied(turns)))
 
 
 def format_chats(
     turns: DataFrame,
     template: ChatTemplate = CHATML,
     trained_role: str = "assistant",
-    turns_per_part: int = TURNS_PER_PART,
+    turns_per_part: int = 1024,
 ) -> DataFrame:
     """The maximal conversations as ``conv_id, part, n_turns, n_copies, text, trained_spans``.
 
-    A conversation is one row with ``part`` 0, unless its turn numbers reach ``turns_per_part``: then each range of that
-    many numbers is a row, so that an endless log never has to fit one value. ``trained_spans`` lists the ``start`` and
-    ``end``, in characters from zero, of what ``trained_role`` says in ``text``, with the closing marker.
+    A conversation is one row with ``part`` 0, unless it has more than ``turns_per_part`` turns: then it goes on in
+    further rows, so that an endless log never has to fit one value. ``trained_spans`` lists the ``start`` and ``end``,
+    in characters from zero, of what ``trained_role`` says in ``text``, with the closing marker.
     """
-    tidied = _tidied(turns, turns_per_part)
-    hashed = _prefix_hashes(tidied)
+    tidied = _tidied(turns)
+    hashed = _prefix_hashes(tidied).withColumn("part", F.floor(F.col("position") / turns_per_part))
     kept = hashed.select("conv_id", "part").distinct().join(_maximal(hashed), "conv_id")
 
-    said = F.concat("text", F.lit(template.after_text))
-    rendered = F.concat(F.lit(template.before_role), "role", F.lit(template.after_role), said)
-    end = F.sum(F.length(rendered)).over(Window.partitionBy("conv_id", "part").orderBy("turn", "digest"))
-    placed = (
-        tidied.repartition("conv_id", "part")
-        .distinct()
+    # Nearly all turns are in the first part, so only the others have to be looked up.
+    overflow = hashed.where(F.col("part") > 0).select(*_TURN, "part")
+    parts = (
+        lookup_join(tidied, overflow, _TURN, "left", spread_by=["digest"])
+        .groupBy("conv_id", F.zeroifnull("part").alias("part"))
+        .agg(F.sort_array(F.collect_set(F.struct("turn", "digest", "role", "text"))).alias("turns"))
         .join(kept, ["conv_id", "part"])
-        .withColumn("end", end)
-        .withColumn("start", F.col("end") - F.length(said))
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("turn", "digest", rendered.alias("rendered"))))
-    trained_span = F.when(F.col("role") == trained_role, F.struct("start", "end"))
-    return placed.groupBy("conv_id", "part").agg(
-        F.count("*").alias("n_turns"),
-        F.max("n_copies").alias("n_copies"),
-        F.concat_ws("", in_order["rendered"]).alias("text"),
-        F.sort_array(F.collect_list(trained_span)).alias("trained_spans"),
     )
+    text, spans = _rendered(F.col("turns"), template, trained_role)
+    n_turns = F.size("turns").cast("bigint").alias("n_turns")
+    return parts.select("conv_id", "part", n_turns, "n_copies", text.alias("text"), spans.alias("trained_spans"))
+
+
+def _rendered(turns: Column, template: ChatTemplate, trained_role: str) -> tuple[Column, Column]:
+    def said(turn: Column) -> Column:
+        return F.concat(turn.text, F.lit(template.after_text))
+
+    def with_next_end(ends: Column, piece: Column) -> Column:
+        return F.array_append(ends, F.zeroifnull(F.try_element_at(ends, F.lit(-1))) + F.length(piece))
 
+    def span(turn: Column, end: Column) -> Column:
+        start = end - F.length(said(turn))
+        return F.when(turn.role == trained_role, F.struct(start.alias("start"), end.alias("end")))
 
-def _tidied(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    turn = F.coalesce(F.col("turn").cast("bigint"), F.lit(turns_per_part - 1))
+    opening, closing = F.lit(template.before_role), F.lit(template.after_role)
+    pieces = F.transform(turns, lambda turn: F.concat(opening, turn.role, closing, said(turn)))
+    ends = F.aggregate(pieces, F.array().cast("array<int>"), with_next_end)
+    return F.concat_ws("", pieces), F.array_compact(F.zip_with(turns, ends, span))
+
+
+def _tidied(turns: DataFrame) -> DataFrame:
     role, text = F.coalesce("role", F.lit("unknown")), F.coalesce("text", F.lit(""))
     return turns.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
-        F.floor(F.greatest(turn, F.lit(0)) / turns_per_part).alias("part"),
-        turn.alias("turn"),
-        F.unhex(F.sha2(F.concat_ws(":", F.length(role).cast("string"), role, text), 256)).alias("digest"),
+        F.coalesce(F.col("turn").cast("bigint"), F.lit(_UNNUMBERED)).alias("turn"),
+        F.left(F.sha2(F.concat_ws(":", F.length(role).cast("string"), role, text), 256), F.lit(32)).alias("digest"),
         role.alias("role"),
         text.alias("text"),
     )
@@ -98,12 +108,13 @@ def _tidied(turns: DataFrame, turns_per_part: int) -> DataFrame:
 
 def _prefix_hashes(tidied: DataFrame) -> DataFrame:
     """For each turn, its ``position``, its own term of each lane, and the lane's sum over the turns before it."""
-    order = ["turn", "digest"]
-    digests = materialize(tidied.select("conv_id", "part", *order).distinct())
-    numbered = sums_before(digests, ["conv_id"], "part", order, position=F.lit(1))
+
+    def before(rows: DataFrame, **values: Column) -> DataFrame:
+        return sums_before(rows, ["conv_id"], "stretch", ["turn", "digest"], **values)
+
+    numbered = before(in_stretches(tidied.select(*_TURN).distinct(), _TURN), position=F.lit(1))
     terms = {f"{lane}_term": F.xxhash64(F.lit(lane), "position", "digest").cast("decimal(20)") for lane in _LANES}
-    lanes = {lane: F.col(f"{lane}_term") for lane in _LANES}
-    return materialize(sums_before(numbered.withColumns(terms), ["conv_id"], "part", order, **lanes).drop(*order))
+    return materialize(before(numbered.withColumns(terms), **{lane: F.col(f"{lane}_term") for lane in _LANES}))
 
 
 def _maximal(hashed: DataFrame) -> DataFrame:

@@ -28,10 +28,14 @@ def sums_before(
     return rows.join(carried, keys).select(*rows.columns, *sums)
 
 
-def overall_sums_before(rows: DataFrame, order: Sequence[str], **values: Column) -> DataFrame:
-    """Like :func:`sums_before`, over all rows.
+def in_stretches(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add a ``stretch`` that grows along the order and holds about equally many rows, however skewed the values are.
 
-    The stretches are sampled ranges of the order. They are written down, so every later step sees the same ones.
+    The stretches are sampled ranges. They are written down, so every later step sees the same ones.
     """
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    return sums_before(ranged, [], "_range", order, **values).drop("_range")
+    return materialize(rows.repartitionByRange(*order).withColumn("stretch", F.spark_partition_id()))
+
+
+def overall_sums_before(rows: DataFrame, order: Sequence[str], **values: Column) -> DataFrame:
+    """Like :func:`sums_before`, over all rows."""
+    return sums_before(in_stretches(rows, order), [], "stretch", order, **values).drop("stretch")

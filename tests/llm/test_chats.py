@@ -16,7 +16,7 @@ def test_snapshots_and_copies_collapse_as_by_brute_force(spark, as_if_large):
     rows = [(key, turn * (1 + key % 2), *said) for key, chat in enumerate(chats) for turn, said in enumerate(chat)]
     maximal = {chat for chat in chats if not any(other != chat == other[: len(chat)] for other in chats)}
     expected = sorted_rows((chats.index(chat), chats.count(chat)) for chat in maximal)
-    assert sorted_rows(maximal_conversations(table(spark, rows, TURNS), turns_per_part=3)) == expected
+    assert sorted_rows(maximal_conversations(table(spark, rows, TURNS))) == expected
 
 
 def test_rendering_marks_what_the_assistant_says(spark):
@@ -59,5 +59,13 @@ def test_an_endless_conversation_is_rendered_whole_in_parts(spark):
     assert "".join(part.text for part in parts) == "".join(f"user: {turn}\n\n" for turn in range(250))
 
 
+def test_many_chats_that_were_logged_under_one_id_do_not_meet_in_one_value(spark, as_if_large):
+    rows = [(0, number % 2, "user", str(number)) for number in range(250)]
+    parts = format_chats(table(spark, rows, TURNS), PLAIN, turns_per_part=100).orderBy("part").collect()
+    assert [part.n_turns for part in parts] == [100, 100, 50]
+    said = [int(word) for part in parts for word in part.text.split()[1::2]]
+    assert sorted(said[:125]) == list(range(0, 250, 2)) and sorted(said[125:]) == list(range(1, 250, 2))
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert format_chats(table(spark, [], TURNS)).isEmpty()

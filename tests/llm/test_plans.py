@@ -25,8 +25,8 @@ def plans_of(spark, data_dir, monkeypatch, capsys):
 
 
 def shuffles_of_text(plans: str) -> int:
-    """How many shuffles carry texts other than those of benchmark items."""
-    return len(re.findall(r"\) Exchange\nInput \[\d+\]: (?!.*item_id#).*\btext#", plans))
+    """How many shuffles carry texts other than those of benchmark items, plain or in the buffer of a chat's part."""
+    return len(re.findall(r"\) Exchange\nInput \[\d+\]: (?!.*item_id#).*(?:\btext#|conv_id#.*\bbuf#)", plans))
 
 
 @pytest.mark.parametrize(
