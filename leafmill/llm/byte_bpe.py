@@ -12,7 +12,8 @@ from leafmill.llm.arrays import Numbering, Ragged, cut_texts
 
 # How many chunks a task remembers before it starts afresh.
 _REMEMBERED_CHUNKS = 1_000_000
-_CHUNKS_PER_CALL = 256
+_CHUNKS_PER_STRING = 32
+_STRINGS_PER_CALL = 16
 
 _OTHER, _LETTER, _MARK, _SPACE, _SIGN = range(5)
 
@@ -101,10 +102,14 @@ class _ChunkEncoder:
         return self._ids.take(numbers).regroup(per_text)
 
     def _encode(self, chunks: pa.Array) -> Ragged:
-        strings = chunks.cast(pa.string()).to_pylist()
-        calls = (strings[start : start + _CHUNKS_PER_CALL] for start in range(0, len(strings), _CHUNKS_PER_CALL))
+        # Neighbours that the library is sure to split anyway go in as one string, which it handles faster.
+        content = Ragged.of_bytes(chunks)
+        starts = content.offsets[:-1]
+        apart = ~_chunk_starts(content.values)[starts] | (np.arange(len(starts)) % _CHUNKS_PER_STRING == 0)
+        strings = Ragged(content.values, np.append(starts[apart], len(content.values))).to_binary().cast(pa.string())
+        calls = (strings[start : start + _STRINGS_PER_CALL] for start in range(0, len(strings), _STRINGS_PER_CALL))
         encode = partial(self._tokenizer.encode_batch_fast, is_pretokenized=True, add_special_tokens=False)
-        ids = Ragged.of_lists([encode([some])[0].ids for some in calls]).values
+        ids = Ragged.of_lists([encode([some.to_pylist()])[0].ids for some in calls]).values
         # The tokens spell out the chunks, so their lengths tell where each chunk's ids end.
         spelled = np.concatenate([[0], np.cumsum(self._token_bytes[ids])])
-        return Ragged(ids, np.searchsorted(spelled, Ragged.of_bytes(chunks).offsets))
+        return Ragged(ids, np.searchsorted(spelled, content.offsets))
