@@ -20,12 +20,12 @@ def fits_broadcast(measured: Measured) -> bool:
     return measured.size <= BROADCAST_BYTES.value(measured.rows.sparkSession)
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
+def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Deal rows with distinct keys out over all cores, ahead of work that costs far more than their size suggests."""
     spark = rows.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS, "1")))
     # By the bare key, Spark would reuse an earlier shuffle on it and then merge that one's small partitions.
-    return rows.repartition(tasks, F.xxhash64(key))
+    return rows.repartition(tasks, F.xxhash64(*key))
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str | Column], *also: Column) -> DataFrame:
