@@ -11,10 +11,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 # How many bytes of text are worked on at once. The arrays made from them are some tens of times larger.
 SLICE_BYTES = 2 << 20
 
+_BYTES_PER_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 class Ragged(NamedTuple):
     """Lists stored back to back: list ``i`` is ``values[offsets[i]:offsets[i + 1]]``, and offsets start at 0."""
@@ -111,6 +114,12 @@ def small_batches(batches: Iterable[pa.RecordBatch], column: str, limit: int = S
             yield batch.slice(start, end - start)
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python 8 MB at a time, unless the session says otherwise. A batch is held several times."""
+    if spark.conf.get(_BYTES_PER_BATCH, None) is None:
+        spark.conf.set(_BYTES_PER_BATCH, str(4 * SLICE_BYTES))
+
+
 def releasing_memory(task: Callable[..., Iterator]) -> Callable[..., Iterator]:
     """Make a generator hand freed memory back to the system when it ends.
 

@@ -16,7 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leafmill.llm.arrays import Ragged, ranges, text_slices
+from leafmill.llm.arrays import Ragged, prefer_small_batches, ranges, text_slices
 from leafmill.llm.columns import ids_and_texts
 from leafmill.llm.qgrams import PassageIndex
 from leafmill.sources.staging import measure
@@ -72,6 +72,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, settings: LeakSetti
 
 def _searches(benchmark: DataFrame, text: Column, settings: LeakSettings) -> Iterator[Column]:
     """For each block of the benchmark, the array of its leaks in a text."""
+    prefer_small_batches(benchmark.sparkSession)
     columns = F.col("item_id").cast("bigint"), F.col("text").cast("string")
     items = measure(benchmark.select(*columns).where(F.length("text") >= settings.min_chars).distinct())
     blocks = math.ceil(items.size / settings.block_bytes)

@@ -27,7 +27,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from leafmill.llm.arrays import SLICE_BYTES, Numbering, Ragged, cut_texts, ids_type, releasing_memory, small_batches
+from leafmill.llm.arrays import (
+    SLICE_BYTES,
+    Numbering,
+    Ragged,
+    cut_texts,
+    ids_type,
+    prefer_small_batches,
+    releasing_memory,
+    small_batches,
+)
 from leafmill.llm.columns import ids_and_texts
 from leafmill.llm.packing import pack, pack_numbers, unpack, unpack_numbers
 from leafmill.sources.folders import open_file, publishing
@@ -66,6 +75,7 @@ def encode_pieces(
     pieces that span words is refused.
     """
     spark = docs.sparkSession
+    prefer_small_batches(spark)
     model = spark.sparkContext.broadcast(Path(model_file).read_bytes())
     processor = SentencePieceProcessor(model_proto=model.value)
     require_separate_words(processor.id_to_piece(list(range(len(processor)))))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leafmill.llm.arrays import text_slices
+from leafmill.llm.arrays import prefer_small_batches, text_slices
 from leafmill.llm.columns import ids_and_texts, named
 from leafmill.llm.logistic import SparseMatrix, fit_logistic, sigmoid
 from leafmill.llm.word_features import FEATURE_BITS, word_features
@@ -127,6 +127,7 @@ def score_toxicity(docs: DataFrame, chain: ClassifierChain, reject: Sequence[str
     Texts of any length are read whole. Rows are scored one by one, so repeated rows and null ids come out as they went
     in. A probability that equals the threshold is not ``rejected``. Other columns are ignored.
     """
+    prefer_small_batches(docs.sparkSession)
     scored = docs.select("doc_id", chain.probabilities(F.col("text")).alias("found"))
     probabilities = (F.col("found")[category].alias(f"p_{category}") for category in chain.links)
     return scored.select("doc_id", *probabilities, _is_rejected(F.col("found"), reject, threshold).alias("rejected"))
@@ -134,6 +135,7 @@ def score_toxicity(docs: DataFrame, chain: ClassifierChain, reject: Sequence[str
 
 def drop_toxic(docs: DataFrame, chain: ClassifierChain, reject: Sequence[str], threshold: float = 0.5) -> DataFrame:
     """The rows, with all their columns, that :func:`score_toxicity` does not reject."""
+    prefer_small_batches(docs.sparkSession)
     return docs.where(~_is_rejected(chain.probabilities(F.col("text")), reject, threshold))
 
 
