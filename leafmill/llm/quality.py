@@ -97,7 +97,7 @@ def failed_rule(line: Column, rules: QualityRules = QualityRules()) -> Column:
     """The name of the first rule that a line fails, or null if it may stay."""
     phrases = "|".join(re.escape(phrase) for phrase in rules.boilerplate_phrases) or "(?!)"
 
-    def judge(bare: Column, length: Column) -> Column:
+    def check(bare: Column, length: Column) -> Column:
         boilerplate = (length <= rules.max_boilerplate_chars) & bare.rlike(rf"(?iu)\b(?:{phrases})\b")
         navigation = let(
             F.regexp_count(bare, F.lit(_MENU_SEPARATOR)),
@@ -112,7 +112,7 @@ def failed_rule(line: Column, rules: QualityRules = QualityRules()) -> Column:
             .when(unfinished | noisy, "punctuation")
         )
 
-    return let(F.btrim(line, F.lit(_ASCII_SPACE)), lambda bare: let(F.length(bare), lambda length: judge(bare, length)))
+    return let(F.btrim(line, F.lit(_ASCII_SPACE)), lambda bare: let(F.length(bare), lambda length: check(bare, length)))
 
 
 def repeated_words(text_words: Column, window: int) -> Column:
