@@ -154,16 +154,37 @@ def _file_info(name: str) -> Record:
     return Record(headers, b"software: leafmill\r\nformat: WARC File Format 1.1\r\n")
 
 
+class _Inflating(io.RawIOBase):
+    """The content of consecutive gzip members. The gzip module would copy its whole buffer for each small member."""
+
+    def __init__(self, file: BinaryIO):
+        self._file, self._member, self._rest = file, None, b""
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        content = b""
+        while not content and ((compressed := self._rest or self._file.read(1 << 14)) or self._member):
+            member = self._member or zlib.decompressobj(zlib.MAX_WBITS + 16)
+            content = member.decompress(compressed, len(buffer))
+            if not (content or compressed or member.eof):
+                raise ValueError("The file ends within a gzip member.")
+            self._member, self._rest = (None, member.unused_data) if member.eof else (member, member.unconsumed_tail)
+        buffer[: len(content)] = content
+        return len(content)
+
+
 def _read_file(path: str) -> Iterator[tuple]:
     with open_file(path) as file:
         stream, position = io.BufferedReader(file, 1 << 20), 0
         if stream.peek(2).startswith(b"\x1f\x8b"):
-            stream = gzip.GzipFile(fileobj=stream, mode="rb")
+            stream = io.BufferedReader(_Inflating(stream), 1 << 16)
         try:
             while record := _next_record(stream):
                 yield *record, path, position, None
                 position += 1
-        except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as error:
+        except (ValueError, zlib.error) as error:
             yield None, None, path, position, str(error)
 
 

@@ -86,6 +86,16 @@ def test_files_give_back_their_records_each_as_a_gzip_member(spark, out):
         warc.write_warc(table(spark, records, RECORDS), out / "a b%20")
 
 
+def test_a_file_gives_its_sound_records_wherever_it_is_cut(tmp_path):
+    members = [gzip.compress(response(number, b"text" * 20_000 * number).to_bytes()) for number in range(2)]
+    whole, file = b"".join(members), tmp_path / "cut.warc.gz"
+    for size in range(len(members[0]), len(whole) + 1):
+        file.write_bytes(whole[:size])
+        first, *rest = warc._read_file(str(file))
+        assert first[0]["WARC-Record-ID"] == "<urn:test:0>"
+        assert any(row[-1] for row in rest) == (len(members[0]) < size < len(whole))
+
+
 def test_derivatives_are_linked_and_keep_their_sources_headers_and_digests(spark, out, tmp_path):
     page = response(1, PAGE.encode(), "Content-Type: text/html")
     image = response(2, b"\x89PNG", "Content-Type: image/png")
