@@ -2,7 +2,7 @@
 
 Every turn extends a rolling hash of the turns before it. A conversation whose whole hash is the hash before some turn
 of another is an earlier snapshot of that one, and an anti-join removes it. Only built-in functions are used. The hashes
-are computed without the texts, which are shuffled once, for rendering.
+are computed from digests of the turns, so the texts are shuffled only for rendering.
 
 The input has one row per turn: ``conv_id, turn, role, text``. Only the order of the turn numbers counts, so gaps
 don't matter. Other columns are ignored. Odd rows have these results:
@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 
 from leafmill.llm.ordering import in_stretches, sums_before
 from leafmill.operators.skew import lookup_join
-from leafmill.sources.staging import materialize
+from leafmill.sources.staging import materialize, measure
 
 _TURN = ["conv_id", "turn", "digest"]
+_PART = ["conv_id", "part"]
 _UNNUMBERED = 2**63 - 1
+_TURNS_PER_PART = 1024
 
 # Two independent 64-bit sums make up one rolling hash.
 _LANES = ("first", "second")
@@ -46,14 +48,14 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
 
     Of conversations with the same turns, the one with the smallest id stays, and ``n_copies`` counts them all.
     """
-    return _maximal(_prefix_hashes(_tidied(turns)))
+    return _maximal(_prefix_hashes(_in_parts(_tidied(turns), _TURNS_PER_PART), _TURNS_PER_PART))
 
 
 def format_chats(
     turns: DataFrame,
     template: ChatTemplate = CHATML,
     trained_role: str = "assistant",
-    turns_per_part: int = 1024,
+    turns_per_part: int = _TURNS_PER_PART,
 ) -> DataFrame:
     """The maximal conversations as ``conv_id, part, n_turns, n_copies, text, trained_spans``.
 
@@ -61,18 +63,19 @@ def format_chats(
     further rows, so that an endless log never has to fit one value. ``trained_spans`` lists the ``start`` and ``end``,
     in characters from zero, of what ``trained_role`` says in ``text``, with the closing marker.
     """
-    tidied = _tidied(turns)
-    hashed = _prefix_hashes(tidied).withColumn("part", F.floor(F.col("position") / turns_per_part))
-    kept = hashed.select("conv_id", "part").distinct().join(_maximal(hashed), "conv_id")
-
-    # Nearly all turns are in the first part, so only the others have to be looked up.
-    overflow = hashed.where(F.col("part") > 0).select(*_TURN, "part")
-    parts = (
-        lookup_join(tidied, overflow, _TURN, "left", spread_by=["digest"])
-        .groupBy("conv_id", F.zeroifnull("part").alias("part"))
-        .agg(F.sort_array(F.collect_set(F.struct("turn", "digest", "role", "text"))).alias("turns"))
-        .join(kept, ["conv_id", "part"])
-    )
+    if turns_per_part < 1:
+        raise ValueError("A part must hold at least one turn.")
+    parted = _in_parts(_tidied(turns), turns_per_part)
+    hashed = _prefix_hashes(parted, turns_per_part)
+    kept = hashed.where(F.col("position") % turns_per_part == 0).select(*_PART).join(_maximal(hashed), "conv_id")
+
+    # Digests don't compress, so they are computed again instead of being shuffled with the texts.
+    def with_digest(one: Column) -> Column:
+        digest = _digest(one.role, one.text).alias("digest")
+        return F.struct(one.turn.alias("turn"), digest, one.role.alias("role"), one.text.alias("text"))
+
+    in_order = F.sort_array(F.transform(F.collect_set(F.struct("turn", "role", "text")), with_digest))
+    parts = parted.groupBy(*_PART).agg(in_order.alias("turns")).join(kept, _PART)
     text, spans = _rendered(F.col("turns"), template, trained_role)
     n_turns = F.size("turns").cast("bigint").alias("n_turns")
     return parts.select("conv_id", "part", n_turns, "n_copies", text.alias("text"), spans.alias("trained_spans"))
@@ -95,33 +98,51 @@ def _rendered(turns: Column, template: ChatTemplate, trained_role: str) -> tuple
     return F.concat_ws("", pieces), F.array_compact(F.zip_with(turns, ends, span))
 
 
+def _digest(role: Column, text: Column) -> Column:
+    """The first 16 bytes of the SHA-256 of a turn."""
+    return F.unhex(F.left(F.sha2(F.concat_ws(":", F.length(role).cast("string"), role, text), 256), F.lit(32)))
+
+
 def _tidied(turns: DataFrame) -> DataFrame:
     role, text = F.coalesce("role", F.lit("unknown")), F.coalesce("text", F.lit(""))
     return turns.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
         F.coalesce(F.col("turn").cast("bigint"), F.lit(_UNNUMBERED)).alias("turn"),
-        F.left(F.sha2(F.concat_ws(":", F.length(role).cast("string"), role, text), 256), F.lit(32)).alias("digest"),
+        _digest(role, text).alias("digest"),
         role.alias("role"),
         text.alias("text"),
     )
 
 
-def _prefix_hashes(tidied: DataFrame) -> DataFrame:
-    """For each turn, its ``position``, its own term of each lane, and the lane's sum over the turns before it."""
+def _in_parts(tidied: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add the ``part`` of each turn. Only conversations with too many rows for one part have to be ranked for that."""
+    overlong = measure(tidied.groupBy("conv_id").count().where(F.col("count") > turns_per_part).drop("count"))
+    short = lookup_join(tidied, overlong, ["conv_id"], "left_anti", spread_by=_TURN).withColumn("part", F.lit(0))
+    long = lookup_join(tidied, overlong, ["conv_id"], "left_semi", spread_by=_TURN)
+    stretched = in_stretches(long.select(*_TURN).distinct(), _TURN)
+    ranked = sums_before(stretched, ["conv_id"], "stretch", ["turn", "digest"], position=F.lit(1))
+    parts = ranked.select(*_TURN, F.floor(F.col("position") / turns_per_part).alias("part"))
+    return short.unionByName(lookup_join(long, parts, _TURN, spread_by=["digest"]))
 
-    def before(rows: DataFrame, **values: Column) -> DataFrame:
-        return sums_before(rows, ["conv_id"], "stretch", ["turn", "digest"], **values)
 
-    numbered = before(in_stretches(tidied.select(*_TURN).distinct(), _TURN), position=F.lit(1))
-    terms = {f"{lane}_term": F.xxhash64(F.lit(lane), "position", "digest").cast("decimal(20)") for lane in _LANES}
-    return materialize(before(numbered.withColumns(terms), **{lane: F.col(f"{lane}_term") for lane in _LANES}))
+def _prefix_hashes(parted: DataFrame, turns_per_part: int) -> DataFrame:
+    """For each turn, its ``position``, its own term of each lane, and the lane's sum over the turns before it."""
+    in_order = F.sort_array(F.collect_set(F.struct("turn", "digest")))
+    parts = parted.groupBy(*_PART).agg(in_order["digest"].alias("digests"))
+    position = F.col("part") * turns_per_part + F.col("place")
+    terms = (F.xxhash64(F.lit(lane), position, "digest").cast("decimal(20)").alias(f"{lane}_term") for lane in _LANES)
+    numbered = parts.select(*_PART, F.posexplode("digests").alias("place", "digest")).select(
+        *_PART, position.alias("position"), *terms
+    )
+    lanes = {lane: F.col(f"{lane}_term") for lane in _LANES}
+    return materialize(sums_before(numbered, ["conv_id"], "part", ["position"], **lanes))
 
 
 def _maximal(hashed: DataFrame) -> DataFrame:
     prefix = ["position", *_LANES]
-    wholes = hashed.groupBy("conv_id").agg(
-        F.count("*").alias("position"), *(F.sum(f"{lane}_term").alias(lane) for lane in _LANES)
-    )
+    # In the types of the prefixes, the sums need no cast for the anti-join, which can then reuse their partitioning.
+    sums = (F.sum(f"{lane}_term").cast(hashed.schema[lane].dataType).alias(lane) for lane in _LANES)
+    wholes = hashed.groupBy("conv_id").agg(F.count("*").alias("position"), *sums)
     # Both sides have one row per hash before they meet, however many conversations open with the same turns.
     distinct = wholes.groupBy(*prefix).agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
     continued = hashed.where(F.col("position") > 0).select(*prefix).distinct()

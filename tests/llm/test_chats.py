@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from leafmill.llm.chats import PLAIN, format_chats, maximal_conversations
@@ -67,5 +68,24 @@ def test_many_chats_that_were_logged_under_one_id_do_not_meet_in_one_value(spark
     assert sorted(said[:125]) == list(range(0, 250, 2)) and sorted(said[125:]) == list(range(1, 250, 2))
 
 
+def test_the_size_of_parts_changes_neither_what_is_kept_nor_its_text(spark):
+    draw = random.Random(1)
+    chats = [[(turn // 2, "user", draw.choice("xxxy")) for turn in range(draw.randint(1, 9))] for _ in range(60)]
+    # Repeats make some short conversations look long, so their copies and snapshots are cut in the other way.
+    rows = [(key, *said) for key, chat in enumerate(chats) for said in chat * (1 + key % 3)]
+    turns = table(spark, rows, TURNS)
+    whole = {chat.conv_id: (chat.n_copies, chat.text) for chat in format_chats(turns, PLAIN).collect()}
+    joined = {}
+    for part in format_chats(turns, PLAIN, turns_per_part=3).orderBy("part").collect():
+        assert part.n_turns <= 3
+        joined[part.conv_id] = (part.n_copies, joined.get(part.conv_id, (0, ""))[1] + part.text)
+    assert joined == whole and 1 < len(whole) < len(chats)
+
+
+def test_a_part_must_hold_a_turn(spark):
+    with pytest.raises(ValueError, match="at least one turn"):
+        format_chats(table(spark, [], TURNS), turns_per_part=0)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert format_chats(table(spark, [], TURNS)).isEmpty()

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from leafmill.llm import queries
+from leafmill.settings import defaulting_to
 
 
 @pytest.fixture
@@ -25,8 +26,9 @@ def plans_of(spark, data_dir, monkeypatch, capsys):
 
 
 def shuffles_of_text(plans: str) -> int:
-    """How many shuffles carry texts other than those of benchmark items, plain or in the buffer of a chat's part."""
-    return len(re.findall(r"\) Exchange\nInput \[\d+\]: (?!.*item_id#).*(?:\btext#|conv_id#.*\bbuf#)", plans))
+    """How many shuffles carry texts other than those of benchmark items, plain or gathered into sets."""
+    plain = re.findall(r"\) Exchange\nInput \[\d+\]: (?!.*item_id#).*\b(?:text|turns)#", plans)
+    return len(plain) + len(re.findall(r"partial_collect_set\(.*\btext#", plans))
 
 
 @pytest.mark.parametrize(
@@ -37,6 +39,12 @@ def test_built_in_functions_do_all_the_work(plans_of, query, shuffles):
     assert not re.search("Python|Pandas|Arrow|RDD|Cartesian|NestedLoop", plans) and shuffles_of_text(plans) == shuffles
 
 
+def test_chats_are_shuffled_once_even_if_the_kept_ids_are_too_many_to_broadcast(spark, plans_of):
+    with defaulting_to(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plans = plans_of(queries.formatted_chats)
+    assert "SortMergeJoin" in plans and shuffles_of_text(plans) == 1
+
+
 @pytest.mark.parametrize("query", [queries.near_duplicate_groups, queries.benchmark_leaks, queries.piece_round_trip])
 def test_texts_stay_where_they_are_read(plans_of, query):
     plans = plans_of(query)
