@@ -82,9 +82,10 @@ class VectorIndex:
 
     def reconcile(self, gold: DataFrame, position: dict) -> DataFrame:
         """Make the index reflect exactly these gold rows, and return the plan that was applied."""
-        stored = self.entries()
-        changed = materialize(self.plan(wanted_entries(gold), stored).where(F.col("action") != "keep"))
-        self.apply(changed, position)
+        stored, commit = self.entries(), self.table.next_number()
+        plan = self.plan(wanted_entries(gold), stored)
+        self.apply(plan, position)
+        changed = self.table.read_commit(commit, plan.schema)
         kept = stored.join(changed.select("search_id"), "search_id", "left_anti")
         return changed.unionByName(kept.withColumn("action", F.lit("keep")))
 

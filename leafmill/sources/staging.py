@@ -12,7 +12,7 @@ _WORD_BYTES = 8
 
 
 class Measured(NamedTuple):
-    """Written rows with their exact number and their size in memory."""
+    """Rows with their number and their size in memory."""
 
     rows: DataFrame
     count: int
@@ -47,11 +47,20 @@ def materialize_observing(rows: DataFrame, **measures: Column) -> tuple[DataFram
 
 def measure(rows: DataFrame) -> Measured:
     """Like :func:`materialize`, and also tell how large the rows are. File sizes can't, as Parquet compresses."""
-    row_size = sum(_size(F.col(column.name), column.dataType) for column in rows.schema)
-    rows, observed = materialize_observing(rows, count=F.count("*"), size=F.sum(row_size))
+    rows, observed = materialize_observing(rows, count=F.count("*"), size=_total_size(rows))
     return Measured(rows, observed["count"], observed["size"] or 0)
 
 
+def measure_in_place(rows: DataFrame) -> Measured:
+    """Like :func:`measure` without writing anything, for rows that are stored already."""
+    count, size = rows.agg(F.count("*"), _total_size(rows)).first()
+    return Measured(rows, count, size or 0)
+
+
+def _total_size(rows: DataFrame) -> Column:
+    return F.sum(sum(_size(F.col(column.name), column.dataType) for column in rows.schema))
+
+
 def _size(value: Column, kind: T.DataType) -> Column:
     """About how many bytes the value takes in memory."""
     word = F.lit(_WORD_BYTES).cast("bigint")

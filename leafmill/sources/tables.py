@@ -221,10 +221,14 @@ class KeyedTable(_Table):
             changes = changes.groupBy(*self.key).agg(latest.alias("row")).select(*self.key, "row.*")
         return changes.where(~F.col(DELETED)).select(*self.schema.names).unionByName(untouched)
 
+    def read_commit(self, number: int, schema: T.StructType) -> DataFrame:
+        """What one commit wrote; nothing if there is none of this number. A merge has all columns that it was given."""
+        return self._read([name for name in self.commits() if name.startswith(_numbered(number))], schema)
+
     def replace(self, rows: DataFrame, position: dict | None = None) -> dict:
         """Make the rows, which must have distinct keys, the whole table. Returns their row count."""
         pending, summary = self._write(rows.select(*self.schema.names), **self._noting)
-        self._publish(pending, f"{_numbered(self._next_number())}-snapshot", summary | {"position": position or {}})
+        self._publish(pending, f"{_numbered(self.next_number())}-snapshot", summary | {"position": position or {}})
         return summary
 
     def merge(self, changes: DataFrame, position: dict | None = None, **measures: Column) -> dict:
@@ -233,7 +237,7 @@ class KeyedTable(_Table):
         Returns the row count of the changes and any further aggregates asked for. Without a position the old one
         stays, and a merge that changes neither rows nor position leaves no commit.
         """
-        number, previous = self._next_number(), self.position()
+        number, previous = self.next_number(), self.position()
         position = previous if position is None else position
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
@@ -253,8 +257,8 @@ class KeyedTable(_Table):
         commits = self.commits()
         return [self._commits / name for name in commits[: len(commits) - len(self._in_force())]]
 
-    def _next_number(self) -> int:
-        """One more than the greatest so far. Counting would not do, as superseded commits may have been removed."""
+    def next_number(self) -> int:
+        """The number that the next commit gets. Counting would not do, as superseded commits may have been removed."""
         return max((int(name.partition("-")[0]) for name in self.commits()), default=-1) + 1
 
     def _in_force(self) -> list[str]:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from leafmill.sources.locations import Location, output_folder, shared_folder
-from leafmill.sources.staging import measure
+from leafmill.sources.staging import measure, measure_in_place
 from leafmill.sources.tables import DELETED, AppendTable, KeyedTable
 from tests.comparison import assert_rows
 
@@ -69,8 +69,19 @@ def test_a_merge_is_visible_in_a_table_without_its_superseded_commits(spark, out
     assert len(superseded) == 3 and tidied.superseded() == []
 
 
-def test_rows_are_measured_as_they_are_in_memory_and_not_as_they_compress(spark):
-    measured = measure(spark.range(100).select(F.repeat(F.lit("a"), 10_000).alias("text")))
+def test_a_merge_can_be_read_back_with_all_its_columns(spark, out):
+    table = KeyedTable(out, "id bigint", ["id"], max_merges=1)
+    table.replace(spark.range(2))
+    changes = spark.range(1, 3).withColumn("reason", F.lit("late"))
+    for rows, expected in ((changes, [(1, "late"), (2, "late")]), (changes.where("id < 0"), [])):
+        number = table.next_number()
+        table.merge(rows)
+        assert_rows(table.read_commit(number, changes.schema), expected)
+
+
+@pytest.mark.parametrize("way", [measure, measure_in_place])
+def test_rows_are_measured_as_they_are_in_memory_and_not_as_they_compress(spark, way):
+    measured = way(spark.range(100).select(F.repeat(F.lit("a"), 10_000).alias("text")))
     assert measured.count == 100
     assert 1_000_000 <= measured.size < 1_010_000
 
