@@ -14,7 +14,7 @@ from leafmill.functions.per_value import per_value
 from leafmill.functions.variants import parse_document
 from leafmill.operators.extraction import READERS, read_by_type, read_svg
 from leafmill.operators.skew import last_per_key, lookup_join, spread
-from leafmill.sources.staging import Measured, materialize, measure
+from leafmill.sources.staging import Measured, materialize, measure, measure_in_place
 
 # A batch is small if it has fewer files than this share of the stored replies.
 _SMALL_BATCH_SHARE = 0.2
@@ -94,21 +94,26 @@ class StoredReplies:
     def parse(self, files: DataFrame) -> DataFrame:
         # The rows are tiny now, but each is about to get a whole document.
         batch = measure(spread(files, "path"))
-        in_force = replies_in_force(self._replies_for(batch))
-        bodies = in_force.select(F.col("content_hash").alias("loaded_hash"), F.col("body").alias("parsed"))
-        answered = lookup_join(batch.rows, bodies, ["loaded_hash"], "left", spread_by=["path"])
+        answered = lookup_join(batch.rows, self._documents_for(batch), ["loaded_hash"], "left", spread_by=["path"])
         return answered.withColumn("parse_error", F.lit(None).cast("string"))
 
     @cached_property
     def _reply_count(self) -> int:
         return self.replies.count()
 
-    def _replies_for(self, batch: Measured) -> DataFrame:
-        """For a small batch only its own replies, so that the others are scanned but not shuffled."""
+    def _documents_for(self, batch: Measured) -> Measured:
+        """``loaded_hash, parsed``. They are no larger than the replies that they are picked from, whose size they get.
+
+        A small batch takes only its own replies, so that the others are scanned but not shuffled.
+        """
+        replies = self.replies.select("content_hash", "reply_id", "body")
         if batch.count >= _SMALL_BATCH_SHARE * self._reply_count:
-            return self.replies
-        asked = batch.rows.select(F.col("loaded_hash").alias("content_hash")).distinct()
-        return lookup_join(self.replies, asked, ["content_hash"], "left_semi", spread_by=["reply_id"])
+            relevant = measure_in_place(replies)
+        else:
+            asked = batch.rows.select(F.col("loaded_hash").alias("content_hash")).distinct()
+            relevant = measure(lookup_join(replies, asked, ["content_hash"], "left_semi", spread_by=["reply_id"]))
+        documents = replies_in_force(relevant.rows).select("content_hash", "body").toDF("loaded_hash", "parsed")
+        return relevant._replace(rows=documents)
 
 
 class RetriedReplies:

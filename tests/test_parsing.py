@@ -4,15 +4,20 @@ import gzip
 
 from pyspark.sql import functions as F
 
+from leafmill.formats.archives import leaves
+from leafmill.operators import archives
 from leafmill.operators.conversion import STANDARD_CONVERTERS, convert, python_converter
-from leafmill.operators.parsers import BuiltInParser, parse_with
+from leafmill.operators.parsers import BuiltInParser, StoredReplies, parse_with
 from leafmill.queries import inference, parsing, volume
+from leafmill.sources.inputs import read_input
+from leafmill.sources.locations import shared_folder
 from tests.comparison import assert_rows
 from tests.samples import (
     BYTE_ORDER_MARK,
     document,
     pdf_file,
     png_file,
+    reply,
     sha256,
     slide_file,
     svg_file,
@@ -111,6 +116,28 @@ def test_archives_are_unpacked_once_from_their_earliest_version(spark, inputs, a
     assert_rows(volume.unpack_archives(spark, inputs.add(volume_files=writes)), expected)
 
 
+def test_an_archive_that_overwrites_a_file_is_not_opened(spark, inputs, monkeypatch):
+    first, second = zip_file(("a", "x")), zip_file(("b", "y"))
+
+    def open_only_the_first(content: bytes):
+        if content != first:
+            raise ValueError("opened needlessly")
+        return leaves(content)
+
+    monkeypatch.setattr(archives, "leaves", open_only_the_first)
+    data_dir = inputs.add(volume_files=[write("bundle", second, 9), *[write("bundle", first)] * 2])
+    assert_rows(volume.unpack_archives(spark, data_dir).select("path", "members"), [("bundle", ["a"])])
+
+
+def test_a_large_batch_gets_the_newest_replies_without_a_copy_of_them_being_written(spark, inputs):
+    data_dir = inputs.add(parser_replies=[reply(2, b"logo", document("new")), reply(1, b"logo", document("old"))])
+    files = spark.range(2).select(F.col("id").cast("string").alias("path"), F.lit(sha256("logo")).alias("loaded_hash"))
+    before = set(shared_folder(spark).names())
+    parsed = StoredReplies(read_input(spark, data_dir, "parser_replies")).parse(files)
+    assert_rows(parsed.select("path", "parsed"), [("0", document("new")), ("1", document("new"))])
+    assert len(set(shared_folder(spark).names()) - before) == 1
+
+
 def test_a_streamed_member_gets_the_type_of_its_whole_content(spark, inputs):
     filler = 3 << 20
     contents = [
