@@ -13,7 +13,7 @@ from leafmill.operators.assistants import assistant_status
 from leafmill.operators.timing import bursts, first_replies, single_uploads
 from leafmill.sources.locations import Location
 from leafmill.sources.staging import materialize, materialize_observing
-from leafmill.sources.tables import DELETED, AppendTable, KeyedTable
+from leafmill.sources.tables import DELETED, KeyedTable
 from leafmill.streaming.runner import drain, drain_stateful, upsert_updates
 
 _VERSION = ["path", "modification_time"]
@@ -77,11 +77,14 @@ def track_parse_latency(
     """
     schema = "path string, modification_time timestamp, content_hash string, reply_id bigint, wait_ms bigint"
     matches = KeyedTable(location / "matches", schema, _VERSION)
-    heard = AppendTable(location / "replies", "reply_id bigint, content_hash string, replied_at timestamp")
+    reply_schema = "reply_id bigint, content_hash string, replied_at timestamp"
+    heard = KeyedTable(location / "replies", reply_schema, ["reply_id"])
 
     def write_batch(rows: DataFrame, batch: int) -> None:
         rows, first, last = _with_time_span(rows, F.coalesce("modification_time", "replied_at"), patience)
-        heard.append(rows.where(F.col("reply_id").isNotNull()), batch)
+        if not heard.has_batch(batch):
+            new_replies = rows.where(F.col("reply_id").isNotNull()).select(*heard.schema.names)
+            heard.merge(new_replies.distinct(), {"batch": batch})
         nearby = matches.read().where(F.col("modification_time").between(first, last))
         images = rows.where(F.col("path").isNotNull()).unionByName(nearby, allowMissingColumns=True)
         images = images.select(*_VERSION, "content_hash").distinct()
