@@ -15,6 +15,15 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Without its native library, Hadoop starts a helper process for every local file that it makes or renames. A local disk
+# renames atomically, and tables note their own commits, so the plain file system API does and no markers are needed.
+_LOCAL_DISK_SETTINGS = {
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def submitted_session() -> SparkSession:
     """The session of a program started by ``spark-submit``, which says where it runs."""
@@ -27,8 +36,10 @@ def local_session(threads: int | str = "*", settings: dict[str, str] | None = No
         "spark.sql.shuffle.partitions": "8",
         # With isolation on, every stream compiles its generated code anew, which dominates on small data.
         "spark.sql.artifact.isolation.enabled": "false",
+        # Room for the generated classes of whole jobs, so that a later run need not compile them again.
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
     builder = SparkSession.builder.master(f"local[{threads}]").appName("leafmill")
-    return builder.config(map=RECOMMENDED_SETTINGS | local | (settings or {})).getOrCreate()
+    return builder.config(map=RECOMMENDED_SETTINGS | _LOCAL_DISK_SETTINGS | local | (settings or {})).getOrCreate()

@@ -15,15 +15,10 @@ from tests.samples import Inputs
 # The parsers and models that tests plug in travel with their tasks, as the library's own helpers do.
 cloudpickle.register_pickle_by_value(tests)
 
-# On a few rows the time goes into compiling code and into the helper processes that Hadoop starts for each file.
+# On a few rows the time goes into compiling code.
 FOR_MANY_SHORT_JOBS = {
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
-    "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.shuffle.partitions": "3",
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
     "spark.sql.ui.explainMode": "simple",
 }
 
