@@ -245,7 +245,10 @@ def _learn_regions(entries: DataFrame, identifier: str, count: int, dimensions:
     wanted = math.ceil(_REGIONS_PER_ROOT * math.sqrt(count))
     centres = random_seeds(entries, identifier, wanted, count).astype(np.float32)
     one_in = max(1, count // (_SAMPLE_PER_REGION * len(centres)))
-    sample = entries.where(F.xxhash64(F.lit("sample"), identifier) % one_in == 0)
+    sample = entries.where(F.xxhash64(F.lit("sample"), identifier) % one_in == 0).select("embedding")
+    if one_in > 1:
+        # Otherwise every pass would scan all entries to find the same few.
+        sample = materialize(sample)
     for _ in range(_REGION_PASSES):
         means, sizes, _ = improve(sample, centres[None])
         assigning, centres = centres, unit_rows(means[0])

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from leafmill.inference.batches import BatchModel
+from leafmill.learning.kmeans import improve
 from leafmill.queries import retrieval
 from leafmill.search import approximate, matching
 from leafmill.search.cells import CellIndex
@@ -119,6 +120,20 @@ def test_a_crowded_region_is_split_and_keeps_every_entry(spark, out, as_if_large
     assert sum(sizes) == index.entries.select("id").distinct().count() == 2_000 and max(sizes) < 600
 
 
+def test_regions_are_learned_from_a_stored_sample_and_every_entry_is_indexed(spark, out, monkeypatch):
+    scanned = []
+
+    def count_and_improve(sample, centres):
+        scanned.append(spark.read.parquet(*sample.inputFiles()).count())
+        return improve(sample, centres)
+
+    monkeypatch.setattr("leafmill.search.cells.improve", count_and_improve)
+    embedding = F.array(*(F.hash("id", F.lit(place)) for place in range(4))).cast("array<float>")
+    entries = spark.range(20_000).withColumns({"owner": F.col("id"), "embedding": embedding})
+    assert CellIndex.build(entries, "id", 4, out).entries.select("id").distinct().count() == 20_000
+    assert 9_000 < max(scanned) < 11_000
+
+
 def test_the_pairs_of_a_dense_block_leave_it_in_slices():
     alike = [[1.0, 0.0]] * 2_000
     queries, entries = (pa.table({name: range(2_000), matching.FEATURES: alike}) for name in ("asking_id", "search_id"))
