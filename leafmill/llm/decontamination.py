@@ -21,7 +21,7 @@ from leafmill.llm.columns import ids_and_texts
 from leafmill.llm.qgrams import PassageIndex
 from leafmill.sources.staging import measure
 
-_LEAK_FIELDS = ("item_id", "passage", "edits", "start", "end")
+_LEAK_FIELDS = ("item_id", "passages", "edits", "start", "end")
 _LEAKS = "array<struct<" + ", ".join(f"{name}: bigint" for name in _LEAK_FIELDS) + ">>"
 _SPACE = ord(" ")
 
@@ -30,14 +30,20 @@ _SPACE = ord(" ")
 class LeakSettings:
     """What counts as a leak. Texts are compared in lower case, with each run of other signs as one space.
 
-    An item is cut into passages of equal length, as many as have at least ``passage_chars`` characters. A leak is one
-    passage with at most ``error_rate`` edits per character, so an item that is copied whole at that rate is always
-    found, and so is a long excerpt. Items under ``min_chars`` are too likely to occur by chance, and are ignored.
-    ``q`` and ``block_bytes``, the size of benchmark that is searched for in one pass, only affect the cost.
+    A leak is a passage of an item with at most ``error_rate`` edits per character. An item has two kinds of passages:
+
+    - equal parts, as many as have at least ``passage_chars`` characters, so that a whole copy at that rate is always
+      found, wherever its edits lie;
+    - windows of ``passage_chars`` characters that begin at most ``stride`` apart, so that an excerpt of
+      ``passage_chars + stride`` characters holds one, wherever it begins.
+
+    Items under ``min_chars`` are too likely to occur by chance, and are ignored. ``q`` and ``block_bytes``, the size of
+    the passages that are searched for in one pass, only affect the cost.
     """
 
     error_rate: float = 0.1
     passage_chars: int = 80
+    stride: int = 20
     min_chars: int = 40
     q: int = 8
     block_bytes: int = 4 << 20
@@ -45,14 +51,16 @@ class LeakSettings:
     def __post_init__(self) -> None:
         if not (1 <= self.q <= self.min_chars <= self.passage_chars <= 8000 and 0 <= self.error_rate < 1 / self.q):
             raise ValueError("Keep 1 <= q <= min_chars <= passage_chars <= 8000, and error_rate below 1 / q.")
+        if self.stride < 1:
+            raise ValueError("The stride must be positive.")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:
-    """``doc_id, item_id, passage, edits, start, end`` for each passage of an ``item_id, text`` row in a document.
+    """``doc_id, item_id, passages, edits, start, end`` for each span of a document that leaks an ``item_id, text`` row.
 
-    ``passage`` counts from 0 within the item, and ``edits`` is its exact edit distance to the closest stretch of the
-    document; of equally close ones the first counts. That stretch ends before character ``end``, and begins at
-    ``start`` give or take the edits.
+    Each passage is matched to the closest stretch of the document; of equally close ones the first counts. An item's
+    stretches that overlap are one span, ``passages`` counts them, and ``edits`` is the least of their exact edit
+    distances. The span ends before character ``end``, and begins at ``start`` give or take the edits.
 
     Texts of any length are searched whole. Null and empty texts, in either table, match nothing, and an empty table
     gives no rows. Repeated items count once, and an item without an id is reported with a null one. Documents are
@@ -75,13 +83,14 @@ def _searches(benchmark: DataFrame, text: Column, settings: LeakSettings) -> Ite
     prefer_small_batches(benchmark.sparkSession)
     columns = F.col("item_id").cast("bigint"), F.col("text").cast("string")
     items = measure(benchmark.select(*columns).where(F.length("text") >= settings.min_chars).distinct())
-    blocks = math.ceil(items.size / settings.block_bytes)
+    passage_bytes = items.size * (2 + settings.passage_chars // settings.stride)
+    blocks = min(items.count, math.ceil(passage_bytes / settings.block_bytes))
     for block in range(blocks):
         some = items.rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
-        passages, item, number = _passages(some["text"].combine_chunks(), settings)
+        passages, item = _passages(some["text"].combine_chunks(), settings)
         if len(item):
             budgets = np.floor(passages.lengths * settings.error_rate + 1e-9).astype(np.int64)
-            labels = pa.record_batch({"item_id": some["item_id"].combine_chunks().take(item), "passage": number})
+            labels = pa.record_batch({"item_id": some["item_id"].combine_chunks().take(item), "item": item})
             yield _search(benchmark, PassageIndex(passages, budgets, settings.q), labels, text)
 
 
@@ -106,20 +115,52 @@ def _leaks_in(texts: pa.Array, index: PassageIndex, labels: pa.RecordBatch, fold
     text, passage, edits, end = found[:, np.unique(found[0] << 32 | found[1], return_index=True)[1]]
 
     start = np.maximum(end - index.passages.lengths[passage], normalized.offsets[text])
+    order, firsts = _overlapping(text << 32 | labels["item"].to_numpy()[passage], start, end)
+    text, passage, start = (values[order[firsts]] for values in (text, passage, start))
+    edits, end = np.minimum.reduceat(edits[order], firsts), np.maximum.reduceat(end[order], firsts)
+
     span = origins[start] - original.offsets[text], origins[end - 1] + 1 - original.offsets[text]
-    fields = pa.StructArray.from_arrays([*labels.take(passage).columns, edits, *span], _LEAK_FIELDS)
+    columns = [labels["item_id"].take(passage), np.diff(firsts, append=len(order)), edits, *span]
+    fields = pa.StructArray.from_arrays(columns, _LEAK_FIELDS)
     return pa.ListArray.from_arrays(np.searchsorted(text, np.arange(len(texts) + 1)).astype(np.int32), fields)
 
 
-def _passages(texts: pa.Array, settings: LeakSettings) -> tuple[Ragged, np.ndarray, np.ndarray]:
-    """The normalised passages of the items, the row that each comes from, and its number there."""
+def _overlapping(group: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order of stretches that puts together those of a group that overlap, and where in it each such run begins."""
+    order = np.lexsort((start, group))
+    # Each group is moved beyond the ends of those before it, so one running maximum serves them all.
+    shift = np.unique(group[order], return_inverse=True)[1] * (end.max(initial=0) + 1)
+    reached = np.maximum.accumulate(np.append(-1, end[order] + shift))
+    return order, np.flatnonzero(start[order] + shift > reached[:-1])
+
+
+def _passages(texts: pa.Array, settings: LeakSettings) -> tuple[Ragged, np.ndarray]:
+    """The normalised passages of the items, and the row that each comes from."""
     items, _ = _normalized(_code_points(texts), _folding())
     starts = items.offsets[:-1] + (items.values[items.offsets[:-1]] == _SPACE)
     lengths = items.offsets[1:] - (items.values[items.offsets[1:] - 1] == _SPACE) - starts
+    item, first, size = np.hstack([_equal_parts(lengths, settings), _windows(lengths, settings)])
+    return Ragged.of_lengths(items.values[ranges(starts[item] + first, size)], size), item
+
+
+def _equal_parts(lengths: np.ndarray, settings: LeakSettings) -> np.ndarray:
+    """Item, first character and size of the parts of items of these lengths."""
     counts = np.where(lengths >= settings.min_chars, np.maximum(1, lengths // settings.passage_chars), 0)
-    item, number = np.repeat(np.arange(len(counts)), counts), ranges(np.zeros_like(counts), counts)
-    first, last = (starts[item] + lengths[item] * (number + step) // counts[item] for step in (0, 1))
-    return Ragged.of_lengths(items.values[ranges(first, last - first)], last - first), item, number
+    item, number = _numbered(counts)
+    first, last = (lengths[item] * (number + step) // counts[item] for step in (0, 1))
+    return np.stack([item, first, last - first])
+
+
+def _windows(lengths: np.ndarray, settings: LeakSettings) -> np.ndarray:
+    """Like :func:`_equal_parts`, for windows that are spaced evenly from one end of an item to the other."""
+    slack = lengths - settings.passage_chars
+    steps = -(-slack // settings.stride)
+    item, number = _numbered(np.where(slack > 0, steps + 1, 0))
+    return np.stack([item, slack[item] * number // steps[item], np.full_like(item, settings.passage_chars)])
+
+
+def _numbered(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.repeat(np.arange(len(counts)), counts), ranges(np.zeros_like(counts), counts)
 
 
 @cache

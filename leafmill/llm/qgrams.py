@@ -15,7 +15,8 @@ from leafmill.llm.arrays import Ragged
 
 _WINDOW_CHARS = 1 << 18
 _HITS_AT_ONCE = 1 << 21
-_BANDS_AT_ONCE = 2048
+_BANDS_AT_ONCE = 4096
+_ROWS_PER_PRUNING = 8
 _NO_CHARACTER = 0xFFFFFFFF
 
 
@@ -107,22 +108,31 @@ class PassageIndex:
     def _align(
         self, texts: Ragged, text: np.ndarray, passage: np.ndarray, diagonal: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """For each band, widened by a bin on either side, the fewest edits of its passage and where that match ends."""
+        """For each band, widened by a bin on either side, the fewest edits of its passage and where that match ends.
+
+        A band's least cost never falls, so it is given up once that exceeds the budget (Ukkonen, 1985). It then gets
+        more edits than any budget allows.
+        """
         width, first = 4 * self._bin, diagonal - self._bin
         places = first + np.arange(self._longest + width)[:, None]
         inside = (places >= texts.offsets[text]) & (places < texts.offsets[text + 1])
         seen = np.where(inside, texts.values.take(places, mode="clip"), _NO_CHARACTER)
-        lengths, starts = self.passages.lengths[passage], self.passages.offsets[passage]
+        lengths, starts, budgets = self.passages.lengths[passage], self.passages.offsets[passage], self.budgets[passage]
 
-        # One row per diagonal and one column per band. A match may begin anywhere, so all costs start at zero.
-        costs = np.zeros((width, len(text)), np.int16)
-        final = costs.copy()
+        # One row per diagonal and one column per open band. A match may begin anywhere, so all costs start at zero.
+        costs, bands = np.zeros((width, len(text)), np.int16), np.arange(len(text))
+        final = np.full_like(costs, self._bin + 1)
         for row in range(lengths.max()):
-            best = costs + (seen[row : row + width] != self.passages.values.take(starts + row, mode="clip"))
+            if row and row % _ROWS_PER_PRUNING == 0:
+                hopeful = (lengths[bands] > row) & (costs.min(axis=0) <= budgets[bands])
+                if not hopeful.any():
+                    break
+                bands, costs, seen = (values.compress(hopeful, axis=-1) for values in (bands, costs, seen))
+            best = costs + (seen[row : row + width] != self.passages.values.take(starts[bands] + row, mode="clip"))
             np.minimum(best[:-1], costs[1:] + 1, out=best[:-1])
             for skipped in (1 << power for power in range(self._bin.bit_length())):
                 np.minimum(best[skipped:], best[:-skipped] + skipped, out=best[skipped:])
-            costs = best
-            final[:, lengths == row + 1] = costs[:, lengths == row + 1]
+            costs, finished = best, lengths[bands] == row + 1
+            final[:, bands[finished]] = costs[:, finished]
         end = np.minimum(first + final.argmin(axis=0) + lengths, texts.offsets[text + 1])
         return final.min(axis=0), end

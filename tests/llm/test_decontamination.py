@@ -10,7 +10,7 @@ from leafmill.llm.arrays import Ragged
 from leafmill.llm.decontamination import LeakSettings, drop_contaminated, find_leaks
 from leafmill.llm.inputs import read_corpus
 from leafmill.llm.queries import benchmark_leaks
-from tests.llm.corpus import ODD_TEXTS, documents, prose, sorted_rows, table
+from tests.llm.corpus import ODD_TEXTS, documents, made_up_words, prose, sorted_rows, table
 
 ITEMS = "item_id bigint, text string"
 QUESTION = "Which river flows through the old town of Örebro, and how many bridges cross it there?"
@@ -81,6 +81,29 @@ def test_leaks_are_found_despite_case_spacing_and_edits(spark, block_bytes):
     assert sorted_rows(drop_contaminated(docs, benchmark, settings)) == sorted_rows(clean)
 
 
+def test_an_excerpt_is_found_wherever_it_begins_in_its_item(spark):
+    item = " ".join(made_up_words(0, 60))
+    excerpts = [(at, f"{prose(1, 20)} {item[at : at + 100]} {prose(2, 20)}") for at in range(len(item) - 99)]
+    halves = [(-1 - at, item[at : at + 50]) for at in range(len(item))]
+    leaks = find_leaks(documents(spark, excerpts + halves), table(spark, [(7, item)], ITEMS))
+    assert sorted_rows(leaks.select("doc_id", "item_id", "edits")) == sorted_rows((at, 7, 0) for at, _ in excerpts)
+
+
+def test_a_whole_copy_is_found_even_if_every_window_has_too_many_edits(spark):
+    item = "".join(made_up_words(0, 40))[:100]
+    docs = documents(spark, [(edits, item[:45] + "0" * edits + item[45 + edits :]) for edits in (10, 11)])
+    leaks = find_leaks(docs, table(spark, [(7, item)], ITEMS))
+    assert sorted_rows(leaks) == [(10, 7, 1, 10, 0, 100)]
+
+
+def test_overlapping_passages_of_an_item_are_one_span_and_distant_ones_are_two(spark):
+    item, other, filler = ("".join(made_up_words(seed, 200))[:400] for seed in range(3))
+    docs = documents(spark, [(1, filler + item + other), (2, item[:160] + filler + item[240:])])
+    leaks = find_leaks(docs, table(spark, [(7, item), (8, other)], ITEMS), LeakSettings(error_rate=0))
+    spans = [(1, 7, 400, 800), (1, 8, 800, 1200), (2, 7, 0, 160), (2, 7, 560, 720)]
+    assert sorted_rows(leaks.select("doc_id", "item_id", "start", "end")) == spans
+
+
 def test_empty_tables_give_no_leaks(spark):
     docs, benchmark = documents(spark, [(1, QUESTION)]), table(spark, [(1, QUESTION)], ITEMS)
     assert find_leaks(docs.limit(0), benchmark).isEmpty() and find_leaks(docs, benchmark.limit(0)).isEmpty()
