@@ -2,7 +2,7 @@
 
 A notice is a tiny share of a document, so their MinHash signatures would hardly ever agree. The document is therefore
 cut into short windows, and each template into pieces that fit into the overlap of two windows. Only built-in
-functions are used, and the windows are made, signed and looked up within the scan, without a shuffle.
+functions are used. Windows and shingles are made and looked up within the scan, so no text is ever shuffled.
 """
 
 import math
@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from leafmill.llm.columns import fields_of, ids_and_texts, indices, let, literal_table
 from leafmill.llm.license_templates import TEMPLATES, Template
-from leafmill.operators.skew import lookup_join
-from leafmill.sources.staging import measure
+from leafmill.operators.skew import fits_broadcast, lookup_join
+from leafmill.sources.staging import Measured, materialize, measure
 
 _LETTERS_AND_DIGITS = r"[\p{L}\p{N}]+"
 
@@ -78,16 +78,12 @@ def scan_licenses(
         listed.withColumn("wanted", F.array_distinct(_shingles(F.col("text"), settings))).where(F.size("wanted") > 0)
     )
     texts = ids_and_texts(docs).where(F.col("doc_id").isNotNull())
-    candidates = retrieve_templates(texts, catalogue.rows, settings)
+    candidates = measure(retrieve_templates(texts, catalogue.rows, settings))
 
-    shingled = lookup_join(texts, candidates, ["doc_id"], spread_by=["text"]).select(
-        "doc_id", "templates", fields_of(F.struct(_shingles(F.col("text"), settings).alias("shingles")))
-    )
-    pairs = shingled.select("doc_id", "shingles", F.explode("templates").alias("template"))
-    shared = F.array_intersect("shingles", "wanted")
-    scored = lookup_join(pairs, catalogue, ["template"], spread_by=["doc_id"]).select(
-        "doc_id", "license", "family", fields_of(let(shared, _evidence))
-    )
+    sizes = catalogue.rows.select("template", "license", "family", F.size("wanted").alias("n_wanted"))
+    counted = _count_shared(texts, candidates, catalogue.rows, settings)
+    sized = lookup_join(counted, catalogue._replace(rows=sizes), ["template"], spread_by=["doc_id"])
+    scored = sized.withColumn("containment", F.col("n_shared") / F.col("n_wanted"))
     return (
         scored.where(F.col("containment") >= settings.min_containment)
         .withColumn("place", F.rank().over(Window.partitionBy("doc_id", "family").orderBy(F.desc("containment"))))
@@ -99,7 +95,7 @@ def scan_licenses(
 
 
 def retrieve_templates(texts: DataFrame, catalogue: DataFrame, settings: ScanSettings) -> DataFrame:
-    """``doc_id, templates``: the catalogue's ``template, text`` rows that share a band with a window of the text."""
+    """``doc_id, template`` for the catalogue's ``template, text`` rows that share a band with a window of the text."""
     count, start = F.col("n_shingles"), F.col("start")
     templates = _worded(catalogue, "template", settings).where(count > 0)
     piece_sizes = templates.select(F.least(count, F.lit(settings.piece))).distinct().collect()
@@ -116,8 +112,34 @@ def retrieve_templates(texts: DataFrame, catalogue: DataFrame, settings: ScanSet
         .withColumn("end", F.least(start + settings.window, count))
     )
     collisions = lookup_join(_band_keys(windows, "doc_id", bands, settings), index, ["key"], spread_by=["doc_id"])
-    found = collisions.select("doc_id", F.explode("found").alias("template")).distinct()
-    return found.groupBy("doc_id").agg(F.collect_list("template").alias("templates"))
+    return collisions.select("doc_id", F.explode("found").alias("template")).distinct()
+
+
+def _count_shared(texts: DataFrame, candidates: Measured, catalogue: DataFrame, settings: ScanSettings) -> DataFrame:
+    """``doc_id, template, n_shared, first_word`` for each text of a candidate: the ``wanted`` shingles that it holds.
+
+    The scan reduces a text to the few shingles that some template has, and only those travel to the candidates. While
+    the candidates fit a broadcast, the other texts are not even split into words.
+    """
+    if fits_broadcast(candidates):
+        texts = texts.join(F.broadcast(candidates.rows.select("doc_id")), "doc_id", "left_semi")
+    # The hash tells apart the texts of rows that share an id.
+    worded = F.struct(F.xxhash64("text").alias("version"), _words(F.col("text")).alias("words"))
+    shingle = F.concat_ws(" ", *(F.get("words", F.col("at") + word) for word in range(settings.shingle_words)))
+    shingled = (
+        texts.select("doc_id", fields_of(worded))
+        .withColumn("at", F.explode(indices(F.size("words") - settings.shingle_words + 1)))
+        .select("doc_id", "version", "at", shingle.alias("shingle"))
+    )
+    wanted = catalogue.select("template", F.posexplode("wanted").alias("number", "shingle"))
+    known = lookup_join(shingled, wanted, ["shingle"], spread_by=["doc_id", "at"])
+    held = materialize(known.groupBy("doc_id", "version", "template", "number").agg(F.min("at").alias("at")))
+    return (
+        lookup_join(held, candidates, ["doc_id", "template"], "left_semi", spread_by=["version"])
+        .groupBy("doc_id", "version", "template")
+        .agg(F.count("*").alias("n_shared"), F.min("at").alias("first_word"))
+        .drop("version")
+    )
 
 
 def _words(text: Column) -> Column:
@@ -159,10 +181,3 @@ def _band_keys(spans: DataFrame, key: str, bands: int, settings: ScanSettings) -
     salted = spans.select(key, fields_of(hashes)).withColumn("salt", F.explode(F.lit(salts)))
     band = reduce(lambda so_far, one: so_far.bitwiseXOR(one), map(minimum, range(settings.band_rows)))
     return salted.select(key, band.alias("key"))
-
-
-def _evidence(shared: Column) -> Column:
-    return F.struct(
-        (F.size(shared) / F.size("wanted")).alias("containment"),
-        (F.array_position("shingles", F.get(shared, 0)) - 1).alias("first_word"),
-    )

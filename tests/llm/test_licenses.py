@@ -45,6 +45,13 @@ def test_every_notice_is_found_wherever_it_stands(spark):
     assert {(at, template.license) for at, template in enumerate(TEMPLATES)} <= {row[:2] for row in found}
 
 
+def test_rows_that_share_an_id_do_not_pool_their_shingles(spark):
+    words = made_up_words(0, 40)
+    templates = [Template("made-up", "made-up", " ".join(words))]
+    rows = [(1, " ".join(words[:25])), (1, " ".join(words[15:])), (2, " ".join(words[:25])), (2, " ".join(words))]
+    assert sorted_rows(scan_licenses(documents(spark, rows), templates)) == [(2, "made-up", 1.0, 0)]
+
+
 def test_long_edited_templates_are_retrieved_with_wide_bands_and_without_broadcasts(spark, as_if_large):
     templates = [Template(f"made-up-{seed}", str(seed), " ".join(made_up_words(seed, 150))) for seed in range(3)]
     templates.append(Template("too short", "short", "two words"))

@@ -5,8 +5,10 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from leafmill.llm import queries
+from leafmill.llm import licenses, queries
+from leafmill.operators import skew
 from leafmill.settings import defaulting_to
+from tests.llm.corpus import sorted_rows
 
 
 @pytest.fixture
@@ -39,6 +41,17 @@ def test_built_in_functions_do_all_the_work(plans_of, query, shuffles):
     assert not re.search("Python|Pandas|Arrow|RDD|Cartesian|NestedLoop", plans) and shuffles_of_text(plans) == shuffles
 
 
+def test_licence_scans_shuffle_no_text_even_if_the_candidates_are_too_many_to_broadcast(
+    spark, data_dir, plans_of, monkeypatch
+):
+    expected = sorted_rows(queries.license_notices(spark, data_dir))
+    for module in (licenses, skew):
+        monkeypatch.setattr(module, "fits_broadcast", lambda measured: "doc_id" not in measured.rows.columns)
+    assert expected and sorted_rows(queries.license_notices(spark, data_dir)) == expected
+    plans = plans_of(queries.license_notices)
+    assert "SortMergeJoin" in plans and not re.search(r"\) Exchange\nInput .*\b(?:text|words|shingle)#", plans)
+
+
 def test_chats_are_shuffled_once_even_if_the_kept_ids_are_too_many_to_broadcast(spark, plans_of):
     with defaulting_to(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plans = plans_of(queries.formatted_chats)
