@@ -9,8 +9,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from leafmill.formats.archives import GZIP_SIGNATURE, ZIP_SIGNATURE, leaves
 from leafmill.functions.filetypes import detect_mime_type
-from leafmill.operators.skew import fits_broadcast, lookup_join
-from leafmill.sources.staging import materialize, measure
+from leafmill.operators.files import rewritten_paths, skipping_overwrites
+from leafmill.operators.skew import lookup_join
+from leafmill.sources.staging import materialize
 
 _LEAVES_PER_BATCH = 10_000
 _LEAF_SCHEMA = pa.schema(
@@ -34,25 +35,16 @@ def unpack(versions: DataFrame) -> DataFrame:
     read and their members are only streamed. Overwrites are not opened at all while their paths are few enough to
     broadcast. Otherwise they are dropped afterwards, as repeats are, from rows without bytes.
     """
-    written = F.unix_micros("modification_time").alias("written")
-    # Only the few paths with several rows can have anything to drop.
-    writes = versions.groupBy("path").agg(F.min(written).alias("first"), F.count("*").alias("writes"))
-    rewritten = measure(writes.where(F.col("writes") > 1).drop("writes"))
-
-    def without_overwrites(rows: DataFrame, *spread_by: str) -> DataFrame:
-        marked = lookup_join(rows, rewritten, ["path"], "left", spread_by=spread_by)
-        return marked.where(F.col("written") == F.coalesce("first", "written")).drop("first")
-
+    rewritten, written = rewritten_paths(versions), F.unix_micros("modification_time").alias("written")
     is_archive = F.startswith("content", F.lit(ZIP_SIGNATURE)) | F.startswith("content", F.lit(GZIP_SIGNATURE))
-    archives = versions.where(is_archive).select("path", written, "content")
-    if fits_broadcast(rewritten):
-        archives = without_overwrites(archives, "written")
+    archives = skipping_overwrites(versions.where(is_archive), rewritten).select("path", written, "content")
     opened = archives.mapInArrow(_open_archives, from_arrow_schema(_LEAF_SCHEMA))
     # What comes back whole and sound is an office file, which only looks like an archive.
     found = opened.where((F.size("members") > 0) | F.col("damaged"))
     described = materialize(found.withColumn("mime_type", detect_mime_type(F.col("sample"))).drop("sample"))
     return (
-        without_overwrites(described, "written", "place")
+        lookup_join(described, rewritten, ["path"], "left", spread_by=["written", "place"])
+        .where(F.col("written") == F.coalesce(F.unix_micros("first_written"), "written"))
         .dropDuplicates(["path", "place"])
         .select("path", "members", F.size("members").alias("depth"), "length", "content_hash", "mime_type", "damaged")
     )

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from leafmill.functions.differences import change_kind
 from leafmill.functions.filetypes import Detector, content_hash, detect_mime_type, is_image, usual_extension
 from leafmill.functions.paths import enclosing_folders, name_extension, os_path
-from leafmill.operators.skew import first_per_key, last_per_key
+from leafmill.operators.skew import first_per_key, fits_broadcast, last_per_key
+from leafmill.sources.staging import Measured, measure
 
 # Extensions that are another spelling, or a special case, of a detected one.
 _EXTENSION_ALIASES = {
@@ -38,6 +39,23 @@ def earliest_versions(versions: DataFrame) -> DataFrame:
     return first_per_key(versions, ["path"], ["modification_time"])
 
 
+def rewritten_paths(versions: DataFrame) -> Measured:
+    """``path, first_written`` for the paths with several rows, which alone can have been overwritten."""
+    first_written, writes = F.min("modification_time").alias("first_written"), F.count("*").alias("writes")
+    return measure(versions.groupBy("path").agg(first_written, writes).where(F.col("writes") > 1).drop("writes"))
+
+
+def skipping_overwrites(versions: DataFrame, rewritten: Measured) -> DataFrame:
+    """Spare costly work on versions that are not their path's first, where that needs no shuffle of their bytes.
+
+    If the :func:`rewritten_paths` are too many to broadcast, all versions stay. The caller must still pick the first.
+    """
+    if not fits_broadcast(rewritten):
+        return versions
+    is_first = F.col("modification_time") == F.coalesce("first_written", "modification_time")
+    return versions.join(F.broadcast(rewritten.rows), "path", "left").where(is_first).drop("first_written")
+
+
 def ingested(versions: DataFrame) -> DataFrame:
     """The rows that the bronze table would hold for these versions, computed as a batch."""
     return earliest_versions(describe(versions))

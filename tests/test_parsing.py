@@ -5,7 +5,8 @@ import gzip
 from pyspark.sql import functions as F
 
 from leafmill.formats.archives import leaves
-from leafmill.operators import archives
+from leafmill.functions.filetypes import PDF
+from leafmill.operators import archives, extraction
 from leafmill.operators.conversion import STANDARD_CONVERTERS, convert, python_converter
 from leafmill.operators.parsers import BuiltInParser, StoredReplies, parse_with
 from leafmill.queries import inference, parsing, volume
@@ -129,6 +130,26 @@ def test_an_archive_that_overwrites_a_file_is_not_opened(spark, inputs, monkeypa
     assert_rows(volume.unpack_archives(spark, data_dir).select("path", "members"), [("bundle", ["a"])])
 
 
+def test_a_pdf_that_overwrites_a_file_is_not_read(spark, inputs, monkeypatch):
+    first, read_pdf = FILES["report"], extraction.READERS[PDF]
+
+    def read_only_the_first(content):
+        return read_pdf(F.when(content != first, F.raise_error("read needlessly")).otherwise(content))
+
+    monkeypatch.setitem(extraction.READERS, PDF, read_only_the_first)
+    data_dir = inputs.add(volume_files=[write("report", first + b"\n", 9), *[write("report", first)] * 2])
+    documents = extraction.read_documents(read_input(spark, data_dir, "volume_files"), PDF)
+    assert_rows(documents.select("path", F.size("blocks")), [("report", 3)])
+
+
+def test_overwrites_leave_no_trace_even_if_too_many_to_broadcast(spark, inputs, as_if_large):
+    bundles = [write("bundle", zip_file(("b", "y")), 9), *[write("bundle", zip_file(("a", "x")))] * 2]
+    reports = [write("report", FILES["report"]), write("report", FILES["talk"], 5), write("bundle", FILES["report"], 5)]
+    data_dir = inputs.add(volume_files=bundles + reports)
+    assert_rows(volume.unpack_archives(spark, data_dir).select("path", "members"), [("bundle", ["a"])])
+    assert_rows(parsing.parse_pdf(spark, data_dir).select("path"), [("report",)] * 3)
+
+
 def test_a_large_batch_gets_the_newest_replies_without_a_copy_of_them_being_written(spark, inputs):
     data_dir = inputs.add(parser_replies=[reply(2, b"logo", document("new")), reply(1, b"logo", document("old"))])
     files = spark.range(2).select(F.col("id").cast("string").alias("path"), F.lit(sha256("logo")).alias("loaded_hash"))
