@@ -217,11 +217,11 @@ class CellIndex:
         searched first, and the others send only what beats the k-th match found there.
         """
         log.info("Searching %s of %d regions and %d cells", reach, len(self.regions.centres), self.cells.count)
-        identity, (queries, count, _) = queries.drop("embedding", "owner").columns, measure(queries)
+        identity = queries.drop("embedding", "owner").columns
         stops = self.nearest_cells(queries, reach, ranking.k or 0).drop("size")
         probes = reach.cells or self.cells.count
-        tiles = count * probes / ROWS_PER_TILE.value(queries.sparkSession)
-        if ranking.k is None or probes <= _MOST_PROBES_IN_ONE_STEP or tiles <= _MOST_TILES_IN_ONE_STEP:
+        most_visits = _MOST_TILES_IN_ONE_STEP * ROWS_PER_TILE.value(queries.sparkSession)
+        if ranking.k is None or probes <= _MOST_PROBES_IN_ONE_STEP or queries.count() * probes <= most_visits:
             return self._visit(as_features(queries, "embedding", "owner"), stops, ranking)
 
         stops, is_near = materialize(stops), F.col("rank") <= _FIRST_STEP_PROBES
@@ -233,7 +233,10 @@ class CellIndex:
         return ranked(near.unionByName(far), identity, ranking)
 
     def _visit(self, queries: DataFrame, stops: DataFrame, ranking: Ranking) -> DataFrame:
-        visits = queries.join(stops.drop("rank"), queries.drop(FEATURES).columns)
+        # Features have a fixed size, so measuring the stops tells that of the visits without a vector written for each.
+        stops, count, size = measure(stops.drop("rank"))
+        size += count * 8 * (self.regions.centres.shape[1] + 4)
+        visits = Measured(queries.join(stops, queries.drop(FEATURES).columns), count, size)
         entries = as_features(self.entries.drop("region", "place"), "embedding", "owner")
         return best_matches_within(visits, entries, "cell", ranking)
 

@@ -90,7 +90,9 @@ def best_matches_for_few(queries: pa.Table, entries: DataFrame, ranking: Ranking
     return ranked(entries.mapInArrow(scan, _match_schema(identity, entries.schema)), identity.names, ranking)
 
 
-def best_matches_within(queries: DataFrame, entries: DataFrame | Measured, group: str, ranking: Ranking) -> DataFrame:
+def best_matches_within(
+    queries: DataFrame | Measured, entries: DataFrame | Measured, group: str, ranking: Ranking
+) -> DataFrame:
     """Match each query against the entries with its value of ``group``. A query may be listed in several groups.
 
     A side that is measured to be small is broadcast, and the other is then not shuffled. Otherwise each side is read
@@ -98,9 +100,10 @@ def best_matches_within(queries: DataFrame, entries: DataFrame | Measured, group
     """
     if isinstance(entries, Measured):
         if fits_broadcast(entries):
-            return _matches_in_scan(queries, entries.rows, group, ranking, few_queries=False)
+            many = queries.rows if isinstance(queries, Measured) else queries
+            return _matches_in_scan(many, entries.rows, group, ranking, few_queries=False)
         entries = entries.rows
-    asked = measure(queries)
+    asked = queries if isinstance(queries, Measured) else measure(queries)
     queries = asked.rows
     if fits_broadcast(asked):
         wanted = entries.join(F.broadcast(queries.select(group)), group, "left_semi")

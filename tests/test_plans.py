@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from leafmill.operators.flattening import gold_rows, with_document
@@ -67,6 +68,19 @@ def test_folder_search_carries_no_text_into_its_tiles(spark, data_dir, plan_of,
     assert not re.search(r"BroadcastExchange\nInput .*features", plans[0])
 
 
+def test_approximate_search_writes_no_vector_for_each_visited_cell(spark, data_dir, monkeypatch):
+    written, write_parquet = [], DataFrameWriter.parquet
+
+    def note_and_write(writer: DataFrameWriter, path: str) -> None:
+        written.append(set(writer._df.columns))
+        write_parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    retrieval.similarity_ann(spark, data_dir)
+    of_questions = [columns - {"question_id"} for columns in written if "question_id" in columns]
+    assert of_questions == [{"embedding"}, {"cell"}]
+
+
 def test_a_small_batch_of_questions_does_not_shuffle_the_index(spark, data_dir, plan_of):
     questions, entries = (read_input(spark, data_dir, name) for name in ("question_log", "index_entries"))
     plan = plan_of(best_passages(questions, entries))
