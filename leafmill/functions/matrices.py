@@ -57,3 +57,9 @@ def sum_by_label(labels: np.ndarray, rows: np.ndarray, totals: np.ndarray) -> np
     for position in range(rows.shape[1]):
         totals[:, position] += np.bincount(labels, weights=rows[:, position], minlength=len(totals))
     return totals
+
+
+def places_in_runs(labels: np.ndarray) -> np.ndarray:
+    """For each of the labels, how many equal ones come right before it."""
+    places = np.arange(len(labels))
+    return places - np.maximum.accumulate(np.where(labels != np.roll(labels, 1), places, 0))

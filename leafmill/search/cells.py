@@ -14,7 +14,7 @@ import logging
 import math
 import uuid
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -27,7 +27,9 @@ from leafmill.functions.matrices import sum_by_label, to_matrix, to_vectors, uni
 from leafmill.functions.vectors import is_usable
 from leafmill.learning.kmeans import affinities, improve, nearest, random_seeds, unit_vectors
 from leafmill.search.matching import FEATURES, Ranking, as_features, best_matches_within, cosine, ranked
-from leafmill.settings import ROWS_PER_TILE
+from leafmill.search.probing import QueryBlock, Stored, in_blocks
+from leafmill.settings import BROADCAST_BYTES, ROWS_PER_TILE
+from leafmill.sources.folders import opens_in_tasks
 from leafmill.sources.locations import Location
 from leafmill.sources.staging import Measured, materialize, measure, store
 
@@ -44,10 +46,12 @@ _CELL_PASSES = 4
 # A region with more tiles' worth of entries than this is split into shares, each of which makes its own cells.
 _TILES_PER_SHARE = 32
 
-# A search takes two steps if it has more cells per query, and more tiles' worth of visits, than this.
-_MOST_PROBES_IN_ONE_STEP = 8
-_MOST_TILES_IN_ONE_STEP = 32
-_FIRST_STEP_PROBES = 2
+# A task holds this many tiles' worth of queries at a time, and fewer if they make more than so many visits.
+_TILES_PER_BLOCK = 8
+_VISITS_PER_BLOCK = 1 << 22
+
+# Small row groups let a task read the cells that it visits and little else.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 1 << 20}
 
 _MANIFEST = "index.json"
 
@@ -77,16 +81,6 @@ def cosine_of_others(queries: pa.StructArray, entries: pa.StructArray) -> Callab
     return lambda rows: np.where(asking[rows, None] == owning, -np.inf, scores_of(rows))
 
 
-def _cosine_above_floor(queries: pa.StructArray, entries: pa.StructArray) -> Callable[[slice], np.ndarray]:
-    scores_of, floor = cosine_of_others(queries, entries), queries.field("floor").to_numpy()
-
-    def masked(rows: slice) -> np.ndarray:
-        scores = scores_of(rows)
-        return np.where(scores < floor[rows, None], -np.inf, scores)
-
-    return masked
-
-
 @dataclass(frozen=True)
 class Regions:
     """Centres that are few enough to broadcast, with the number of entries at each and their owner."""
@@ -111,20 +105,23 @@ class Regions:
 
         @F.arrow_udf("array<int>")
         def route(embeddings: pa.Array, owners: pa.Array) -> pa.Array:
-            regions, routes = Regions(**shared.value), []
-            count = min(max(probes, k), len(regions.centres))
-            for _, affinity in regions._offers(unit_vectors(embeddings), owners.to_numpy()):
-                best = np.argpartition(affinity, -count, axis=1)[:, -count:]
-                best = np.take_along_axis(best, np.lexsort((best, -np.take_along_axis(affinity, best, 1)), axis=1), 1)
-                useful = np.take_along_axis(affinity, best, 1) > -np.inf
-                supply = useful * np.where(regions.owners[best] == SEVERAL, 1, regions.sizes[best])
-                visited = useful & ((np.arange(count) < probes) | (supply.cumsum(axis=1) - supply < k))
-                offsets = np.r_[0, visited.sum(axis=1).cumsum()].astype(np.int32)
-                routes.append(pa.ListArray.from_arrays(offsets, best[visited].astype(np.int32)))
-            return pa.concat_arrays(routes)
+            return Regions(**shared.value).routes(unit_vectors(embeddings), owners.to_numpy(), probes, k)
 
         return route("embedding", "owner")
 
+    def routes(self, vectors: np.ndarray, owners: np.ndarray, probes: int, k: int) -> pa.ListArray:
+        """What :meth:`route` gives for these queries, for code that runs inside a task."""
+        count, routes = min(max(probes, k), len(self.centres)), []
+        for _, affinity in self._offers(vectors, owners):
+            best = np.argpartition(affinity, -count, axis=1)[:, -count:]
+            best = np.take_along_axis(best, np.lexsort((best, -np.take_along_axis(affinity, best, 1)), axis=1), 1)
+            useful = np.take_along_axis(affinity, best, 1) > -np.inf
+            supply = useful * np.where(self.owners[best] == SEVERAL, 1, self.sizes[best])
+            visited = useful & ((np.arange(count) < probes) | (supply.cumsum(axis=1) - supply < k))
+            offsets = np.r_[0, visited.sum(axis=1).cumsum()].astype(np.int32)
+            routes.append(pa.ListArray.from_arrays(offsets, best[visited].astype(np.int32)))
+        return pa.concat_arrays(routes)
+
     def probes_needed(self, vectors: np.ndarray, owners: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """How many regions each query must visit to reach its target region."""
         needed = np.empty(len(vectors), np.int64)
@@ -191,8 +188,9 @@ class CellIndex:
 
         # Only the manifest makes a build count, so one that was interrupted does not stand in the way of the next.
         build = uuid.uuid4().hex
-        placed = store(split.drop("draw", "share"), folder / build / "entries")
-        cells = store(placed.where(F.col("place") == 0).select("region", "cell", "summary.*"), folder / build / "cells")
+        placed = store(split.drop("draw", "share"), folder / build / "entries", **_SMALL_ROW_GROUPS)
+        summaries = placed.where(F.col("place") == 0).select("region", "cell", "summary.*")
+        cells = store(summaries, folder / build / "cells", **_SMALL_ROW_GROUPS)
         owner = F.when(F.min("owner") == F.max("owner"), F.min("owner")).otherwise(SEVERAL)
         counted = cells.groupBy("region").agg(F.sum("size"), owner, F.count("*")).toArrow()
         facts = np.zeros((3, len(centres)), np.int64)
@@ -213,29 +211,48 @@ class CellIndex:
     def search(self, queries: DataFrame, ranking: Ranking, reach: Reach) -> DataFrame:
         """The best matches of each query in its nearest cells.
 
-        Every visited cell would send k matches into the last shuffle. So if there are many, the very nearest are
-        searched first, and the others send only what beats the k-th match found there.
+        The visits of a few queries are broadcast to one scan of the index. Many queries are dealt out in blocks, whose
+        tasks read the cells that they visit, because a join would shuffle a copy of each query for each of its cells.
         """
         log.info("Searching %s of %d regions and %d cells", reach, len(self.regions.centres), self.cells.count)
-        identity = queries.drop("embedding", "owner").columns
+        count, probes = queries.count(), min(max(reach.cells or self.cells.count, ranking.k or 0), self.cells.count)
+        if count * probes * self._visit_bytes > max(BROADCAST_BYTES.value(queries.sparkSession), 0):
+            if opens_in_tasks(self.folder):
+                return self._search_in_blocks(queries, count, ranking, Reach(reach.regions, probes))
+            log.warning("Tasks can't open %s, so each query is shuffled to each of its %d cells", self.folder, probes)
         stops = self.nearest_cells(queries, reach, ranking.k or 0).drop("size")
-        probes = reach.cells or self.cells.count
-        most_visits = _MOST_TILES_IN_ONE_STEP * ROWS_PER_TILE.value(queries.sparkSession)
-        if ranking.k is None or probes <= _MOST_PROBES_IN_ONE_STEP or queries.count() * probes <= most_visits:
-            return self._visit(as_features(queries, "embedding", "owner"), stops, ranking)
-
-        stops, is_near = materialize(stops), F.col("rank") <= _FIRST_STEP_PROBES
-        near = materialize(self._visit(as_features(queries, "embedding", "owner"), stops.where(is_near), ranking))
-        floors = near.where(F.col("rank") == ranking.k).select(*identity, F.col("score").alias("floor"))
-        choosy = queries.join(floors, identity, "left").fillna(-math.inf, "floor")
-        above_floor = replace(ranking, scorer=_cosine_above_floor)
-        far = self._visit(as_features(choosy, "embedding", "owner", "floor"), stops.where(~is_near), above_floor)
-        return ranked(near.unionByName(far), identity, ranking)
+        return self._visit(as_features(queries, "embedding", "owner"), stops, ranking)
+
+    @property
+    def _visit_bytes(self) -> int:
+        return 8 * (self.regions.centres.shape[1] + 4)
+
+    def _search_in_blocks(self, queries: DataFrame, count: int, ranking: Ranking, reach: Reach) -> DataFrame:
+        spark, identity = queries.sparkSession, queries.drop("embedding", "owner").schema
+        shared, known = spark.sparkContext.broadcast(vars(self.regions)), self.entries.drop("region", "place")
+        cells, entries = Stored.of(self.cells.rows.drop("size")), Stored.of(known)
+        size = max(1, min(_TILES_PER_BLOCK * ROWS_PER_TILE.value(spark), _VISITS_PER_BLOCK // max(reach)))
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for asked in in_blocks(batches, size):
+                block, askers = QueryBlock(asked), asked.select(identity.names).combine_chunks()
+                routes = Regions(**shared.value).routes(block.vectors, block.owners, reach.regions, ranking.k or 0)
+                for found in block.matches(block.nearest_cells(routes, cells, reach.cells), entries, ranking):
+                    columns = [*askers.take(found["_asker"]).columns, *found.columns[1:]]
+                    yield from pa.table(columns, [*identity.names, *found.column_names[1:]]).to_batches(size)
+
+        # Queries with the same nearest region go together, as they visit much the same cells. Ranges are cut by a
+        # sample, so a task is given less than a full block.
+        tasks = max(spark.sparkContext.defaultParallelism, math.ceil(1.25 * count / size))
+        homed = queries.withColumn("_home", F.get(self.regions.route(spark, 1, 0), 0))
+        dealt = homed.repartitionByRange(tasks, "_home", F.xxhash64(*identity.names)).drop("_home")
+        matched = StructType([*identity, *known.drop("cell", "embedding", "owner").schema]).add("score", "double")
+        return ranked(dealt.mapInArrow(search, matched.toNullable()), identity.names, ranking)
 
     def _visit(self, queries: DataFrame, stops: DataFrame, ranking: Ranking) -> DataFrame:
         # Features have a fixed size, so measuring the stops tells that of the visits without a vector written for each.
         stops, count, size = measure(stops.drop("rank"))
-        size += count * 8 * (self.regions.centres.shape[1] + 4)
+        size += count * self._visit_bytes
         visits = Measured(queries.join(stops, queries.drop(FEATURES).columns), count, size)
         entries = as_features(self.entries.drop("region", "place"), "embedding", "owner")
         return best_matches_within(visits, entries, "cell", ranking)

@@ -29,14 +29,14 @@ FEATURES = "features"
 # with one column per entry and minus infinity where an entry is not eligible.
 Scorer = Callable[[pa.Array, pa.Array], Callable[[slice], np.ndarray]]
 
-_STEPS_PER_UNIT = 1_000_000
-SMALLEST_POSITIVE_SCORE = 1 / _STEPS_PER_UNIT
+STEPS_PER_UNIT = 1_000_000
+SMALLEST_POSITIVE_SCORE = 1 / STEPS_PER_UNIT
 
 # Rounds halves away from zero, and keeps the last bits of a sum from deciding what is a half.
 _ROUNDING_NUDGE = 1 + 1e-13
 
 # How many scores a task holds at a time.
-_SCORES_AT_ONCE = 1 << 19
+SCORES_AT_ONCE = 1 << 19
 
 
 def as_features(rows: DataFrame, *columns: str) -> DataFrame:
@@ -44,6 +44,12 @@ def as_features(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.withColumn(FEATURES, F.struct(*columns)).drop(*columns)
 
 
+def to_steps(scores: np.ndarray) -> np.ndarray:
+    """Turn the scores, in place, into the whole millionths by which they are compared."""
+    scores *= STEPS_PER_UNIT * _ROUNDING_NUDGE
+    return np.rint(scores, out=scores)
+
+
 def cosine(queries: pa.Array, entries: pa.Array) -> Callable[[slice], np.ndarray]:
     """The scorer for features that are vectors."""
     asked, known = unit_rows(to_matrix(queries)), unit_rows(to_matrix(entries))
@@ -197,7 +203,7 @@ def _match_block(queries: pa.Table, entries: pa.Table, ranking: Ranking) -> Iter
     for query, merit in _winners(queries, entries, ranking):
         steps, entry = np.divmod(merit.astype(np.int64), entries.num_rows)
         asked, found = queries.drop_columns(FEATURES).take(query), entries.drop_columns(FEATURES).take(entry)
-        columns = [*asked.columns, *found.columns, steps / _STEPS_PER_UNIT]
+        columns = [*asked.columns, *found.columns, steps / STEPS_PER_UNIT]
         yield from pa.table(columns, [*asked.column_names, *found.column_names, "score"]).to_batches()
 
 
@@ -208,16 +214,14 @@ def _winners(queries: pa.Table, entries: pa.Table, ranking: Ranking) -> Iterator
     """
     scores_of = ranking.scorer(queries[FEATURES].combine_chunks(), entries[FEATURES].combine_chunks())
     count = entries.num_rows
-    lowest = np.rint(ranking.min_score * _STEPS_PER_UNIT) * count
+    lowest = np.rint(ranking.min_score * STEPS_PER_UNIT) * count
     if ranking.distinct:
         values = entries[ranking.ties[0]].combine_chunks().dictionary_encode().indices
         value_starts = np.flatnonzero(np.diff(values, prepend=-1))
 
-    at_once = max(1, _SCORES_AT_ONCE // count)
+    at_once = max(1, SCORES_AT_ONCE // count)
     for first in range(0, queries.num_rows, at_once):
-        merits = scores_of(slice(first, first + at_once))
-        merits *= _STEPS_PER_UNIT * _ROUNDING_NUDGE
-        np.rint(merits, out=merits)
+        merits = to_steps(scores_of(slice(first, first + at_once)))
         merits *= count
         merits += np.arange(count, dtype=np.float64)
         if ranking.distinct:

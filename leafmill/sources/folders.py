@@ -85,6 +85,15 @@ class _FileSystems:
             return stream.read()
 
 
+def opens_in_tasks(location: Location) -> bool:
+    """Whether code inside a task can open this existing location. Some stores are known to Spark's readers alone."""
+    try:
+        files, path = _FileSystems().resolve(location.qualified())
+        return files.get_file_info(path).type != fs.FileType.NotFound
+    except (OSError, pa.ArrowException):
+        return False
+
+
 def read_bytes(location: str) -> bytes:
     """The bytes of one file, for code that runs inside a task."""
     return _FileSystems().read(location)

@@ -27,9 +27,9 @@ def write_and_observe(rows: DataFrame, target: Location, *partition_by: str, **m
     return observation.get
 
 
-def store(rows: DataFrame, target: Location) -> DataFrame:
+def store(rows: DataFrame, target: Location, **options: int | str) -> DataFrame:
     """Write the rows to a new Parquet folder and return them as read from there."""
-    rows.write.parquet(target.path)
+    rows.write.options(**options).parquet(target.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(target.path)
 
 
