@@ -37,3 +37,8 @@ def search_as_if_many(index: CellIndex, ranking: Ranking, reach: Reach, owner: s
 def test_an_entry_is_shuffled_once_to_find_its_neighbours(index):
     matches, shuffled = search_as_if_many(index, Ranking(5, cosine_of_others), Reach(12, 10))
     assert matches == 5 * SIZE and shuffled <= SIZE + matches
+
+
+def test_a_search_for_close_pairs_shuffles_only_the_entries_and_their_pairs(index):
+    matches, shuffled = search_as_if_many(index, Ranking(None, cosine_of_others, 0.9), Reach(12, 10))
+    assert matches == SIZE and shuffled <= SIZE + matches
