@@ -66,7 +66,7 @@ def stream_folder(root: Location, prefix: str | None = None, files_per_batch: in
     )
 
 
-class _FileSystems:
+class FileSystems:
     """Resolves plain paths and URIs inside a task, connecting once per store."""
 
     def __init__(self):
@@ -88,7 +88,7 @@ class _FileSystems:
 def opens_in_tasks(location: Location) -> bool:
     """Whether code inside a task can open this existing location. Some stores are known to Spark's readers alone."""
     try:
-        files, path = _FileSystems().resolve(location.qualified())
+        files, path = FileSystems().resolve(location.qualified())
         return files.get_file_info(path).type != fs.FileType.NotFound
     except (OSError, pa.ArrowException):
         return False
@@ -96,19 +96,19 @@ def opens_in_tasks(location: Location) -> bool:
 
 def read_bytes(location: str) -> bytes:
     """The bytes of one file, for code that runs inside a task."""
-    return _FileSystems().read(location)
+    return FileSystems().read(location)
 
 
 def open_file(location: str) -> pa.NativeFile:
     """A file opened for reading at any offset, for code that runs inside a task."""
-    files, path = _FileSystems().resolve(location)
+    files, path = FileSystems().resolve(location)
     return files.open_input_file(path)
 
 
 @contextmanager
 def publishing(location: str) -> Iterator[pa.NativeFile]:
     """Write a file inside a task. It is hidden until it is complete, so a lost task leaves nothing visible."""
-    files, path = _FileSystems().resolve(location)
+    files, path = FileSystems().resolve(location)
     folder = path.rpartition("/")[0]
     draft = f"{folder}/_draft-{uuid.uuid4().hex}"
     files.create_dir(folder)
@@ -121,7 +121,7 @@ def read_files(rows: DataFrame, location: Column) -> DataFrame:
     """Add the ``content`` at each row's location, or a ``read_error`` where it can't be read. Works on streams."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stores = _FileSystems()
+        stores = FileSystems()
         for batch in batches:
             contents, errors, held = [], [], 0
             for end, where in enumerate(batch["_location"].to_pylist(), start=1):
@@ -139,7 +139,7 @@ def read_files(rows: DataFrame, location: Column) -> DataFrame:
     return located.mapInArrow(read, f"{located.schema.toDDL()}, content binary, read_error string").drop("_location")
 
 
-def _read_file(stores: _FileSystems, location: str | None) -> tuple[bytes | None, str | None]:
+def _read_file(stores: FileSystems, location: str | None) -> tuple[bytes | None, str | None]:
     try:
         return stores.read(location or ""), None
     except (OSError, ValueError) as error:
@@ -154,7 +154,7 @@ def write_files(files: DataFrame, location: Column) -> int:
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stores = _FileSystems()
+        stores = FileSystems()
         for batch in batches:
             for where, content, micros in zip(*(column.to_pylist() for column in batch.columns)):
                 store, path = stores.resolve(where)

@@ -110,11 +110,16 @@ class AppendTable(_Table):
         last = self.last_batch()
         return self.summary(last)["rows_so_far"] if last >= 0 else 0
 
-    def stream(self, in_parts: bool = True) -> DataFrame:
-        """The committed rows as a stream, for the next stage. Unless ``in_parts``, any backlog is a single batch."""
+    def stream(self, in_parts: bool = True, files_per_batch: int | None = None) -> DataFrame:
+        """The committed rows as a stream, for the next stage.
+
+        A backlog is cut into batches of so many stored files, or else ``in_parts`` of a set size, or is a single batch.
+        """
         self.create()
         reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
-        if in_parts:
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        elif in_parts:
             reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH.value(self.spark))
         return reader.parquet(self._commits.path)
 

@@ -10,8 +10,9 @@ from leafmill.functions.filetypes import Detector, content_hash, detect_mime_typ
 from leafmill.functions.paths import os_path
 from leafmill.operators.files import describe, present_versions
 from leafmill.operators.skew import fits_broadcast, spread
-from leafmill.sources.folders import read_files, small_file_settings, stream_folder
+from leafmill.sources.folders import opens_in_tasks, read_files, small_file_settings, stream_folder
 from leafmill.sources.inputs import read_input, stream_input
+from leafmill.sources.listings import stream_listed
 from leafmill.sources.locations import Location
 from leafmill.sources.reports import report
 from leafmill.sources.staging import materialize, measure
@@ -27,8 +28,11 @@ class Volume(Protocol):
     # How many stored files one batch of arrivals takes; None for all that have come.
     files_per_batch: int | None
 
-    def arrivals(self, detect: Detector = detect_mime_type) -> DataFrame:
-        """A stream of ``path, modification_time, length, content_hash, mime_type, extension``."""
+    def arrivals(self, detect: Detector = detect_mime_type, seen: Location | None = None) -> DataFrame:
+        """A stream of ``path, modification_time, length, content_hash, mime_type, extension``.
+
+        A reader that stops once it has what has arrived by now may give a folder in which to keep what was ``seen``.
+        """
 
     def load(self, files: DataFrame, wanted: Callable[[Column], Column]) -> DataFrame:
         """Add ``content``, its ``loaded_hash`` and a ``read_error`` to a batch of ingested files.
@@ -49,7 +53,9 @@ class FolderVolume:
         self.files_per_batch = files_per_batch
         self.settings = small_file_settings(root.spark)
 
-    def arrivals(self, detect: Detector = detect_mime_type) -> DataFrame:
+    def arrivals(self, detect: Detector = detect_mime_type, seen: Location | None = None) -> DataFrame:
+        if seen is not None and opens_in_tasks(self.root):
+            return describe(stream_listed(self.root, seen, self.prefix, self.files_per_batch), detect)
         return describe(stream_folder(self.root, self.prefix, self.files_per_batch), detect)
 
     def load(self, files: DataFrame, wanted: Callable[[Column], Column]) -> DataFrame:
@@ -91,7 +97,7 @@ class ArchivedVolume:
     def versions(self) -> DataFrame:
         return read_input(self.spark, self.data_dir, "volume_files")
 
-    def arrivals(self, detect: Detector = detect_mime_type) -> DataFrame:
+    def arrivals(self, detect: Detector = detect_mime_type, seen: Location | None = None) -> DataFrame:
         return describe(stream_input(self.spark, self.data_dir, "volume_files", self.files_per_batch), detect)
 
     def load(self, files: DataFrame, wanted: Callable[[Column], Column]) -> DataFrame:
@@ -114,8 +120,8 @@ class PresentVolume(ArchivedVolume):
     def _present(self, versions: DataFrame) -> DataFrame:
         return present_versions(versions.select(*_VERSION), read_input(self.spark, self.data_dir, "file_removals"))
 
-    def arrivals(self, detect: Detector = detect_mime_type) -> DataFrame:
-        return super().arrivals(detect).join(self._present(self.versions()), _VERSION)
+    def arrivals(self, detect: Detector = detect_mime_type, seen: Location | None = None) -> DataFrame:
+        return super().arrivals(detect, seen).join(self._present(self.versions()), _VERSION)
 
     def load(self, files: DataFrame, wanted: Callable[[Column], Column]) -> DataFrame:
         versions, content = self.versions(), F.col("content")

@@ -57,7 +57,8 @@ def gold_table(location: Location) -> AppendTable:
 def ingest(volume: Volume, bronze: AppendTable, detect: Detector = detect_mime_type) -> None:
     """Record each new path of the volume once, as it was first written."""
     with defaulting_to(bronze.spark, volume.settings):
-        append_first(volume.arrivals(detect), bronze, "path", ["modification_time"], bool(volume.files_per_batch))
+        arrivals = volume.arrivals(detect, bronze.location / "seen")
+        append_first(arrivals, bronze, "path", ["modification_time"], bool(volume.files_per_batch))
 
 
 def parse(
