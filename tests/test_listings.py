@@ -16,3 +16,22 @@ def test_the_names_of_a_wide_tree_stay_on_the_executors(spark, tmp_path, out):
         ingest(FolderVolume(Location(spark, str(tmp_path / "volume")), prefix=""), bronze)
     assert_rows(bronze.read().select("path"), [(f"/{name}",) for name in files])
     assert moved["result_bytes"] < 100 * len(files)
+
+
+def test_progress_names_no_upload_and_a_rerun_adds_only_new_files(spark, tmp_path, out, as_if_large):
+    root, bronze = tmp_path / "volume", bronze_table(out)
+    files = {f"{number % 35}/{number % 2}/upload{number}": b"x" for number in range(70)}
+    upload(root, files | {"gone": b"x", "filled later": b""})
+    volume = FolderVolume(Location(spark, str(root)), prefix="")
+    volume.arrivals(seen=out / "seen")
+    (root / "gone").unlink()
+    for _ in range(2):
+        ingest(volume, bronze)
+    assert_rows(bronze.read().select("path"), [(f"/{name}",) for name in files])
+    assert bronze.batches() == [0]
+
+    upload(root, {"0/0/upload0": b"overwritten", "filled later": b"xy"})
+    ingest(volume, bronze)
+    assert_rows(bronze.read(after=0).select("path", "length"), [("/filled later", 2)])
+    noted = [file.read_text() for file in (tmp_path / "out/progress/sources/0").glob("[0-9]*")]
+    assert len(noted) == 2 and "upload0" not in "".join(noted)
