@@ -49,14 +49,15 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 
 
 def settle(incoming: DataFrame, history: DataFrame) -> DataFrame:
-    """The deciding change of each incoming pair once its history is counted too. Both are :func:`latest_changes`.
+    """The deciding change of each incoming pair once its history is counted too, in one shuffle of both.
 
     ``gain`` is 1 where that brings the pair to life, -1 where it ends it, and otherwise 0.
     """
-    earlier = history.join(incoming.select(*PAIR), PAIR, "left_semi").withColumn("earlier", F.lit(True))
-    both = incoming.unionByName(earlier, allowMissingColumns=True)
-    was_live = F.min_by(is_live(), F.when(F.col("earlier"), F.struct(*_precedence()))).eqNullSafe(True)
-    settled = first_per_key(both, PAIR, _precedence(), was_live.cast("int").alias("was_live"))
+    earlier = F.col("earlier")
+    both = incoming.withColumn("earlier", F.lit(False)).unionByName(history.withColumn("earlier", F.lit(True)))
+    was_live = F.min_by(is_live(), F.when(earlier, F.struct(*_precedence()[:2]))).eqNullSafe(True)
+    facts = was_live.cast("int").alias("was_live"), F.bool_or(~earlier).alias("touched")
+    settled = first_per_key(_deciding(both), PAIR, _precedence(), *facts).where("touched")
     return settled.select(*incoming.columns, (is_live().cast("int") - F.col("was_live")).alias("gain"))
 
 

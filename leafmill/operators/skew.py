@@ -69,6 +69,17 @@ def lookup_join(
     return _salted_join(rows, measured.rows, list(key), how, spread_by)
 
 
+def sieve(wanted: DataFrame, key: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A filter that keeps the rows with a wanted key, and maybe others, ahead of a shuffle that tells them apart.
+
+    It shuffles none of the rows. They are sifted by hashes of the wanted keys, as long as those fit a broadcast.
+    """
+    hashes = measure(wanted.select(F.xxhash64(*key).alias("_hash")).distinct())
+    if not fits_broadcast(hashes):
+        return lambda rows: rows
+    return lambda rows: rows.join(F.broadcast(hashes.rows), F.xxhash64(*key) == F.col("_hash"), "left_semi")
+
+
 def _salted_join(rows: DataFrame, lookup: DataFrame, key: list[str], how: str, spread_by: Sequence[str]) -> DataFrame:
     rows_per_share = ROWS_PER_SHARE.value(rows.sparkSession)
     hot = F.broadcast(

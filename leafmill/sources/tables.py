@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -212,20 +212,27 @@ class KeyedTable(_Table):
         """Whether the table reflects this batch of the stream that feeds it."""
         return self.position().get("batch", -1) >= batch
 
-    def read(self) -> DataFrame:
-        """The rows as of now. Later commits do not change what the DataFrame holds."""
+    def read(self, sift: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The rows as of now. Later commits do not change what the DataFrame holds.
+
+        ``sift`` is a filter on the key. It applies to the stored rows, so those that it drops are never shuffled.
+        """
         in_force = self._in_force()
-        snapshot, merges = self._read(in_force[:1], self.schema), in_force[1:]
+        snapshot, merges = sift(self._read(in_force[:1], self.schema)), in_force[1:]
         if not merges:
             return snapshot
         extras = [T.StructField(DELETED, T.BooleanType()), T.StructField("commit", T.LongType())]
-        changes = self._read(merges, T.StructType(self.schema.fields + extras))
+        changes = sift(self._read(merges, T.StructType(self.schema.fields + extras)))
         untouched = snapshot.join(changes.select(*self.key), self.key, "left_anti")
         if len(merges) > 1:
             latest = F.max_by(F.struct(*(name for name in changes.columns if name not in self.key)), "commit")
             changes = changes.groupBy(*self.key).agg(latest.alias("row")).select(*self.key, "row.*")
         return changes.where(~F.col(DELETED)).select(*self.schema.names).unionByName(untouched)
 
+    def read_versions(self) -> DataFrame:
+        """The rows of the last snapshot and of every merge since, whether or not a later one has replaced them."""
+        return self._read(self._in_force(), self.schema)
+
     def read_commit(self, number: int, schema: T.StructType) -> DataFrame:
         """What one commit wrote; nothing if there is none of this number. A merge has all columns that it was given."""
         return self._read([name for name in self.commits() if name.startswith(_numbered(number))], schema)

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from leafmill.functions.embedding import Embedder, hashed_embedding
 from leafmill.functions.vectors import DIMENSIONS
-from leafmill.operators.changes import CHANGE_SPREAD, PAIR, is_live, latest_changes, live_rows, settle
+from leafmill.operators.changes import CHANGE_SPREAD, PAIR, is_live, live_rows, settle
 from leafmill.operators.entries import SYNCED
-from leafmill.operators.skew import first_per_key, lookup_join
+from leafmill.operators.skew import first_per_key, lookup_join, sieve
 from leafmill.plans.index import VectorIndex
 from leafmill.sources.locations import Location
 from leafmill.sources.staging import materialize
@@ -35,24 +35,25 @@ def follow_changes(
     index = VectorIndex(location / "index", embed, dimensions, extra_columns=["live_paths bigint"])
 
     def write_batch(rows: DataFrame, batch: int) -> None:
-        history = decided.read()
-        pairs = materialize(settle(materialize(latest_changes(rows)), history))
+        # A change that was superseded loses again, so the history needs no shuffle to leave such changes out.
+        history = decided.read_versions()
+        pairs = materialize(settle(rows, history.transform(sieve(rows, PAIR)) if decided.exists() else history))
         settled = pairs.select(*decided.schema.names)
         # The history is written last, so a batch that is repeated after a stop finds it as it was.
         if not index.table.has_batch(batch):
-            stored = materialize(_touched_entries(index.entries(), pairs))
+            stored = materialize(_touched_entries(index, pairs))
             wanted = _entries_after(pairs, stored, history.union(settled))
-            index.apply(index.plan(wanted, stored.drop("outlives")), {"batch": batch})
+            index.apply(index.plan(wanted, stored), {"batch": batch})
         decided.merge(settled, {"batch": batch})
 
     drain(changes.select(*decided.schema.names), decided, write_batch)
     return index
 
 
-def _touched_entries(entries: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The entries of the pairs' keys, and whether an entry's own pair ``outlives`` its change; null if it has none."""
-    touched = entries.join(pairs.select("search_id").distinct(), "search_id", "left_semi")
-    return touched.join(pairs.select(*PAIR, is_live().alias("outlives")), PAIR, "left")
+def _touched_entries(index: VectorIndex, pairs: DataFrame) -> DataFrame:
+    """The entries of the pairs' keys."""
+    entries = index.table.read(sieve(pairs, ["search_id"])) if index.exists() else index.entries()
+    return entries.join(pairs.select("search_id").distinct(), "search_id", "left_semi")
 
 
 def _entries_after(pairs: DataFrame, stored: DataFrame, history: DataFrame) -> DataFrame:
@@ -61,14 +62,16 @@ def _entries_after(pairs: DataFrame, stored: DataFrame, history: DataFrame) -> D
     A stored entry stands in for all other copies of its key. They are looked up only if its own path was deleted,
     so one more copy of a logo costs one row and not a pass over all its copies.
     """
-    outlives = F.col("outlives")
-    vacant = stored.where(~outlives).select("search_id")
+    ended = pairs.where(F.col("gain") < 0).select(*PAIR)
+    vacant = stored.select(*PAIR).join(ended, PAIR, "left_semi").select("search_id")
     heirs = live_rows(lookup_join(history, vacant, ["search_id"], "left_semi", spread_by=CHANGE_SPREAD))
-    entry = ["search_id", *SYNCED]
+
+    # Heirs come before the entry that they replace, deletes last, and a change before the entry of its own path.
+    entry, tier = ["search_id", *SYNCED], F.when(is_live(), 1).otherwise(2)
     contenders = (
-        pairs.select(*entry, (~is_live()).alias("barred"), "gain")
-        .union(stored.select(*entry, outlives.isNotNull(), "live_paths"))
-        .union(heirs.select(*entry, F.lit(False), F.lit(0)))
+        pairs.select(*entry, tier.alias("tier"), F.lit(False).alias("is_stored"), "gain")
+        .union(stored.select(*entry, F.lit(1), F.lit(True), "live_paths"))
+        .union(heirs.select(*entry, F.lit(0), F.lit(False), F.lit(0)))
     )
-    winners = first_per_key(contenders, ["search_id"], ["barred", "path"], F.sum("gain").alias("live_paths"))
+    winners = first_per_key(contenders, ["search_id"], ["tier", "path", "is_stored"], F.sum("gain").alias("live_paths"))
     return winners.where(F.col("live_paths") > 0)
