@@ -42,3 +42,8 @@ def test_an_entry_is_shuffled_once_to_find_its_neighbours(index):
 def test_a_search_for_close_pairs_shuffles_only_the_entries_and_their_pairs(index):
     matches, shuffled = search_as_if_many(index, Ranking(None, cosine_of_others, 0.9), Reach(12, 10))
     assert matches == SIZE and shuffled <= SIZE + matches
+
+
+def test_questions_that_reach_further_shuffle_no_more(index):
+    for reach in (Reach(2, 2), Reach(13, None)):
+        assert search_as_if_many(index, Ranking(3, cosine_of_others), reach, owner="1L") == (3 * SIZE, 4 * SIZE)
