@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from leafmill.functions.embedding import Embedder, hashed_embedding
 from leafmill.functions.vectors import DIMENSIONS, is_well_formed
-from leafmill.operators.changes import CHANGE_SPREAD, live_rows
+from leafmill.operators.changes import live_rows
 from leafmill.operators.entries import SYNCED, purge_plan, sync_plan, wanted_entries
-from leafmill.operators.skew import lookup_join
+from leafmill.operators.skew import sieve
 from leafmill.search.exact import nearest_entries
 from leafmill.sources.locations import Location
-from leafmill.sources.staging import materialize, measure
+from leafmill.sources.staging import materialize
 from leafmill.sources.tables import DELETED, KeyedTable
 from leafmill.streaming.runner import drain
 
@@ -132,10 +132,11 @@ class VectorIndex:
         """
 
         def write_batch(rows: DataFrame, batch: int) -> None:
-            touched, changes = measure(rows.distinct()), read_feed()
-            their_changes = lookup_join(changes, touched, ["search_id"], "left_semi", spread_by=CHANGE_SPREAD)
-            their_entries = self.entries().join(touched.rows, "search_id", "left_semi")
-            plan = self.plan(wanted_entries(live_rows(their_changes)), their_entries)
+            touched, sift, changes = rows.distinct(), sieve(rows, ["search_id"]), read_feed()
+            their_changes = sift(changes.select("search_id", *SYNCED, "change_type", "commit_version"))
+            # The exact choice of keys comes last, where it shares the shuffle that the plan needs anyway.
+            sides = wanted_entries(live_rows(their_changes)), self.table.read(sift)
+            plan = self.plan(*(side.join(touched, "search_id", "left_semi") for side in sides))
             self.apply(plan, {"batch": batch} | _end_of(changes))
 
         drain(arrivals.select("search_id"), self.table, write_batch)

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from leafmill.queries import streams
+from leafmill.queries import indexing, streams
 from leafmill.settings import BROADCAST_BYTES, defaulting_to
 from tests.comparison import assert_rows
 from tests.samples import change
@@ -27,3 +27,7 @@ def rows_shuffled_for_a_few_edits(spark, inputs, out, sync: Callable) -> int:
 
 def test_following_a_feed_shuffles_neither_history_nor_index(spark, inputs, out):
     assert rows_shuffled_for_a_few_edits(spark, inputs, out, streams.stream_sync_index) < SIZE / 2
+
+
+def test_catching_up_shuffles_neither_feed_nor_index(spark, inputs, out):
+    assert rows_shuffled_for_a_few_edits(spark, inputs, out, indexing.catch_up_index) < SIZE / 2
