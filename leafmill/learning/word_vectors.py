@@ -23,6 +23,7 @@ from leafmill.functions.text import tokens
 from leafmill.functions.vectors import DIMENSIONS
 from leafmill.learning.sums import sum_over_rows
 from leafmill.sources.locations import Location
+from leafmill.sources.staging import materialize
 
 # With 64 positions, a full table of this many slots takes 64 MB.
 SLOTS = 1 << 18
@@ -48,7 +49,8 @@ class WordVectors:
         cls, passages: DataFrame, held: Column, slots: int, dimensions: int = DIMENSIONS, passes: int = 2
     ) -> WordVectors:
         """Learn from an array of the slots, numbered below ``slots``, that each passage holds."""
-        bags = passages.select(F.array_distinct(held).alias("bag"))
+        # Stored, the texts are split only once, and no pass runs a tokenizer in a second Python worker beside its own.
+        bags = materialize(passages.select(F.array_distinct(held).alias("bag")))
         counted = bags.select(F.explode("bag").alias("slot")).groupBy("slot").count().toArrow().sort_by("slot")
         used = counted["slot"].combine_chunks()
         weight = counted["count"].to_numpy()[:, None] ** -0.5

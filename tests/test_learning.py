@@ -212,3 +212,15 @@ def test_only_clean_labels_of_training_rows_are_learned_and_ingest_can_use_them(
     assert sorted(model.labels) == sorted(kinds)
     described = describe(read_input(spark, inputs.path, "volume_files"), model.detect).distinct()
     assert_rows(described.select("path", F.col("mime_type").alias("predicted")), rows_of(typed["path", "predicted"]))
+
+
+def test_learning_word_vectors_splits_each_passage_once(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<int>", useArrow=False)
+    def slots_of(number: int) -> list[int]:
+        calls.add(1)
+        return [number % 5, 5 + number % 3]
+
+    model = WordVectors.from_slots(spark.range(40), slots_of("id"), 8, dimensions=4)
+    assert calls.value == 40 and model.used.to_pylist() == list(range(8))
