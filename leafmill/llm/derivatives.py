@@ -17,6 +17,7 @@ from leafmill.llm.web_pages import parse_html, parse_response
 from leafmill.sources.locations import Location
 
 _HTML_TYPES = ("", "text/html", "application/xhtml+xml")
+_JSON = json.JSONEncoder(ensure_ascii=False, check_circular=False)
 
 
 def derive_records(records: DataFrame) -> DataFrame:
@@ -78,11 +79,13 @@ def _derivatives(response: Record) -> list[Record]:
             "Content-Type": content_type,
             "Content-Length": str(len(block)),
         }
-        return Record({name: value for name, value in headers.items() if value is not None}, block)
+        if None in (date, target, payload_digest):
+            headers = {name: value for name, value in headers.items() if value is not None}
+        return Record(headers, block)
 
     conversions = [] if text is None else [derived("conversion", "text/plain; charset=utf-8", text, {})]
     link = {"WARC-Concurrent-To": conversion.headers["WARC-Record-ID"] for conversion in conversions}
-    return [derived("metadata", "application/json", json.dumps(facts, ensure_ascii=False), link), *conversions]
+    return [derived("metadata", "application/json", _JSON.encode(facts), link), *conversions]
 
 
 def _examine(record: Record) -> tuple[dict, str | None, str | None]:

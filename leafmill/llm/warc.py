@@ -10,7 +10,7 @@ import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from contextlib import ExitStack
-from itertools import islice
+from itertools import islice, product
 from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
@@ -43,6 +43,11 @@ _STANDARD_FIELDS = (
 )
 _SPELLINGS = {name.lower(): name for name in _STANDARD_FIELDS}
 _MAX_LINE_BYTES = 1 << 20
+_LENGTH = re.compile("[0-9]{1,10}")
+
+# Every record has several digests and identifiers, and the base64 and uuid modules take longer than the hashing.
+_ID_NAMESPACE = uuid.NAMESPACE_URL.bytes
+_BASE32_PAIRS = ["".join(pair) for pair in product("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", repeat=2)]
 
 
 class Record(NamedTuple):
@@ -52,14 +57,16 @@ class Record(NamedTuple):
     def to_bytes(self) -> bytes:
         """The record with its true ``Content-Length``. Null fields are left out; line breaks become spaces."""
         fields = {**self.headers, "Content-Length": len(self.block)}
-        lines = (f"{name}: {value}" for name, value in fields.items() if value is not None)
-        head = "".join(line.replace("\r", " ").replace("\n", " ") + "\r\n" for line in lines)
-        return b"".join([b"WARC/1.1\r\n", head.encode(), b"\r\n", self.block, b"\r\n\r\n"])
+        lines = [f"{name}: {value}" for name, value in fields.items() if value is not None]
+        if "\r" in (joined := "".join(lines)) or "\n" in joined:
+            lines = [line.replace("\r", " ").replace("\n", " ") for line in lines]
+        return b"".join([b"WARC/1.1\r\n", "\r\n".join(lines).encode(), b"\r\n\r\n", self.block, b"\r\n\r\n"])
 
 
 def digest(content: bytes) -> str:
     """The labelled Base32 SHA-1 digest that web archives customarily use."""
-    return "sha1:" + base64.b32encode(hashlib.sha1(content).digest()).decode()
+    number = int.from_bytes(hashlib.sha1(content).digest())
+    return "sha1:" + "".join([_BASE32_PAIRS[number >> shift & 1023] for shift in range(150, -1, -10)])
 
 
 def digest_matches(stated: str | None, content: bytes) -> bool | None:
@@ -67,13 +74,17 @@ def digest_matches(stated: str | None, content: bytes) -> bool | None:
     algorithm, _, value = (stated or "").lower().partition(":")
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):
         return None
+    if algorithm == "sha1" and len(value) == 32:
+        return stated.lower() == digest(content).lower()
     actual = hashlib.new(algorithm, content).digest()
     return value.rstrip("=") in (actual.hex(), base64.b32encode(actual).decode().lower().rstrip("="))
 
 
 def record_id(*parts: object) -> str:
-    """An identifier that only these parts decide, so that a repeated task or run gives the same one."""
-    return f"<{uuid.uuid5(uuid.NAMESPACE_URL, ' '.join(map(str, parts))).urn}>"
+    """A version 5 UUID that only these parts decide, so that a repeated task or run gives the same one."""
+    digits = hashlib.sha1(_ID_NAMESPACE + " ".join(map(str, parts)).encode()).hexdigest()
+    variant = "89ab"[int(digits[16], 16) % 4]
+    return f"<urn:uuid:{digits[:8]}-{digits[8:12]}-5{digits[13:16]}-{variant}{digits[17:20]}-{digits[20:32]}>"
 
 
 def records_in(batches: Iterable[pa.RecordBatch]) -> Iterator[Record]:
@@ -81,9 +92,15 @@ def records_in(batches: Iterable[pa.RecordBatch]) -> Iterator[Record]:
     for batch in small_batches(batches, "block"):
         # Converting all names and all values at once is several times faster than converting map by map.
         listed = batch["headers"].cast(pa.list_(pa.struct({"key": pa.string(), "value": pa.string()})))
-        fields = zip(*(part.to_numpy(zero_copy_only=False) for part in listed.flatten().flatten()))
-        for count, block in zip(listed.value_lengths().to_pylist(), batch["block"].to_pylist()):
-            yield Record(dict(islice(fields, count or 0)), block or b"")
+        names, values = listed.flatten().flatten()
+        fields = zip(_objects(names.dictionary_encode()), _objects(values))
+        for count, block in zip(_objects(listed.value_lengths().fill_null(0)), _objects(batch["block"])):
+            yield Record(dict(islice(fields, count)), block or b"")
+
+
+def _objects(column: pa.Array) -> list:
+    """Like ``to_pylist``, which is slower because it first makes an Arrow scalar of each value."""
+    return column.to_numpy(zero_copy_only=False).tolist()
 
 
 def as_batches(rows: Iterable[tuple], schema: pa.Schema = RECORDS) -> Iterator[pa.RecordBatch]:
@@ -129,7 +146,7 @@ def write_warc(records: DataFrame, folder: Location, extension: Column | None =
         streams, counts, part = {}, {}, TaskContext.get().partitionId()
         with ExitStack() as open_files:
             for batch in batches:
-                for ending, record in zip(batch["extension"].to_pylist(), records_in([batch])):
+                for ending, record in zip(_objects(batch["extension"]), records_in([batch])):
                     name = f"part-{part:05d}.{ending}.gz"
                     if name not in streams:
                         streams[name], counts[name] = open_files.enter_context(publishing(f"{root}/{name}")), 0
@@ -197,7 +214,9 @@ def _next_record(stream: BinaryIO) -> Record | None:
         raise ValueError("A record does not begin with a WARC version.")
 
     headers, name = {}, None
-    while line := stream.readline().decode(errors="replace").rstrip("\r\n"):
+    for raw in stream:
+        if not (line := raw.decode("utf-8", "replace").rstrip("\r\n")):
+            break
         if name and line[0] in " \t":
             headers[name] += " " + line.strip()
             continue
@@ -205,7 +224,7 @@ def _next_record(stream: BinaryIO) -> Record | None:
         name = _SPELLINGS.get(name.lower(), name)
         headers[name] = f"{headers[name]}, {value.strip()}" if name in headers else value.strip()
 
-    if not re.fullmatch("[0-9]{1,10}", length := headers.get("Content-Length", "")) or int(length) >= 1 << 31:
+    if not _LENGTH.fullmatch(length := headers.get("Content-Length", "")) or int(length) >= 1 << 31:
         raise ValueError("A record has no usable Content-Length.")
     block = stream.read(int(length))
     if len(block) < int(length):

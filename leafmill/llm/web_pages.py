@@ -15,10 +15,23 @@ _BLOCK_ELEMENTS = (
 )
 _BLOCK_TAGS = frozenset(slash + name for name in _BLOCK_ELEMENTS.split() for slash in ("", "/"))
 
+# All white space of Unicode but the plain space and the line feed. None lies above the ideographic space.
+_OTHER_SPACES = [space for space in map(chr, range(0x3001)) if space.isspace() and space not in " \n"]
+# Two or more spaces. Unlike " {2,}", this begins with a literal, which is much faster to search for.
+_SPACE_RUN = re.compile("   *")
+
 # Markup that is never closed runs to the end of the page, which keeps every pattern linear.
-_INVISIBLE = re.compile(r"(?is)<(?:!--.*?(?:-->|\Z)|(script|style|template)\b.*?(?:</\1\s*+>|\Z))")
-_TAG = re.compile(r"""<([/!?]?[A-Za-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"?|=\s*+'[^']*+'?|=)*+)>?""")
+_INVISIBLE = re.compile(
+    r"(?is)<(?=[!st])(?:!--.*?(?:-->|\Z)|(script|style|template)\b(?:[^<]++|<(?!/\1\s*+>))*+(?:</\1\s*+>)?)"
+)
+# Either a run of bare tags like </a></li><li>, which can only break a line, or one tag's name and attributes.
+_TAGS = re.compile(
+    r"<(?:(?!title>)(/?[a-z][a-z0-9]*+(?=>)(?:><(?!title>)/?[a-z][a-z0-9]*+(?=>))*+)>"
+    r"""|([/!?]?[A-Za-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"?|=\s*+'[^']*+'?|=)*+)>?)"""
+)
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\S*+)))?""")
+_HEAD_END = re.compile(rb"\n\r?\n")
+_STATUS = re.compile(r"HTTP/\S+ +([0-9]{3})")
 _CHARSET = re.compile(r"""(?i)charset\s*=\s*["']?([\w-]+)""")
 _CHUNK_SIZE = re.compile(rb"(?:\r?\n)?([0-9A-Fa-f]{1,8})(?:[ ;][^\n]*)?\r?\n")
 _LINK_ATTRIBUTES = {"a": "href", "area": "href", "link": "href", "iframe": "src", "img": "src"}
@@ -58,9 +71,9 @@ class Page(NamedTuple):
 
 def parse_response(message: bytes) -> Response:
     """Split an HTTP response. Repeated fields are joined by commas."""
-    head, *payload = re.split(rb"\r?\n\r?\n", message, maxsplit=1)
+    head, *payload = _HEAD_END.split(message, maxsplit=1)
     status_line, *lines = head.decode("latin-1").split("\n")
-    if not (status := re.match(r"HTTP/\S+ +([0-9]{3})", status_line)):
+    if not (status := _STATUS.match(status_line)):
         raise ValueError("The block is not an HTTP response.")
     fields: dict[str, str] = {}
     for name, _, value in (line.partition(":") for line in lines if ":" in line):
@@ -71,33 +84,42 @@ def parse_response(message: bytes) -> Response:
 
 def parse_html(markup: str) -> Page:
     """The visible text with one line per block, the first title, the named meta elements and the links."""
-    before, *parts = _TAG.split(_INVISIBLE.sub("", markup))
-    lines, title, metas, links = [[before]], None, {}, []
-    for name, attributes, following in zip(parts[0::3], parts[1::3], parts[2::3]):
-        name = name.lower()
-        if name in _BLOCK_TAGS and lines[-1]:
-            lines.append([])
+    parts = _TAGS.split(_INVISIBLE.sub("", markup))
+    pieces, title, metas, links = [parts[0].replace("\n", " ")], None, {}, []
+    for bare, name, attributes, following in zip(parts[1::4], parts[2::4], parts[3::4], parts[4::4]):
+        if bare:
+            if not _BLOCK_TAGS.isdisjoint(bare.split("><")):
+                pieces.append("\n")
+        elif (name := name.lower()) in _BLOCK_TAGS:
+            pieces.append("\n")
+            if title is None and name == "title":
+                title = " ".join(html.unescape(following).split())
+        elif name in _LINK_ATTRIBUTES:
+            if url := _attribute(attributes, _LINK_ATTRIBUTES[name]):
+                links.append({"tag": name, "url": url})
+        elif name == "meta" and (label := _attribute(attributes, "name") or _attribute(attributes, "property")):
+            metas.setdefault(label, _attribute(attributes, "content"))
         if following:
-            lines[-1].append(following)
-        if name == "title" and title is None:
-            title = _readable(following)
-        elif name == "meta":
-            values = _attributes(attributes)
-            if label := values.get("name") or values.get("property"):
-                metas.setdefault(label, values.get("content", ""))
-        elif name in _LINK_ATTRIBUTES and (url := _attributes(attributes).get(_LINK_ATTRIBUTES[name])):
-            links.append({"tag": name, "url": url})
-    return Page("\n".join(filter(None, (_readable("".join(line)) for line in lines))), title, metas, links)
+            pieces.append(following.replace("\n", " "))
+    return Page(_readable("".join(pieces)), title, metas, links)
 
 
 def _readable(text: str) -> str:
-    """The text with entities decoded and white space collapsed. Most has only single spaces, and need not be split."""
-    text = html.unescape(text)
-    return text.strip() if text.isprintable() and "  " not in text else " ".join(text.split())
-
-
-def _attributes(attributes: str) -> dict[str, str]:
-    return {name.lower(): html.unescape("".join(value)) for name, *value in reversed(_ATTRIBUTE.findall(attributes))}
+    """The lines that are not blank, with entities decoded and white space collapsed, in a few scans of the whole."""
+    if "&" in text:
+        text = "\n".join([html.unescape(line).replace("\n", " ") for line in text.split("\n") if line])
+    for space in _OTHER_SPACES:
+        if space in text:
+            text = text.replace(space, " ")
+    return "\n".join(filter(None, map(str.strip, _SPACE_RUN.sub(" ", text).split("\n"))))
+
+
+def _attribute(attributes: str, wanted: str) -> str:
+    """The value of the first attribute of this name; empty if there is none."""
+    for name, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(attributes):
+        if name.lower() == wanted:
+            return html.unescape(double_quoted or single_quoted or bare)
+    return ""
 
 
 def _unchunked(payload: bytes) -> bytes:

@@ -1,9 +1,13 @@
 """All captures here are made up, and some are damaged on purpose."""
 
+import base64
+import cProfile
 import gzip
 import hashlib
 import json
+import pstats
 import time
+import uuid
 import zlib
 from pathlib import Path
 
@@ -44,6 +48,27 @@ def test_a_page_gives_its_text_title_metas_and_links():
     assert parse_html(PAGE) == ("Café\nOne bold word, 1 < 2.\nTwo\nthree", "Café", {"author": "A & B"}, links)
 
 
+def test_only_block_tags_break_lines_and_all_white_space_collapses():
+    page = "a\n<b><i>b</i></b>&#10;c\u3000\xa0\td</b></p><title> T\n</title><ul><li> </li><LI>e&amp;<b>lt;   f"
+    assert parse_html(page)[:2] == ("a b c d\nT\ne&lt; f", "T")
+
+
+def test_a_line_of_a_page_takes_few_calls_however_many_bare_tags_surround_it():
+    lines = [f"line {number}" for number in range(500)]
+    page = "".join(f"<li><p><b>{line}</b></p></li>" for line in lines)
+    with cProfile.Profile() as profile:
+        text = parse_html(page).text
+    assert text == "\n".join(lines) and pstats.Stats(profile).total_calls < 8 * len(lines)
+
+
+def test_digests_and_identifiers_are_the_standard_ones():
+    for name in map(str, range(200)):
+        stated = "sha1:" + base64.b32encode(hashlib.sha1(name.encode()).digest()).decode()
+        assert warc.digest(name.encode()) == stated
+        assert warc.digest_matches(stated.swapcase(), name.encode()) and warc.digest_matches(stated, b"") is False
+        assert warc.record_id("é", name) == f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'é {name}').urn}>"
+
+
 @pytest.mark.parametrize("unclosed", ["<a ", "<!--", "<script>", '<a href="', "<a b= ", "<", "&#"])
 def test_unclosed_markup_takes_linear_time(unclosed):
     started = time.process_time()
