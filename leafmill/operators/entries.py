@@ -13,24 +13,37 @@ from leafmill.sources.staging import measure
 # The columns that the index copies from the gold table, after its key.
 SYNCED = ["id", "text", "path", "content_hash"]
 
+# Of the gold rows of a key, the first in this order becomes its entry.
+_ENTRY_ORDER = ["path", "text"]
+
 
 def wanted_entries(gold: DataFrame) -> DataFrame:
     """One row per search key, from the gold row with the smallest path and then text, and its number of ``copies``."""
     rows = gold.select("search_id", *SYNCED)
-    return first_per_key(rows, ["search_id"], ["path", "text"], F.count("*").alias("copies"))
+    return first_per_key(rows, ["search_id"], _ENTRY_ORDER, F.count("*").alias("copies"))
 
 
-def sync_plan(wanted: DataFrame, stored: DataFrame, embed: Embedder, dimensions: int = DIMENSIONS) -> DataFrame:
+def sync_plan(
+    wanted: DataFrame, stored: DataFrame, embed: Embedder, dimensions: int = DIMENSIONS, adding: bool = False
+) -> DataFrame:
     """``search_id, action``, the wanted columns and ``embedding`` for every key that is wanted or stored.
 
     The action is ``insert``, ``delete``, ``reembed`` (new text or a malformed vector), ``update`` or ``keep``. Only
     the texts of ``insert`` and ``reembed`` rows reach the embedder; the others keep their stored vector.
+
+    When ``adding``, the wanted entries come on top of the stored ones: only their keys are planned, and a stored entry
+    stays unless the new one has a smaller path, or the same path and a smaller text.
     """
     synced = [name for name in stored.columns if name not in ("search_id", "embedding")]
     new, old = F.col("new"), F.col("old")
+    how = "left" if adding else "full"
+    # Vectors take far more memory than their files suggest, so the stored entries are never broadcast.
     both = wanted.select("search_id", F.struct(*synced).alias("new")).join(
-        stored.select("search_id", F.struct(*synced).alias("old"), "embedding"), "search_id", "full"
+        stored.select("search_id", F.struct(*synced).alias("old"), "embedding").hint("merge"), "search_id", how
     )
+    if adding:
+        old_order, new_order = (F.struct(*(side[name] for name in _ENTRY_ORDER)) for side in (old, new))
+        both = both.withColumn("new", F.when(old.isNull() | (new_order < old_order), new).otherwise(old))
     action = (
         F.when(old.isNull(), "insert")
         .when(new.isNull(), "delete")

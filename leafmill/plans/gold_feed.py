@@ -23,6 +23,10 @@ class GoldFeed:
         """The changes of the commits after the given one."""
         return self.table.read(after)
 
+    def row_count(self, after: int = 0) -> int:
+        """How many rows :meth:`read` gives, from what each commit noted of itself."""
+        return sum(self.table.summary(version)["row_count"] for version in range(after + 1, self.version() + 1))
+
     def only_grew(self, after: int) -> bool:
         """Whether the commits after the given one hold nothing but inserts."""
         return not any(self.table.summary(version)["revisions"] for version in range(after + 1, self.version() + 1))

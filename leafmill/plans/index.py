@@ -18,6 +18,9 @@ from leafmill.streaming.runner import drain
 
 _ENTRY_COLUMNS = ["search_id string", "id bigint", "text string", "path string", "content_hash string"]
 
+# Sifting the index takes further passes over a batch, which pay once the index is this many times its size.
+_SIFTING_RATIO = 3
+
 
 class VectorIndex:
     """One embedded entry per search key. Every update is one commit, so readers see all of it or none."""
@@ -65,9 +68,9 @@ class VectorIndex:
         written = self.table.replace(wanted.withColumn("embedding", self.embed(F.col("text"))), position)
         return {"inserted": written["row_count"], "updated": 0, "removed": 0}
 
-    def plan(self, wanted: DataFrame, stored: DataFrame) -> DataFrame:
+    def plan(self, wanted: DataFrame, stored: DataFrame, adding: bool = False) -> DataFrame:
         """The :func:`sync_plan` that turns the stored entries, which may be a part of the index, into the wanted."""
-        return sync_plan(wanted, stored, self.embed, self.dimensions)
+        return sync_plan(wanted, stored, self.embed, self.dimensions, adding)
 
     def apply(self, plan: DataFrame, position: dict | None = None) -> dict:
         """Write the rows of a plan that change something. Returns the numbers as :meth:`create` does."""
@@ -83,7 +86,7 @@ class VectorIndex:
     def reconcile(self, gold: DataFrame, position: dict) -> DataFrame:
         """Make the index reflect exactly these gold rows, and return the plan that was applied."""
         stored, commit = self.entries(), self.table.next_number()
-        plan = self.plan(wanted_entries(gold), stored)
+        plan = self.plan(wanted_entries(gold), self.table.read_for_join())
         self.apply(plan, position)
         changed = self.table.read_commit(commit, plan.schema)
         kept = stored.join(changed.select("search_id"), "search_id", "left_anti")
@@ -104,16 +107,19 @@ class VectorIndex:
         retried = materialize(self.unembedded().withColumn("embedding", self.embed(F.col("text"))))
         return self.apply(retried.where(~self._lacks_vector).withColumn("action", F.lit("reembed")))["updated"]
 
-    def extend(self, added_gold: DataFrame, position: dict) -> dict:
+    def extend(self, added_gold: DataFrame, position: dict, row_count: int | None = None) -> dict:
         """Take in rows that were appended to the gold table, creating the index if it is absent.
 
         A stored entry is the best of all earlier rows of its key, so it stands in for them and they are not read.
+        Only the entries of the added keys are shuffled, unless ``row_count`` shows the batch to be large for the index.
         """
         if not self.exists():
             return self.create(wanted_entries(added_gold), position)
-        added = materialize(wanted_entries(added_gold).select("search_id", *SYNCED))
-        stored = materialize(self.entries().join(added.select("search_id"), "search_id", "left_semi"))
-        return self.apply(self.plan(wanted_entries(added.unionByName(stored.drop("embedding"))), stored), position)
+        if row_count is not None and row_count * _SIFTING_RATIO >= self.size():
+            stored = self.table.read_for_join()
+        else:
+            stored = self.table.read_for_join(sieve(added_gold, ["search_id"]))
+        return self.apply(self.plan(wanted_entries(added_gold), stored, adding=True), position)
 
     def create_from_feed(self, changes: DataFrame) -> None:
         """Create the index from the gold table that a change feed leaves, unless it exists."""

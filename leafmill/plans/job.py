@@ -198,7 +198,7 @@ class IndexingJob:
         if reflected == position["commit_version"]:
             return {"inserted": 0, "updated": 0}
         if self.feed.only_grew(after=reflected):
-            return self.index.extend(self.feed.read(after=reflected), position)
+            return self.index.extend(self.feed.read(after=reflected), position, self.feed.row_count(after=reflected))
         wanted = wanted_entries(live_rows(self.feed.read()))
         return self.index.apply(self.index.plan(wanted, self.index.entries()), position)
 

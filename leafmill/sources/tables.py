@@ -8,11 +8,12 @@ removed, so a DataFrame stays valid after later commits.
 from __future__ import annotations
 
 import math
+import operator
 import uuid
 from collections.abc import Callable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -229,6 +230,22 @@ class KeyedTable(_Table):
             changes = changes.groupBy(*self.key).agg(latest.alias("row")).select(*self.key, "row.*")
         return changes.where(~F.col(DELETED)).select(*self.schema.names).unionByName(untouched)
 
+    def read_for_join(self, sift: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The rows of :meth:`read`, for a join that will shuffle them by key anyway.
+
+        All commits are scanned once, and a key's newest row is picked within that shuffle. A key has at most one row
+        in each commit, so none is hot.
+        """
+        in_force = self._in_force()
+        if len(in_force) < 2:
+            return self.read(sift)
+        commit, as_merge = F.col("commit"), T.StructType([*self.schema]).add(DELETED, "boolean").add("commit", "long")
+        versions = sift(self._read(in_force, as_merge)).fillna({"commit": 0, DELETED: False})
+        # A null matches nothing, so no merge replaces a row of the snapshot that has one in its key.
+        unmatched = (commit == 0) & reduce(operator.or_, map(F.isnull, self.key))
+        current = (commit == F.max(commit).over(Window.partitionBy(*self.key))) | unmatched
+        return versions.withColumn("_live", current & ~F.col(DELETED)).where("_live").select(*self.schema.names)
+
     def read_versions(self) -> DataFrame:
         """The rows of the last snapshot and of every merge since, whether or not a later one has replaced them."""
         return self._read(self._in_force(), self.schema)

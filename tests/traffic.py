@@ -9,7 +9,10 @@ from pyspark.sql import SparkSession
 
 @contextmanager
 def traffic(spark: SparkSession) -> Iterator[Counter]:
-    """Once the block ends, holds its ``shuffled_rows``, ``shuffled_bytes`` and the most ``result_bytes`` of a stage."""
+    """Holds the block's ``read_rows``, ``shuffled_rows``, ``shuffled_bytes`` and the most ``result_bytes`` of a stage.
+
+    They are filled in once the block ends.
+    """
     context, moved = spark.sparkContext._jsc.sc(), Counter()
 
     def newest_stages() -> Iterator:
@@ -25,4 +28,5 @@ def traffic(spark: SparkSession) -> Iterator[Counter]:
         if stage.stageId() <= before:
             break
         moved.update(shuffled_rows=stage.shuffleWriteRecords(), shuffled_bytes=stage.shuffleWriteBytes())
+        moved["read_rows"] += stage.inputRecords()
         moved["result_bytes"] = max(moved["result_bytes"], stage.resultSize())
