@@ -44,7 +44,9 @@ class VectorIndex:
 
     def entries(self) -> DataFrame:
         """The entries as of now."""
-        return self.table.read()
+        snapshot, *merges = [commit["row_count"] for commit in self.table.summaries()] or [0]
+        # Several merges are shuffled in any case. Once they outweigh the snapshot, it is cheaper to take that along.
+        return self.table.read_for_join() if len(merges) > 1 and sum(merges) > snapshot else self.table.read()
 
     def size(self) -> int:
         """The number of entries, from what each commit noted of itself."""

@@ -231,7 +231,7 @@ class KeyedTable(_Table):
         return changes.where(~F.col(DELETED)).select(*self.schema.names).unionByName(untouched)
 
     def read_for_join(self, sift: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The rows of :meth:`read`, for a join that will shuffle them by key anyway.
+        """The rows of :meth:`read`, for a join or other work that will shuffle them by key anyway.
 
         All commits are scanned once, and a key's newest row is picked within that shuffle. A key has at most one row
         in each commit, so none is hot.
@@ -260,11 +260,19 @@ class KeyedTable(_Table):
         self._publish(pending, f"{_numbered(self.next_number())}-snapshot", summary | {"position": position or {}})
         return summary
 
-    def merge(self, changes: DataFrame, position: dict | None = None, **measures: Column) -> dict:
+    def merge(
+        self,
+        changes: DataFrame,
+        position: dict | None = None,
+        before_commit: Callable[[DataFrame], None] | None = None,
+        **measures: Column,
+    ) -> dict:
         """Upsert rows with distinct keys, or remove those whose optional ``deleted`` column is true.
 
         Returns the row count of the changes and any further aggregates asked for. Without a position the old one
         stays, and a merge that changes neither rows nor position leaves no commit.
+
+        ``before_commit`` gets the changes as written, to be read before it returns. Its failure ends the merge.
         """
         number, previous = self.next_number(), self.position()
         position = previous if position is None else position
@@ -274,6 +282,8 @@ class KeyedTable(_Table):
             changes = changes.where(~F.col(DELETED))
         numbered = changes.withColumn("commit", F.lit(number).cast("bigint"))
         pending, summary = self._write(numbered, **self._noting, **measures)
+        if before_commit:
+            before_commit(self.spark.read.schema(changes.schema).parquet(pending.path))
         if number == 0 or summary["row_count"] or position != previous:
             name = f"{_numbered(number)}-{'merge' if number else 'snapshot'}"
             self._publish(pending, name, summary | {"position": position})

@@ -4,7 +4,7 @@ The one change that decides each pair is kept, even if it is a delete. That is w
 newer one, and what lets the next copy take over when the smallest path is deleted.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leafmill.functions.embedding import Embedder, hashed_embedding
@@ -37,41 +37,61 @@ def follow_changes(
     def write_batch(rows: DataFrame, batch: int) -> None:
         # A change that was superseded loses again, so the history needs no shuffle to leave such changes out.
         history = decided.read_versions()
-        pairs = materialize(settle(rows, history.transform(sieve(rows, PAIR)) if decided.exists() else history))
-        settled = pairs.select(*decided.schema.names)
-        # The history is written last, so a batch that is repeated after a stop finds it as it was.
-        if not index.table.has_batch(batch):
-            stored = materialize(_touched_entries(index, pairs))
-            wanted = _entries_after(pairs, stored, history.union(settled))
-            index.apply(index.plan(wanted, stored), {"batch": batch})
-        decided.merge(settled, {"batch": batch})
+        settled = settle(rows, history.transform(sieve(rows, PAIR)) if decided.exists() else history)
+
+        def update_index(pairs: DataFrame) -> None:
+            if not index.table.has_batch(batch):
+                index.apply(_plan(index, pairs, history.union(pairs.select(*decided.schema.names))), {"batch": batch})
+
+        # The history is committed last, so a batch that is repeated after a stop finds it as it was.
+        decided.merge(settled, {"batch": batch}, before_commit=update_index)
 
     drain(changes.select(*decided.schema.names), decided, write_batch)
     return index
 
 
+def _plan(index: VectorIndex, pairs: DataFrame, history: DataFrame) -> DataFrame:
+    """What the settled pairs of a batch do to the index. The ``history`` includes them."""
+    contenders = _contenders(pairs, F.when(is_live(), 1).otherwise(2), F.col("gain"))
+    if not index.exists():
+        return index.plan(_entries_after(contenders), index.entries())
+    stored = materialize(_touched_entries(index, pairs))
+    wanted = _entries_after(contenders.union(_earlier_copies(stored, history)))
+    return index.plan(wanted, stored.select(*index.table.schema.names))
+
+
 def _touched_entries(index: VectorIndex, pairs: DataFrame) -> DataFrame:
-    """The entries of the pairs' keys."""
-    entries = index.table.read(sieve(pairs, ["search_id"])) if index.exists() else index.entries()
-    return entries.join(pairs.select("search_id").distinct(), "search_id", "left_semi")
+    """The entries of the pairs' keys, with how many of their paths have ``ended``; ``vacant`` if their own has."""
+    ends = F.col("gain") < 0
+    keys = pairs.groupBy("search_id").agg(
+        F.count_if(ends).alias("ended"), F.min(F.when(ends, F.col("path"))).alias("first_ended")
+    )
+    # An entry has the smallest live path of its key, so if that path has ended, it is the first of those that have.
+    vacant = F.coalesce(F.col("path") == F.col("first_ended"), F.lit(False))
+    entries = index.table.read_for_join(sieve(pairs, ["search_id"])).hint("merge")
+    return entries.join(keys, "search_id").withColumn("vacant", vacant).drop("first_ended")
 
 
-def _entries_after(pairs: DataFrame, stored: DataFrame, history: DataFrame) -> DataFrame:
-    """What the touched entries should become.
+def _earlier_copies(stored: DataFrame, history: DataFrame) -> DataFrame:
+    """The contenders from before the batch.
 
     A stored entry stands in for all other copies of its key. They are looked up only if its own path was deleted,
     so one more copy of a logo costs one row and not a pass over all its copies.
     """
-    ended = pairs.where(F.col("gain") < 0).select(*PAIR)
-    vacant = stored.select(*PAIR).join(ended, PAIR, "left_semi").select("search_id")
-    heirs = live_rows(lookup_join(history, vacant, ["search_id"], "left_semi", spread_by=CHANGE_SPREAD))
-
-    # Heirs come before the entry that they replace, deletes last, and a change before the entry of its own path.
-    entry, tier = ["search_id", *SYNCED], F.when(is_live(), 1).otherwise(2)
-    contenders = (
-        pairs.select(*entry, tier.alias("tier"), F.lit(False).alias("is_stored"), "gain")
-        .union(stored.select(*entry, F.lit(1), F.lit(True), "live_paths"))
-        .union(heirs.select(*entry, F.lit(0), F.lit(False), F.lit(0)))
-    )
+    vacant = F.col("vacant")
+    inherited = stored.where(vacant & (F.col("live_paths") > F.col("ended"))).select("search_id")
+    heirs = live_rows(lookup_join(history, inherited, ["search_id"], "left_semi", spread_by=CHANGE_SPREAD))
+    entries = _contenders(stored, F.when(vacant, 2).otherwise(1), F.col("live_paths"), is_stored=True)
+    return entries.union(_contenders(heirs, F.lit(0), F.lit(0)))
+
+
+def _contenders(rows: DataFrame, tier: Column, gain: Column, is_stored: bool = False) -> DataFrame:
+    standing = tier.alias("tier"), F.lit(is_stored).alias("is_stored"), gain.alias("gain")
+    return rows.select("search_id", *SYNCED, *standing)
+
+
+def _entries_after(contenders: DataFrame) -> DataFrame:
+    """What the touched entries should become."""
+    # Heirs come first, deleted paths last, and a change before the entry of its own path.
     winners = first_per_key(contenders, ["search_id"], ["tier", "path", "is_stored"], F.sum("gain").alias("live_paths"))
     return winners.where(F.col("live_paths") > 0)

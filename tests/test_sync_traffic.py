@@ -31,3 +31,27 @@ def test_following_a_feed_shuffles_neither_history_nor_index(spark, inputs, out)
 
 def test_catching_up_shuffles_neither_feed_nor_index(spark, inputs, out):
     assert rows_shuffled_for_a_few_edits(spark, inputs, out, indexing.catch_up_index) < SIZE / 2
+
+
+def test_following_a_feed_reads_a_batch_few_times(spark, inputs, out):
+    for version, most_passes in enumerate([2, 9, 11], start=1):
+        inputs.add(index_changes=[change(f"{version}-{key}", "/1", "text", "insert", version) for key in range(SIZE)])
+        with traffic(spark) as moved:
+            entries = streams.stream_sync_index(spark, inputs.path, out.path)
+        assert moved["read_rows"] <= most_passes * SIZE
+    with traffic(spark) as moved:
+        assert entries.count() == 3 * SIZE
+    assert moved["read_rows"] == 3 * SIZE
+
+
+def test_a_followed_feed_may_repeat_rows_and_hold_nulls(spark, inputs, out):
+    copies = {"heir": ["/a", "/b", "/c"], "moved": ["/a"], "gone": ["/a"], "stays": ["/a", "/b"], "odd": [None, "/a"]}
+    first = [change(key, path, "old", "insert", 1) for key in copies for path in copies[key]]
+    deleted = [("heir", "/a"), ("heir", "/b"), ("moved", "/a"), ("gone", "/a"), ("stays", "/b"), ("odd", "/a")]
+    second = [change(*pair, "old", "delete", 2) for pair in deleted]
+    second += [change("moved", "/z", None, "insert", 2), change(None, "/a", "", "insert", 2)]
+    for batch in (first, second):
+        entries = streams.stream_sync_index(spark, inputs.add(index_changes=batch * 2), out.path)
+    expected = [("heir", "/c", "old"), ("moved", "/z", None), ("stays", "/a", "old"), ("odd", None, "old")]
+    expected += [(None, "/a", "")]
+    assert_rows(entries.select("search_id", "path", "text", "live_paths"), [(*row, 1) for row in expected])
