Stop rescanning the index after an embedding outage

Symptom: repair_after_outage scanned the whole index for every count of missing vectors, and read each entry three times once they were mended.
Evidence: Three counts read 43,767 rows and the final read 29,630 for 9,096 entries, because the new vectors lay in a merge as large as the snapshot below it.
Fix: Note the missing vectors while a snapshot is written, and write a new snapshot when most entries are retried; only texts without a vector go to the model.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 735 -> 584 s, shuffle 3.35 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 4.32 -> 3.27 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 365 -> 153 MB; at 6 GB of input CPU 2025 -> 1750 s, shuffle 25.86 -> 16.34 GB, spill 0.00 -> 0.00 GB, read 26.70 -> 20.36 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 315 -> 273 MB; with hot keys, at 1 GB of input CPU 667 -> 644 s, shuffle 3.35 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 4.32 -> 3.27 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 365 -> 153 MB.

@@ -12,7 +12,7 @@ from leafmill.operators.entries import SYNCED, purge_plan, sync_plan, wanted_ent
 from leafmill.operators.skew import sieve
 from leafmill.search.exact import nearest_entries
 from leafmill.sources.locations import Location
-from leafmill.sources.staging import materialize
+from leafmill.sources.staging import materialize, materialize_observing
 from leafmill.sources.tables import DELETED, KeyedTable
 from leafmill.streaming.runner import drain
 
@@ -35,7 +35,8 @@ class VectorIndex:
         schema = ", ".join([*_ENTRY_COLUMNS, *extra_columns, "embedding array<float>"])
         self._lacks_vector = ~is_well_formed(F.col("embedding"), dimensions)
         unembedded = F.count_if(F.col("text").isNotNull() & self._lacks_vector)
-        self.table = KeyedTable(location, schema, ["search_id"], noting={"unembedded": unembedded})
+        noting = {"unembedded": unembedded, "vectorless": F.count_if(self._lacks_vector)}
+        self.table = KeyedTable(location, schema, ["search_id"], noting=noting)
         self.embed = embed
         self.dimensions = dimensions
 
@@ -99,16 +100,34 @@ class VectorIndex:
         return self.entries().where(self._lacks_vector)
 
     def count_unembedded(self) -> int:
-        """The size of :meth:`unembedded`. The index is scanned only if one of its commits wrote such an entry."""
-        return self.unembedded().count() if any(commit.get("unembedded", 1) for commit in self.table.summaries()) else 0
+        """The size of :meth:`unembedded`. The index is scanned only if it was given such an entry and has merges."""
+        commits = self.table.summaries()
+        if not any(commit.get("unembedded", 1) for commit in commits):
+            return 0
+        if len(commits) == 1 and "vectorless" in commits[0]:
+            return commits[0]["vectorless"]
+        return self.unembedded().count()
 
     def embed_missing(self) -> int:
         """Give the texts of :meth:`unembedded` to the model again, and return how many of them have a vector now."""
-        if not self.count_unembedded():
+        missing = self.count_unembedded()
+        if not missing:
             return 0
+        if missing > self.size() / 2:
+            return self._embed_into_snapshot()
         retried = materialize(self.unembedded().withColumn("embedding", self.embed(F.col("text"))))
         return self.apply(retried.where(~self._lacks_vector).withColumn("action", F.lit("reembed")))["updated"]
 
+    def _embed_into_snapshot(self) -> int:
+        """Like :meth:`embed_missing`, where a merge would leave most entries to be read twice by every later reader."""
+        retried = self.entries().withColumn("fresh", self.embed(F.when(self._lacks_vector, F.col("text"))))
+        mended = self._lacks_vector & is_well_formed(F.col("fresh"), self.dimensions)
+        outcome = {"embedding": F.when(mended, F.col("fresh")).otherwise(F.col("embedding")), "mended": mended}
+        entries, counts = materialize_observing(retried.withColumns(outcome).drop("fresh"), mended=F.count_if("mended"))
+        if counts["mended"]:
+            self.table.replace(entries, self.table.position())
+        return counts["mended"]
+
     def extend(self, added_gold: DataFrame, position: dict, row_count: int | None = None) -> dict:
         """Take in rows that were appended to the gold table, creating the index if it is absent.
 

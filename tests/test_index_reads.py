@@ -2,6 +2,7 @@
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from leafmill.plans.index import VectorIndex
 from leafmill.sources.staging import materialize
@@ -63,3 +64,36 @@ def test_a_table_read_for_a_join_has_the_same_rows(spark, out):
     for merge in merges:
         table.merge(spark.createDataFrame(merge, schema))
         assert_rows(table.read_for_join(), table.read().collect())
+
+
+def model_is_down(text):
+    return F.lit(None).cast("array<float>")
+
+
+def test_an_index_mended_after_an_outage_is_counted_without_a_scan_and_read_once(spark, out):
+    VectorIndex(out, model_is_down).extend(gold(spark, numbered(0, SIZE)), {"commit_version": 1})
+    index = VectorIndex(out)
+    with traffic(spark) as moved:
+        assert (index.count_unembedded(), index.embed_missing(), index.count_unembedded()) == (SIZE, SIZE, 0)
+    assert moved["read_rows"] == 2 * SIZE
+    with traffic(spark) as moved:
+        assert len(index.entries().collect()) == index.size() == SIZE
+    assert moved["read_rows"] == SIZE and index.table.position() == {"commit_version": 1}
+
+
+def test_only_missing_vectors_are_retried_and_a_vain_retry_leaves_no_commit(spark, out):
+    calls = spark.sparkContext.accumulator(0)
+
+    def knowing(vectors: dict) -> VectorIndex:
+        model = F.udf(lambda text: calls.add(int(text is not None)) or vectors.get(text), "array<float>")
+        return VectorIndex(out, model, dimensions=1)
+
+    rows = [(str(key), "/1", text) for key, text in enumerate(["sound", "late", "", "never", None])]
+    knowing({"sound": [1.0]}).extend(gold(spark, rows * 2), {})
+    down, up = knowing({}), knowing({"sound": [2.0], "late": [2.0], "": [2.0], "never": [2.0, 2.0]})
+    assert (down.count_unembedded(), down.embed_missing(), len(down.table.commits())) == (4, 0, 1)
+
+    calls.value = 0
+    assert (up.embed_missing(), calls.value, up.count_unembedded()) == (2, 3, 2)
+    expected = [("sound", [1.0]), ("late", [2.0]), ("", [2.0]), ("never", None), (None, None)]
+    assert_rows(up.entries().select("text", "embedding"), expected)
